@@ -28,9 +28,9 @@ def nearest_whole(value: Column | str) -> Column:
     return F.round(value, 0).cast("bigint")
 
 
-def weekly_mean(value: Column | str, kind: str = MEASURE) -> Column:
-    """Aggregate: the mean of up to seven decimals, rounded half away from zero to six places.
+def weekly_mean(total: Column, days: Column, kind: str = MEASURE) -> Column:
+    """The ``total`` of up to seven decimals over their number, rounded half away from zero to six places.
 
-    ``avg`` keeps ten places, too many for a division by seven or less to be mistaken for a tie.
+    The narrow types leave the quotient eight places, too many for a seventh to be mistaken for a tie.
     """
-    return F.round(F.avg(value), 6).cast(kind)
+    return F.round(total.cast("decimal(20,6)") / days.cast("decimal(1,0)"), 6).cast(kind)

@@ -38,9 +38,9 @@ class _LinkCollector(HTMLParser):
             self.open_text.append(data)
 
 
-def _page_links(page: str | None) -> list[tuple[str, str]]:
+def _page_links(page: str) -> list[tuple[str, str]]:
     collector = _LinkCollector()
-    collector.feed(page or "")
+    collector.feed(page)
     collector.close()
     return [(href, "".join(text)) for href, text in collector.links]
 
@@ -51,6 +51,6 @@ def html_links(page: Column | str) -> Column:
     @F.arrow_udf("array<struct<href: string, link_text: string>>")
     def extract_links(pages: pa.Array) -> pa.Array:
         link = pa.struct([("href", pa.string()), ("link_text", pa.string())])
-        return pa.array([_page_links(text) for text in pages.to_pylist()], pa.list_(link))
+        return pa.array([_page_links(text) if text else [] for text in pages.to_pylist()], pa.list_(link))
 
     return extract_links(page)

@@ -47,7 +47,7 @@ def parse_objects(text: Column, element_schema: str) -> Column:
 
 def quote_numbers(text: Column, field: str) -> Column:
     """Put the bare non-zero numbers of ``field`` in quotes, so that none passes through a double."""
-    return F.regexp_replace(text, rf'("{field}"\s*+:\s*+)({_NONZERO_NUMBER_TOKEN})', '$1"$2"')
+    return F.regexp_replace(text, rf'"{field}"\s*+:\s*+({_NONZERO_NUMBER_TOKEN})', f'"{field}":"$1"')
 
 
 def mark_strings(text: Column) -> Column:
@@ -75,22 +75,22 @@ def member_verbatim(document: Column, *path: str) -> Column:
 
     @F.arrow_udf(StringType())
     def cut_out(documents: pa.Array) -> pa.Array:
-        texts = documents.to_pylist()
-        for name in path:
-            texts = [_member_text(text, name) for text in texts]
-        return pa.array(texts, pa.string())
+        return pa.array([_find_member(text, 0, path)[0] for text in documents.to_pylist()], pa.string())
 
     return cut_out(document)
 
 
-def _member_text(document: str, wanted: str) -> str | None:
+def _find_member(document: str, position: int, path: tuple[str, ...]) -> tuple[str | None, int]:
+    """The text at ``path`` within the object that starts at ``position``, and where that object ends."""
     read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
-    found, position = None, _PUNCTUATION.match(document).end()
+    found, position = None, _PUNCTUATION.match(document, position).end()
     while document[position] != "}":
         name, position = read(document, position)
         start = _PUNCTUATION.match(document, position).end()
-        _, end = read(document, start)
-        if name == wanted:
-            found = document[start:end]
+        if name == path[0] and path[1:] and document[start] == "{":
+            found, end = _find_member(document, start, path[1:])
+        else:
+            _, end = read(document, start)
+            found = document[start:end] if (name,) == path else found
         position = _PUNCTUATION.match(document, end).end()
-    return found
+    return found, position + 1

@@ -1,8 +1,11 @@
 """Correlations and ranks that give null, rather than noise or an error, where they are undefined."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# A variance below this share of the mean square is taken for the rounding error of plain sums.
+_ROUNDING_NOISE = 1e-10
+
 
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the values differ. A floating-point variance cannot tell this exactly."""
@@ -11,23 +14,41 @@ def varies(value: Column | str) -> Column:
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` limited to a range; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+
+
+def correlation_of(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
+    return clamp(F.try_divide(covariance, F.sqrt(x_variance * y_variance)), -1.0, 1.0)
 
 
-def pearson(x: Column | str, y: Column | str, min_pairs: int = 3, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the correlation of two columns that are null in the same rows, per group or window.
+def pearson(x: Column | str, y: Column | str, min_pairs: int = 3) -> Column:
+    """Aggregate: the correlation of two columns that are null in the same rows.
 
     Null with too few pairs or a constant side, where ``corr`` raises under ANSI rules.
     """
+    defined = (F.count(x) >= min_pairs) & varies(x) & varies(y)
+    return F.when(defined, correlation_of(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+
+
+def pair_sums(x: Column, y: Column) -> Column:
+    """Aggregate: the count ``n`` of the complete pairs and their sums, for ``pooled_pearson``.
+
+    Plain sums are cheap and can be added up again, but are precise only for values centred near zero.
+    """
+    complete = x.isNotNull() & y.isNotNull()
+    terms = dict(n=F.lit(1), x=x, y=y, xx=x * x, yy=y * y, xy=x * y)
+    return F.struct(*(F.sum(F.when(complete, term)).alias(name) for name, term in terms.items()))
+
+
+def pooled_pearson(sums: Column) -> Column:
+    """Aggregate: the correlation over all the pairs behind several rows of ``pair_sums``."""
+    n, x, y, xx, yy, xy = (F.sum(sums[name]) for name in ("n", "x", "y", "xx", "yy", "xy"))
 
-    def scoped(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
+    def variation(total: Column, squares: Column) -> Column:
+        centred = squares - total * total / n
+        return F.when(centred > squares * _ROUNDING_NOISE, centred)
 
-    defined = scoped(F.count(x)) >= min_pairs
-    for side in (x, y):
-        defined &= scoped(F.min(side)) < scoped(F.max(side))
-    ratio = F.try_divide(scoped(F.covar_pop(x, y)), F.sqrt(scoped(F.var_pop(x)) * scoped(F.var_pop(y))))
-    return F.when(defined, clamp(ratio, -1.0, 1.0))
+    return correlation_of(xy - x * y / n, variation(x, xx), variation(y, yy))
 
 
 def mean_rank(value: str, key: str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.operators.sets import stack
@@ -15,14 +15,14 @@ class ConstraintError(ValueError):
     """A table breaks one of its keys."""
 
 
-def _has_null_key(table: Table) -> Column:
-    return F.array_contains(F.array(*(F.col(name).isNull() for name in table.key)), True)
+def has_null_key(table: Table) -> Column:
+    return F.expr(" or ".join(f"`{name}` is null" for name in table.key))
 
 
 def broken_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The keys that are repeated or hold a null, each with its ``row_count``."""
     counted = rows.groupBy(*table.key).agg(F.count("*").alias("row_count"))
-    return counted.where((F.col("row_count") > 1) | _has_null_key(table))
+    return counted.where((F.col("row_count") > 1) | has_null_key(table))
 
 
 def orphan_keys(rows: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
@@ -55,15 +55,14 @@ def star_violations(read: Callable[[Table], DataFrame]) -> DataFrame:
     )
 
 
-def guard_key(rows: DataFrame, table: Table) -> DataFrame:
-    """The same rows, but computing them fails if a key is null or repeated. Costs no pass of its own."""
-    copies = F.count("*").over(Window.partitionBy(*table.key))
-    message = F.concat(F.lit(f"null or repeated key in {table.name}: "), F.struct(*table.key).cast("string"))
-    sound = F.assert_true((F.col("_copies") == 1) & ~_has_null_key(table), message).isNull()
-    return rows.withColumn("_copies", copies).where(sound).drop("_copies")
-
-
 def calendar_fault(day: str, run_date: date) -> Column:
     """Why a day has no row in the date dimension, else null. The calendar has no gaps, so no join is needed."""
     before, after = F.col(day) < CALENDAR_START, F.col(day) > calendar_end(run_date)
     return F.when(before, "before_calendar").when(after, "after_calendar")
+
+
+def with_region_fault(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add ``region_fault``: why the row's ``region_key`` is not in the dimension, or null if it is."""
+    known = regions.groupBy("region_key").agg(F.count("*").alias("_known"))
+    fault = F.when(F.col("region_key").isNull(), "no_region").when(F.col("_known").isNull(), "unknown_region")
+    return rows.join(known, "region_key", "left").withColumn("region_fault", fault).drop("_known")

@@ -2,15 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)``, for aggregates that pick a struct or a string.
+
+    Spark computes those by sorting on the keys. Series ids and paths share their first bytes and are slow to
+    compare, so a hash of the keys is sorted on first.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def last_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key the row that comes last in ``order``, with nulls ranking lowest.
 
     This is an aggregate and not a window, so each task sends on one row of a key however hot it is.
     """
     payload = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*payload), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+    return aggregate_by(rows, keys, winner.alias("winner")).select(*keys, "winner.*")

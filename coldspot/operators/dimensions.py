@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number, week_start
 from coldspot.functions.text import strip
+from coldspot.operators.constraints import with_region_fault
 from coldspot.operators.joins import lookup
 from coldspot.operators.numbering import number_rows
 from coldspot.settings import CALENDAR_START, calendar_end
@@ -38,21 +39,18 @@ def new_regions(catalog: DataFrame, regions: DataFrame) -> DataFrame:
     unknown = named.join(regions.select(name).distinct(), "region_name", "left_anti")
     highest = regions.agg(F.max("region_key")).first()[0] or 0
     numbered = number_rows(unknown, [], ["region_name"], "place")
-    return DIM_REGION.conform(
-        numbered.withColumns({"region_key": F.col("place") + highest, "benchmark_key": F.lit(None)})
-    )
-
+    keyed = numbered.withColumns({"region_key": F.col("place") + highest, "benchmark_key": F.lit(None)})
+    return DIM_REGION.conform(keyed)
 
-def with_region_fault(rows: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add ``region_fault``: why the row's ``region_key`` is not in the dimension, or null if it is."""
-    matched = rows.join(regions.select("region_key", F.lit(True).alias("_known")), "region_key", "left")
-    fault = F.when(F.col("region_key").isNull(), "no_region").when(F.col("_known").isNull(), "unknown_region")
-    return matched.withColumn("region_fault", fault).drop("_known")
 
+def with_series_region(
+    rows: DataFrame, catalog: DataFrame, regions: DataFrame, *, salt_by: str, counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``region_key`` of the row's series, and a ``region_fault`` where no fact could take it.
 
-def with_series_region(rows: DataFrame, catalog: DataFrame, regions: DataFrame, salt_by: str) -> DataFrame:
-    """Add the ``region_key`` of the row's series, and a ``region_fault`` where no fact could take it."""
+    The keyword arguments are those of ``lookup``.
+    """
     series = with_region_fault(catalog.select("series_id", "region_key", F.lit(True).alias("_listed")), regions)
-    matched = lookup(rows, series, "series_id", salt_by, "left", sized_as=catalog)
+    matched = lookup(rows, series, ["series_id"], "left", salt_by=salt_by, counted_in=counted_in)
     fault = F.when(F.col("_listed"), F.col("region_fault")).otherwise("unlisted_series")
     return matched.withColumn("region_fault", fault).drop("_listed")

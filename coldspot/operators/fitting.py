@@ -17,7 +17,10 @@ ship_with_tasks(__name__)
 
 Fit = Callable[[int, np.ndarray, np.ndarray], tuple]
 
-_BISECTIONS = 100
+_MAX_STEPS = 100
+_TOLERANCE = 1e-12
+# Resamples are drawn in chunks of about this many picks, which stay in the processor's cache.
+_CHUNK_PICKS = 15_000
 
 
 def fit_series(samples: DataFrame, key: str, order: str, x: str, y: str, fit: Fit, *results: str) -> DataFrame:
@@ -29,7 +32,7 @@ def fit_series(samples: DataFrame, key: str, order: str, x: str, y: str, fit: Fi
     def fit_group(group: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by(order)
         fitted = fit(group[0].as_py(), table[x].to_numpy(), table[y].to_numpy())
-        values = {name: pa.array([value], pa.float64()) for name, value in zip(results, fitted)}
+        values = {name: pa.array([value], pa.float64()) for name, value in zip(results, fitted, strict=True)}
         return pa.table({key: [group[0]], "weeks": [len(table)], **values})
 
     numbers = samples.select(key, order, F.col(x).cast("double"), F.col(y).cast("double"))
@@ -42,21 +45,26 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float | No
     """Intercept, slope and total error of the line of least absolute deviations. A constant x has no slope.
 
     For a given slope the best intercept is the median residual, and the error is the upper half of the
-    residuals minus the lower half. That is convex in the slope, so bisection on its derivative finds the best.
+    residuals minus the lower half. That is convex in the slope, so the least error cannot lie below the point
+    where a falling and a rising tangent cross. The search tries that point until the error there is no higher.
     """
-    steps = np.diff(np.unique(x))
-    if not len(steps):
+    if not np.ptp(x):
         return np.median(y), None, np.abs(y - np.median(y)).sum()
     half = len(x) // 2
-    high = np.ptp(y) / steps.min()
-    low = -high
-    for _ in range(_BISECTIONS):
-        slope = (low + high) / 2
-        ranked = x[np.argpartition(y - slope * x, half)]
-        derivative = ranked[:half].sum() - ranked[-half:].sum()
-        if derivative == 0 or high - low <= 1e-15 * abs(slope):
+
+    def tangent(residuals: np.ndarray) -> tuple[float, float]:
+        order = np.argpartition(residuals, half)
+        lower, upper = order[:half], order[-half:]
+        return (y[upper] - y[lower]).sum(), (x[lower] - x[upper]).sum()
+
+    falling, rising = tangent(x), tangent(-x)
+    for _ in range(_MAX_STEPS):
+        slope = (falling[0] - rising[0]) / (rising[1] - falling[1])
+        height, gradient = touching = tangent(y - slope * x)
+        error, floor = height + gradient * slope, falling[0] + falling[1] * slope
+        if gradient == 0 or error - floor <= _TOLERANCE * abs(error):
             break
-        low, high = (low, slope) if derivative > 0 else (slope, high)
+        falling, rising = (touching, rising) if gradient < 0 else (falling, touching)
     residuals = y - slope * x
     intercept = np.median(residuals)
     return intercept, slope, np.abs(residuals - intercept).sum()
@@ -65,21 +73,30 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float | No
 def bootstrap_correlation(x: np.ndarray, y: np.ndarray, resamples: int, seed: int) -> tuple:
     """The Pearson correlation and its percentile bootstrap 95% interval; all None if a side is constant.
 
-    A resample is a row of counts, so one matrix product yields the moments of all resamples. Sums of whole
-    ranks are exact, and show the resamples in which a side is constant; those are left out.
+    Sums of whole ranks are exact, and show the resamples in which a side is constant; those are left out.
     """
     if not (np.ptp(x) and np.ptp(y)):
         return None, None, None
     n = len(x)
-    picks = np.random.default_rng(seed % 2**64).integers(n, size=(resamples, n), dtype=np.int32)
-    counts = np.bincount((picks + n * np.arange(resamples)[:, None]).ravel(), minlength=resamples * n)
     ranks = [np.unique(side, return_inverse=True)[1] for side in (x, y)]
     columns = np.column_stack([x - np.median(x), y - np.median(y), *ranks])
     terms = np.column_stack([columns, columns**2, columns[:, 0] * columns[:, 1]])
-    sums = counts.reshape(resamples, n).astype(float) @ terms
+    sums = _resampled_sums(terms, resamples, np.random.default_rng(seed % 2**64))
     spread = n * sums[:, 4:8] - sums[:, :4] ** 2
     defined = (spread > 0).all(axis=1)
     sums, spread = sums[defined], spread[defined]
     resampled = (n * sums[:, 8] - sums[:, 0] * sums[:, 1]) / np.sqrt(spread[:, 0] * spread[:, 1])
     low, high = np.percentile(resampled.clip(-1, 1), [2.5, 97.5])
     return np.corrcoef(x, y)[0, 1], low, high
+
+
+def _resampled_sums(terms: np.ndarray, resamples: int, random: np.random.Generator) -> np.ndarray:
+    """The column sums of each resample of the rows. A resample is a row of counts, so a product yields them."""
+    n = len(terms)
+    chunk = max(_CHUNK_PICKS // n, 1)
+    sums = []
+    for done in range(0, resamples, chunk):
+        size = min(chunk, resamples - done)
+        picks = random.integers(n, size=(size, n)) + n * np.arange(size)[:, None]
+        sums.append(np.bincount(picks.ravel(), minlength=size * n).reshape(size, n).astype(float) @ terms)
+    return np.concatenate(sums)

@@ -5,18 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldspot.runtime import checkpoint, estimated_bytes
+from coldspot.runtime import broadcast_limit, checkpoint, estimated_bytes, parallel_tasks
 
-SALTS = 32
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+# A hot key is cut into pieces of this fraction of a task's even share, so that hashing can level them out.
+SLICES_PER_TASK = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a stored table are within the session's broadcast threshold."""
-    return estimated_bytes(table) <= _broadcast_limit(table)
+    """Whether the files behind a table are within the session's broadcast threshold."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -26,31 +23,48 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     that shuffle; a side that turns out large is joined in the ordinary way.
     """
     if fits_broadcast(rows):
-        return rows
+        return F.broadcast(rows)
     rows = checkpoint(rows)
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= _broadcast_limit(rows) else rows
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
-    salt_by: str,
+    on: Sequence[str],
     how: str = "inner",
-    sized_as: DataFrame | None = None,
+    *,
+    salt_by: str,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join to a much smaller stored table, on a key that may be hot in ``rows``.
+    """Inner or left join to a smaller table, where a value of the first ``on`` column may be hot in ``rows``.
 
-    A table too large to broadcast is repeated once per salt, and ``salt_by`` deals each key's rows out
-    over the salts. This also works in streams, where adaptive execution does not split skewed joins.
-    For a derived ``table``, ``sized_as`` names a stored one that is at least as large.
+    A table within the broadcast threshold is broadcast. Beyond it, ``salt_by`` deals the rows of each hot key
+    out over several salts, and only that key's rows of the table are repeated. The hot keys are ``counted_in``
+    another frame if ``rows`` is a stream or is costly to compute twice.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    key = on[0]
+    hot = F.broadcast(hot_keys(rows if counted_in is None else counted_in, key))
+    salts = F.coalesce("salts", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = F.when(F.col(key).isNull(), F.col("_salt")).otherwise(F.pmod("_salt", salts))
+    dealt = rows.withColumn("_salt", F.hash(salt_by)).join(hot, key, "left").withColumn("_salt", salt)
+    repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts").join(repeated.drop("salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that hold more than one slice of the rows, with the number of slices they fill as ``salts``.
+
+    There cannot be more such keys than slices, so the result is safe to broadcast whatever the data.
     """
-    if fits_broadcast(table if sized_as is None else sized_as):
-        return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    slices = SLICES_PER_TASK * parallel_tasks(rows.sparkSession)
+    slice_rows = max(rows.count() / slices, 1)
+    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("salts"))
+    return checkpoint(counted.where("salts > 1"))
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

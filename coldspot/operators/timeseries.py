@@ -29,6 +29,20 @@ def every_week(first: Column | str, last: Column | str) -> Column:
     return F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
 
 
+def weeks_ahead(rows: DataFrame, key: str, date: str, value: str, weeks: int) -> DataFrame:
+    """Per key and week, ``value`` from 0 to ``weeks`` weeks later as ``value_0``, ``value_1`` and so on.
+
+    A week that has no row itself gets one if any of those later weeks has.
+    """
+    ordered = timeline(date, key)
+    earliest = F.greatest(F.date_add(F.lag(date).over(ordered), 7), F.date_sub(date, 7 * weeks))
+    spans = rows.select(key, value, earliest.alias("first"), F.col(date).alias("last"))
+    own_value = F.when(F.col(date) == F.col("last"), F.col(value))
+    padded = spans.withColumn(date, every_week("first", "last")).withColumn(value, own_value)
+    later = (days_away(value, ordered, 7 * ahead).alias(f"{value}_{ahead}") for ahead in range(weeks + 1))
+    return padded.select(key, date, *later)
+
+
 def with_weekly_runs(rows: DataFrame, key: str, date: str) -> DataFrame:
     """Add ``run``, which the rows of a key share exactly if no week is missing between them."""
     place = F.row_number().over(timeline(date, key))

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldspot.operators.constraints import guard_key
+from coldspot.operators.constraints import has_null_key
+from coldspot.operators.sets import stack
 from coldspot.tables import Table
 
 INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
+CHANGES = (INSERTED, UPDATED)
 
 # Given the stored and the incoming non-key columns as structs, whether the incoming row takes over.
 Replaces = Callable[[Column, Column], Column]
@@ -19,31 +21,49 @@ def differs(stored: Column, incoming: Column) -> Column:
 
 
 def is_change() -> Column:
-    return F.col("outcome").isin(INSERTED, UPDATED)
+    return F.col("outcome").isin(*CHANGES)
 
 
-def classify(table: Table, stored: DataFrame, incoming: DataFrame, replaces: Replaces = differs) -> DataFrame:
-    """The incoming rows with their ``outcome`` and, in the struct ``stored``, what the table held.
+def merge(table: Table, stored: DataFrame, incoming: DataFrame, replaces: Replaces = differs) -> DataFrame:
+    """A dated table after an upsert, one row per key of either side.
 
-    The job fails if an incoming key is null or repeated, as a database would refuse the batch.
+    After the key and the values come any further columns of ``incoming``, the row's ``outcome``, and the
+    values that it had before in the struct ``stored``. Computing the result fails if a key is null or repeated
+    on either side, as a database would refuse it.
     """
-    values = F.struct(*(name for name in table.columns if name not in table.key))
-    matched = guard_key(incoming, table).join(
-        stored.select(*table.key, values.alias("stored")), list(table.key), "left"
+    extra = [name for name in incoming.columns if name not in table.columns]
+    before, after = F.col("stored"), F.col("incoming")
+    complaint = F.concat(F.lit(f"null or repeated key in {table.name}: "), F.struct(*table.key).cast("string"))
+    outcome = (
+        F.when((F.col("copies") > 1) | has_null_key(table), F.raise_error(complaint))
+        .when(after.isNull(), UNTOUCHED)
+        .when(before.isNull(), INSERTED)
+        .when(replaces(before, after), UPDATED)
+        .otherwise(UNCHANGED)
     )
-    outcome = F.when(F.col("stored").isNull(), INSERTED).when(replaces(F.col("stored"), values), UPDATED)
-    return matched.withColumn("outcome", outcome.otherwise(UNCHANGED))
+    judged = _pair_up(table, stored, incoming, extra).withColumn("outcome", outcome)
+    current = (F.when(is_change(), after[name]).otherwise(before[name]).alias(name) for name in table.values)
+    return judged.select(*table.key, *current, *extra, "outcome", "stored")
 
 
-def merge(table: Table, stored: DataFrame, classified: DataFrame) -> DataFrame:
-    """The stored rows after the classified inserts and updates."""
-    changed = table.conform(classified.where(is_change()))
-    return changed.unionByName(stored.join(changed, list(table.key), "left_anti"))
+def _pair_up(table: Table, stored: DataFrame, incoming: DataFrame, extra: list[str]) -> DataFrame:
+    """The full outer join of both sides, as a grouping of their union.
 
-
-def with_outcomes(table: Table, merged: DataFrame, classified: DataFrame, *extra: str) -> DataFrame:
-    """Every row of the merged table, with ``extra`` columns of its incoming row and what happened to it."""
-    outcomes = classified.select(*table.key, *extra, "outcome")
-    return merged.join(outcomes, list(table.key), "left").select(
-        *table.columns, *extra, F.coalesce("outcome", F.lit(UNTOUCHED)).alias("outcome")
+    Unlike a join, a grouping can follow a range shuffle. That leaves the rows in even slices that each hold
+    few years, so the same shuffle also serves the write into the table's year folders.
+    """
+    is_new = F.col("_is_new")
+
+    def side(chosen: Column) -> Column:
+        values = (F.max(F.when(chosen, F.col(name))).alias(name) for name in table.values)
+        return F.when(F.count_if(chosen) > 0, F.struct(*values))
+
+    both = stack([stored.withColumn("_is_new", F.lit(False)), incoming.withColumn("_is_new", F.lit(True))])
+    layout = ["_year", *(name for name in table.key if name != table.dated_by), table.dated_by]
+    sliced = both.withColumn("_year", F.year(table.dated_by)).repartitionByRange(*layout)
+    return sliced.groupBy(*layout).agg(
+        side(~is_new).alias("stored"),
+        side(is_new).alias("incoming"),
+        F.greatest(F.count_if(is_new), F.count_if(~is_new)).alias("copies"),
+        *(F.max(name).alias(name) for name in extra),
     )

@@ -10,6 +10,8 @@ from coldspot.operators.numbering import number_rows
 from coldspot.runtime import checkpoint
 
 WINDOW_ROWS = 50_000
+# A sample in which a key of that size shows up this often is enough to tell the crowded keys from the rest.
+_SAMPLED_ROWS = 100
 
 
 def value_versions(
@@ -18,10 +20,12 @@ def value_versions(
     """One row per run of equal ``value`` among a key's records, ordered by ``time`` and ``record_id``.
 
     Returns the keys, ``version_no``, ``value``, ``valid_from``, ``valid_to`` and ``records``. Copies of a
-    record count once. Keys with more than ``window_rows`` rows never enter a window: they take a route
-    with the same result that spreads each of them over the cluster.
+    record count once. Keys with more than about ``window_rows`` rows never enter a window: they take a route
+    with the same result that spreads each of them over the cluster. A sample only decides the route.
     """
-    crowded = checkpoint(records.groupBy(*keys).count().where(F.col("count") > window_rows).drop("count"))
+    share = min(_SAMPLED_ROWS / window_rows, 1.0)
+    sampled = records.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    crowded = checkpoint(sampled.where(F.col("count") > window_rows * share).drop("count"))
     if crowded.isEmpty():
         starts = _starts_by_window(records, keys, time, record_id)
     else:

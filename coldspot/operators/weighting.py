@@ -32,5 +32,5 @@ def regional_means(reports: DataFrame, weights: DataFrame) -> DataFrame:
         }
     ).drop("weighted", "plain")
     regions = weights.select("archive", "region_key").distinct()
-    expected = lookup(reports.select("path", "archive", "modification_time", "date"), regions, "archive", "path")
+    expected = lookup(reports.drop("states"), regions, ["archive"], salt_by="path")
     return expected.join(means, ["path", "region_key"], "left").fillna(0, ["state_lines", "population"])

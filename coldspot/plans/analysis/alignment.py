@@ -22,8 +22,8 @@ READING_LIFE_DAYS = 13
 def weekly_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the base table of the analysis: each region's Fridays with degree days, storage and a price."""
     star = Star(Warehouse(spark, data_dir, output_dir))
-    weeks = star.region_weeks().dropna(subset=["degree_days", "gas_total"]).join(star.regions(), "region_key")
-    panel = weeks.join(star.price_weeks(), ["benchmark_key", "week_end"]).select(
+    weeks = star.priced_weeks("mean_price", "days").where(F.col("gas_total").isNotNull())
+    panel = weeks.join(star.regions(), "region_key").select(
         "region_key",
         "week_end",
         week_number("week_end").alias("week_number"),
@@ -41,8 +41,8 @@ def daily_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each daily benchmark price next to the storage level and degree days a region last reported."""
     star = Star.load(spark, data_dir)
     readings = {fact.measure: star.readings(fact) for fact in (GAS_STORAGE, DEGREE_DAYS)}
-    days = carry_forward(readings, "region_key", READING_LIFE_DAYS).join(star.benchmarks(), "region_key")
-    return days.join(star.readings(GAS_PRICE, "benchmark_key"), ["benchmark_key", "date"]).select(
+    days = carry_forward(readings, "region_key", READING_LIFE_DAYS)
+    return star.join_by_benchmark(days, star.readings(GAS_PRICE, "benchmark_key"), "date").select(
         "region_key",
         "date",
         "gas_price",
@@ -59,7 +59,7 @@ def star_calendar_rollup(spark: SparkSession, data_dir: str, *, run_date: date =
 
 
 def roll_up_calendar(star: Star, run_date: date) -> DataFrame:
-    """The facts are aggregated once, to months; quarters and years are put together from those."""
+    """The facts are aggregated once, to months. A region's quarters and years are put together from those."""
     # The calendar has a row per day whatever the size of the facts, so it is safe to broadcast.
     calendar = F.broadcast(date_dimension(star.warehouse.spark, run_date))
     dated = star.facts(*FACTS).where(F.col("value").isNotNull()).join(calendar, "date")
@@ -69,11 +69,9 @@ def roll_up_calendar(star: Star, run_date: date) -> DataFrame:
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    starts = (
-        F.struct(F.lit(grain).alias("grain"), F.col(f"start_of_{grain}").alias("period_start"))
-        for grain in GRAINS
-    )
-    named = months.join(star.regions(), "region_key").select("*", F.inline(F.array(*starts)))
+    starts = (F.struct(F.lit(name).alias("grain"), F.col(f"start_of_{name}").alias("period_start")) for name in GRAINS)
+    by_region = months.repartition("region_key").join(star.regions(), "region_key")
+    named = by_region.select("*", F.inline(F.array(*starts)))
     return named.groupBy("source", "region_key", "grain", "period_start", "region_name").agg(
         F.sum("readings").alias("readings"),
         F.sum("total").alias("total"),

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.stats import mean_rank, pearson
-from coldspot.operators.timeseries import days_away, timeline
+from coldspot.operators.correlation import with_trailing_correlation
+from coldspot.operators.timeseries import days_away, timeline, weeks_ahead
 from coldspot.sources.star import Star
+from coldspot.tables import DEGREE_DAYS
 
 
 def demand_storage_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each region's degree days, storage draws and benchmark price over one common set of weeks."""
-    by_region = Star.load(spark, data_dir).price_change_weeks().groupBy("region_key")
+    by_region = Star.load(spark, data_dir).samples("price", "price_change").groupBy("region_key")
     return by_region.agg(
         F.count("*").alias("weeks"),
         pearson("degree_days", "draw").alias("demand_draw"),
@@ -22,7 +24,7 @@ def demand_storage_price_correlation(spark: SparkSession, data_dir: str) -> Data
 
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate degree days, draws and prices by rank, so that spikes and slipped digits do not dominate."""
-    weeks = Star.load(spark, data_dir).market_weeks()
+    weeks = Star.load(spark, data_dir).priced_weeks("scaled_price").where(F.col("draw").isNotNull())
     ranked = weeks.select(
         "region_key",
         mean_rank("degree_days", "region_key").alias("demand_rank"),
@@ -39,7 +41,7 @@ def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_correlation(spark: SparkSession, data_dir: str, *, min_weeks: int = 8) -> DataFrame:
     """Correlate within each calendar month, so that the seasonal cycle alone cannot explain the link."""
-    weeks = Star.load(spark, data_dir).price_change_weeks()
+    weeks = Star.load(spark, data_dir).samples("price_change")
     months = weeks.groupBy("region_key", F.month("week_end").alias("month_number")).agg(
         F.count("*").alias("weeks"),
         pearson("degree_days", "draw").alias("demand_draw"),
@@ -51,36 +53,29 @@ def monthly_correlation(spark: SparkSession, data_dir: str, *, min_weeks: int =
 def lagged_correlation(spark: SparkSession, data_dir: str, *, max_lag: int = 8) -> DataFrame:
     """Correlate degree days with the draw and the price up to ``max_lag`` weeks later, to see what leads.
 
-    Each week carries its later draws and prices as two short arrays. They become pairs only inside the
-    aggregation, so the regions' weeks are shuffled as one row each, however many lags there are.
+    Each week carries its later draws and prices as columns. They become pairs only after the last shuffle,
+    inside the aggregation, so a week travels as one row however many lags there are.
     """
     star = Star.load(spark, data_dir)
-    lags = list(range(max_lag + 1))
-    shifted = star.price_weeks().withColumn("lag", F.explode(F.lit(lags)))
-    prices = shifted.groupBy("benchmark_key", F.date_sub("week_end", F.col("lag") * 7).alias("week_end")).agg(
-        F.array(*(F.max(F.when(F.col("lag") == lag, F.col("price"))) for lag in lags)).alias("price")
+    lags = range(max_lag + 1)
+    prices = weeks_ahead(star.price_weeks(), "benchmark_key", "week_end", "price", max_lag)
+    weeks = star.with_storage(star.join_by_benchmark(star.fridays(DEGREE_DAYS), prices, "week_end", "left"))
+    draws = (days_away("draw", timeline("week_end", "region_key"), 7 * lag) for lag in lags)
+    later = F.array(*draws, *(f"price_{lag}" for lag in lags))
+    leading = weeks.withColumn("draw", F.col("draw").cast("double")).withColumn("later", later)
+    pairs = leading.select("region_key", "degree_days", F.posexplode("later").alias("slot", "value")).dropna()
+    slot = F.col("slot")
+    correlations = pairs.groupBy("region_key", slot).agg(
+        F.when(slot < len(lags), "draw").otherwise("price").alias("target"),
+        (slot % len(lags)).alias("lag_weeks"),
+        F.count("*").alias("pairs"),
+        pearson("degree_days", "value").alias("correlation"),
     )
-    history = timeline("week_end", "region_key")
-    weeks = star.region_weeks().withColumn("draw", F.col("draw").cast("double"))
-    draws = weeks.withColumn("draw", F.array(*(days_away("draw", history, 7 * lag) for lag in lags)))
-    both = star.join_by_benchmark(draws.where("degree_days is not null"), prices, "week_end", how="left")
-    targets = both.unpivot(["region_key", "degree_days"], ["draw", "price"], "target", "later")
-    pairs = targets.select("*", F.posexplode("later").alias("lag_weeks", "value")).where("value is not null")
-    correlations = pairs.groupBy("region_key", "target", "lag_weeks").agg(
-        F.count("*").alias("pairs"), pearson("degree_days", "value").alias("correlation")
-    )
-    return correlations.where("pairs >= 3")
+    return correlations.where("pairs >= 3").drop("slot")
 
 
-def rolling_correlation(
-    spark: SparkSession, data_dir: str, *, weeks: int = 52, min_pairs: int = 26
-) -> DataFrame:
+def rolling_correlation(spark: SparkSession, data_dir: str, *, weeks: int = 52, min_pairs: int = 26) -> DataFrame:
     """Correlate degree days with draws in trailing windows of calendar weeks, to see the link change."""
-    samples = Star.load(spark, data_dir).draw_weeks().withColumn("draw", F.col("draw").cast("double"))
-    trailing = timeline("week_end", "region_key").rangeBetween(-7 * (weeks - 1), 0)
-    return samples.select(
-        "region_key",
-        F.col("week_end").alias("date"),
-        F.count("degree_days").over(trailing).cast("int").alias("pairs"),
-        pearson("degree_days", "draw", over=trailing).alias("correlation"),
-    ).where(F.col("pairs") >= min_pairs)
+    samples = Star.load(spark, data_dir).samples().withColumnRenamed("week_end", "date")
+    windows = with_trailing_correlation(samples, "region_key", "date", "degree_days", "draw", 7 * weeks)
+    return windows.where(F.col("pairs") >= min_pairs).select("region_key", "date", "pairs", "correlation")

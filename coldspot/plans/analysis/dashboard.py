@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number
+from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
 from coldspot.plans.analysis.alignment import roll_up_calendar
 from coldspot.runtime import checkpoint, literal_rows, run_together
@@ -100,14 +101,14 @@ def _refresh_years(warehouse: Warehouse, table: Table, build: Build, years: set[
         return True
     needed = frozenset(years | {year - 1 for year in years})
     rows = checkpoint(build(Star(warehouse, needed)).where(F.year(table.dated_by).isin(*years)))
-    if set(years_of(table, warehouse.read(table, years))) - set(years_of(table, rows)):
+    if years_of(table, warehouse.read(table, years)) - years_of(table, rows):
         return False
     warehouse.replace_partitions(table, rows)
     return True
 
 
 def _weeks(star: Star) -> DataFrame:
-    return star.with_benchmark_prices(star.region_weeks(), "left").select(
+    return star.with_prices(star.region_weeks(), "mean_price", how="left").select(
         "region_key",
         "benchmark_key",
         "week_end",
@@ -133,7 +134,6 @@ def _snapshot(star: Star, run_date: date) -> DataFrame:
     demand = latest(star.readings(DEGREE_DAYS), "degree_day_date", "degree_days")
     prices = latest(star.readings(GAS_PRICE, "price_region"), "price_date", "gas_price")
     regions = star.regions().withColumn("price_region", F.coalesce("benchmark_key", "region_key"))
-    lines = regions.join(stock, "region_key", "left").join(demand, "region_key", "left")
-    return lines.join(prices, "price_region", "left").select(
-        "region_key", "region_name", *stock.columns[1:], *demand.columns[1:], *prices.columns[1:]
-    )
+    priced = lookup(regions, prices, ["price_region"], "left", salt_by="region_key")
+    lines = priced.join(stock, "region_key", "left").join(demand, "region_key", "left")
+    return lines.select("region_key", "region_name", *stock.columns[1:], *demand.columns[1:], *prices.columns[1:])

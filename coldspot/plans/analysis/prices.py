@@ -86,13 +86,12 @@ def regional_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = Star.load(spark, data_dir)
     national = star.readings(GAS_PRICE, "benchmark_key").withColumnRenamed("gas_price", "benchmark_price")
-    regional = star.readings(GAS_PRICE).join(star.benchmarks(), "region_key")
-    paired = regional.join(national, ["benchmark_key", "date"])
+    paired = star.join_by_benchmark(star.readings(GAS_PRICE), national, "date")
     days = paired.withColumn("basis", F.col("gas_price") - F.col("benchmark_price"))
     widest = F.min(F.struct(-F.abs("basis"), "date", "basis"))
     weeks = days.groupBy("region_key", week_end("date").alias("week_end")).agg(
         F.count("*").cast("int").alias("days"),
-        weekly_mean("basis", DIFFERENCE).alias("mean_basis"),
+        weekly_mean(F.sum("basis"), F.count("*"), DIFFERENCE).alias("mean_basis"),
         widest["basis"].alias("widest_basis"),
         widest["date"].alias("widest_date"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldspot.functions.dates import is_friday
 from coldspot.operators.timeseries import days_away, interpolate_weeks, timeline
 from coldspot.sources.star import Star, with_draw
 from coldspot.sources.warehouse import Warehouse
@@ -43,6 +44,25 @@ def storage_five_year_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def market_storage_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each market's Friday stock against its five-year normal, next to that week's benchmark price.
+
+    A ``surplus`` of -0.1 is a stock a tenth below normal. Only regions with both figures count, so one that
+    joins late or misses a week does not look like a change in supply.
+    """
+    star = Star.load(spark, data_dir)
+    fridays = storage_five_year_band(spark, data_dir).where(is_friday("date"))
+    placed = fridays.join(star.benchmarks(), F.col("storage_region") == F.col("region_key"))
+    total, normal = F.sum("gas_total"), F.sum("band_mean")
+    markets = placed.groupBy("benchmark_key", F.col("date").alias("week_end")).agg(
+        F.count("*").alias("regions"),
+        total.cast("decimal(38,6)").alias("gas_total"),
+        normal.alias("normal_total"),
+        (F.try_divide(total, normal) - 1).alias("surplus"),
+    )
+    return markets.join(star.price_weeks(), ["benchmark_key", "week_end"], "left").select(*markets.columns, "mean_price")
+
+
 def storage_outliers(spark: SparkSession, data_dir: str, *, days: int = 14, factor: int = 3) -> DataFrame:
     """Flag readings more than ``factor`` times above or below the median of the ``days`` on either side.
 

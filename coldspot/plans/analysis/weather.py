@@ -78,7 +78,7 @@ def cold_snaps(spark: SparkSession, data_dir: str, *, percentile: int = 90) -> D
     threshold = F.min(F.when(F.col("reaches"), F.col("degree_days"))).over(region)
     judged = weeks.withColumn("reaches", reaches).withColumn("threshold", threshold)
     cold = with_weekly_runs(judged.where("reaches and degree_days > 0"), "region_key", "week_end")
-    by_run = star.with_benchmark_prices(cold, "left").groupBy("region_key", "run")
+    by_run = star.with_prices(cold, "high_price", how="left").groupBy("region_key", "run")
     runs = by_run.agg(
         F.min("week_end").alias("first_week"),
         F.max("week_end").alias("last_week"),
@@ -105,7 +105,7 @@ def cold_week_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = around.withColumn("week_end", F.date_add("event", F.col("offset_weeks") * 7))
     is_base = F.col("offset_weeks") == BASE_WEEK
     base = F.max(F.when(is_base, F.col("price"))).over(Window.partitionBy("region_key", "event"))
-    traced = star.with_benchmark_prices(weeks).withColumn("base", base).where(~is_base & (F.col("base") > 0))
+    traced = star.with_prices(weeks, "price").withColumn("base", base).where(~is_base & (F.col("base") > 0))
     return traced.groupBy("region_key", "offset_weeks").agg(
         F.count("*").alias("events"), F.avg(F.col("price") / F.col("base")).alias("mean_ratio")
     )
@@ -114,10 +114,10 @@ def cold_week_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_band_response(spark: SparkSession, data_dir: str, *, band_width: int = 50) -> DataFrame:
     """Show each region's typical draw and price per band of degree days, without assuming a straight line."""
     band = (F.col("degree_days") - F.pmod("degree_days", F.lit(band_width))).alias("band")
-    bands = Star.load(spark, data_dir).market_weeks().groupBy("region_key", band)
+    bands = Star.load(spark, data_dir).samples("price").groupBy("region_key", band)
     return bands.agg(
         F.count("*").alias("weeks"),
         F.count_if(F.col("draw") > 0).alias("withdrawal_weeks"),
-        F.median(F.col("draw").cast("double")).alias("median_draw"),
+        F.median("draw").alias("median_draw"),
         F.avg("price").alias("mean_price"),
     )

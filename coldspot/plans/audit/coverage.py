@@ -10,18 +10,10 @@ from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import timeline
 from coldspot.settings import FEED_SOURCES, RUN_DATE
-from coldspot.sources.observations import POINT, is_filled, with_source
+from coldspot.sources.observations import POINT, is_filled, published_on, with_source
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import (
-    DEGREE_DAYS,
-    FACTS,
-    GAS_PRICE,
-    GAS_STORAGE,
-    OBSERVATIONS,
-    SERIES_CATALOG,
-    STATE_WEIGHTS,
-)
+from coldspot.tables import DEGREE_DAYS, FACTS, GAS_PRICE, GAS_STORAGE, OBSERVATIONS, SERIES_CATALOG, STATE_WEIGHTS
 
 # A theta sketch of 2**14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -102,8 +94,8 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     of values, so neither copies nor the order of the rows move an estimate.
     """
     warehouse = Warehouse(spark, data_dir)
-    records = with_source(warehouse.read(OBSERVATIONS), warehouse.read(SERIES_CATALOG))
-    month = F.trunc(F.col("published_at").cast("date"), "month").alias("month")
+    records = with_source(warehouse, warehouse.read(OBSERVATIONS))
+    month = F.trunc(published_on(), "month").alias("month")
     return records.groupBy("source", month).agg(
         F.count("*").alias("row_count"),
         _distinct_estimate(F.xxhash64("series_id")).alias("series"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coldspot.operators.constraints import calendar_fault, star_violations
 from coldspot.operators.dimensions import date_dimension, with_series_region
 from coldspot.settings import RUN_DATE
+from coldspot.sources.observations import PLACE_IN_FILE
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DIM_DATE, DIM_REGION, OBSERVATIONS, SERIES_CATALOG, Table
 
@@ -32,9 +33,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Find the records whose region or day the dimensions lack, one row per record and broken key."""
     warehouse = Warehouse(spark, data_dir)
-    records = with_series_region(
-        warehouse.read(OBSERVATIONS), warehouse.read(SERIES_CATALOG), warehouse.read(DIM_REGION), "obs_id"
-    )
+    catalog, regions = warehouse.read(SERIES_CATALOG), warehouse.read(DIM_REGION)
+    records = with_series_region(warehouse.read(OBSERVATIONS), catalog, regions, salt_by=PLACE_IN_FILE)
     described = ["series_id", "period", "region_key"]
     faults = {"fk_region": F.col("region_fault"), "fk_date": calendar_fault("period", run_date)}
     checked = records.withColumns(faults).select("obs_id", *described, *faults)

@@ -2,15 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_end
-from coldspot.operators.joins import lookup
+from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.timeseries import every_week, timeline
 from coldspot.operators.versions import value_versions
 from coldspot.settings import CALENDAR_START, FEED_SOURCES, RUN_DATE
-from coldspot.sources.observations import POINT, PUBLICATION_ORDER, feed_setting, is_filled, publication
+from coldspot.sources.observations import (
+    POINT,
+    PUBLICATION_ORDER,
+    feed_setting,
+    is_filled,
+    of_sources,
+    publication,
+    published_on,
+)
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import OBSERVATIONS, SERIES_CATALOG
 
@@ -22,7 +30,9 @@ def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = Warehouse(spark, data_dir).read(OBSERVATIONS).where(F.col("period").isNotNull()).distinct()
     last, last_filled = F.max(publication()), F.max(F.when(F.col("value").isNotNull(), publication()))
-    return records.groupBy(*POINT).agg(
+    return aggregate_by(
+        records,
+        POINT,
         *(last[name].alias(name) for name in ("obs_id", "published_at", "value")),
         last_filled["value"].alias("last_known_value"),
         F.count("*").alias("records"),
@@ -42,11 +52,10 @@ def point_in_time_values(spark: SparkSession, data_dir: str, *, run_date: date =
     those few rows then holds until the next, so Fridays are never joined to records.
     """
     records = Warehouse(spark, data_dir).read(OBSERVATIONS).where(is_filled() & (F.col("period") <= run_date))
-    known_from = week_end(F.greatest("period", F.col("published_at").cast("date"), F.lit(CALENDAR_START)))
+    known_from = week_end(F.greatest("period", published_on(), F.lit(CALENDAR_START)))
     dated = records.withColumn("known_from", known_from).where(F.col("known_from") <= run_date)
-    news = dated.groupBy("series_id", "known_from").agg(
-        F.max(F.struct("period", *PUBLICATION_ORDER, "value")).alias("best")
-    )
+    best = F.max(F.struct("period", *PUBLICATION_ORDER, "value"))
+    news = aggregate_by(dated, ["series_id", "known_from"], best.alias("best"))
     history = timeline("known_from", "series_id")
     known_until = F.coalesce(F.date_sub(F.lead("known_from").over(history), 7), F.lit(run_date))
     spans = news.withColumns({"best": F.max("best").over(history), "known_until": known_until})
@@ -58,14 +67,34 @@ def point_in_time_values(spark: SparkSession, data_dir: str, *, run_date: date =
 def lookback_missed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find values that came or changed after the fetch lookback had moved on; only a backfill gets them."""
     warehouse = Warehouse(spark, data_dir)
-    series = warehouse.read(SERIES_CATALOG).where(F.col("source").isin(*FEED_SOURCES))
-    filled = warehouse.read(OBSERVATIONS).where(is_filled())
-    records = lookup(filled, series.select("series_id", "source"), "series_id", "obs_id")
-    age = F.datediff(F.col("published_at").cast("date"), "period")
-    days_late = age - feed_setting(lambda feed: feed.lookback_days)
-    points = records.groupBy(*POINT, "source").agg(
+    records = of_sources(warehouse, warehouse.read(OBSERVATIONS).where(is_filled()), *FEED_SOURCES)
+    days_late = F.datediff(published_on(), "period") - feed_setting(lambda feed: feed.lookback_days)
+    points = aggregate_by(
+        records,
+        [*POINT, "source"],
         F.max(F.when(days_late <= 0, publication()))["value"].alias("seen_value"),
         F.max(publication())["value"].alias("final_value"),
         F.max(days_late).alias("days_late"),
     )
     return points.where(~F.col("seen_value").eqNullSafe(F.col("final_value")))
+
+
+def revision_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feed's figures by how many days after their period they took their final value.
+
+    ``settled_share`` is the share of figures that a lookback of that many days gets right, which shows whether
+    the feed's present lookback is long enough.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    versions = value_versions(warehouse.read(OBSERVATIONS).where(is_filled()), POINT, *PUBLICATION_ORDER)
+    days_to_settle = F.greatest(F.datediff(F.col("valid_from").cast("date"), "period"), F.lit(0))
+    by_series = versions.where("valid_to is null").groupBy("series_id", days_to_settle.alias("days_to_settle")).count()
+    sourced = by_series.join(warehouse.read(SERIES_CATALOG), "series_id").where(F.col("source").isin(*FEED_SOURCES))
+    lags = sourced.groupBy("source", "days_to_settle").agg(F.sum("count").alias("figures"))
+    source = Window.partitionBy("source")
+    return lags.withColumns(
+        {
+            "settled_share": F.sum("figures").over(source.orderBy("days_to_settle")) / F.sum("figures").over(source),
+            "within_lookback": F.col("days_to_settle") <= feed_setting(lambda feed: feed.lookback_days),
+        }
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.text import size_in_bytes
-from coldspot.operators.dedupe import last_wins
+from coldspot.operators.dedupe import aggregate_by, last_wins
+from coldspot.operators.joins import broadcast_if_small
 from coldspot.operators.traversal import extend, reachable
-from coldspot.runtime import checkpoint, run_together, spread
+from coldspot.runtime import checkpoint, run_together
 from coldspot.settings import RAW_ROOT, RUN_DATE
 from coldspot.sources import ledger, listings
 from coldspot.sources.landing import Landing
@@ -31,9 +32,10 @@ def backfill_degree_days(
     date's. Listings and downloads that failed are skipped and go to the ``unusable_urls`` table.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    visits = checkpoint(listings.walk_archives(_responses(warehouse), last_year or run_date.year))
-    reports = _land_reports(warehouse, visits, landing_dir)
-    return reports.where("usable").select("archive", "year", "file_name", "url", "size_bytes", "sha256")
+    digests = {"size_bytes": size_in_bytes("body"), "sha256": F.sha2("body", 256)}
+    pages = checkpoint(listings.responses(warehouse.read(ARCHIVE_FETCHES).withColumns(digests)))
+    reports = _land_reports(warehouse, listings.walk_archives(pages, last_year or run_date.year), landing_dir)
+    return reports.where("usable").select("archive", "year", "file_name", "url", *digests)
 
 
 def fetch_degree_days(
@@ -49,24 +51,26 @@ def fetch_degree_days(
     The ledger is only read. A report whose download failed stays out of it, so the next run asks again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    visits = listings.walk_archives(_responses(warehouse), run_date.year)
-    processed = ledger.recorded_paths(warehouse)
-    pending = checkpoint(visits.join(processed, _ledger_path() == F.col("path"), "left_anti"))
+    visits = listings.walk_archives(checkpoint(listings.responses(warehouse.read(ARCHIVE_FETCHES))), run_date.year)
+    pending = visits.join(ledger.recorded_paths(warehouse), _ledger_path() == F.col("path"), "left_anti")
     reports = _land_reports(warehouse, pending, landing_dir)
     return reports.select(_ledger_path().alias("path"), "url", F.col("usable").alias("landed"), "status")
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """List the links of every usable folder listing, each sorted into navigation, year, folder or file."""
-    pages = _responses(Warehouse(spark, data_dir)).where(_is_folder("url"))
-    links = listings.classify_links(listings.page_links(pages), run_date.year)
-    return links.select("url", "link_no", "href", "link_text", "kind", "file_name", "target")
+    folders = Warehouse(spark, data_dir).read(ARCHIVE_FETCHES).where(_is_folder("url"))
+    links = listings.page_links(listings.responses(folders)).withColumn("kind", listings.link_kind(run_date.year))
+    file_name = F.when(F.col("kind") == "file", listings.linked_name()).alias("file_name")
+    return links.select("url", "link_no", "href", "link_text", "kind", file_name, "target")
 
 
 def failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the urls with a failed fetch, and whether each has since recovered, been lost, or never come."""
     fetches = Warehouse(spark, data_dir).read(ARCHIVE_FETCHES).withColumn("ok", listings.succeeded())
-    urls = fetches.groupBy("url").agg(
+    urls = aggregate_by(
+        fetches,
+        ["url"],
         F.count("*").alias("attempts"),
         F.count_if(~F.col("ok")).alias("failures"),
         F.max_by(F.struct("archive", "status", "fetched_at", "ok"), "fetch_id").alias("last"),
@@ -89,10 +93,9 @@ def crawl_archive_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     A link's target is longer than its page's url, so the links form no cycle. Only folders take part in
     the traversal; the far more numerous files are attached to them in one last step.
     """
-    responses = _responses(Warehouse(spark, data_dir))
-    is_listing = F.col("is_root") | _is_folder("url")
-    pages = checkpoint(responses.select("url", "is_root", "usable", listings.onward_targets(is_listing)))
-    links = pages.select(F.col("url").alias("parent"), F.explode("targets").alias("child"))
+    pages = checkpoint(listings.responses(Warehouse(spark, data_dir).read(ARCHIVE_FETCHES)))
+    onward = listings.page_links(pages).where(~listings.is_navigation() & (F.col("href") != ""))
+    links = onward.select(F.col("url").alias("parent"), F.col("target").alias("child"))
     roots = pages.where("is_root").select(F.col("url").alias("root"))
     folders = reachable(roots, links.where(_is_folder("child")))
     reached = extend(folders, links.where(~_is_folder("child")), 1).toDF("root_url", "url", "depth")
@@ -105,10 +108,6 @@ def crawl_archive_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _responses(warehouse: Warehouse) -> DataFrame:
-    return listings.responses(spread(warehouse.read(ARCHIVE_FETCHES), "url"))
-
-
 def _is_folder(url: str) -> Column:
     return F.col(url).endswith("/")
 
@@ -122,19 +121,21 @@ def _ledger_path() -> Column:
 
 
 def _land_reports(warehouse: Warehouse, visits: DataFrame, landing_dir: str | None) -> DataFrame:
-    """Land the best link of each report, record what failed, and return the best links with checksums."""
-    reports = visits.where(F.col("level") == "report")
+    """Land the best link of each report, record what failed, and return the best links.
+
+    Listings show a reissue below the file it replaces, so the last link that works is the best. The walk
+    carries no bodies; only those of the chosen downloads are fetched from the log.
+    """
+    visits = checkpoint(visits)
     failures = visits.where(~F.col("usable")).select("archive", "level", "url", "status").distinct()
-    downloads = _best_links(reports.where("usable"))
-    run_together(
-        warehouse.spark,
-        lambda: Landing(warehouse, landing_dir).write(downloads, _landing_names(), F.col("body")),
-        lambda: warehouse.publish("unusable_urls", failures),
-    )
-    digests = {"size_bytes": size_in_bytes("body"), "sha256": F.sha2("body", 256)}
-    return _best_links(reports.withColumns(digests).drop("body"))
+    reports = visits.where(F.col("level") == "report")
+    best = last_wins(reports, ["archive", "year", "file_name"], ["usable", "link_no", "url"])
 
+    def land() -> None:
+        wanted = best.where("usable").select("archive", "year", "file_name", "fetch_id")
+        bodies = warehouse.read(ARCHIVE_FETCHES).select("fetch_id", "body")
+        downloads = bodies.join(broadcast_if_small(wanted), "fetch_id")
+        Landing(warehouse, landing_dir).write(downloads, _landing_names(), F.col("body"))
 
-def _best_links(reports: DataFrame) -> DataFrame:
-    """Listings show a reissue below the file it replaces, so the last link that works is the one to keep."""
-    return last_wins(reports, ["archive", "year", "file_name"], ["usable", "link_no", "url"])
+    run_together(warehouse.spark, land, lambda: warehouse.publish("unusable_urls", failures))
+    return best

@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.numbering import number_rows
 from coldspot.settings import FEEDS, PAGE_SIZE, RUN_DATE
-from coldspot.sources.observations import current_records, feed_setting, number_newest_first
+from coldspot.sources.observations import current_values, feed_setting, number_newest_first
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import MEASURE, OBSERVATIONS, SERIES_CATALOG, Table
 
 # A folder per page would mean millions of tiny files, so consecutive pages share one.
-VOLUME_SIZE = 200 * PAGE_SIZE
+VOLUME_SIZE = 20_000 * PAGE_SIZE
 
 EXPORT_PAGES = Table(
     "export_pages",
@@ -33,7 +34,7 @@ def series_range_extract(spark: SparkSession, data_dir: str, *, run_date: date =
     """Extract what a backfill would receive: each series' current history, newest first, with its pages."""
     earliest = min(feed.history_start for feed in FEEDS)
     warehouse = Warehouse(spark, data_dir)
-    current = current_records(warehouse.read(OBSERVATIONS).where(F.col("period").between(earliest, run_date)))
+    current = current_values(warehouse.read(OBSERVATIONS).where(F.col("period").between(earliest, run_date)))
     listed = current.join(warehouse.read(SERIES_CATALOG), "series_id")
     numbered = number_newest_first(listed.where(F.col("period") >= feed_setting(lambda f: f.history_start)))
     page_offset = _start_of_block(PAGE_SIZE).alias("page_offset")
@@ -46,12 +47,13 @@ def paged_export(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     The records go to the ``export_pages`` table, from which ``read_page`` serves any one page.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    current = current_records(warehouse.read(OBSERVATIONS)).join(warehouse.read(SERIES_CATALOG), "series_id")
+    current = current_values(warehouse.read(OBSERVATIONS)).join(warehouse.read(SERIES_CATALOG), "series_id")
     records = current.select("source", "period", "series_id", "value")
     numbered = number_rows(records, ["source"], [F.desc("period"), "series_id"], "record_no")
     blocks = {"page_offset": _start_of_block(PAGE_SIZE), "volume": _start_of_block(VOLUME_SIZE)}
-    pages = warehouse.replace(EXPORT_PAGES, numbered.withColumns(blocks)).groupBy("source", "page_offset")
-    return pages.agg(
+    return aggregate_by(
+        warehouse.replace(EXPORT_PAGES, numbered.withColumns(blocks), clustered=True),
+        ["source", "page_offset"],
         F.count("*").alias("records"),
         F.min_by("period", "record_no").alias("first_period"),
         F.min_by("series_id", "record_no").alias("first_series"),

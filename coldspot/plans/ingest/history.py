@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.operators.dedupe import last_wins
-from coldspot.runtime import checkpoint, run_together, spread
+from coldspot.operators.joins import broadcast_if_small
+from coldspot.runtime import checkpoint, run_together
 from coldspot.settings import PRICE_FEED, STORAGE_FEED, Feed
 from coldspot.sources import api
 from coldspot.sources.landing import Landing
@@ -63,35 +64,37 @@ def backfill_gas_storage(
 
 def failed_api_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the history pulls to request again: where each broke off, why, and after how many records."""
-    pages = spread(Warehouse(spark, data_dir).read(API_PAGES), *api.PAGE_KEY)
-    return _failures(api.summarise_pulls(api.walk_pages(api.parse_pages(pages))))
+    pages = api.parse_pages(Warehouse(spark, data_dir).read(API_PAGES))
+    return _failures(api.summarise_pulls(api.walk_pages(pages)))
 
 
 def _land_pulls(warehouse: Warehouse, feed: Feed, landing_dir: str | None) -> DataFrame:
-    """Land the newest complete pull per series and day, and return its pages."""
+    """Land the newest complete pull per series and day, and return its parsed pages.
+
+    The pulls are judged without their bodies, and only the winners' bodies are then fetched from the log.
+    """
     logged = warehouse.read(API_PAGES)
     candidates = logged.where(F.col("source") == feed.source).select("pull_id").distinct()
-    chosen = spread(logged.join(candidates, "pull_id", "left_semi"), *api.PAGE_KEY)
-    pages = checkpoint(api.parse_pages(chosen))
+    pages = checkpoint(api.parse_pages(logged.join(broadcast_if_small(candidates), "pull_id", "left_semi")))
     walk = checkpoint(api.walk_pages(pages))
     pulls = api.summarise_pulls(walk).where(F.col("source") == feed.source)
 
     pulled_on = F.col("fetched_at").cast("date").cast("string")
-    name = F.format_string(f"{feed.source}_backfill_{feed.history_start}_to_%s.txt", pulled_on)
-    complete = pulls.where(F.col("reason").isNull()).select(
-        "pull_id", "series_id", name.alias("file_name"), "stop_offset"
-    )
+    name = F.format_string(f"{feed.source}_backfill_{feed.history_start}_to_%s.txt", pulled_on).alias("file_name")
+    complete = pulls.where(F.col("reason").isNull()).select("pull_id", "series_id", name, "stop_offset")
     winners = last_wins(complete, ["series_id", "file_name"], ["pull_id"])
-    wanted = walk.where("reached").select(*api.PAGE_KEY, "records_before").join(winners, "pull_id")
-    landed = pages.select(*api.PAGE_KEY, "body", "elements").join(wanted, list(api.PAGE_KEY))
-
-    names = [F.lit(feed.source), "series_id", "file_name"]
-    run_together(
-        warehouse.spark,
-        lambda: Landing(warehouse, landing_dir).write(landed, names, api.array_part(), order="page_offset"),
-        lambda: warehouse.append(FAILED_PULLS, _failures(pulls)),
-    )
-    return landed
+    wanted = checkpoint(walk.where("reached").select(*api.PAGE_KEY, "records_before").join(winners, "pull_id"))
+
+    def of_winners(rows: DataFrame, column: str) -> DataFrame:
+        copies = rows.select(*api.PAGE_KEY, column).join(wanted, api.PAGE_KEY)
+        return copies.dropDuplicates(api.PAGE_KEY)
+
+    def land() -> None:
+        names = [F.lit(feed.source), "series_id", "file_name"]
+        Landing(warehouse, landing_dir).write(of_winners(logged, "body"), names, api.array_part(), "page_offset")
+
+    run_together(warehouse.spark, land, lambda: warehouse.append(FAILED_PULLS, _failures(pulls)))
+    return of_winners(pages, "elements")
 
 
 def _failures(pulls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldspot.runtime import checkpoint
 from coldspot.settings import PRICE_FEED, RUN_DATE, STORAGE_FEED, Feed
 from coldspot.sources.landing import Landing
-from coldspot.sources.observations import current_records, number_newest_first
+from coldspot.sources.observations import current_values, number_newest_first
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import OBSERVATIONS, SERIES_CATALOG
 
@@ -41,14 +41,12 @@ def fetch_gas_storage(
     return records
 
 
-def land_lookback(
-    warehouse: Warehouse, landing: Landing, feed: Feed, run_date: date
-) -> tuple[DataFrame, DataFrame]:
+def land_lookback(warehouse: Warehouse, landing: Landing, feed: Feed, run_date: date) -> tuple[DataFrame, DataFrame]:
     """Land one file per series of the feed, an empty array if it has nothing. Returns records and files."""
     start = feed.lookback_start(run_date)
     file_name = F.lit(f"{feed.source}_{start}_to_{run_date}.txt")
     series = warehouse.read(SERIES_CATALOG).where(F.col("source") == feed.source).select("series_id", "units")
-    recent = current_records(warehouse.read(OBSERVATIONS).where(F.col("period").between(start, run_date)))
+    recent = current_values(warehouse.read(OBSERVATIONS).where(F.col("period").between(start, run_date)))
     newest = number_newest_first(recent.join(series, "series_id", "left_semi"))
     kept = newest.where(F.col("record_no") <= feed.lookback_records)
     records = checkpoint(kept.select("series_id", "period", "record_no", "value"))

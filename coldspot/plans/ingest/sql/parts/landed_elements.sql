@@ -1,5 +1,7 @@
 -- The elements of the newest complete pull per source, series and day; one null row for its closing page.
-WITH pages AS ${walked_pages},
+WITH pages AS (
+    SELECT *, fetched_at::DATE AS pulled_on FROM ${walked_pages}
+),
 winners AS (
     SELECT max(pull_id) FROM pages WHERE len(elements) = 0 GROUP BY source, series_id, pulled_on
 )

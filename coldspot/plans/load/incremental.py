@@ -4,63 +4,68 @@ A load stores its facts first and enters its files in the ledger last. If it die
 does those files again, which is harmless because every write before the ledger is idempotent.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.operators.upsert import with_outcomes
-from coldspot.plans.load.staging import FILE_ORDER, Batch, stage
+from coldspot.plans.load.staging import FIGURES_FIRST, FILE_ORDER, Batch, stage
 from coldspot.runtime import run_together
 from coldspot.settings import RUN_DATE
 from coldspot.sources import ledger
 from coldspot.sources.raw_files import Inbox
-from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import DEGREE_DAYS, GAS_PRICE, GAS_STORAGE, QUARANTINE, REJECTED_ROWS, TIMESTAMP, Fact
+from coldspot.sources.warehouse import Upsert, Warehouse
+from coldspot.tables import DEGREE_DAYS, GAS_PRICE, GAS_STORAGE, TIMESTAMP, Fact
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The steps of loading one fact. Nothing is kept between them but what they write."""
+    """The steps of loading one fact. Nothing is kept between them but what they write.
+
+    Among files that disagree on a figure, the last one in ``order`` wins.
+    """
 
     warehouse: Warehouse
     fact: Fact
     run_date: date
+    order: Sequence[str] = FILE_ORDER
+
+    def stage(self, files: DataFrame) -> Batch:
+        return stage(self.warehouse, self.fact.source, files, self.run_date, self.order)
 
     def stage_pending(self, inbox: Inbox, landed_before: date | None = None) -> Batch:
         files = inbox.pending(self.fact.source)
         if landed_before:
             files = files.where(F.col("modification_time") < F.lit(landed_before).cast(TIMESTAMP))
-        return stage(self.warehouse, self.fact.source, inbox.open(files), self.run_date)
-
-    def store(self, batch: Batch) -> DataFrame:
-        """Upsert the batch, keep what it rejects, and return its rows with their outcomes."""
-
-        def upsert() -> DataFrame:
-            rows = self.fact.from_common(batch.loadable).drop("source", "series_id", *FILE_ORDER)
-            classified = self.warehouse.compare(self.fact, rows)
-            self.warehouse.apply(self.fact, classified)
-            return classified
-
-        classified, *_ = run_together(
-            self.warehouse.spark,
-            upsert,
-            lambda: self.warehouse.append(QUARANTINE, batch.rejected_files),
-            lambda: self.warehouse.append(REJECTED_ROWS, batch.set_aside),
-        )
-        return classified
-
-    def commit(self, batch: Batch) -> DataFrame:
+        return self.stage(inbox.open(files))
+
+    def store(self, batch: Batch) -> Upsert:
+        """Upsert the batch into the fact, and keep what it rejects."""
+
+        def store_fact() -> Upsert:
+            upsert = self.warehouse.prepare(self.fact, self.fact.from_common(batch.loadable))
+            self.warehouse.apply(upsert)
+            return upsert
+
+        upsert, _ = run_together(self.warehouse.spark, store_fact, lambda: batch.keep_rejects(self.warehouse))
+        log.info("%s: %s, in %d changed years", self.fact.name, dict(upsert.outcomes), len(upsert.changed_years))
+        return upsert
+
+    def commit(self, batch: Batch) -> Upsert:
         """Store the batch, and then enter all its files in the ledger, the rejected ones too."""
-        classified = self.store(batch)
+        upsert = self.store(batch)
         ledger.record(self.warehouse, batch.files)
-        return classified
+        return upsert
 
-    def run(self, landing_dir: str | None, reload_changed: bool, *extra: str) -> DataFrame:
-        """Load what is pending, and return the whole fact with outcomes and ``extra`` staged columns."""
-        classified = self.commit(self.stage_pending(Inbox(self.warehouse, landing_dir, reload_changed)))
-        return with_outcomes(self.fact, self.warehouse.read_or_empty(self.fact), classified, *extra)
+    def run(self, landing_dir: str | None, reload_changed: bool) -> DataFrame:
+        """Load what is pending, and return the whole fact with each row's outcome."""
+        batch = self.stage_pending(Inbox(self.warehouse, landing_dir, reload_changed))
+        return self.warehouse.with_outcomes(self.commit(batch))
 
 
 def load_gas_price(
@@ -106,14 +111,17 @@ def load_degree_days(
     landing_dir: str | None = None,
     run_date: date = RUN_DATE,
     reload_changed: bool = False,
+    prefer_non_null: bool = False,
 ) -> DataFrame:
     """Load the new reports into the degree-day fact, and return the whole fact with each row's outcome.
 
     The fact holds whole numbers, so a revision that rounds to the stored one changes nothing; loaded rows
-    show their two-place ``exact_mean`` beside it. The options are those of ``load_gas_price``.
+    show their two-place ``exact_mean`` beside it. A week's latest report wins even where it has no figure,
+    unless ``prefer_non_null`` is set. The other options are those of ``load_gas_price``.
     """
-    load = Load(Warehouse(spark, data_dir, output_dir), DEGREE_DAYS, run_date)
-    return load.run(landing_dir, reload_changed, "exact_mean")
+    order = FIGURES_FIRST if prefer_non_null else FILE_ORDER
+    load = Load(Warehouse(spark, data_dir, output_dir), DEGREE_DAYS, run_date, order)
+    return load.run(landing_dir, reload_changed)
 
 
 def resume_interrupted_load(
@@ -143,4 +151,4 @@ def resume_interrupted_load(
     interrupted.store(batch)
     resumed, batch = start_run(None)
     resumed.commit(batch)
-    return resumed.warehouse.read_or_empty(GAS_STORAGE)
+    return resumed.warehouse.read_or_empty(GAS_STORAGE).select(*GAS_STORAGE.key, GAS_STORAGE.measure)

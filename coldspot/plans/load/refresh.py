@@ -11,29 +11,18 @@ from pyspark.sql import functions as F
 from coldspot.functions.dates import utc_now
 from coldspot.operators.constraints import calendar_fault
 from coldspot.operators.dedupe import last_wins
-from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
-from coldspot.operators.upsert import INSERTED, is_change
+from coldspot.operators.upsert import INSERTED, UNCHANGED, UPDATED, is_change
 from coldspot.plans.ingest.lookback import land_lookback
 from coldspot.plans.load.incremental import Load
-from coldspot.plans.load.staging import FACT_KEY, stage_feeds
+from coldspot.plans.load.staging import FACT_KEY
 from coldspot.runtime import checkpoint, literal_rows, run_together
-from coldspot.settings import FEED_SOURCES, FEEDS, PRICE_FEED, RUN_DATE
+from coldspot.settings import FEEDS, PRICE_FEED, RUN_DATE
 from coldspot.sources.landing import Landing
-from coldspot.sources.observations import PUBLICATION_ORDER, is_filled
+from coldspot.sources.observations import PUBLICATION_ORDER, is_filled, of_sources
 from coldspot.sources.raw_files import Inbox
-from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import (
-    DIM_REGION,
-    FACTS,
-    GAS_PRICE,
-    MEASURE,
-    OBSERVATIONS,
-    SERIES_CATALOG,
-    TIMESTAMP,
-    Fact,
-    Table,
-)
+from coldspot.sources.warehouse import Upsert, Warehouse
+from coldspot.tables import DIM_REGION, FACTS, GAS_PRICE, MEASURE, OBSERVATIONS, TIMESTAMP, Fact, Table
 
 log = logging.getLogger(__name__)
 
@@ -122,10 +111,10 @@ def incremental_price_refresh(
     warehouse = Warehouse(spark, data_dir, output_dir)
     landing = Landing(warehouse, landing_dir)
     _, files = land_lookback(warehouse, landing, PRICE_FEED, run_date)
-    batch = stage_feeds(warehouse, landing.open(files), run_date, order=["series_id"])
-    classified = Load(warehouse, GAS_PRICE, run_date).commit(batch)
-    old_price = F.col("stored.gas_price").alias("old_price")
-    return classified.select("date", "price_region", "gas_price", old_price, "outcome")
+    load = Load(warehouse, GAS_PRICE, run_date, order=["series_id"])
+    merged = load.commit(load.stage(landing.open(files))).rows
+    loaded = merged.where(F.col("outcome").isin(INSERTED, UPDATED, UNCHANGED))
+    return loaded.select("date", "price_region", "gas_price", F.col("stored.gas_price").alias("old_price"), "outcome")
 
 
 def upsert_change_log(
@@ -136,41 +125,43 @@ def upsert_change_log(
     The ``change_log`` table is written ahead of the facts, so that a crash cannot lose an overwritten value.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    catalog = warehouse.read(SERIES_CATALOG).where(F.col("source").isin(*FEED_SOURCES))
-    series = catalog.select("series_id", "source", "region_key").join(
-        warehouse.read(DIM_REGION), "region_key", "left_semi"
-    )
     usable = warehouse.read(OBSERVATIONS).where(is_filled() & calendar_fault("period", run_date).isNull())
-    records = lookup(usable, series, "series_id", "obs_id").withColumnRenamed("period", "date")
-    latest = checkpoint(last_wins(records.drop("series_id"), FACT_KEY, PUBLICATION_ORDER))
 
-    facts = [feed.fact for feed in FEEDS]
-    compared = run_together(spark, *(partial(warehouse.compare, f, f.from_common(latest)) for f in facts))
-    changes = stack(_log_entries(fact, classified) for fact, classified in zip(facts, compared))
+    def prepare(fact: Fact) -> Upsert:
+        records = of_sources(warehouse, usable, fact.source).withColumnRenamed("period", "date").drop("series_id")
+        latest = last_wins(records, FACT_KEY, PUBLICATION_ORDER).drop("published_at")
+        known = latest.join(warehouse.read(DIM_REGION), "region_key", "left_semi")
+        return warehouse.prepare(fact, checkpoint(fact.from_common(known)))
+
+    upserts = run_together(spark, *(partial(prepare, feed.fact) for feed in FEEDS))
+    changes = stack(_log_entries(upsert.table, upsert.rows) for upsert in upserts)
     warehouse.append(CHANGE_LOG, changes)
-    run_together(spark, *(partial(warehouse.apply, *step) for step in zip(facts, compared)))
+    run_together(spark, *(partial(warehouse.apply, upsert) for upsert in upserts))
     return changes
 
 
 def _load_and_count(load: Load, inbox: Inbox) -> dict[str, int]:
     batch = load.stage_pending(inbox)
-    classified = load.commit(batch)
-    labelled = (
-        (inbox.files(load.fact.source), F.lit("files")),
-        (batch.files, F.when(F.col("reason").isNull(), "files_accepted").otherwise("files_rejected")),
-        (classified, F.concat(F.lit("rows_"), "outcome")),
-        (load.warehouse.read_or_empty(load.fact), F.lit("rows_after")),
+    outcomes = load.commit(batch).outcomes
+    files, (handled, rejected), rows_after = run_together(
+        load.warehouse.spark,
+        inbox.files(load.fact.source).count,
+        batch.files.agg(F.count("*"), F.count("reason")).first,
+        load.warehouse.read_or_empty(load.fact).count,
     )
-    labels = stack(rows.select(label.alias("label")) for rows, label in labelled)
-    counts = dict.fromkeys(COUNTS, 0) | dict(labels.groupBy("label").count().collect())
-    skipped = counts.pop("files", 0) - counts["files_accepted"] - counts["files_rejected"]
-    return counts | {"files_skipped": skipped}
+    return {
+        "files_skipped": files - handled,
+        "files_rejected": rejected,
+        "files_accepted": handled - rejected,
+        **{f"rows_{outcome}": outcomes[outcome] for outcome in (INSERTED, UPDATED, UNCHANGED)},
+        "rows_after": rows_after,
+    }
 
 
-def _log_entries(fact: Fact, classified: DataFrame) -> DataFrame:
+def _log_entries(fact: Fact, merged: DataFrame) -> DataFrame:
     described = {
         "action": F.when(F.col("outcome") == INSERTED, "insert").otherwise("update"),
         "old_value": F.col("stored")[fact.measure],
         "new_value": F.col("value"),
     }
-    return CHANGE_LOG.conform(fact.to_common(classified.where(is_change())).withColumns(described))
+    return CHANGE_LOG.conform(fact.to_common(merged.where(is_change())).withColumns(described))

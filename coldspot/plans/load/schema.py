@@ -1,59 +1,42 @@
-"""Create the star schema, extend its region dimension, and rebuild all of it from the raw files."""
+"""Create the star schema, and rebuild all of it from the raw files."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number
-from coldspot.operators.constraints import ConstraintError, broken_keys, star_violations
-from coldspot.operators.dimensions import date_dimension, new_regions
+from coldspot.operators.constraints import ConstraintError, star_violations
+from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.sets import stack
 from coldspot.plans.ingest.archives import backfill_degree_days
 from coldspot.plans.ingest.history import backfill_gas_price, backfill_gas_storage
-from coldspot.plans.load.staging import Batch, stage
+from coldspot.plans.load.staging import FILE_ORDER, Batch, stage
 from coldspot.runtime import literal_rows, run_together
 from coldspot.settings import RUN_DATE
 from coldspot.sources import ledger
 from coldspot.sources.landing import Landing
 from coldspot.sources.raw_files import Inbox
 from coldspot.sources.seeds import SEED_ROWS
+from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, QUARANTINE, REJECTED_ROWS, SERIES_CATALOG, Fact
+from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, QUARANTINE, REJECTED_ROWS, Fact
 
 
 def create_warehouse(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Set up ``data_dir`` for the US East region and its national benchmark, and return the regions.
+    """Set up the data folder for the US East region and its national benchmark, and return the regions.
 
     Tables that are already there are kept, apart from the calendar, which is extended to suit the run date.
     """
     warehouse = Warehouse(spark, data_dir, data_dir)
     warehouse.append(DIM_DATE, date_dimension(spark, run_date))
-    for table, rows in SEED_ROWS:
+    for table, rows in (*SEED_ROWS, *((fact, []) for fact in FACTS)):
         if not warehouse.has(table):
             warehouse.append(table, literal_rows(spark, table, rows))
-    for fact in FACTS:
-        if not warehouse.has(fact):
-            warehouse.append(fact, warehouse.read_or_empty(fact))
     return warehouse.read(DIM_REGION)
 
 
-def build_dim_region(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Register the regions that new series name, and return the dimension with the additions marked.
-
-    Rows are only ever added, so the keys that facts already use never change.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    existing = warehouse.read_or_empty(DIM_REGION)
-    added = new_regions(warehouse.read(SERIES_CATALOG), existing)
-    regions = stack([existing.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
-    if not broken_keys(regions, DIM_REGION).isEmpty():
-        raise ConstraintError(f"{DIM_REGION.name} has null or repeated keys")
-    warehouse.append(DIM_REGION, added)
-    return regions
-
-
 def rebuild_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -67,11 +50,39 @@ def rebuild_warehouse(
     Earlier facts and the earlier ledger play no part. The new ledger is written last, and only if every
     primary and foreign key of the stored tables holds.
     """
+    return _rebuild(Warehouse(spark, data_dir, output_dir), landing_dir, run_date, FILE_ORDER)
+
+
+def backfill_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Go all the way from the providers' responses to a new star schema, and return the facts' rows.
+
+    The three backfills fill the landing folder, and the warehouse is then built from the files in it. Those
+    land at the same moment, so where they disagree the greater path wins, which for a series is its later pull.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    landing_dir = Landing(warehouse, landing_dir).folder
+    folders = {"output_dir": warehouse.output_dir, "landing_dir": landing_dir}
+    run_together(
+        spark,
+        partial(backfill_gas_price, spark, data_dir, **folders),
+        partial(backfill_gas_storage, spark, data_dir, **folders),
+        partial(backfill_degree_days, spark, data_dir, run_date=run_date, **folders),
+    )
+    return _rebuild(warehouse, landing_dir, run_date, ["path"])
+
+
+def _rebuild(warehouse: Warehouse, landing_dir: str | None, run_date: date, order: Sequence[str]) -> DataFrame:
     inbox = Inbox(warehouse, landing_dir)
 
-    def rebuild(fact: Fact) -> Batch:
-        batch = stage(warehouse, fact.source, inbox.open(inbox.files(fact.source)), run_date)
+    def rebuild_fact(fact: Fact) -> Batch:
+        batch = stage(warehouse, fact.source, inbox.open(inbox.files(fact.source)), run_date, order)
         warehouse.replace(fact, fact.from_common(batch.loadable))
         return batch
 
@@ -81,43 +92,18 @@ def rebuild_warehouse(
             raise ConstraintError(f"the rebuilt warehouse breaks its keys: {violations}")
 
     *batches, _, regions = run_together(
-        spark,
-        *(partial(rebuild, fact) for fact in FACTS),
-        lambda: warehouse.replace(DIM_DATE, date_dimension(spark, run_date)),
+        warehouse.spark,
+        *(partial(rebuild_fact, fact) for fact in FACTS),
+        lambda: warehouse.replace(DIM_DATE, date_dimension(warehouse.spark, run_date)),
         lambda: warehouse.adopt(DIM_REGION),
     )
     run_together(
-        spark,
+        warehouse.spark,
         check_keys,
         lambda: warehouse.replace(QUARANTINE, stack(batch.rejected_files for batch in batches)),
         lambda: warehouse.replace(REJECTED_ROWS, stack(batch.set_aside for batch in batches)),
     )
     ledger.restart(warehouse, stack(batch.files for batch in batches))
 
-    facts = stack(fact.to_common(warehouse.read(fact)) for fact in FACTS)
-    return facts.join(regions, "region_key").select(
-        "source", "date", "region_key", "value", "region_name", week_number("date").alias("week_number")
-    )
-
-
-def backfill_warehouse(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    landing_dir: str | None = None,
-    run_date: date = RUN_DATE,
-) -> DataFrame:
-    """Go all the way from the providers' responses to a new star schema, and return the facts' rows.
-
-    The three backfills fill the landing folder, and the warehouse is then built from the files in it.
-    """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    folders = {"output_dir": warehouse.output_dir, "landing_dir": Landing(warehouse, landing_dir).folder}
-    run_together(
-        spark,
-        partial(backfill_gas_price, spark, data_dir, **folders),
-        partial(backfill_gas_storage, spark, data_dir, **folders),
-        partial(backfill_degree_days, spark, data_dir, run_date=run_date, **folders),
-    )
-    return rebuild_warehouse(spark, data_dir, run_date=run_date, **folders)
+    named = Star(warehouse).facts(*FACTS).join(regions, "region_key").withColumn("week_number", week_number("date"))
+    return named.select("source", "date", "region_key", "value", "region_name", "week_number")

@@ -1,5 +1,7 @@
 WITH files AS (
-    SELECT source, path, path IN (SELECT path FROM ${quarantine_feed_files}) AS rejected FROM feed_files
+    SELECT source, path, path IN (SELECT path FROM ${quarantine_feed_files}) AS rejected
+    FROM feed_files
+    WHERE source IN ('gas_price', 'gas_storage')
     UNION ALL
     SELECT 'degree_days', path, path IN (SELECT path FROM ${quarantine_reports}) FROM report_files
 ),

@@ -8,26 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.functions.decimals import nearest_whole
-from coldspot.operators.constraints import calendar_fault
+from coldspot.operators.constraints import calendar_fault, with_region_fault
 from coldspot.operators.dedupe import last_wins
-from coldspot.operators.dimensions import with_region_fault, with_series_region
+from coldspot.operators.dimensions import with_series_region
 from coldspot.operators.weighting import regional_means
-from coldspot.runtime import checkpoint
+from coldspot.runtime import checkpoint, run_together
 from coldspot.sources.feeds import accepted_readings, parse_feeds
 from coldspot.sources.reports import accepted_reports, parse_reports
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import (
-    DEGREE_DAYS,
-    DIM_REGION,
-    MEASURE,
-    QUARANTINE,
-    REJECTED_ROWS,
-    SERIES_CATALOG,
-    STATE_WEIGHTS,
-)
+from coldspot.tables import DEGREE_DAYS, DIM_REGION, MEASURE, QUARANTINE, REJECTED_ROWS, SERIES_CATALOG, STATE_WEIGHTS
 
 # Among files that disagree, the last in this order wins, whatever order they are read in.
 FILE_ORDER = ("modification_time", "path")
+# For reports only: the same, but one with a usable figure beats one without.
+FIGURES_FIRST = ("has_figure", *FILE_ORDER)
+
 FACT_KEY = ("source", "date", "region_key")
 EXACT_MEAN = "decimal(6,2)"
 
@@ -36,68 +31,72 @@ EXACT_MEAN = "decimal(6,2)"
 class Batch:
     """Staged files. All three frames rest on a checkpoint, so no file is parsed twice.
 
-    ``files`` has a row per file, with a ``reason`` if it is rejected. ``rows`` has the winning ``value``
+    ``files`` has a row per file, with a ``reason`` if it is rejected. ``winners`` has the winning ``value``
     and file per source, date and region that the dimensions know; that value is null where the winning
     report has no usable mean. ``set_aside`` has the rows that no fact can take, each with its ``reason``.
     """
 
     files: DataFrame
-    rows: DataFrame
+    winners: DataFrame
     set_aside: DataFrame
 
     @property
     def loadable(self) -> DataFrame:
-        return self.rows.where(F.col("value").isNotNull())
+        """The winners that have a value, without the files that they came from."""
+        return self.winners.where(F.col("value").isNotNull()).drop(*FILE_ORDER)
 
     @property
     def rejected_files(self) -> DataFrame:
         return QUARANTINE.conform(self.files.where(F.col("reason").isNotNull()))
 
+    def keep_rejects(self, warehouse: Warehouse) -> None:
+        """Store the rejected files and the rows set aside. Doing so twice adds nothing."""
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.append(QUARANTINE, self.rejected_files),
+            lambda: warehouse.append(REJECTED_ROWS, self.set_aside),
+        )
+
 
-def stage(warehouse: Warehouse, source: str, files: DataFrame, run_date: date) -> Batch:
+def stage(
+    warehouse: Warehouse, source: str, files: DataFrame, run_date: date, order: Sequence[str] = FILE_ORDER
+) -> Batch:
     """Stage files in the format of their source."""
-    return (stage_reports if source == DEGREE_DAYS.source else stage_feeds)(warehouse, files, run_date)
+    stage_format = _stage_reports if source == DEGREE_DAYS.source else _stage_feeds
+    return stage_format(warehouse, files, run_date, order)
 
 
-def stage_feeds(
-    warehouse: Warehouse, files: DataFrame, run_date: date, order: Sequence[str] = FILE_ORDER
-) -> Batch:
-    """Stage JSON feed files. A file's series decides the region of its readings."""
+def placed_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Parsed feed files with the ``region_key`` or the ``region_fault`` of their series."""
     catalog, regions = warehouse.read(SERIES_CATALOG), warehouse.read(DIM_REGION)
-    parsed = checkpoint(with_series_region(parse_feeds(files), catalog, regions, salt_by="path"))
+    return with_series_region(parse_feeds(files), catalog, regions, salt_by="path", counted_in=files)
+
+
+def _stage_feeds(warehouse: Warehouse, files: DataFrame, run_date: date, order: Sequence[str]) -> Batch:
+    parsed = checkpoint(placed_feeds(warehouse, files))
     readings = accepted_readings(parsed, "source", "series_id", "region_key", "region_fault", *FILE_ORDER)
     judged = readings.withColumn("reason", F.coalesce("region_fault", calendar_fault("date", run_date)))
     sound = judged.where(F.col("reason").isNull()).drop("reason", "region_fault", "element_no")
-    return Batch(parsed.drop("readings"), last_wins(sound, FACT_KEY, order), _faulty(judged))
+    return Batch(parsed.drop("readings"), last_wins(sound, FACT_KEY, order).drop("series_id"), _faulty(judged))
 
 
-def stage_reports(warehouse: Warehouse, files: DataFrame, run_date: date) -> Batch:
-    """Stage degree-day reports. The latest report of a week wins even where it has no figure for a region."""
+def _stage_reports(warehouse: Warehouse, files: DataFrame, run_date: date, order: Sequence[str]) -> Batch:
+    """The winner of a week is chosen first and judged afterwards, so an empty reissue hides what it replaces."""
     weights = warehouse.read(STATE_WEIGHTS)
     parsed = checkpoint(parse_reports(files, weights))
+    exact_mean = F.col("weighted_mean").try_cast(EXACT_MEAN)
     means = regional_means(accepted_reports(parsed), weights).select(
-        "date", "region_key", "weighted_mean", *FILE_ORDER
-    )
-    winners = last_wins(means, ["date", "region_key"], FILE_ORDER)
-    checked = checkpoint(
-        with_region_fault(winners, warehouse.read(DIM_REGION)).withColumns(
-            {
-                "source": F.lit(DEGREE_DAYS.source),
-                "exact_mean": F.col("weighted_mean").try_cast(EXACT_MEAN),
-                "key_fault": F.coalesce("region_fault", calendar_fault("date", run_date)),
-            }
-        )
-    )
-    reason = (
-        F.when(F.col("weighted_mean").isNull(), "no_population")
-        .when(F.col("exact_mean").isNull(), "out_of_range")
-        .otherwise(F.col("key_fault"))
+        "date", "region_key", "weighted_mean", exact_mean.isNotNull().alias("has_figure"), *FILE_ORDER
     )
-    rows = checked.where(F.col("key_fault").isNull()).select(
-        *FACT_KEY, nearest_whole("exact_mean").alias("value"), "exact_mean", *FILE_ORDER
+    chosen = checkpoint(with_region_fault(last_wins(means, ["date", "region_key"], order), warehouse.read(DIM_REGION)))
+    key_fault = F.coalesce("region_fault", calendar_fault("date", run_date))
+    reason = F.when(F.col("weighted_mean").isNull(), "no_population").when(exact_mean.isNull(), "out_of_range")
+    judged = chosen.withColumns({"source": F.lit(DEGREE_DAYS.source), "reason": reason.otherwise(key_fault)})
+    winners = judged.where(key_fault.isNull()).select(
+        *FACT_KEY, nearest_whole(exact_mean).alias("value"), exact_mean.alias("exact_mean"), *FILE_ORDER
     )
-    judged = checked.withColumns({"reason": reason, "value": F.col("weighted_mean").try_cast(MEASURE)})
-    return Batch(parsed.drop("states"), rows, _faulty(judged))
+    set_aside = _faulty(judged.withColumn("value", F.col("weighted_mean").try_cast(MEASURE)))
+    return Batch(parsed.drop("states"), winners, set_aside)
 
 
 def _faulty(rows: DataFrame) -> DataFrame:

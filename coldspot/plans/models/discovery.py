@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import in_winter
-from coldspot.functions.stats import clamp, pearson
+from coldspot.functions.stats import clamp, pair_sums, pooled_pearson
 from coldspot.operators.timeseries import days_away, timeline
 from coldspot.runtime import parallel_tasks
 from coldspot.settings import HOLDOUT_START
@@ -18,6 +18,9 @@ LINKS = (("degree_days", "draw"), ("degree_days", "price"), ("draw", "price"))
 TRANSFORMATIONS = ("level", "weekly_change", "seasonal_anomaly")
 SEASONS = ("all_year", "winter", "summer")
 
+# Every predictor, response and transformation. Until the last step a trial is known by its place in this list.
+TRIALS = [(*link, transformation) for link in LINKS for transformation in TRANSFORMATIONS]
+
 # Draws are cut off this many interquartile ranges beyond the quartiles, to tame slipped digits.
 FENCE = 3
 
@@ -39,99 +42,101 @@ def relationship_discovery(
     themselves. Both tests count fewer independent weeks where the two series are autocorrelated.
     ``region_rank`` puts the relationships that hold first, ordered by the weaker of their two correlations.
     """
-    pairs = _pairs(_transformed_weeks(Star.load(spark, data_dir), holdout_start), max_lag)
-    candidate = ("region_key", "predictor", "response", "transformation", "lag_weeks", "season")
-    periods = pairs.groupBy(*candidate, "training", "independence").agg(
-        F.count("*").alias("weeks"), pearson("x", "y").alias("correlation")
-    )
-    effective_weeks = F.greatest(F.col("weeks") * F.col("independence") - 3, F.lit(0.0))
-    fisher_z = F.atanh(clamp(F.col("correlation"), -0.999999, 0.999999)) * F.sqrt(effective_weeks)
-    sides = {"train": F.col("training"), "test": ~F.col("training")}
-    by_candidate = periods.withColumn("z", fisher_z).groupBy(*candidate)
-    compared = by_candidate.agg(
-        *(
-            F.max(F.when(chosen, F.col(figure))).alias(f"{side}_{figure}")
-            for side, chosen in sides.items()
-            for figure in ("weeks", "correlation", "z")
-        )
-    )
-
-    candidates = len(LINKS) * len(TRANSFORMATIONS) * len(SEASONS) * (max_lag + 1)
+    weeks = _transformed_weeks(Star.load(spark, data_dir), holdout_start)
+    scored = _score(_sums_per_cell(weeks, max_lag))
+    candidates = len(TRIALS) * len(SEASONS) * (max_lag + 1)
     critical = NormalDist().inv_cdf
-    found = compared.where(
+    found = scored.where(
         (F.col("train_weeks") >= min_train_weeks)
         & (F.col("test_weeks") >= min_test_weeks)
         & (F.abs("train_z") >= critical(1 - significance / candidates / 2))
     )
     holds = F.coalesce(F.signum("train_z") * F.col("test_z") >= critical(1 - significance), F.lit(False))
     strength = F.round(F.least(F.abs("train_correlation"), F.abs("test_correlation")), 9)
-    best_first = Window.partitionBy("region_key").orderBy(F.desc("holds"), strength.desc(), *candidate)
-    return found.withColumn("holds", holds).withColumn("region_rank", F.row_number().over(best_first))
+    best_first = Window.partitionBy("region_key").orderBy(holds.desc(), strength.desc(), "trial", "lag_weeks", "season")
+    trial = F.lit([list(names) for names in TRIALS])[F.col("trial")]
+    return found.select(
+        "region_key",
+        *(trial[place].alias(name) for place, name in enumerate(("predictor", "response", "transformation"))),
+        *found.drop("region_key", "trial").columns,
+        holds.alias("holds"),
+        F.row_number().over(best_first).alias("region_rank"),
+    )
 
 
 def _transformed_weeks(star: Star, holdout_start: date) -> DataFrame:
-    """One row per region, week and transformation. Fences and seasonal means use training weeks only."""
-    priced = star.with_benchmark_prices(star.region_weeks(), "left").select(
+    """Each region's weeks, with every variable in every transformation as a field of the struct ``now``.
+
+    Fences and means use training weeks only. Levels are centred too, which changes no correlation.
+    """
+    priced = star.with_prices(star.region_weeks(), "price", how="left").select(
         "region_key",
         "week_end",
         (F.col("week_end") < holdout_start).alias("training"),
         *(F.col(name).cast("double") for name in VARIABLES),
     )
     weeks = priced.repartition(parallel_tasks(star.warehouse.spark), "region_key")
-    quartiles = F.percentile(_in_training("draw"), [0.25, 0.75]).over(Window.partitionBy("region_key"))
+    region, month = Window.partitionBy("region_key"), Window.partitionBy("region_key", F.month("week_end"))
+    quartiles = F.percentile(_in_training("draw"), [0.25, 0.75]).over(region)
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     fenced = clamp(F.col("draw"), low - FENCE * (high - low), high + FENCE * (high - low))
     tamed = weeks.withColumn("quartiles", quartiles).withColumn("draw", fenced)
 
-    baselines = (
-        lambda name: F.lit(0.0),
-        lambda name: days_away(name, timeline("week_end", "region_key"), -7),
-        lambda name: F.avg(_in_training(name)).over(Window.partitionBy("region_key", F.month("week_end"))),
-    )
-    forms = (
-        F.struct(F.lit(form).alias("transformation"), *((F.col(v) - baseline(v)).alias(v) for v in VARIABLES))
-        for form, baseline in zip(TRANSFORMATIONS, baselines)
-    )
-    transformed = tamed.withColumn("forms", F.array(*forms))
-    return transformed.select("region_key", "week_end", "training", F.inline("forms"))
+    def transformed(name: str) -> list[Column]:
+        mean, week_before = F.avg(_in_training(name)), days_away(name, timeline("week_end", "region_key"), -7)
+        baselines = zip(TRANSFORMATIONS, (mean.over(region), week_before, mean.over(month)), strict=True)
+        return [(F.col(name) - baseline).alias(f"{name}_{form}") for form, baseline in baselines]
+
+    return tamed.withColumn("now", F.struct(*(form for name in VARIABLES for form in transformed(name))))
 
 
-def _pairs(weeks: DataFrame, max_lag: int) -> DataFrame:
-    """Every candidate's ``x`` and ``y`` per week, with the share of such weeks that count as independent.
+def _sums_per_cell(weeks: DataFrame, max_lag: int) -> DataFrame:
+    """The sums of pairs for each lag, and for each side with its own week before.
 
-    The rows are already partitioned by region, so the pairs are aggregated where they arise.
+    A cell is one trial in a region's winter or summer weeks of training or testing. The weeks are partitioned
+    by region already, so their pairs are added up where they arise.
     """
-    series = Window.partitionBy("region_key", "transformation")
-    history = timeline("week_end", "region_key", "transformation")
-    lags = range(max(max_lag, 1) + 1)
-    lagged = weeks.withColumns(
-        {f"{name}_lags": F.array(*(days_away(name, history, -7 * lag) for lag in lags)) for name in VARIABLES}
-    )
-    persistent = lagged.withColumns(
-        {
-            f"{name}_persistence": F.regr_slope(_in_training(name), F.col(f"{name}_lags")[1]).over(series)
-            for name in VARIABLES
-        }
+    history = timeline("week_end", "region_key")
+    past = {f"lag_{lag}": days_away("now", history, -7 * lag) for lag in range(1, max(max_lag, 1) + 1)}
+
+    def values(predictor: str, response: str, form: str) -> Column:
+        xs = (F.col(week)[f"{predictor}_{form}"].alias(f"x{lag}") for lag, week in enumerate(["now", *past]))
+        ys = (F.col(week)[f"{response}_{form}"].alias(f"y{lag}") for lag, week in enumerate(["now", "lag_1"]))
+        return F.struct(*xs, *ys)
+
+    trials = F.posexplode(F.array(*(values(*trial) for trial in TRIALS))).alias("trial", "values")
+    rows = weeks.withColumns(past).select("region_key", "training", in_winter("week_end").alias("winter"), trials)
+    value = F.col("values")
+    return rows.groupBy("region_key", "trial", "training", "winter").agg(
+        F.array(*(pair_sums(value[f"x{lag}"], value["y0"]) for lag in range(max_lag + 1))).alias("lags"),
+        pair_sums(value["x0"], value["x1"]).alias("x_memory"),
+        pair_sums(value["y0"], value["y1"]).alias("y_memory"),
     )
-    all_links = F.array(*(_link(*pair) for pair in LINKS))
-    links = persistent.select("region_key", "week_end", "training", "transformation", F.inline(all_links))
-    pairs = links.select("*", F.posexplode(F.slice("lags", 1, max_lag + 1)).alias("lag_weeks", "x"))
+
+
+def _score(cells: DataFrame) -> DataFrame:
+    """Each candidate's weeks, correlation and Fisher z in training and in testing.
+
+    Bartlett's formula turns the two autocorrelations into the share of weeks that count as independent.
+    """
     all_year, winter, summer = SEASONS
-    seasons = F.array(F.lit(all_year), F.when(in_winter("week_end"), winter).otherwise(summer))
-    return pairs.dropna(subset=["x", "y"]).withColumn("season", F.explode(seasons))
-
-
-def _link(predictor: str, response: str) -> Column:
-    """A link's values in one week. Bartlett's formula turns two autocorrelations into ``independence``."""
-    both = F.coalesce(F.col(f"{predictor}_persistence") * F.col(f"{response}_persistence"), F.lit(0.0))
-    overlap = clamp(both, 0.0, 1.0)
-    return F.struct(
-        F.lit(predictor).alias("predictor"),
-        F.lit(response).alias("response"),
-        F.col(f"{predictor}_lags").alias("lags"),
-        F.col(response).alias("y"),
-        ((1 - overlap) / (1 + overlap)).alias("independence"),
+    seasons = F.array(F.lit(all_year), F.when(F.col("winter"), winter).otherwise(summer))
+    by_lag = cells.select("*", F.posexplode("lags").alias("lag_weeks", "sums"))
+    sides = {"train": _in_training("sums"), "test": F.when(~F.col("training"), F.col("sums"))}
+    pooled = by_lag.withColumn("season", F.explode(seasons)).groupBy("region_key", "trial", "lag_weeks", "season")
+    candidates = pooled.agg(
+        *(F.sum(sums["n"]).alias(f"{side}_weeks") for side, sums in sides.items()),
+        *(pooled_pearson(sums).alias(f"{side}_correlation") for side, sums in sides.items()),
+        (pooled_pearson(_in_training("x_memory")) * pooled_pearson(_in_training("y_memory"))).alias("memory"),
     )
+    memory = F.greatest("memory", F.lit(0.0))
+
+    def fisher_z(side: str) -> Column:
+        independent_weeks = F.col(f"{side}_weeks") * (1 - memory) / (1 + memory)
+        correlation = clamp(F.col(f"{side}_correlation"), -0.999999, 0.999999)
+        return F.atanh(correlation) * F.sqrt(F.greatest(independent_weeks - 3, F.lit(0.0)))
+
+    return candidates.withColumns({f"{side}_z": fisher_z(side) for side in sides}).drop("memory")
 
 
 def _in_training(name: str) -> Column:

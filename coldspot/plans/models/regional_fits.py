@@ -24,7 +24,7 @@ def robust_draw_sensitivity(spark: SparkSession, data_dir: str, *, min_weeks: in
 
     One slipped digit makes two huge false draws, which would bend a least-squares line but not this one.
     """
-    samples = Star.load(spark, data_dir).draw_weeks()
+    samples = Star.load(spark, data_dir).samples()
     lines = _fit_draws(samples, lambda _, x, y: least_absolute_line(x, y), "intercept", "slope", "abs_error")
     return lines.where((F.col("weeks") >= min_weeks) & F.col("slope").isNotNull())
 
@@ -40,7 +40,7 @@ def correlation_intervals(
     def fit(region: int, x: np.ndarray, y: np.ndarray) -> tuple:
         return bootstrap_correlation(x, y, resamples, seed=region)
 
-    intervals = _fit_draws(Star.load(spark, data_dir).draw_weeks(), fit, "correlation", "low", "high")
+    intervals = _fit_draws(Star.load(spark, data_dir).samples(), fit, "correlation", "low", "high")
     return intervals.where((F.col("weeks") >= min_weeks) & F.col("correlation").isNotNull())
 
 
@@ -59,7 +59,7 @@ def draw_price_regression(spark: SparkSession, data_dir: str, *, min_weeks: int
     demand_slope = F.try_divide(demand_cov * draw_var - draw_cov * shared, determinant)
     draw_slope = F.try_divide(draw_cov * demand_var - demand_cov * shared, determinant)
     explained = F.try_divide(demand_slope * demand_cov + draw_slope * draw_cov, F.var_pop(change))
-    by_region = Star.load(spark, data_dir).price_change_weeks().groupBy("region_key")
+    by_region = Star.load(spark, data_dir).samples(change).groupBy("region_key")
     fits = by_region.agg(
         F.count("*").alias("weeks"),
         (F.avg(change) - demand_slope * F.avg(demand) - draw_slope * F.avg(draw)).alias("intercept"),
@@ -85,7 +85,7 @@ def storage_draw_forecast(
     is the baseline to beat. The median errors of both are logged and go to ``storage_draw_forecast_errors``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    samples = Star(warehouse).draw_weeks()
+    samples = Star(warehouse).samples()
 
     def fit(_: int, x: np.ndarray, y: np.ndarray) -> tuple:
         intercept, slope, _ = least_absolute_line(x, y)

@@ -18,8 +18,9 @@ def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     regions = warehouse.read(SERIES_CATALOG).select("series_id", "region_key")
-    files = lookup(parse_feeds(feed_files(warehouse)), regions, "series_id", "path", "left")
-    readings = accepted_readings(files, "path", "source", "series_id", "region_key")
+    files = feed_files(warehouse)
+    placed = lookup(parse_feeds(files), regions, ["series_id"], "left", salt_by="path", counted_in=files)
+    readings = accepted_readings(placed, "path", "source", "series_id", "region_key")
     return readings.select("path", "element_no", "source", "series_id", "date", "value", "region_key")
 
 

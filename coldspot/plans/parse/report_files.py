@@ -96,7 +96,7 @@ def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = weights.join(totals, ["archive", "region_key"])
     reports = checkpoint(accepted_reports(_parsed(warehouse)).withColumn("states", F.col("states.state")))
     printed = reports.select("path", F.explode("states").alias("state")).groupBy("path", "state").count()
-    expected = lookup(reports.drop("states"), roster, "archive", "path", sized_as=weights)
+    expected = lookup(reports.drop("states"), roster, ["archive"], salt_by="path")
     state_lines = F.coalesce("count", F.lit(0)).cast("int").alias("state_lines")
     compared = expected.join(printed, ["path", "state"], "left").select(
         "path", "state", "date", "region_key", state_lines, "population", "region_population"

@@ -2,9 +2,9 @@
 
 import sys
 import tempfile
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,18 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coldspot-"))
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_run_folder(spark: SparkSession) -> str:
-    """A fresh place in the shared folder, for the output of a job that is not told where to write."""
-    return f"{shared_folder(spark).rstrip('/')}/coldspot-{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -48,6 +43,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input that is costly per row. Large inputs are left alone.
 
@@ -70,6 +70,22 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def literal_rows(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
     """A handful of rows, such as a run's figures, as a DataFrame of ``table``. Absent fields are null."""
     columns = {name: [row.get(name) for row in rows] for name in table.columns}

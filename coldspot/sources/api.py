@@ -3,32 +3,31 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldspot.functions.binding import with_column_once
+from coldspot.functions.binding import let, with_column_once
 from coldspot.functions.json_text import member_verbatim, parse_strict, quote_numbers
 from coldspot.functions.text import parse_feed_date, parse_number
+from coldspot.runtime import spread
 from coldspot.settings import PAGE_SIZE
 
-# Elements stay text at first, so that one that is no object does not spoil its page.
-BODY_SCHEMA = "struct<response: struct<data: array<string>>>"
-ELEMENT_SCHEMA = "period string, value string"
-PAGE_KEY = ("pull_id", "page_offset")
+ELEMENT_SCHEMA = "struct<period: string, value: string>"
+BODY_SCHEMA = "struct<response: struct<data: array<{element}>>>"
+PAGE_KEY = ["pull_id", "page_offset"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, with its ``elements``, their number in ``records``, or the ``reason`` why it has none."""
-    body = parse_strict(quote_numbers(F.col("body"), "value"), BODY_SCHEMA)
-    elements = F.when(F.col("status") == 200, body["response"]["data"])
+    """Replace each ``body`` by its ``elements`` and their number in ``records``, or the ``reason`` why it has none."""
+    elements = F.when(F.col("status") == 200, let(quote_numbers(F.col("body"), "value"), _elements))
     reason = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "http_error")
         .when(F.col("elements").isNull(), "bad_body")
     )
-    parsed = with_column_once(pages.dropDuplicates(list(PAGE_KEY)), "elements", elements)
+    parsed = with_column_once(spread(pages), "elements", elements).drop("body")
     return parsed.withColumns({"records": F.array_size("elements"), "reason": reason})
 
 
 def walk_pages(parsed: DataFrame) -> DataFrame:
-    """Per page, whether the walk of its pull has ``reached`` it, and the ``records_before`` it.
+    """Each page once, with whether the walk of its pull has ``reached`` it, and the ``records_before`` it.
 
     Pages off the grid of offsets share one row with a null offset. So the window over a pull holds a few
     numbers for each step of an integer offset, and no more.
@@ -41,7 +40,7 @@ def walk_pages(parsed: DataFrame) -> DataFrame:
         origin.alias("origin"),
         F.struct("status", "records", "reason").alias("page"),
     )
-    steps = slots.groupBy(*PAGE_KEY).agg(F.min("origin").alias("origin"), F.min("page").alias("page"))
+    steps = slots.groupBy(PAGE_KEY).agg(F.min("origin").alias("origin"), F.min("page").alias("page"))
     in_order = Window.partitionBy("pull_id").orderBy(offset.asc_nulls_last())
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return steps.withColumns(
@@ -56,24 +55,18 @@ def summarise_pulls(walk: DataFrame) -> DataFrame:
     """One row per pull: where its walk stops (``stop_offset``) and the ``records`` gathered before that.
 
     ``reason`` is null if it stops at an empty page, and ``status`` is that of the page it stops at.
-    ``source``, ``series_id`` and ``fetched_at`` are the lowest page's.
+    ``source``, ``series_id`` and ``fetched_at`` are those of a complete pull's first page, else its lowest.
     """
     reached, full = F.col("reached"), F.coalesce(F.col("page.records") > 0, F.lit(False))
-    pulls = walk.groupBy("pull_id").agg(
-        F.min("origin").alias("origin"),
+    stop = F.max(F.when(reached & ~full, F.col("page")))
+    reason = F.when(stop.isNull(), "missing_page").otherwise(stop["reason"])
+    origin = F.when(reason.isNull(), F.min(F.when(reached, F.col("origin")))).otherwise(F.min("origin"))
+    return walk.groupBy("pull_id").agg(
+        *(origin[name].alias(name) for name in ("source", "series_id", "fetched_at")),
         (F.count_if(reached & full) * PAGE_SIZE).cast("int").alias("stop_offset"),
         F.sum(F.when(reached & full, F.col("page.records")).otherwise(0)).alias("records"),
-        F.max(F.when(reached & ~full, F.col("page"))).alias("stop"),
-    )
-    return pulls.select(
-        "pull_id",
-        "origin.source",
-        "origin.series_id",
-        "origin.fetched_at",
-        "stop_offset",
-        "records",
-        "stop.status",
-        F.when(F.col("stop").isNull(), "missing_page").otherwise(F.col("stop.reason")).alias("reason"),
+        stop["status"].alias("status"),
+        reason.alias("reason"),
     )
 
 
@@ -83,14 +76,23 @@ def typed_elements(pages: DataFrame, *columns: str) -> DataFrame:
     An empty page keeps one row, with a null ``index``.
     """
     elements = pages.select(*columns, F.posexplode_outer("elements").alias("index", "element"))
-    fields = with_column_once(elements, "fields", F.from_json("element", ELEMENT_SCHEMA))
-    period, value = parse_feed_date(F.col("fields.period")), parse_number(F.col("fields.value"))
-    return fields.select(*columns, "index", period.alias("period"), value.alias("value"))
+    period, value = parse_feed_date(F.col("element.period")), parse_number(F.col("element.value"))
+    return elements.select(*columns, "index", period.alias("period"), value.alias("value"))
 
 
 def array_part() -> Column:
     """A page's share of the one JSON array that its pull lands as: its elements exactly as received."""
-    elements = F.regexp_replace(member_verbatim(F.col("body"), "response", "data"), r"\A\[|\]\z", "")
+    array = member_verbatim(F.col("body"), "response", "data")
+    elements = array.substr(F.lit(2), F.length(array) - 2)
     last = F.col("page_offset") == F.col("stop_offset")
     opening = F.when(F.col("page_offset") == 0, "[").when(last, "").otherwise(",")
     return F.concat(opening, F.when(last, "]").otherwise(elements))
+
+
+def _elements(body: Column) -> Column:
+    """An element that is no object spoils the quick reading, so such a page is read element by element."""
+
+    def data(element: str) -> Column:
+        return parse_strict(body, BODY_SCHEMA.format(element=element))["response"]["data"]
+
+    return F.coalesce(data(ELEMENT_SCHEMA), F.transform(data("string"), lambda text: F.from_json(text, ELEMENT_SCHEMA)))

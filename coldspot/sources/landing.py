@@ -7,7 +7,7 @@ file systems. The folder has to be one that every executor reaches.
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -47,18 +47,17 @@ class Landing:
         self._location = Location(self.spark, self.folder)
         self._uri = re.sub(r"\As3[an]:", "s3:", self._location.uri())
 
-    def write(self, rows: DataFrame, names: list[Column | str], text: Column, order: str | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, names: Sequence[Column | str], text: Column, *order: str) -> DataFrame:
         """Land ``text`` under the folder and file ``names``, and describe the files written.
 
         Rows with the same names are the parts of one file and are streamed into it by ``order``. A file
         appears under its name only when it is complete, so retried tasks and reruns do no harm.
         """
         self._location.make_folder()
-        place = F.col(order) if order else F.lit(0)
-        parts = rows.select(F.array(*names).alias("names"), place.alias("place"), text.alias("text"))
-        arranged = parts.repartition(self._tasks, "names").sortWithinPartitions("names", "place")
-        schema = "stored_as string, modificationTime timestamp, length bigint"
-        return _describe(checkpoint(arranged.mapInArrow(partial(_write_files, self._uri), schema)))
+        by_file = rows.withColumn("names", F.array(*names)).repartition(self._tasks, "names")
+        parts = by_file.sortWithinPartitions("names", *order).select("names", text.alias("text"))
+        schema = "names array<string>, stored_as string, modificationTime timestamp, length bigint"
+        return _describe(checkpoint(parts.mapInArrow(partial(_write_files, self._uri), schema)))
 
     def list(self, source: str) -> DataFrame:
         """The files of a source, whatever their extension, without opening any."""
@@ -76,14 +75,12 @@ class Landing:
     def describe_scan(self, scan: DataFrame) -> DataFrame:
         """Describe the rows of a ``binaryFile`` scan or stream over this folder."""
         inside = F.substr("path", F.lit(len(self._location.qualified()) + 2))
-        return _describe(scan.withColumn("stored_as", inside))
+        names = F.transform(F.split(inside, "/"), _unescape)
+        return _describe(scan.withColumns({"stored_as": inside, "names": names}))
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    def unescape(name: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-    names = F.transform(F.split("stored_as", "/"), unescape)
+    names = F.col("names")
     described = {
         "path": F.concat_ws("/", F.lit(RAW_ROOT), names),
         "source": names[0],
@@ -91,7 +88,11 @@ def _describe(files: DataFrame) -> DataFrame:
         "archive": F.get(names, 1),
         "modification_time": as_utc("modificationTime"),
     }
-    return files.withColumns(described).drop("modificationTime")
+    return files.withColumns(described).drop("names", "modificationTime")
+
+
+def _unescape(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def _escape(name: str) -> str:
@@ -117,7 +118,7 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 stream.write(part["text"].encode())
         files.move(unfinished, target)
         info = files.get_file_info(target)
-        written.append({"stored_as": stored_as, "modificationTime": info.mtime, "length": info.size})
+        written.append(dict(names=names, stored_as=stored_as, modificationTime=info.mtime, length=info.size))
         if len(written) == _BATCH_FILES:
             yield pa.RecordBatch.from_pylist(written)
             written = []

@@ -1,11 +1,15 @@
 """The ledger of processed files, which makes loads incremental."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import utc_now
 from coldspot.functions.text import strip
+from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.joins import broadcast_if_small, fits_broadcast
+from coldspot.operators.sets import stack
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import FILE_LEDGER
 
@@ -34,16 +38,23 @@ def unrecorded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def new_or_changed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The files that no entry accounts for, with ``reason`` ``new`` or ``changed``.
 
-    ``files`` is a listing with ``modification_time`` and ``length``. What an entry leaves out matches anything.
+    ``files`` is a listing with ``modification_time`` and ``length``. What an entry leaves out matches anything,
+    so four different entries would account for a file. Grouping on those, instead of joining on the path,
+    spreads a path with very many entries over the cluster.
     """
-    logged = entries(warehouse).select("path", F.struct("modification_time", "length").alias("logged"))
-    same_time, same_length = (
-        F.coalesce(F.col("logged")[name] == F.col(name), F.lit(True)) for name in ("modification_time", "length")
+    stamp = ("modification_time", "length")
+    accounting = (
+        F.struct(*(F.when(F.lit(given), F.col(name)).alias(name) for name, given in zip(stamp, choice, strict=True)))
+        for choice in product((True, False), repeat=len(stamp))
     )
-    matches = F.when(F.col("logged").isNotNull(), same_time & same_length)
-    compared = files.join(logged.distinct(), "path", "left").groupBy(*files.columns)
-    reason = F.when(F.bool_or(matches).isNull(), "new").when(~F.bool_or(matches), "changed")
-    return compared.agg(reason.alias("reason")).where(F.col("reason").isNotNull())
+    sought = files.select("path", F.struct("*").alias("file"), F.inline(F.array(*accounting)))
+    logged = entries(warehouse).select("path", *stamp, F.lit(True).alias("logged"))
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in ("file", "logged")]
+    stamps = aggregate_by(stack([sought, logged]), ["path", *stamp], *merged)
+    matches = F.count_if(F.col("logged") & F.col("file").isNotNull())
+    paths = aggregate_by(stamps, ["path"], *merged, matches.alias("matches"))
+    reason = F.when(F.col("logged"), "changed").otherwise("new")
+    return paths.where("file is not null and matches = 0").select("file.*", reason.alias("reason"))
 
 
 def record(warehouse: Warehouse, files: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coldspot.functions.html_links import html_links
 from coldspot.operators.dedupe import last_wins
 from coldspot.operators.sets import stack
+from coldspot.runtime import spread
 from coldspot.settings import CALENDAR_START
 
 # Link texts that sort or leave a listing and name no file, in any case.
@@ -17,65 +18,66 @@ def succeeded() -> Column:
 
 
 def responses(fetches: DataFrame) -> DataFrame:
-    """Each url's last fetch, with whether it is ``usable``. The body of an unusable one is dropped."""
-    fetched = fetches.withColumn("body", F.when(succeeded(), F.col("body"))).drop("fetched_at")
-    return last_wins(fetched, ["url"], ["fetch_id"]).withColumn("usable", F.col("body").isNotNull())
+    """Each url's last fetch, with whether it is ``usable`` and with its ``links`` in place of its body.
+
+    Most bodies are reports, which hold no anchor. They are dropped before the shuffle and never reach Python.
+    """
+    markup = F.when(succeeded() & F.col("body").rlike("<[aA]"), F.col("body"))
+    judged = fetches.withColumns({"usable": succeeded(), "body": markup}).drop("fetched_at")
+    latest = spread(last_wins(judged, ["url"], ["fetch_id"]), "url")
+    return latest.withColumn("links", html_links("body")).drop("body")
 
 
 def page_links(pages: DataFrame, *columns: str) -> DataFrame:
     """One row per link of the pages: ``url``, the given columns, ``link_no``, ``href``, ``link_text``, ``target``."""
-    links = pages.select("url", *columns, F.posexplode(html_links("body")).alias("index", "link"))
-    target = F.concat("url", "link.href").alias("target")
-    return links.select("url", *columns, (F.col("index") + 1).alias("link_no"), "link.*", target)
+    # A plain explode would add a filter on the array, which would parse each page a second time.
+    links = pages.select("url", *columns, F.posexplode_outer("links").alias("index", "link"))
+    link_no, target = F.col("index") + 1, F.concat("url", "link.href")
+    found = links.where(F.col("index").isNotNull())
+    return found.select("url", *columns, link_no.alias("link_no"), "link.*", target.alias("target"))
 
 
-def onward_targets(is_listing: Column) -> Column:
-    """``targets``: where the links of a listing lead, apart from those that navigate or are empty."""
-    links = html_links(F.when(is_listing, F.col("body")))
-    onward = F.filter(links, lambda link: ~is_navigation(link["link_text"]) & (link["href"] != ""))
-    return F.transform(onward, lambda link: F.concat("url", link["href"])).alias("targets")
+def is_navigation() -> Column:
+    return F.lower("link_text").isin(*(label.lower() for label in NAVIGATION_LABELS))
 
 
-def classify_links(links: DataFrame, last_year: int) -> DataFrame:
-    """Add the link's ``kind`` (navigation, year, folder or file) and a file link's ``file_name``."""
-    text = F.col("link_text")
-    kind = (
-        F.when(is_navigation(text), "navigation")
-        .when(linked_year().between(CALENDAR_START.year, last_year), "year")
-        .when(text.endswith("/"), "folder")
-        .otherwise("file")
-    )
-    without_version = F.when(F.col("kind") == "file", F.substring_index(text, ";", 1))
-    return links.withColumn("kind", kind).withColumn("file_name", without_version)
+def linked_year(last_year: int) -> Column:
+    """The year of a link that reads like ``1998/``, if it lies in the span to collect."""
+    year = F.regexp_extract("link_text", r"\A(\d{4})/\z", 1).try_cast("int")
+    return F.when(year.between(CALENDAR_START.year, last_year), year)
 
 
-def is_navigation(text: Column) -> Column:
-    return text.rlike(rf"(?i)\A(?:{'|'.join(NAVIGATION_LABELS)})\z")
+def linked_name() -> Column:
+    """A link's text without the ``;1`` that some servers add as a version."""
+    return F.substring_index("link_text", ";", 1)
 
 
-def linked_year() -> Column:
-    return F.regexp_extract("link_text", r"\A(\d{4})/\z", 1).try_cast("int")
+def link_kind(last_year: int) -> Column:
+    return (
+        F.when(is_navigation(), "navigation")
+        .when(linked_year(last_year).isNotNull(), "year")
+        .when(F.col("link_text").endswith("/"), "folder")
+        .otherwise("file")
+    )
 
 
-def walk_archives(answered: DataFrame, last_year: int) -> DataFrame:
+def walk_archives(pages: DataFrame, last_year: int) -> DataFrame:
     """Everything that the way from each root over its year listings to the reports asks for.
 
-    One row per visit, with its ``level`` (root, year or report), ``archive``, ``year``, ``file_name``,
-    ``link_no`` and ``url``, and the response's ``status``, ``usable`` and, for a report, ``body``.
+    One row per visit, with its ``level`` (root, year or report), the root's ``archive``, ``year``, ``file_name``,
+    ``link_no`` and ``url``, and the columns of that url's response. ``pages`` is read several times.
     """
+    answers = pages.drop("archive", "is_root")
 
     def visit(links: DataFrame) -> DataFrame:
-        answers = answered.select("url", "status", "usable", "body")
         return links.withColumnRenamed("target", "url").join(answers, "url", "left").fillna(False, ["usable"])
 
-    roots = answered.where("is_root").select("archive", "url", "status", "usable", "body")
-    year_links = classify_links(page_links(roots, "archive"), last_year).where("kind = 'year'")
-    years = visit(year_links.select("archive", linked_year().alias("year"), "target").distinct())
-    file_links = classify_links(page_links(years, "archive", "year"), last_year).where(
-        (F.col("file_name") != "") & ~F.col("file_name").contains("/")
-    )
-    reports = visit(
-        file_links.groupBy("archive", "year", "file_name", "target").agg(F.max("link_no").alias("link_no"))
-    )
-    levels = {"root": roots.drop("body"), "year": years.drop("body"), "report": reports}
-    return stack(visits.withColumn("level", F.lit(level)) for level, visits in levels.items())
+    roots = pages.where("is_root").drop("is_root")
+    year_links = page_links(roots, "archive").select("archive", linked_year(last_year).alias("year"), "target")
+    years = visit(year_links.where(F.col("year").isNotNull()).distinct())
+    name = F.col("file_name")
+    named = page_links(years, "archive", "year").withColumn("file_name", linked_name())
+    file_links = named.where(~is_navigation() & (name != "") & ~name.contains("/"))
+    reports = visit(file_links.groupBy("archive", "year", name, "target").agg(F.max("link_no").alias("link_no")))
+    levels = {"root": roots, "year": years, "report": reports}
+    return stack(visits.drop("links").withColumn("level", F.lit(level)) for level, visits in levels.items())

@@ -5,13 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldspot.operators.dedupe import last_wins
+from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.joins import lookup
 from coldspot.settings import FEEDS, Feed
+from coldspot.sources.warehouse import Warehouse
+from coldspot.tables import OBSERVATIONS, SERIES_CATALOG
 
 POINT = ("series_id", "period")
 PUBLICATION_ORDER = ("published_at", "obs_id")
 
+# Copies of a record are alike in every column. Only their place in the file can deal them out over salts.
+PLACE_IN_FILE = "_metadata.row_index"
+
 
 def is_filled() -> Column:
     return F.col("period").isNotNull() & F.col("value").isNotNull()
@@ -22,23 +27,40 @@ def publication() -> Column:
     return F.struct(*PUBLICATION_ORDER, "value")
 
 
+def published_on() -> Column:
+    return F.col("published_at").cast("date")
+
+
 def feed_setting(setting: Callable[[Feed], object]) -> Column:
     """A setting of the feed that the row's ``source`` names; null for any other source."""
     return F.coalesce(*(F.when(F.col("source") == feed.source, F.lit(setting(feed))) for feed in FEEDS))
 
 
-def current_records(observations: DataFrame) -> DataFrame:
-    """The last published record of each series and period, even if its value is null."""
-    return last_wins(observations.where(F.col("period").isNotNull()), POINT, PUBLICATION_ORDER)
+def current_values(observations: DataFrame) -> DataFrame:
+    """The last published ``value`` of each series and period, even if that is null."""
+    dated = observations.where(F.col("period").isNotNull())
+    return aggregate_by(dated, POINT, F.max(publication())["value"].alias("value"))
 
 
-def number_newest_first(records: DataFrame) -> DataFrame:
-    """Add ``record_no`` to current records. With one row per period, the calendar bounds a series' window."""
+def number_newest_first(values: DataFrame) -> DataFrame:
+    """Add ``record_no`` to current values. With one row per period, the calendar bounds a series' window."""
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("period"))
-    return records.withColumn("record_no", F.row_number().over(newest_first))
+    return values.withColumn("record_no", F.row_number().over(newest_first))
+
+
+def of_sources(warehouse: Warehouse, records: DataFrame, *sources: str) -> DataFrame:
+    """The stored or streamed records of the sources' series, with their ``source`` and ``region_key``."""
+    series = warehouse.read(SERIES_CATALOG).where(F.col("source").isin(*sources))
+    return _with_series(warehouse, records, series.select("series_id", "source", "region_key"), "inner")
+
+
+def with_source(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Add the ``source`` of stored or streamed records, which is ``unlisted`` for a series outside the catalog."""
+    series = warehouse.read(SERIES_CATALOG).select("series_id", "source")
+    return _with_series(warehouse, records, series, "left").fillna("unlisted", ["source"])
 
 
-def with_source(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the series' ``source``, which is ``unlisted`` for a series outside the catalog."""
-    sourced = lookup(observations, catalog.select("series_id", "source"), "series_id", "obs_id", "left")
-    return sourced.fillna("unlisted", ["source"])
+def _with_series(warehouse: Warehouse, records: DataFrame, series: DataFrame, how: str) -> DataFrame:
+    """A stream cannot be counted, so the series that have been hot so far stand in for its own."""
+    history = warehouse.read(OBSERVATIONS) if records.isStreaming else None
+    return lookup(records, series, ["series_id"], how, salt_by=PLACE_IN_FILE, counted_in=history)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.text import size_in_bytes
 from coldspot.operators.joins import broadcast_if_small
+from coldspot.operators.sets import stack
 from coldspot.runtime import spread
 from coldspot.sources import ledger
 from coldspot.sources.landing import Landing
@@ -29,6 +30,16 @@ def report_files(warehouse: Warehouse) -> DataFrame:
     return describe_packed(spread(warehouse.read(REPORT_FILES), "path"))
 
 
+def landed_files(warehouse: Warehouse) -> DataFrame:
+    """A listing of both file tables, with ``file_kind`` ``feed`` or ``report``."""
+    return stack(
+        describe_packed(warehouse.read(table)).select(
+            F.lit(kind).alias("file_kind"), "path", "source", "modification_time", "length"
+        )
+        for kind, table in (("feed", FEED_FILES), ("report", REPORT_FILES))
+    )
+
+
 class Inbox:
     """The files that a load draws on: those in ``landing_dir``, or without one those in the file tables."""
 
@@ -52,6 +63,10 @@ class Inbox:
         due = ledger.new_or_changed(self._warehouse, files.select("path", "modification_time", "length"))
         return files.join(broadcast_if_small(due.select("path")), "path", "left_semi")
 
+    def processed(self, source: str) -> DataFrame:
+        """The files that the ledger has."""
+        return self.files(source).join(ledger.recorded_paths(self._warehouse), "path", "left_semi")
+
     def open(self, files: DataFrame) -> DataFrame:
         """The chosen files with their ``content``."""
         return self._landing.open(files) if self._landing else spread(files, "path")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.binding import let, with_column_once
 from coldspot.functions.text import parse_number, parse_report_date, strip, strip_left, strip_right
+from coldspot.operators.joins import lookup
 
 # The report format: its three text markers, and the widths of the date, state and number fields.
 DATE_MARKER = "LAST DATE"
@@ -17,7 +18,7 @@ NUMBER_WIDTH = 5
 
 def clean_lines(content: Column) -> Column:
     """A report's lines without form feeds and trailing white space, whatever its line ends."""
-    unified = F.regexp_replace(content, r"\r\n?", "\n")
+    unified = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     lines = F.split(F.replace(unified, F.lit("\f"), F.lit("")), "\n")
     open_ended = ~(content.endswith("\n") | content.endswith("\r") | (content == ""))
     whole = let(lines, lambda pieces: F.slice(pieces, 1, F.size(pieces) - 1 + open_ended.cast("int")))
@@ -51,7 +52,8 @@ def parse_reports(files: DataFrame, weights: DataFrame, *extra: str) -> DataFram
     The file's description is passed through, and so are its ``extra`` columns.
     """
     details = ("source", "archive", "modification_time", "length", "date", *extra)
-    lines = _body_lines(with_sections(files), details).join(weights, ["archive", "state"], "left")
+    printed = _body_lines(with_sections(files), details)
+    lines = lookup(printed, weights, ["archive", "state"], "left", salt_by="path", counted_in=files)
     counted = F.col("region_key").isNotNull()
     number = parse_number(F.substring("line", STATE_WIDTH + 1, NUMBER_WIDTH))
     typed = lines.where(counted | F.col("file").isNotNull()).withColumn("value", F.when(counted, number))

@@ -1,24 +1,17 @@
 -- The offsets that the walk of each pull asks for, down to the one where it stops.
 WITH pages AS (
     SELECT
-        pull_id, page_offset, status, true AS logged,
+        * EXCLUDE (document),
         CASE
             WHEN status IS DISTINCT FROM 200 OR NOT ${is_strict_json} THEN NULL
             WHEN json_type(document, '$.response.data') = 'ARRAY' THEN json_extract(document, '$.response.data[*]')
         END AS elements
-    FROM (SELECT DISTINCT pull_id, page_offset, status, body AS document FROM api_pages)
+    FROM (SELECT DISTINCT * RENAME (body AS document) FROM api_pages)
 ),
 requests AS (
-    SELECT
-        pull_id,
-        arg_min(source, page_offset) AS source,
-        arg_min(series_id, page_offset) AS series_id,
-        min(fetched_at::DATE) FILTER (page_offset = 0) AS pulled_on,
-        unnest(range(count(*) + 1))::INT * 5000 AS wanted_offset
-    FROM api_pages
-    GROUP BY pull_id
+    SELECT pull_id, unnest(range(count(*) + 1))::INT * 5000 AS page_offset FROM pages GROUP BY pull_id
 )
-SELECT *, min(page_offset) FILTER (coalesce(len(elements), 0) = 0) OVER (PARTITION BY pull_id) AS stop_offset
-FROM (SELECT * RENAME (wanted_offset AS page_offset) FROM requests)
+SELECT *
+FROM requests
 LEFT JOIN pages USING (pull_id, page_offset)
-QUALIFY page_offset <= stop_offset
+QUALIFY page_offset <= min(page_offset) FILTER (coalesce(len(elements), 0) = 0) OVER (PARTITION BY pull_id)

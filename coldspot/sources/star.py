@@ -1,7 +1,7 @@
 """The star schema as the analyses see it: facts without their blanks, aligned on the Friday-ending week.
 
 A fact has one row per region and date, so the calendar bounds every window or group over one region. A
-benchmark may serve any share of the regions, so prices are always joined on benchmark and date together.
+benchmark may serve any share of the regions, so its prices reach them through a join that spreads hot keys.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import is_friday, week_end
 from coldspot.functions.decimals import weekly_mean
+from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import days_away, timeline
 from coldspot.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from coldspot.tables import DEGREE_DAYS, DIM_REGION, GAS_PRICE, GAS_STORAGE, Fac
 
 # Every count of days from 1 to 7 divides this, so a weekly mean times it is an exact decimal.
 MEAN_SCALE = 420
+REGION_WEEK = ("region_key", "week_end")
 
 
 @dataclass(frozen=True)
@@ -58,54 +60,54 @@ class Star:
         from the exact ``scaled_price``, so equal means and equal changes compare equal. Spark computes only
         the columns that a caller uses.
         """
-        days = F.count("*").cast("int")
-        scaled_mean = F.sum("gas_price") * (MEAN_SCALE / days).cast("int")
+        days, total = F.count("*").cast("int"), F.sum("gas_price")
         by_week = self.readings(GAS_PRICE, key).groupBy(key, week_end("date").alias("week_end"))
         weeks = by_week.agg(
             days.alias("days"),
-            weekly_mean("gas_price").alias("mean_price"),
+            weekly_mean(total, days).alias("mean_price"),
             F.min("gas_price").alias("low_price"),
             F.max("gas_price").alias("high_price"),
             F.min_by("gas_price", "date").alias("first_price"),
             F.max_by("gas_price", "date").alias("last_price"),
-            scaled_mean.cast("decimal(21,6)").alias("scaled_price"),
+            (total * (MEAN_SCALE / days).cast("int")).cast("decimal(21,6)").alias("scaled_price"),
         )
         scaled = F.col("scaled_price")
         change = scaled - days_away(scaled, timeline("week_end", key), -7)
         return weeks.withColumns({"price": _unscaled(scaled), "price_change": _unscaled(change)})
 
-    def region_weeks(self) -> DataFrame:
-        """Each region's Fridays with ``degree_days``, ``gas_total`` and ``draw``, any of which may be null.
-
-        One shuffle by region serves to pair the two facts, to find the draw, and to group by region later.
-        """
-        both = stack([self.fridays(DEGREE_DAYS), self.fridays(GAS_STORAGE)]).repartition("region_key")
-        weeks = both.groupBy("region_key", "week_end").agg(
-            F.max("degree_days").alias("degree_days"), F.max("gas_total").alias("gas_total")
-        )
-        return with_draw(weeks, "region_key", "week_end")
-
-    def draw_weeks(self) -> DataFrame:
-        """The region weeks that have both degree days and a draw."""
-        return self.region_weeks().dropna(subset=["degree_days", "draw"])
-
-    def join_by_benchmark(self, rows: DataFrame, prices: DataFrame, period: str, how: str) -> DataFrame:
+    def join_by_benchmark(self, rows: DataFrame, figures: DataFrame, period: str, how: str = "inner") -> DataFrame:
         """Join rows of a region and ``period`` to the figures of the region's benchmark for that period."""
-        placed = rows.join(self.benchmarks(), "region_key", how)
-        return placed.join(prices, ["benchmark_key", period], how)
+        benchmarks = self.benchmarks()
+        placed = rows.join(benchmarks, "region_key", how)
+        return lookup(placed, figures, ["benchmark_key", period], how, salt_by="region_key", counted_in=benchmarks)
+
+    def with_prices(self, weeks: DataFrame, *figures: str, how: str = "inner") -> DataFrame:
+        """Add the named ``price_weeks`` columns of the region's benchmark to rows of a region and ``week_end``."""
+        prices = self.price_weeks().select("benchmark_key", "week_end", *figures)
+        return self.join_by_benchmark(weeks, prices, "week_end", how)
 
-    def with_benchmark_prices(self, weeks: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the price columns of the region's benchmark to rows of ``region_key`` and ``week_end``."""
-        return self.join_by_benchmark(weeks, self.price_weeks(), "week_end", how=how)
+    def with_storage(self, weeks: DataFrame) -> DataFrame:
+        """The full outer join of rows of a region and ``week_end`` with that Friday's ``gas_total`` and ``draw``.
 
-    def market_weeks(self) -> DataFrame:
-        """The region weeks that have degree days, a draw and a benchmark price."""
-        return self.with_benchmark_prices(self.draw_weeks())
+        One shuffle by region serves to pair the two, to find the draw, and to group or rank by region later.
+        """
+        both = stack([weeks, self.fridays(GAS_STORAGE)]).repartition("region_key")
+        figures = (F.max(name).alias(name) for name in both.columns if name not in REGION_WEEK)
+        return with_draw(both.groupBy(*REGION_WEEK).agg(*figures), *REGION_WEEK)
 
-    def price_change_weeks(self) -> DataFrame:
-        """The market weeks that also have a ``price_change``, with the draw as a double for statistics."""
-        weeks = self.market_weeks().where(F.col("price_change").isNotNull())
-        return weeks.withColumn("draw", F.col("draw").cast("double"))
+    def region_weeks(self) -> DataFrame:
+        """Each region's Fridays with ``degree_days``, ``gas_total`` and ``draw``, any of which may be null."""
+        return self.with_storage(self.fridays(DEGREE_DAYS))
+
+    def priced_weeks(self, *figures: str) -> DataFrame:
+        """The region weeks that have degree days and the named price figures of their benchmark."""
+        demand = self.with_prices(self.fridays(DEGREE_DAYS), *figures)
+        return self.with_storage(demand).dropna(subset=["degree_days", *figures])
+
+    def samples(self, *figures: str) -> DataFrame:
+        """What the statistics work on: the weeks with degree days, a ``draw`` as a double, and the price figures."""
+        weeks = self.priced_weeks(*figures) if figures else self.region_weeks()
+        return weeks.dropna(subset=["degree_days", "draw"]).withColumn("draw", F.col("draw").cast("double"))
 
 
 def with_draw(levels: DataFrame, key: str, date: str) -> DataFrame:

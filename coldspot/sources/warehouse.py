@@ -2,15 +2,17 @@
 
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.operators.constraints import guard_key
 from coldspot.operators.joins import without_keys
-from coldspot.operators.upsert import Replaces, classify, differs, is_change, merge
-from coldspot.runtime import checkpoint, new_run_folder
+from coldspot.operators.sets import stack
+from coldspot.operators.upsert import CHANGES, UNTOUCHED, Replaces, differs, merge
+from coldspot.runtime import checkpoint, shared_folder
 from coldspot.sources.location import Location
 from coldspot.tables import Table
 
@@ -18,6 +20,20 @@ from coldspot.tables import Table
 _append_locks: dict[str, threading.Lock] = {}
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """The merge of incoming rows into those ``years`` of a table that they fall in.
+
+    ``rows`` is the result of ``merge``. It rests on a checkpoint, so it stays valid when the table changes.
+    """
+
+    table: Table
+    rows: DataFrame
+    years: frozenset[int]
+    changed_years: frozenset[int]
+    outcomes: Counter[str]
+
+
 class Warehouse:
     """The tables of one job: ``NAME.parquet`` is read from ``data_dir`` and written to ``output_dir``.
 
@@ -29,7 +45,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self.output_dir = str(output_dir or new_run_folder(spark)).rstrip("/")
+        self.output_dir = str(output_dir or f"{shared_folder(spark)}/coldspot-{uuid.uuid4().hex}").rstrip("/")
 
     def outputs(self) -> "Warehouse":
         """The same warehouse without the input folder, for tables that have to start empty."""
@@ -44,27 +60,26 @@ class Warehouse:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table, or only some years of a dated table. Other years' folders are not opened."""
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        rows = self._scan(table)
         if years is not None:
-            year = F.col("year") if "year" in rows.columns else F.year(table.dated_by)
-            rows = rows.where(year.isin(*years))
+            rows = rows.where(_year(table, rows).isin(*years))
         return rows.select(*table.columns)
 
     def read_or_empty(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, for a table that does not exist before the first load."""
-        if self.has(table):
-            return self.read(table, years)
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.read(table, years) if self.has(table) else self._no_rows(table)
+
+    def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
+        """Write a table that is derived from other tables in full, and return it as stored.
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write a table that is derived from other tables in full, and return it as stored."""
-        self._overwrite(table, rows, "static")
+        Rows that are ``clustered`` by the table's partitions already are written without a shuffle.
+        """
+        self._overwrite(table, rows if clustered or not table.partitions else _gathered(table, rows), "static")
         return self.read(table)
 
-    def publish(self, name: str, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """``replace`` for a result that takes its schema from ``rows``."""
-        return self.replace(Table(name, dict(rows.dtypes), dated_by=dated_by), rows)
+        return self.replace(Table(name, dict(rows.dtypes)), rows)
 
     def adopt(self, table: Table) -> DataFrame:
         """Copy an input table to the output folder, unless it is there already, and return it."""
@@ -74,49 +89,65 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Swap in the partitions that ``rows`` has. The old ones stay until every task has succeeded."""
-        if self._is_written(table):
-            self._require_layout(table)
-            self._overwrite(table, rows, "dynamic")
-        else:
-            self._create(table, rows)
+        self._swap_in(table, _gathered(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. If the table has a key, those it already holds are left out, so a redo adds nothing."""
+        rows = table.conform(rows)
         with _append_locks.setdefault(self._target(table), threading.Lock()):
             if table.key and self.has(table):
-                rows = checkpoint(without_keys(table.conform(rows), self.read(table), table.key))
-                if rows.isEmpty():
+                rows = checkpoint(without_keys(rows, self.read(table), table.key))
+                if self._is_written(table) and rows.isEmpty():
                     return
             if self._is_written(table):
                 self._require_layout(table)
-                self._writer(table, rows).mode("append").parquet(self._target(table))
+                _writer(table, _gathered(table, rows)).mode("append").parquet(self._target(table))
             else:
-                self._create(table, self.read_or_empty(table).unionByName(table.conform(rows)))
+                self._create(table, _gathered(table, self.read_or_empty(table).union(rows)))
 
     def upsert(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> None:
-        """Merge rows into a dated table by its key."""
+        """Merge rows, one per key, into a dated table. They are computed once, as a stream's batch has to be."""
         if self.has(table):
-            self.apply(table, self.compare(table, rows, replaces))
+            self.apply(self.prepare(table, checkpoint(rows), replaces))
         else:
-            self._create(table, guard_key(rows, table))
+            self._create(table, _gathered(table, rows))
+
+    def prepare(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> Upsert:
+        """First half of an upsert: merge the rows with the stored years that they fall in, but store nothing."""
+        years = years_of(table, rows)
+        merged = checkpoint(merge(table, self.read_or_empty(table, years), rows, replaces))
+        changed_years, outcomes = set(), Counter()
+        for year, outcome, count in merged.groupBy(F.year(table.dated_by), "outcome").count().collect():
+            outcomes[outcome] += count
+            if outcome in CHANGES:
+                changed_years.add(year)
+        return Upsert(table, merged, years, frozenset(changed_years), outcomes)
+
+    def apply(self, upsert: Upsert) -> None:
+        """Second half of an upsert: rewrite the years in which a row changes, if there are any."""
+        table = upsert.table
+        if not upsert.changed_years:
+            return
+        if self._is_written(table):
+            self._swap_in(table, upsert.rows.where(F.year(table.dated_by).isin(*upsert.changed_years)))
+        else:
+            self._create(table, stack([upsert.rows, _gathered(table, self._other_years(upsert))]))
 
-    def compare(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> DataFrame:
-        """First half of an upsert: classify rows against the stored years that they fall in.
+    def with_outcomes(self, upsert: Upsert) -> DataFrame:
+        """The whole table as the upsert leaves it, with what happened to each row."""
+        untouched = self._other_years(upsert).withColumn("outcome", F.lit(UNTOUCHED))
+        return stack([upsert.rows.drop("stored"), untouched])
 
-        The result is checkpointed, so it stays valid when the table changes.
-        """
-        years = None
-        if self._is_written(table):
-            rows = checkpoint(rows)
-            years = years_of(table, rows)
-        return checkpoint(classify(table, self.read_or_empty(table, years), rows, replaces))
+    def _scan(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
 
-    def apply(self, table: Table, classified: DataFrame) -> None:
-        """Second half of an upsert: rewrite the years in which a row changes, if there are any."""
-        years = years_of(table, classified.where(is_change()))
-        if years:
-            stored = self.read_or_empty(table, years if self._is_written(table) else None)
-            self.replace_partitions(table, merge(table, stored, classified))
+    def _no_rows(self, table: Table) -> DataFrame:
+        return table.conform(self.spark.range(1).withColumns(dict.fromkeys(table.columns, F.lit(None)))).limit(0)
+
+    def _other_years(self, upsert: Upsert) -> DataFrame:
+        table = upsert.table
+        rows = self._scan(table) if self.has(table) else self._no_rows(table)
+        return rows.where(~_year(table, rows).isin(*upsert.years)).select(*table.columns)
 
     def _target(self, table: Table) -> str:
         return f"{self.output_dir}/{table.name}.parquet"
@@ -132,24 +163,39 @@ class Warehouse:
     def _create(self, table: Table, rows: DataFrame) -> None:
         """A first write appears whole or not at all, since a half-written table would hide the input's."""
         staging = f"{self.output_dir}/_new-{table.name}-{uuid.uuid4().hex}"
-        self._writer(table, rows).parquet(staging)
+        _writer(table, rows).parquet(staging)
         Location(self.spark, staging).rename_to(Location(self.spark, self._target(table)))
 
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.parquet(self._target(table))
+    def _swap_in(self, table: Table, rows: DataFrame) -> None:
+        if self._is_written(table):
+            self._require_layout(table)
+            self._overwrite(table, rows, "dynamic")
+        else:
+            self._create(table, rows)
 
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
-        rows = table.conform(rows)
-        if table.dated_by:
-            rows = rows.withColumn("year", F.year(table.dated_by))
-        if not table.partitions:
-            return rows.write
-        return rows.hint("rebalance", *table.partitions).write.partitionBy(*table.partitions)
+    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._target(table))
 
 
-def years_of(table: Table, rows: DataFrame) -> list[int]:
+def years_of(table: Table, rows: DataFrame) -> frozenset[int]:
     """The years of a dated table that ``rows`` fall in."""
-    return [year for (year,) in rows.select(F.year(table.dated_by)).distinct().collect()]
+    return frozenset(year for (year,) in rows.select(F.year(table.dated_by)).distinct().collect())
+
+
+def _year(table: Table, scan: DataFrame) -> Column:
+    """A row's year, from its folder where the table has year folders, so that filters on it skip them."""
+    return F.col("year") if "year" in scan.columns else F.year(table.dated_by)
+
+
+def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:
+    rows = table.conform(rows)
+    return rows.withColumn("year", F.year(table.dated_by)) if table.dated_by else rows
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
+    return _with_partitions(table, rows).hint("rebalance", *table.partitions)
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    return _with_partitions(table, rows).write.partitionBy(*table.partitions)

@@ -17,16 +17,7 @@ from coldspot.settings import FEEDS, RUN_DATE
 from coldspot.sources.raw_files import describe_packed
 from coldspot.sources.warehouse import Warehouse
 from coldspot.streaming.runner import Stream
-from coldspot.tables import (
-    DEGREE_DAYS,
-    FEED_FILES,
-    QUARANTINE,
-    REJECTED_ROWS,
-    REPORT_FILES,
-    TIMESTAMP,
-    Fact,
-    Table,
-)
+from coldspot.tables import DEGREE_DAYS, FEED_FILES, REPORT_FILES, TIMESTAMP, Fact, Table
 
 ORIGIN = dict(path="string", modification_time=TIMESTAMP)
 FEED_FACTS = tuple(feed.fact.with_columns(**ORIGIN) for feed in FEEDS)
@@ -86,9 +77,8 @@ def _load_files(
         batch = stage(stream.warehouse, sources[0], spread(new_files, "path"), run_date)
         run_together(
             stored.spark,
-            *(partial(stored.upsert, fact, fact.from_common(batch.rows), _from_later_file) for fact in facts),
-            partial(stored.append, QUARANTINE, batch.rejected_files),
-            partial(stored.append, REJECTED_ROWS, batch.set_aside),
+            *(partial(stored.upsert, fact, fact.from_common(batch.winners), _from_later_file) for fact in facts),
+            partial(batch.keep_rejects, stored),
         )
 
     stream.run(files, store)

@@ -10,30 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import is_friday, week_end
-from coldspot.operators.joins import lookup
+from coldspot.functions.decimals import weekly_mean
+from coldspot.operators.dedupe import aggregate_by
 from coldspot.runtime import checkpoint
-from coldspot.settings import FEED_SOURCES, PRICE_FEED
-from coldspot.sources.observations import (
-    POINT,
-    PUBLICATION_ORDER,
-    feed_setting,
-    is_filled,
-    publication,
-    with_source,
-)
+from coldspot.settings import FEED_SOURCES
+from coldspot.sources.observations import POINT, PUBLICATION_ORDER, is_filled, of_sources, publication
+from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse, years_of
 from coldspot.streaming.runner import Stream
-from coldspot.tables import (
-    DIFFERENCE,
-    DIM_REGION,
-    GAS_PRICE,
-    GAS_STORAGE,
-    MEASURE,
-    OBSERVATIONS,
-    SERIES_CATALOG,
-    TIMESTAMP,
-    Table,
-)
+from coldspot.tables import DIFFERENCE, GAS_PRICE, GAS_STORAGE, MEASURE, OBSERVATIONS, TIMESTAMP, Table
 
 WEEKLY_PRICES = Table(
     "live_weekly_prices",
@@ -75,19 +60,6 @@ ALIGNED_WEEKS = Table(
     key=("region_key", "week_end"),
     dated_by="week_end",
 )
-DELIVERY_COUNTS = Table(
-    "live_delivery_counts",
-    dict(
-        source="string",
-        published_on="date",
-        records="bigint",
-        blanks="bigint",
-        beyond_lookback="bigint",
-        newest_period="date",
-    ),
-    key=("source", "published_on"),
-    dated_by="published_on",
-)
 
 
 def stream_weekly_prices(
@@ -104,45 +76,20 @@ def stream_weekly_prices(
     corrects within a single aggregation.
     """
     stream = Stream(Warehouse(spark, data_dir, output_dir), "weekly_prices", files_per_batch, interval)
+    stored = stream.warehouse.outputs()
     days_left = F.datediff("week_end", "period")
-    latest = (F.max(F.when(days_left == left, publication()))["value"] for left in range(6, -1, -1))
-    records = _records_of(stream, GAS_PRICE.source).withColumn("week_end", week_end("period"))
-    weeks = records.groupBy("series_id", "week_end").agg(F.array_compact(F.array(*latest)).alias("prices"))
-    zero = F.lit(0).cast(DIFFERENCE)
-    total = F.aggregate("prices", zero, lambda so_far, price: (so_far + price).cast(DIFFERENCE))
-    figures = {
-        "days": F.size("prices"),
-        "mean_price": F.round(total / F.size("prices"), 6).cast(MEASURE),
-        "high_price": F.array_max("prices"),
-        "last_price": F.element_at("prices", -1),
-    }
-    return _keep_current(stream, WEEKLY_PRICES, weeks.withColumns(figures).drop("prices"))
-
-
-def stream_delivery_counts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Count per feed and day the records delivered, the blank ones, and those too old for the lookback.
-
-    A record that is delivered twice counts once, however far apart the two deliveries are.
-    """
-    stream = Stream(Warehouse(spark, data_dir, output_dir), "delivery_counts", files_per_batch, interval)
-    delivered = stream.read_table(OBSERVATIONS).dropDuplicates(["obs_id"])
-    records = with_source(delivered, stream.warehouse.read(SERIES_CATALOG))
-    published_on = F.col("published_at").cast("date")
-    lookback = F.coalesce(feed_setting(lambda feed: feed.lookback_days), F.lit(PRICE_FEED.lookback_days))
-    days = records.groupBy("source", published_on.alias("published_on")).agg(
-        F.count("*").alias("records"),
-        F.count_if(~is_filled()).alias("blanks"),
-        F.count_if(F.datediff(published_on, "period") > lookback).alias("beyond_lookback"),
-        F.max("period").alias("newest_period"),
+    latest = [F.max(F.when(days_left == left, publication()))["value"] for left in range(7)]
+    days = sum(price.isNotNull().cast("int") for price in latest)
+    weeks = aggregate_by(
+        _records_of(stream, GAS_PRICE.source),
+        WEEKLY_PRICES.key,
+        days.alias("days"),
+        weekly_mean(sum(F.coalesce(price, F.lit(0)) for price in latest), days).alias("mean_price"),
+        F.greatest(*latest).alias("high_price"),
+        F.coalesce(*latest).alias("last_price"),
     )
-    return _keep_current(stream, DELIVERY_COUNTS, days)
+    stream.run(weeks, lambda touched: stored.upsert(WEEKLY_PRICES, touched))
+    return stored.read_or_empty(WEEKLY_PRICES)
 
 
 def stream_revision_alerts(
@@ -162,8 +109,9 @@ def stream_revision_alerts(
     stream = Stream(Warehouse(spark, data_dir, output_dir), "revision_alerts", files_per_batch, interval)
     stored = stream.warehouse.outputs()
     first, latest = F.min(publication()), F.max(publication())
-    by_point = stream.read_table(OBSERVATIONS).where(is_filled()).groupBy(*POINT)
-    points = by_point.agg(
+    points = aggregate_by(
+        stream.read_table(OBSERVATIONS).where(is_filled()),
+        POINT,
         first["value"].alias("first_value"),
         latest["value"].alias("latest_value"),
         (latest["value"] - first["value"]).alias("revision"),
@@ -199,37 +147,27 @@ def stream_price_storage_weeks(
     well_dated = (F.col("source") == GAS_PRICE.source) | is_friday("period")
     records = _records_of(stream, *FEED_SOURCES).where(well_dated & F.col("region_key").isNotNull())
     current = F.max(F.struct("period", *PUBLICATION_ORDER, "value"))
-    readings = records.groupBy("source", "region_key", week_end("period").alias("week_end")).agg(
-        current["period"].alias("period"), current["value"].alias("value")
-    )
+    readings = aggregate_by(records, WEEK_READINGS.key, *(current[name].alias(name) for name in WEEK_READINGS.values))
 
     def store(touched: DataFrame) -> None:
         touched = checkpoint(touched)
         stored.upsert(WEEK_READINGS, touched)
         affected = stored.read(WEEK_READINGS, years_of(WEEK_READINGS, touched))
-        stored.upsert(ALIGNED_WEEKS, _align(affected, stream.warehouse.read(DIM_REGION)))
+        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), affected))
 
     stream.run(readings, store)
     return stored.read_or_empty(ALIGNED_WEEKS)
 
 
 def _records_of(stream: Stream, *sources: str) -> DataFrame:
-    """The filled records of the sources' series, with ``source`` and ``region_key``."""
-    series = stream.warehouse.read(SERIES_CATALOG).where(F.col("source").isin(*sources))
-    filled = stream.read_table(OBSERVATIONS).where(is_filled())
-    return lookup(filled, series.select("series_id", "source", "region_key"), "series_id", "obs_id")
-
-
-def _keep_current(stream: Stream, table: Table, rows: DataFrame) -> DataFrame:
-    stored = stream.warehouse.outputs()
-    stream.run(rows, lambda touched: stored.upsert(table, touched))
-    return stored.read_or_empty(table)
+    """The filled records of the sources' series, with ``source``, ``region_key`` and ``week_end``."""
+    records = of_sources(stream.warehouse, stream.read_table(OBSERVATIONS).where(is_filled()), *sources)
+    return records.withColumn("week_end", week_end("period"))
 
 
-def _align(readings: DataFrame, regions: DataFrame) -> DataFrame:
+def _align(star: Star, readings: DataFrame) -> DataFrame:
     stock = readings.where(F.col("source") == GAS_STORAGE.source).withColumnRenamed("value", "gas_total")
     prices = readings.where(F.col("source") == GAS_PRICE.source).withColumnsRenamed(
         {"region_key": "benchmark_key", "period": "price_date", "value": "gas_price"}
     )
-    aligned = stock.join(regions, "region_key").join(prices.drop("source"), ["benchmark_key", "week_end"])
-    return ALIGNED_WEEKS.conform(aligned)
+    return ALIGNED_WEEKS.conform(star.join_by_benchmark(stock, prices.drop("source"), "week_end"))

@@ -1,18 +1,19 @@
 """Reading tables and landing folders as streams, and running a stream into a warehouse."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from coldspot.runtime import session_settings
 from coldspot.sources.landing import FILE_SCAN_SCHEMA, Landing
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import Table
 
 BYTES_PER_BATCH = 256 << 30
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # State grows with the number of keys, so it belongs on disk, and only its changes are saved per batch.
 STATE_SETTINGS = {
@@ -51,14 +52,22 @@ class Stream:
 
     def run(self, rows: DataFrame, store: Callable[[DataFrame], None]) -> None:
         """Hand each batch of new or updated rows to ``store``, which must cope with seeing a batch twice."""
+        spark = self.warehouse.spark
+
+        def store_batch(batch: DataFrame, _: int) -> None:
+            # A stateful stream turns adaptive execution off, but the writes need it to size files and split skew.
+            with session_settings(batch.sparkSession, {ADAPTIVE: spark.conf.get(ADAPTIVE)}):
+                store(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store_batch)
             .option("checkpointLocation", f"{self.warehouse.output_dir}/_progress/{self.name}")
             .trigger(**trigger)
         )
-        with _default_settings(self.warehouse.spark, STATE_SETTINGS):
+        # A starting stream copies the session's settings. Those that the user has chosen stay.
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -71,16 +80,3 @@ class Stream:
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply for a moment the settings that the session leaves open. A starting stream copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

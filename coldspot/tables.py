@@ -24,6 +24,11 @@ class Table:
     def partitions(self) -> tuple[str, ...]:
         return (*self.split_by, "year") if self.dated_by else self.split_by
 
+    @property
+    def values(self) -> tuple[str, ...]:
+        """The columns that are not part of the key."""
+        return tuple(name for name in self.columns if name not in self.key)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
@@ -52,16 +57,14 @@ class Fact(Table):
 
     def from_common(self, rows: DataFrame) -> DataFrame:
         """This fact's share of rows that use the common names, under its own names."""
-        own = rows.where(F.col("source") == self.source)
+        own = rows.where(F.col("source") == self.source).drop("source")
         typed = own.withColumn("value", F.col("value").cast(self.columns[self.measure]))
         return typed.withColumnsRenamed({"region_key": self.region, "value": self.measure})
 
 
 def _fact(source: str, measure: str, kind: str, region: str) -> Fact:
     columns = {"date": "date", measure: kind, region: "bigint"}
-    return Fact(
-        f"fact_{source}", columns, ("date", region), "date", source=source, measure=measure, region=region
-    )
+    return Fact(f"fact_{source}", columns, ("date", region), "date", source=source, measure=measure, region=region)
 
 
 # Raw inputs: a row holds one published record, response or file.
@@ -117,6 +120,7 @@ SERIES_CATALOG = Table(
         units="string",
     ),
     key=("series_id",),
+    split_by=("source",),
 )
 STATE_WEIGHTS = Table(
     "state_weights",
@@ -156,7 +160,6 @@ FACTS = (GAS_PRICE, GAS_STORAGE, DEGREE_DAYS)
 FILE_LEDGER = Table(
     "file_ledger",
     dict(source="string", path="string", modification_time=TIMESTAMP, length="bigint", processed_at=TIMESTAMP),
-    key=("path", "modification_time", "length"),
     split_by=("source",),
 )
 QUARANTINE = Table(
