@@ -118,7 +118,9 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 stream.write(part["text"].encode())
         files.move(unfinished, target)
         info = files.get_file_info(target)
-        written.append(dict(names=names, stored_as=stored_as, modificationTime=info.mtime, length=info.size))
+        # Listings have whole milliseconds, and the ledger compares with those.
+        modified = info.mtime.replace(microsecond=info.mtime.microsecond // 1000 * 1000)
+        written.append(dict(names=names, stored_as=stored_as, modificationTime=modified, length=info.size))
         if len(written) == _BATCH_FILES:
             yield pa.RecordBatch.from_pylist(written)
             written = []

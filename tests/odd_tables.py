@@ -163,7 +163,7 @@ def _feed_files(random: Random) -> list[tuple]:
 
 
 def _report_files(random: Random) -> list[tuple]:
-    dates = ["MAR  7, 2026", "mar 14, 2026", "Apr 18, 2026", " DEC 6, 2025"] * 4
+    dates = ["MAR  7, 2026", "mar 14, 2026", " DEC 6, 2025"] * 3 + [f"Apr {number}, 2026" for number in range(11, 21)]
     dates += ["JAN 10, 1997", "MAR 29, 2028", "FEB 30, 2026", "MARCH 7 2026"]
     states = ["OHIO", "MAINE", "ÎLE D'ORLÉANS", "SEVENTEEN LETTERS", "NOBODY", "NOWHERE", "Ohio", "TEXAS"]
     numbers = [0, 49, 50, 121, 250, "10.5", "-.125", "1e2"] * 5 + [99999, -9999, "9e11", 123456, "", "M"]
@@ -234,7 +234,7 @@ def _archive_fetches(random: Random) -> list[tuple]:
         seen.add(url)
         is_listing = depth < 3 and (url in roots or url.endswith(("/", "1997")))
         links = (folders if url in roots else random.sample(folders, 2)) + random.choices(files, k=6)
-        body = listing_text(*links) if is_listing else f"report é\r\n{url}"
+        body = listing_text(*links, "never fetched.txt") if is_listing else f"report é\r\n{url}"
         attempts = random.choices([(200, body)] * 9 + [(404, body), (None, None), (200, None)], k=random.randrange(5))
         for status, answer in attempts + [(200, body)] * (url in roots):
             fetches.append((len(fetches), roots.get(url, "other"), url, url in roots, status, _moment(random), answer))
