@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
 from coldspot.settings import CALENDAR_START, calendar_end
 from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, Table
@@ -61,8 +62,25 @@ def calendar_fault(day: str, run_date: date) -> Column:
     return F.when(before, "before_calendar").when(after, "after_calendar")
 
 
-def with_region_fault(rows: DataFrame, regions: DataFrame) -> DataFrame:
-    """Add ``region_fault``: why the row's ``region_key`` is not in the dimension, or null if it is."""
+def with_region_fault(
+    rows: DataFrame, regions: DataFrame, *, salt_by: str, counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Add ``region_fault``: why the row's ``region_key`` is not in the dimension, or null if it is.
+
+    The keyword arguments are those of ``lookup``.
+    """
     known = regions.groupBy("region_key").agg(F.count("*").alias("_known"))
+    matched = lookup(rows, known, ["region_key"], "left", salt_by=salt_by, counted_in=counted_in)
     fault = F.when(F.col("region_key").isNull(), "no_region").when(F.col("_known").isNull(), "unknown_region")
-    return rows.join(known, "region_key", "left").withColumn("region_fault", fault).drop("_known")
+    return matched.withColumn("region_fault", fault).drop("_known")
+
+
+def with_series_region(
+    rows: DataFrame, catalog: DataFrame, regions: DataFrame, *, salt_by: str, counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``region_key`` of the row's series, and a ``region_fault`` where no fact could take it."""
+    listed = catalog.select("series_id", "region_key", F.lit(True).alias("_listed"))
+    series = with_region_fault(listed, regions, salt_by="series_id")
+    matched = lookup(rows, series, ["series_id"], "left", salt_by=salt_by, counted_in=counted_in)
+    fault = F.when(F.col("_listed"), F.col("region_fault")).otherwise("unlisted_series")
+    return matched.withColumn("region_fault", fault).drop("_listed")

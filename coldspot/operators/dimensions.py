@@ -1,4 +1,4 @@
-"""The calendar, surrogate keys for regions, and the way from a series to its region."""
+"""The rows of the two dimensions: the calendar, and surrogate keys for new regions."""
 
 from datetime import date
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number, week_start
 from coldspot.functions.text import strip
-from coldspot.operators.constraints import with_region_fault
-from coldspot.operators.joins import lookup
 from coldspot.operators.numbering import number_rows
 from coldspot.settings import CALENDAR_START, calendar_end
 from coldspot.tables import DIM_REGION
@@ -41,16 +39,3 @@ def new_regions(catalog: DataFrame, regions: DataFrame) -> DataFrame:
     numbered = number_rows(unknown, [], ["region_name"], "place")
     keyed = numbered.withColumns({"region_key": F.col("place") + highest, "benchmark_key": F.lit(None)})
     return DIM_REGION.conform(keyed)
-
-
-def with_series_region(
-    rows: DataFrame, catalog: DataFrame, regions: DataFrame, *, salt_by: str, counted_in: DataFrame | None = None
-) -> DataFrame:
-    """Add the ``region_key`` of the row's series, and a ``region_fault`` where no fact could take it.
-
-    The keyword arguments are those of ``lookup``.
-    """
-    series = with_region_fault(catalog.select("series_id", "region_key", F.lit(True).alias("_listed")), regions)
-    matched = lookup(rows, series, ["series_id"], "left", salt_by=salt_by, counted_in=counted_in)
-    fault = F.when(F.col("_listed"), F.col("region_fault")).otherwise("unlisted_series")
-    return matched.withColumn("region_fault", fault).drop("_listed")

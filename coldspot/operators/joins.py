@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldspot.runtime import broadcast_limit, checkpoint, estimated_bytes, parallel_tasks
+from coldspot.runtime import broadcast_limit, checkpoint_with, estimated_bytes, parallel_tasks
 
 # A hot key is cut into pieces of this fraction of a task's even share, so that hashing can level them out.
 SLICES_PER_TASK = 8
@@ -24,9 +24,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     if fits_broadcast(rows):
         return F.broadcast(rows)
-    rows = checkpoint(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
+    rows, size = checkpoint_with(rows, F.sum(F.octet_length(F.struct(*rows.columns).cast("string"))))
+    return F.broadcast(rows) if (size or 0) <= broadcast_limit(rows.sparkSession) else rows
 
 
 def lookup(
@@ -62,9 +61,9 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     There cannot be more such keys than slices, so the result is safe to broadcast whatever the data.
     """
     slices = SLICES_PER_TASK * parallel_tasks(rows.sparkSession)
-    slice_rows = max(rows.count() / slices, 1)
-    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("salts"))
-    return checkpoint(counted.where("salts > 1"))
+    counted, total = checkpoint_with(rows.groupBy(key).count(), F.sum("count"))
+    slice_rows = max((total or 0) / slices, 1)
+    return counted.select(key, F.ceil(F.col("count") / slice_rows).cast("int").alias("salts")).where("salts > 1")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

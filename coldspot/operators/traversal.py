@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldspot.runtime import checkpoint
+from coldspot.runtime import checkpoint_with
 
 
 def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -13,13 +13,14 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     depth. A node of a tree has one ancestor at each distance, so the hops never outnumber the edges.
     """
     reached = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("depth"))
-    hops, length = checkpoint(edges.select("parent", "child").distinct()), 1
-    while not hops.isEmpty():
+    hops, length = edges.select("parent", "child"), 1
+    while True:
+        hops, found = checkpoint_with(hops.distinct(), F.count("*"))
+        if not found:
+            return reached
         reached = extend(reached, hops, length)
-        first = hops.withColumnRenamed("child", "middle")
-        second = hops.withColumnRenamed("parent", "middle")
-        hops, length = checkpoint(first.join(second, "middle").drop("middle").distinct()), length * 2
-    return reached
+        first, second = hops.withColumnRenamed("child", "middle"), hops.withColumnRenamed("parent", "middle")
+        hops, length = first.join(second, "middle").drop("middle"), length * 2
 
 
 def extend(reached: DataFrame, hops: DataFrame, length: int) -> DataFrame:

@@ -9,8 +9,7 @@ from coldspot.operators.constraints import has_null_key
 from coldspot.operators.sets import stack
 from coldspot.tables import Table
 
-INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
-CHANGES = (INSERTED, UPDATED)
+OUTCOMES = INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
 
 # Given the stored and the incoming non-key columns as structs, whether the incoming row takes over.
 Replaces = Callable[[Column, Column], Column]
@@ -21,7 +20,7 @@ def differs(stored: Column, incoming: Column) -> Column:
 
 
 def is_change() -> Column:
-    return F.col("outcome").isin(*CHANGES)
+    return F.col("outcome").isin(INSERTED, UPDATED)
 
 
 def merge(table: Table, stored: DataFrame, incoming: DataFrame, replaces: Replaces = differs) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldspot.operators.joins import broadcast_if_small
 from coldspot.operators.numbering import number_rows
-from coldspot.runtime import checkpoint
+from coldspot.runtime import checkpoint_with
 
 WINDOW_ROWS = 50_000
 # A sample in which a key of that size shows up this often is enough to tell the crowded keys from the rest.
@@ -25,8 +25,8 @@ def value_versions(
     """
     share = min(_SAMPLED_ROWS / window_rows, 1.0)
     sampled = records.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    crowded = checkpoint(sampled.where(F.col("count") > window_rows * share).drop("count"))
-    if crowded.isEmpty():
+    crowded, found = checkpoint_with(sampled.where(F.col("count") > window_rows * share).drop("count"), F.count("*"))
+    if not found:
         starts = _starts_by_window(records, keys, time, record_id)
     else:
         crowded = broadcast_if_small(crowded)

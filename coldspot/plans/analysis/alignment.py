@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number
+from coldspot.operators.constraints import calendar_fault
 from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.timeseries import carry_forward
 from coldspot.settings import RUN_DATE
@@ -60,17 +61,18 @@ def star_calendar_rollup(spark: SparkSession, data_dir: str, *, run_date: date =
 
 def roll_up_calendar(star: Star, run_date: date) -> DataFrame:
     """The facts are aggregated once, to months. A region's quarters and years are put together from those."""
-    # The calendar has a row per day whatever the size of the facts, so it is safe to broadcast.
-    calendar = F.broadcast(date_dimension(star.warehouse.spark, run_date))
-    dated = star.facts(*FACTS).where(F.col("value").isNotNull()).join(calendar, "date")
-    months = dated.groupBy("source", "region_key", *(f"start_of_{grain}" for grain in GRAINS)).agg(
+    dated = star.facts(*FACTS).where(F.col("value").isNotNull() & calendar_fault("date", run_date).isNull())
+    months = dated.groupBy("source", "region_key", F.trunc("date", "month")).agg(
+        F.min("date").alias("date"),
         F.count("*").alias("readings"),
         F.sum("value").alias("total"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
     starts = (F.struct(F.lit(name).alias("grain"), F.col(f"start_of_{name}").alias("period_start")) for name in GRAINS)
-    by_region = months.repartition("region_key").join(star.regions(), "region_key")
+    # The calendar has a row per day whatever the size of the facts, so it is safe to broadcast.
+    calendar = F.broadcast(date_dimension(star.warehouse.spark, run_date))
+    by_region = months.repartition("region_key").join(star.regions(), "region_key").join(calendar, "date")
     named = by_region.select("*", F.inline(F.array(*starts)))
     return named.groupBy("source", "region_key", "grain", "period_start", "region_name").agg(
         F.sum("readings").alias("readings"),

@@ -7,7 +7,6 @@ from coldspot.functions.stats import mean_rank, pearson
 from coldspot.operators.correlation import with_trailing_correlation
 from coldspot.operators.timeseries import days_away, timeline, weeks_ahead
 from coldspot.sources.star import Star
-from coldspot.tables import DEGREE_DAYS
 
 
 def demand_storage_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def lagged_correlation(spark: SparkSession, data_dir: str, *, max_lag: int = 8)
     star = Star.load(spark, data_dir)
     lags = range(max_lag + 1)
     prices = weeks_ahead(star.price_weeks(), "benchmark_key", "week_end", "price", max_lag)
-    weeks = star.with_storage(star.join_by_benchmark(star.fridays(DEGREE_DAYS), prices, "week_end", "left"))
+    weeks = star.region_weeks(prices)
     draws = (days_away("draw", timeline("week_end", "region_key"), 7 * lag) for lag in lags)
     later = F.array(*draws, *(f"price_{lag}" for lag in lags))
     leading = weeks.withColumn("draw", F.col("draw").cast("double")).withColumn("later", later)

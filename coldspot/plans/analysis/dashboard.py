@@ -11,10 +11,10 @@ from coldspot.functions.dates import week_number
 from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
 from coldspot.plans.analysis.alignment import roll_up_calendar
-from coldspot.runtime import checkpoint, literal_rows, run_together
+from coldspot.runtime import literal_rows, run_together
 from coldspot.settings import RUN_DATE, calendar_end
 from coldspot.sources.star import Star, with_draw
-from coldspot.sources.warehouse import Warehouse, years_of
+from coldspot.sources.warehouse import Warehouse, checkpoint_years
 from coldspot.tables import DEGREE_DAYS, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Table
 
 # What the facts looked like, year by year, at the last refresh. The null year stands for the regions.
@@ -100,8 +100,8 @@ def _refresh_years(warehouse: Warehouse, table: Table, build: Build, years: set[
     if not years:
         return True
     needed = frozenset(years | {year - 1 for year in years})
-    rows = checkpoint(build(Star(warehouse, needed)).where(F.year(table.dated_by).isin(*years)))
-    if years_of(table, warehouse.read(table, years)) - years_of(table, rows):
+    rows, filled = checkpoint_years(table, build(Star(warehouse, needed)).where(F.year(table.dated_by).isin(*years)))
+    if not warehouse.read(table, years - filled).isEmpty():
         return False
     warehouse.replace_partitions(table, rows)
     return True

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_end
 from coldspot.functions.decimals import weekly_mean
+from coldspot.operators.dedupe import last_wins
+from coldspot.operators.joins import lookup
 from coldspot.operators.timeseries import timeline, with_exponential_mean
-from coldspot.sources.star import Star
+from coldspot.runtime import checkpoint
+from coldspot.sources.star import REGION_WEEK, Star
 from coldspot.tables import DEGREE_DAYS, DIFFERENCE, GAS_PRICE, MEASURE
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -59,23 +62,15 @@ def largest_price_moves(spark: SparkSession, data_dir: str, *, top: int = 10) ->
     )
     by_size = Window.partitionBy("price_region").orderBy(F.abs("move").desc(), "date")
     ranked = moves.where("move is not null").withColumn("move_rank", F.row_number().over(by_size))
-    largest = ranked.where(F.col("move_rank") <= top).withColumn("week_end", week_end("date"))
-
-    markets = star.regions().select(
-        "region_key", F.explode(F.array("region_key", "benchmark_key")).alias("price_region")
-    )
-    demand = star.fridays(DEGREE_DAYS).join(markets, "region_key")
-    warmth = F.struct(-F.col("degree_days").cast("bigint"), "region_key", "degree_days")
-    coldest = demand.groupBy("price_region", "week_end").agg(F.min(warmth).alias("coldest"))
-    return largest.join(coldest, ["price_region", "week_end"], "left").select(
-        "price_region",
-        "move_rank",
-        "date",
-        "previous_date",
-        "gas_price",
-        "move",
-        F.col("coldest.region_key").alias("coldest_region"),
-        "coldest.degree_days",
+    largest = checkpoint(ranked.where(F.col("move_rank") <= top).withColumn("week_end", week_end("date")))
+
+    market_week = ["price_region", "week_end"]
+    markets = star.regions().withColumn("price_region", F.explode(F.array("region_key", "benchmark_key")))
+    asked = lookup(markets, largest.select(market_week), ["price_region"], salt_by="region_key")
+    demand = asked.select(*market_week, "region_key").hint("shuffle_hash").join(star.fridays(DEGREE_DAYS), REGION_WEEK)
+    coldest = last_wins(demand, market_week, ["degree_days", F.bitwise_not("region_key")])
+    return largest.join(coldest.withColumnRenamed("region_key", "coldest_region"), market_week, "left").select(
+        "price_region", "move_rank", "date", "previous_date", "gas_price", "move", "coldest_region", "degree_days"
     )
 
 
@@ -95,7 +90,7 @@ def regional_basis(spark: SparkSession, data_dir: str) -> DataFrame:
         widest["basis"].alias("widest_basis"),
         widest["date"].alias("widest_date"),
     )
-    return weeks.join(star.fridays(DEGREE_DAYS), ["region_key", "week_end"], "left")
+    return weeks.join(star.fridays(DEGREE_DAYS), REGION_WEEK, "left")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.operators.constraints import calendar_fault, star_violations
-from coldspot.operators.dimensions import date_dimension, with_series_region
+from coldspot.operators.constraints import calendar_fault, star_violations, with_series_region
+from coldspot.operators.dimensions import date_dimension
 from coldspot.settings import RUN_DATE
 from coldspot.sources.observations import PLACE_IN_FILE
 from coldspot.sources.warehouse import Warehouse

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_end
-from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.timeseries import every_week, timeline
 from coldspot.operators.versions import value_versions
 from coldspot.settings import CALENDAR_START, FEED_SOURCES, RUN_DATE
@@ -30,9 +29,7 @@ def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = Warehouse(spark, data_dir).read(OBSERVATIONS).where(F.col("period").isNotNull()).distinct()
     last, last_filled = F.max(publication()), F.max(F.when(F.col("value").isNotNull(), publication()))
-    return aggregate_by(
-        records,
-        POINT,
+    return records.groupBy(*POINT).agg(
         *(last[name].alias(name) for name in ("obs_id", "published_at", "value")),
         last_filled["value"].alias("last_known_value"),
         F.count("*").alias("records"),
@@ -55,7 +52,7 @@ def point_in_time_values(spark: SparkSession, data_dir: str, *, run_date: date =
     known_from = week_end(F.greatest("period", published_on(), F.lit(CALENDAR_START)))
     dated = records.withColumn("known_from", known_from).where(F.col("known_from") <= run_date)
     best = F.max(F.struct("period", *PUBLICATION_ORDER, "value"))
-    news = aggregate_by(dated, ["series_id", "known_from"], best.alias("best"))
+    news = dated.groupBy("series_id", "known_from").agg(best.alias("best"))
     history = timeline("known_from", "series_id")
     known_until = F.coalesce(F.date_sub(F.lead("known_from").over(history), 7), F.lit(run_date))
     spans = news.withColumns({"best": F.max("best").over(history), "known_until": known_until})
@@ -69,9 +66,7 @@ def lookback_missed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     records = of_sources(warehouse, warehouse.read(OBSERVATIONS).where(is_filled()), *FEED_SOURCES)
     days_late = F.datediff(published_on(), "period") - feed_setting(lambda feed: feed.lookback_days)
-    points = aggregate_by(
-        records,
-        [*POINT, "source"],
+    points = records.groupBy(*POINT, "source").agg(
         F.max(F.when(days_late <= 0, publication()))["value"].alias("seen_value"),
         F.max(publication())["value"].alias("final_value"),
         F.max(days_late).alias("days_late"),

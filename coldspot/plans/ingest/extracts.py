@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.numbering import number_rows
 from coldspot.settings import FEEDS, PAGE_SIZE, RUN_DATE
 from coldspot.sources.observations import current_values, feed_setting, number_newest_first
@@ -51,9 +50,8 @@ def paged_export(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     records = current.select("source", "period", "series_id", "value")
     numbered = number_rows(records, ["source"], [F.desc("period"), "series_id"], "record_no")
     blocks = {"page_offset": _start_of_block(PAGE_SIZE), "volume": _start_of_block(VOLUME_SIZE)}
-    return aggregate_by(
-        warehouse.replace(EXPORT_PAGES, numbered.withColumns(blocks), clustered=True),
-        ["source", "page_offset"],
+    exported = warehouse.replace(EXPORT_PAGES, numbered.withColumns(blocks), clustered=True)
+    return exported.groupBy("source", "page_offset").agg(
         F.count("*").alias("records"),
         F.min_by("period", "record_no").alias("first_period"),
         F.min_by("series_id", "record_no").alias("first_series"),

@@ -73,9 +73,10 @@ def _land_pulls(warehouse: Warehouse, feed: Feed, landing_dir: str | None) -> Da
 
     The pulls are judged without their bodies, and only the winners' bodies are then fetched from the log.
     """
-    logged = warehouse.read(API_PAGES)
-    candidates = logged.where(F.col("source") == feed.source).select("pull_id").distinct()
-    pages = checkpoint(api.parse_pages(logged.join(broadcast_if_small(candidates), "pull_id", "left_semi")))
+    all_pages = warehouse.read(API_PAGES)
+    candidates = all_pages.where(F.col("source") == feed.source).select("pull_id").distinct()
+    logged = all_pages.join(broadcast_if_small(candidates), "pull_id", "left_semi")
+    pages = checkpoint(api.parse_pages(logged))
     walk = checkpoint(api.walk_pages(pages))
     pulls = api.summarise_pulls(walk).where(F.col("source") == feed.source)
 
@@ -86,8 +87,7 @@ def _land_pulls(warehouse: Warehouse, feed: Feed, landing_dir: str | None) -> Da
     wanted = checkpoint(walk.where("reached").select(*api.PAGE_KEY, "records_before").join(winners, "pull_id"))
 
     def of_winners(rows: DataFrame, column: str) -> DataFrame:
-        copies = rows.select(*api.PAGE_KEY, column).join(wanted, api.PAGE_KEY)
-        return copies.dropDuplicates(api.PAGE_KEY)
+        return rows.select(*api.PAGE_KEY, column).dropDuplicates(api.PAGE_KEY).join(wanted, api.PAGE_KEY)
 
     def land() -> None:
         names = [F.lit(feed.source), "series_id", "file_name"]

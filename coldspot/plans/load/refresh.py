@@ -131,7 +131,7 @@ def upsert_change_log(
         records = of_sources(warehouse, usable, fact.source).withColumnRenamed("period", "date").drop("series_id")
         latest = last_wins(records, FACT_KEY, PUBLICATION_ORDER).drop("published_at")
         known = latest.join(warehouse.read(DIM_REGION), "region_key", "left_semi")
-        return warehouse.prepare(fact, checkpoint(fact.from_common(known)))
+        return warehouse.prepare(fact, fact.from_common(known))
 
     upserts = run_together(spark, *(partial(prepare, feed.fact) for feed in FEEDS))
     changes = stack(_log_entries(upsert.table, upsert.rows) for upsert in upserts)

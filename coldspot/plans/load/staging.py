@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.functions.decimals import nearest_whole
-from coldspot.operators.constraints import calendar_fault, with_region_fault
+from coldspot.operators.constraints import calendar_fault, with_region_fault, with_series_region
 from coldspot.operators.dedupe import last_wins
-from coldspot.operators.dimensions import with_series_region
 from coldspot.operators.weighting import regional_means
 from coldspot.runtime import checkpoint, run_together
 from coldspot.sources.feeds import accepted_readings, parse_feeds
@@ -88,7 +87,8 @@ def _stage_reports(warehouse: Warehouse, files: DataFrame, run_date: date, order
     means = regional_means(accepted_reports(parsed), weights).select(
         "date", "region_key", "weighted_mean", exact_mean.isNotNull().alias("has_figure"), *FILE_ORDER
     )
-    chosen = checkpoint(with_region_fault(last_wins(means, ["date", "region_key"], order), warehouse.read(DIM_REGION)))
+    latest = last_wins(means, ["date", "region_key"], order)
+    chosen = checkpoint(with_region_fault(latest, warehouse.read(DIM_REGION), salt_by="date", counted_in=weights))
     key_fault = F.coalesce("region_fault", calendar_fault("date", run_date))
     reason = F.when(F.col("weighted_mean").isNull(), "no_population").when(exact_mean.isNull(), "out_of_range")
     judged = chosen.withColumns({"source": F.lit(DEGREE_DAYS.source), "reason": reason.otherwise(key_fault)})

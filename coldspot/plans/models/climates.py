@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.runtime import checkpoint
+from coldspot.runtime import checkpoint_with
 from coldspot.sources.star import Star
 from coldspot.tables import DEGREE_DAYS
 
@@ -26,9 +26,9 @@ def climate_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -
     monthly = (F.avg(F.when(F.col("month") == month + 1, F.col("degree_days"))) for month in MONTHS)
     readings = Star.load(spark, data_dir).readings(DEGREE_DAYS).withColumn("month", F.month("date"))
     regions = readings.groupBy("region_key").agg(F.array(*monthly).alias("profile"))
-    profiles = checkpoint(regions.where(F.forall("profile", lambda mean: mean.isNotNull())))
+    profiles, count = checkpoint_with(regions.where(F.forall("profile", lambda mean: mean.isNotNull())), F.count("*"))
 
-    distances = F.array(*(_distance(F.lit(centre)) for centre in _find_centres(profiles, clusters)))
+    distances = F.array(*(_distance(F.lit(centre)) for centre in _find_centres(profiles, count, clusters)))
     measured = profiles.withColumn("distances", distances.cast("array<double>"))
     nearest = F.array_position(F.col("distances"), F.array_min("distances")).cast("int")
     assigned = measured.withColumn("cluster", nearest)
@@ -44,13 +44,13 @@ def climate_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -
     )
 
 
-def _find_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+def _find_centres(profiles: DataFrame, count: int, clusters: int) -> list[list[float]]:
     """The centres of k-means without an empty cluster, mildest first; the profiles if there are no more."""
     few = profiles.select("profile").distinct().take(clusters + 1)
     if len(few) <= clusters:
         return sorted((row.profile for row in few), key=_mildness)
     # K-means samples by partition and position, so both are made to depend on the data alone.
-    tasks = math.ceil(profiles.count() / REGIONS_PER_TASK)
+    tasks = math.ceil(count / REGIONS_PER_TASK)
     arranged = profiles.repartition(tasks, "region_key").sortWithinPartitions("region_key")
     points = arranged.select(array_to_vector("profile").alias("features"))
     for seed in range(ATTEMPTS):

@@ -5,10 +5,11 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from coldspot.tables import Table
 
@@ -38,6 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, summary: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint ``rows``, and compute a small aggregate of them on the way instead of in a job of its own."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, summary.alias("summary"))), observation.get["summary"]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size of ``rows``, which it derives from file sizes without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

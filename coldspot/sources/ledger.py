@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import utc_now
 from coldspot.functions.text import strip
-from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.joins import broadcast_if_small, fits_broadcast
 from coldspot.operators.sets import stack
 from coldspot.sources.warehouse import Warehouse
@@ -50,9 +49,9 @@ def new_or_changed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     sought = files.select("path", F.struct("*").alias("file"), F.inline(F.array(*accounting)))
     logged = entries(warehouse).select("path", *stamp, F.lit(True).alias("logged"))
     merged = [F.first(name, ignorenulls=True).alias(name) for name in ("file", "logged")]
-    stamps = aggregate_by(stack([sought, logged]), ["path", *stamp], *merged)
+    stamps = stack([sought, logged]).groupBy("path", *stamp).agg(*merged)
     matches = F.count_if(F.col("logged") & F.col("file").isNotNull())
-    paths = aggregate_by(stamps, ["path"], *merged, matches.alias("matches"))
+    paths = stamps.groupBy("path").agg(*merged, matches.alias("matches"))
     reason = F.when(F.col("logged"), "changed").otherwise("new")
     return paths.where("file is not null and matches = 0").select("file.*", reason.alias("reason"))
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldspot.operators.dedupe import aggregate_by
 from coldspot.operators.joins import lookup
 from coldspot.settings import FEEDS, Feed
 from coldspot.sources.warehouse import Warehouse
@@ -39,7 +38,7 @@ def feed_setting(setting: Callable[[Feed], object]) -> Column:
 def current_values(observations: DataFrame) -> DataFrame:
     """The last published ``value`` of each series and period, even if that is null."""
     dated = observations.where(F.col("period").isNotNull())
-    return aggregate_by(dated, POINT, F.max(publication())["value"].alias("value"))
+    return dated.groupBy(*POINT).agg(F.max(publication())["value"].alias("value"))
 
 
 def number_newest_first(values: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import is_friday, week_end
 from coldspot.functions.decimals import weekly_mean
-from coldspot.operators.joins import lookup
+from coldspot.operators.joins import fits_broadcast, lookup
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import days_away, timeline
 from coldspot.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ from coldspot.tables import DEGREE_DAYS, DIM_REGION, GAS_PRICE, GAS_STORAGE, Fac
 
 # Every count of days from 1 to 7 divides this, so a weekly mean times it is an exact decimal.
 MEAN_SCALE = 420
-REGION_WEEK = ("region_key", "week_end")
+REGION_WEEK = ["region_key", "week_end"]
 
 
 @dataclass(frozen=True)
@@ -76,39 +76,55 @@ class Star:
         return weeks.withColumns({"price": _unscaled(scaled), "price_change": _unscaled(change)})
 
     def join_by_benchmark(self, rows: DataFrame, figures: DataFrame, period: str, how: str = "inner") -> DataFrame:
-        """Join rows of a region and ``period`` to the figures of the region's benchmark for that period."""
-        benchmarks = self.benchmarks()
+        """Join rows of a region and ``period`` to the figures of the region's benchmark for that period.
+
+        A benchmark and period meet one row per region, so they can only be hot if there are very many regions.
+        """
+        benchmarks, keys = self.benchmarks(), ["benchmark_key", period]
         placed = rows.join(benchmarks, "region_key", how)
-        return lookup(placed, figures, ["benchmark_key", period], how, salt_by="region_key", counted_in=benchmarks)
+        if fits_broadcast(benchmarks):
+            return placed.join(figures, keys, how)
+        return lookup(placed, figures, keys, how, salt_by="region_key", counted_in=benchmarks)
+
+    def benchmark_weeks(self, *figures: str) -> DataFrame:
+        """The named columns of ``price_weeks`` by ``benchmark_key`` and ``week_end``."""
+        return self.price_weeks().select("benchmark_key", "week_end", *figures)
 
     def with_prices(self, weeks: DataFrame, *figures: str, how: str = "inner") -> DataFrame:
-        """Add the named ``price_weeks`` columns of the region's benchmark to rows of a region and ``week_end``."""
-        prices = self.price_weeks().select("benchmark_key", "week_end", *figures)
-        return self.join_by_benchmark(weeks, prices, "week_end", how)
+        """Add the named price figures of the region's benchmark to rows of a region and ``week_end``."""
+        return self.join_by_benchmark(weeks, self.benchmark_weeks(*figures), "week_end", how)
 
-    def with_storage(self, weeks: DataFrame) -> DataFrame:
-        """The full outer join of rows of a region and ``week_end`` with that Friday's ``gas_total`` and ``draw``.
+    def region_weeks(self, prices: DataFrame | None = None) -> DataFrame:
+        """Each region's Fridays with ``degree_days``, ``gas_total`` and ``draw``, any of which may be null.
 
-        One shuffle by region serves to pair the two, to find the draw, and to group or rank by region later.
+        Weeks with degree days also get the given weekly ``prices`` of their benchmark. The result is partitioned
+        by region. A shuffled join would undo that, so prices that cannot be broadcast are joined first.
         """
-        both = stack([weeks, self.fridays(GAS_STORAGE)]).repartition("region_key")
-        figures = (F.max(name).alias(name) for name in both.columns if name not in REGION_WEEK)
-        return with_draw(both.groupBy(*REGION_WEEK).agg(*figures), *REGION_WEEK)
-
-    def region_weeks(self) -> DataFrame:
-        """Each region's Fridays with ``degree_days``, ``gas_total`` and ``draw``, any of which may be null."""
-        return self.with_storage(self.fridays(DEGREE_DAYS))
+        demand = self.fridays(DEGREE_DAYS)
+        if prices is None:
+            return self._with_storage(demand)
+        if fits_broadcast(prices):
+            return self.join_by_benchmark(self._with_storage(demand), prices, "week_end", "left")
+        return self._with_storage(self.join_by_benchmark(demand, prices, "week_end", "left"))
 
     def priced_weeks(self, *figures: str) -> DataFrame:
         """The region weeks that have degree days and the named price figures of their benchmark."""
-        demand = self.with_prices(self.fridays(DEGREE_DAYS), *figures)
-        return self.with_storage(demand).dropna(subset=["degree_days", *figures])
+        return self.region_weeks(self.benchmark_weeks(*figures)).dropna(subset=["degree_days", *figures])
 
     def samples(self, *figures: str) -> DataFrame:
         """What the statistics work on: the weeks with degree days, a ``draw`` as a double, and the price figures."""
         weeks = self.priced_weeks(*figures) if figures else self.region_weeks()
         return weeks.dropna(subset=["degree_days", "draw"]).withColumn("draw", F.col("draw").cast("double"))
 
+    def _with_storage(self, weeks: DataFrame) -> DataFrame:
+        """The full outer join of rows of a region and ``week_end`` with that Friday's ``gas_total`` and ``draw``.
+
+        One shuffle by region serves to pair the two, to find the draw, and to group or rank by region later.
+        """
+        both = stack([weeks, self.fridays(GAS_STORAGE)]).repartition("region_key")
+        figures = (F.max(name).alias(name) for name in both.columns if name not in REGION_WEEK)
+        return with_draw(both.groupBy(*REGION_WEEK).agg(*figures), *REGION_WEEK)
+
 
 def with_draw(levels: DataFrame, key: str, date: str) -> DataFrame:
     """Add ``previous_total``, the stock exactly a week before, and the ``draw`` by which it has fallen."""

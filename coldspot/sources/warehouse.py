@@ -2,7 +2,6 @@
 
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from coldspot.operators.joins import without_keys
 from coldspot.operators.sets import stack
-from coldspot.operators.upsert import CHANGES, UNTOUCHED, Replaces, differs, merge
-from coldspot.runtime import checkpoint, shared_folder
+from coldspot.operators.upsert import OUTCOMES, UNTOUCHED, Replaces, differs, is_change, merge
+from coldspot.runtime import checkpoint_with, shared_folder
 from coldspot.sources.location import Location
 from coldspot.tables import Table
 
@@ -31,7 +30,7 @@ class Upsert:
     rows: DataFrame
     years: frozenset[int]
     changed_years: frozenset[int]
-    outcomes: Counter[str]
+    outcomes: dict[str, int]
 
 
 class Warehouse:
@@ -96,8 +95,8 @@ class Warehouse:
         rows = table.conform(rows)
         with _append_locks.setdefault(self._target(table), threading.Lock()):
             if table.key and self.has(table):
-                rows = checkpoint(without_keys(rows, self.read(table), table.key))
-                if self._is_written(table) and rows.isEmpty():
+                rows, added = checkpoint_with(without_keys(rows, self.read(table), table.key), F.count("*"))
+                if self._is_written(table) and not added:
                     return
             if self._is_written(table):
                 self._require_layout(table)
@@ -108,20 +107,18 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> None:
         """Merge rows, one per key, into a dated table. They are computed once, as a stream's batch has to be."""
         if self.has(table):
-            self.apply(self.prepare(table, checkpoint(rows), replaces))
+            self.apply(self.prepare(table, rows, replaces))
         else:
             self._create(table, _gathered(table, rows))
 
     def prepare(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> Upsert:
         """First half of an upsert: merge the rows with the stored years that they fall in, but store nothing."""
-        years = years_of(table, rows)
-        merged = checkpoint(merge(table, self.read_or_empty(table, years), rows, replaces))
-        changed_years, outcomes = set(), Counter()
-        for year, outcome, count in merged.groupBy(F.year(table.dated_by), "outcome").count().collect():
-            outcomes[outcome] += count
-            if outcome in CHANGES:
-                changed_years.add(year)
-        return Upsert(table, merged, years, frozenset(changed_years), outcomes)
+        rows, years = checkpoint_years(table, rows)
+        changed_years = F.collect_set(F.when(is_change(), F.year(table.dated_by)))
+        outcomes = F.struct(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES))
+        summary = F.struct(changed_years.alias("changed_years"), outcomes.alias("outcomes"))
+        merged, found = checkpoint_with(merge(table, self.read_or_empty(table, years), rows, replaces), summary)
+        return Upsert(table, merged, years, frozenset(found.changed_years), found.outcomes.asDict())
 
     def apply(self, upsert: Upsert) -> None:
         """Second half of an upsert: rewrite the years in which a row changes, if there are any."""
@@ -177,9 +174,10 @@ class Warehouse:
         _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._target(table))
 
 
-def years_of(table: Table, rows: DataFrame) -> frozenset[int]:
-    """The years of a dated table that ``rows`` fall in."""
-    return frozenset(year for (year,) in rows.select(F.year(table.dated_by)).distinct().collect())
+def checkpoint_years(table: Table, rows: DataFrame) -> tuple[DataFrame, frozenset[int]]:
+    """Checkpoint rows that are meant for a dated table, and tell which of its years they fall in."""
+    rows, years = checkpoint_with(rows, F.collect_set(F.year(table.dated_by)))
+    return rows, frozenset(years)
 
 
 def _year(table: Table, scan: DataFrame) -> Column:

@@ -8,10 +8,9 @@ twice changes nothing, so copies collapse before any shuffle, and a replayed bat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.runtime import checkpoint
 from coldspot.settings import PRICE_FEED
 from coldspot.sources.observations import feed_setting, is_filled, published_on, with_source
-from coldspot.sources.warehouse import Warehouse, years_of
+from coldspot.sources.warehouse import Warehouse, checkpoint_years
 from coldspot.streaming.runner import Stream
 from coldspot.tables import OBSERVATIONS, Table
 
@@ -44,11 +43,12 @@ def stream_delivery_counts(
     stored = stream.warehouse.outputs()
 
     def store(batch: DataFrame) -> None:
-        marks = checkpoint(_combine(batch))
+        marks, years = checkpoint_years(DELIVERY_MARKS, _combine(batch))
         stored.append(DELIVERY_MARKS, marks)
-        touched_days = marks.select("published_on").distinct()
-        known = stored.read(DELIVERY_MARKS, years_of(DELIVERY_MARKS, marks))
-        stored.upsert(DELIVERY_COUNTS, _count(known.join(F.broadcast(touched_days), "published_on", "left_semi")))
+        # The calendar bounds the number of days.
+        touched_days = F.broadcast(marks.select("published_on").distinct())
+        affected = stored.read(DELIVERY_MARKS, years).join(touched_days, "published_on", "left_semi")
+        stored.upsert(DELIVERY_COUNTS, _count(affected))
 
     stream.run(_mark(with_source(stream.warehouse, stream.read_table(OBSERVATIONS))), store)
     return stored.read_or_empty(DELIVERY_COUNTS)

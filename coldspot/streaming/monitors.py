@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import is_friday, week_end
 from coldspot.functions.decimals import weekly_mean
-from coldspot.operators.dedupe import aggregate_by
-from coldspot.runtime import checkpoint
 from coldspot.settings import FEED_SOURCES
 from coldspot.sources.observations import POINT, PUBLICATION_ORDER, is_filled, of_sources, publication
 from coldspot.sources.star import Star
-from coldspot.sources.warehouse import Warehouse, years_of
+from coldspot.sources.warehouse import Warehouse, checkpoint_years
 from coldspot.streaming.runner import Stream
 from coldspot.tables import DIFFERENCE, GAS_PRICE, GAS_STORAGE, MEASURE, OBSERVATIONS, TIMESTAMP, Table
 
@@ -80,9 +78,8 @@ def stream_weekly_prices(
     days_left = F.datediff("week_end", "period")
     latest = [F.max(F.when(days_left == left, publication()))["value"] for left in range(7)]
     days = sum(price.isNotNull().cast("int") for price in latest)
-    weeks = aggregate_by(
-        _records_of(stream, GAS_PRICE.source),
-        WEEKLY_PRICES.key,
+    by_week = _records_of(stream, GAS_PRICE.source).groupBy(*WEEKLY_PRICES.key)
+    weeks = by_week.agg(
         days.alias("days"),
         weekly_mean(sum(F.coalesce(price, F.lit(0)) for price in latest), days).alias("mean_price"),
         F.greatest(*latest).alias("high_price"),
@@ -109,9 +106,8 @@ def stream_revision_alerts(
     stream = Stream(Warehouse(spark, data_dir, output_dir), "revision_alerts", files_per_batch, interval)
     stored = stream.warehouse.outputs()
     first, latest = F.min(publication()), F.max(publication())
-    points = aggregate_by(
-        stream.read_table(OBSERVATIONS).where(is_filled()),
-        POINT,
+    by_point = stream.read_table(OBSERVATIONS).where(is_filled()).groupBy(*POINT)
+    points = by_point.agg(
         first["value"].alias("first_value"),
         latest["value"].alias("latest_value"),
         (latest["value"] - first["value"]).alias("revision"),
@@ -147,13 +143,12 @@ def stream_price_storage_weeks(
     well_dated = (F.col("source") == GAS_PRICE.source) | is_friday("period")
     records = _records_of(stream, *FEED_SOURCES).where(well_dated & F.col("region_key").isNotNull())
     current = F.max(F.struct("period", *PUBLICATION_ORDER, "value"))
-    readings = aggregate_by(records, WEEK_READINGS.key, *(current[name].alias(name) for name in WEEK_READINGS.values))
+    readings = records.groupBy(*WEEK_READINGS.key).agg(*(current[name].alias(name) for name in WEEK_READINGS.values))
 
     def store(touched: DataFrame) -> None:
-        touched = checkpoint(touched)
+        touched, years = checkpoint_years(WEEK_READINGS, touched)
         stored.upsert(WEEK_READINGS, touched)
-        affected = stored.read(WEEK_READINGS, years_of(WEEK_READINGS, touched))
-        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), affected))
+        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), stored.read(WEEK_READINGS, years)))
 
     stream.run(readings, store)
     return stored.read_or_empty(ALIGNED_WEEKS)
