@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from coldspot.tables import MEASURE
 
 _HUNDREDTH = Decimal("0.01")
+_TOTAL = "decimal(38,6)"
 
 
 def divide_half_even(total: Column, weight: Column) -> Column:
-    """A decimal over a whole number, rounded half-even to 0.01; null if that number is zero.
+    """A decimal over a whole number, rounded exactly half-even to 0.01; null if that number is zero.
 
-    Decimal division rounds its quotient, which can turn a near tie into a tie. The remainder cannot.
+    Any division rounds its quotient, which can turn a near tie into a tie. So the quotient only names the two
+    candidates, and the total is compared with the one that would lie exactly between them.
     """
-    step = F.nullif(F.abs(weight), F.lit(0)).cast("decimal(19,0)") * F.lit(_HUNDREDTH)
-    steps = F.call_function("div", F.abs(total), step)
-    excess = (F.abs(total) % step) * 2 - step
-    rounds_up = (excess > 0) | ((excess == 0) & (steps % 2 == 1))
-    sign = F.when((total < 0) != (weight < 0), -1).otherwise(1)
-    return (sign * (steps + rounds_up.cast("int")) * F.lit(_HUNDREDTH)).cast("decimal(18,2)")
+    lower = F.floor(F.try_divide(total.cast("double") * 100, weight))
+    midpoint = (lower * 2 + 1).cast("decimal(16,0)") * F.lit(_HUNDREDTH / 2)
+    exact, tie = total.cast(_TOTAL), (midpoint * weight.cast("decimal(19,0)")).cast(_TOTAL)
+    rounds_up = F.when(exact == tie, lower % 2 != 0).otherwise((exact > tie) == (weight > 0))
+    return ((lower + rounds_up.cast("int")) * F.lit(_HUNDREDTH)).cast("decimal(18,2)")
 
 
 def nearest_whole(value: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Primary and foreign keys, which Parquet does not enforce."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,15 +32,15 @@ def orphan_keys(rows: DataFrame, column: str, dimension: DataFrame, key: str) ->
     return used.join(dimension.select(F.col(key).alias(column)), column, "left_anti")
 
 
-def star_violations(read: Callable[[Table], DataFrame]) -> DataFrame:
+def star_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``table_name`` and ``constraint_name`` of the star schema, with the rows that break it."""
-    calendar, regions = read(DIM_DATE), read(DIM_REGION)
+    calendar, regions = tables[DIM_DATE.name], tables[DIM_REGION.name]
     checks = [
         (DIM_DATE, "primary_key", broken_keys(calendar, DIM_DATE)),
         (DIM_REGION, "primary_key", broken_keys(regions, DIM_REGION)),
     ]
     for fact in FACTS:
-        rows = read(fact)
+        rows = tables[fact.name]
         checks += [
             (fact, "primary_key", broken_keys(rows, fact)),
             (fact, "fk_date", orphan_keys(rows, "date", calendar, "date")),

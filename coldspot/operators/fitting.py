@@ -4,12 +4,14 @@ Spark groups the samples and spreads the groups. A series has one sample per wee
 a few thousand numbers at a time however many series there are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coldspot.runtime import parallel_tasks, ship_with_tasks
 
@@ -17,28 +19,29 @@ ship_with_tasks(__name__)
 
 Fit = Callable[[int, np.ndarray, np.ndarray], tuple]
 
+_FITS_PER_BATCH = 1000
 _MAX_STEPS = 100
 _TOLERANCE = 1e-12
 # Resamples are drawn in chunks of about this many picks, which stay in the processor's cache.
 _CHUNK_PICKS = 15_000
 
 
-def fit_series(samples: DataFrame, key: str, order: str, x: str, y: str, fit: Fit, *results: str) -> DataFrame:
+def fit_series(samples: DataFrame, key: str, date: str, x: str, y: str, fit: Fit, *results: str) -> DataFrame:
     """Per key, its number of samples in ``weeks`` and the doubles ``results`` that ``fit(key, x, y)`` gives.
 
-    The samples reach ``fit`` sorted by ``order``, so the outcome does not depend on how they were stored.
+    The samples reach ``fit`` in date order, so the outcome does not depend on how they were stored. They
+    travel as one sorted stream per task, because a transfer per series would cost more than its fit.
     """
+    schema = pa.schema([(key, pa.int64()), ("weeks", pa.int64()), *((name, pa.float64()) for name in results)])
 
-    def fit_group(group: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by(order)
-        fitted = fit(group[0].as_py(), table[x].to_numpy(), table[y].to_numpy())
-        values = {name: pa.array([value], pa.float64()) for name, value in zip(results, fitted, strict=True)}
-        return pa.table({key: [group[0]], "weeks": [len(table)], **values})
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = ((name, len(xs), *fit(name, xs, ys)) for name, xs, ys in _each_series(batches))
+        while rows := list(islice(fitted, _FITS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
-    numbers = samples.select(key, order, F.col(x).cast("double"), F.col(y).cast("double"))
-    schema = ", ".join([f"{key} bigint, weeks bigint", *(f"{name} double" for name in results)])
-    groups = numbers.repartition(parallel_tasks(samples.sparkSession), key).groupBy(key)
-    return groups.applyInArrow(fit_group, schema)
+    by_key = samples.repartition(parallel_tasks(samples.sparkSession), key).sortWithinPartitions(key, F.unix_date(date))
+    numbers = by_key.select(key, F.col(x).cast("double"), F.col(y).cast("double"))
+    return numbers.mapInArrow(fit_all, from_arrow_schema(schema))
 
 
 def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float | None, float]:
@@ -90,6 +93,19 @@ def bootstrap_correlation(x: np.ndarray, y: np.ndarray, resamples: int, seed: in
     return np.corrcoef(x, y)[0, 1], low, high
 
 
+def _each_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The key, x and y of each series in batches that are sorted by key. A series may span several batches."""
+
+    def pieces() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            keys, *sides = (column.to_numpy() for column in batch.columns)
+            names, starts = np.unique(keys, return_index=True)
+            yield from zip(names.tolist(), np.hsplit(np.stack(sides), starts)[1:], strict=True)
+
+    for name, found in groupby(pieces(), key=lambda piece: piece[0]):
+        yield name, *np.hstack([sides for _, sides in found])
+
+
 def _resampled_sums(terms: np.ndarray, resamples: int, random: np.random.Generator) -> np.ndarray:
     """The column sums of each resample of the rows. A resample is a row of counts, so a product yields them."""
     n = len(terms)

@@ -2,7 +2,8 @@ WITH fridays AS (
     SELECT * FROM ${demand} WHERE dayname(date) = 'Friday'
 ),
 thresholds AS (
-    SELECT region_key, list_sort(list(degree_days))[(count(*) * 9 + 9) // 10] AS threshold FROM fridays GROUP BY region_key
+    SELECT region_key, list_sort(list(degree_days))[(count(*) * 9 + 9) // 10] AS threshold
+    FROM fridays GROUP BY region_key
 ),
 cold AS (
     SELECT *, date - 7 * row_number() OVER (PARTITION BY region_key ORDER BY date)::INT AS run

@@ -10,7 +10,8 @@ SELECT
     fridays.storage_region,
     friday AS date,
     earlier.gas_total::DOUBLE
-        + (later.gas_total::DOUBLE - earlier.gas_total) * (friday - earlier.date) / greatest(later.date - earlier.date, 1) AS gas_total,
+        + (later.gas_total::DOUBLE - earlier.gas_total) * (friday - earlier.date)
+            / greatest(later.date - earlier.date, 1) AS gas_total,
     earlier.date <> friday AS filled,
     greatest((later.date - earlier.date) // 7 - 1, 0)::INT AS gap_weeks
 FROM fridays

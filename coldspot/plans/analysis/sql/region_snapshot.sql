@@ -7,4 +7,5 @@ SELECT
 FROM regions
 ASOF LEFT JOIN ${stocks} AS stock ON stock.region_key = regions.region_key AND stock.date <= run_date
 ASOF LEFT JOIN ${demand} AS demand ON demand.region_key = regions.region_key AND demand.date <= run_date
-ASOF LEFT JOIN ${prices} AS price ON price_region = coalesce(benchmark_key, regions.region_key) AND price.date <= run_date
+ASOF LEFT JOIN ${prices} AS price
+    ON price_region = coalesce(benchmark_key, regions.region_key) AND price.date <= run_date

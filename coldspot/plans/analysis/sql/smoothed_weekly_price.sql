@@ -1,4 +1,9 @@
-SELECT price_region, week_end, mean_price, lag(smoothed) OVER (PARTITION BY price_region ORDER BY week_end) AS forecast, smoothed
+SELECT
+    price_region,
+    week_end,
+    mean_price,
+    lag(smoothed) OVER (PARTITION BY price_region ORDER BY week_end) AS forecast,
+    smoothed
 FROM (
     SELECT
         benchmark_key AS price_region,

@@ -8,7 +8,8 @@ FROM (
         count(nearby.gas_total)::INT AS neighbours
     FROM fact_gas_storage AS reading
     JOIN fact_gas_storage AS nearby
-        ON nearby.storage_region = reading.storage_region AND nearby.date BETWEEN reading.date - 14 AND reading.date + 14
+        ON nearby.storage_region = reading.storage_region
+            AND nearby.date BETWEEN reading.date - 14 AND reading.date + 14
     GROUP BY ALL
 )
 WHERE neighbours >= 3

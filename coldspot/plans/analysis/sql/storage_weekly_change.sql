@@ -7,4 +7,5 @@ SELECT
     CASE sign(draw) WHEN 1 THEN 'withdrawal' WHEN -1 THEN 'injection' WHEN 0 THEN 'flat' END AS direction
 FROM fact_gas_storage AS now
 LEFT JOIN fact_gas_storage AS week_ago ON week_ago.storage_region = now.storage_region AND week_ago.date = now.date - 7
-LEFT JOIN fact_gas_storage AS year_ago ON year_ago.storage_region = now.storage_region AND year_ago.date = now.date - 364
+LEFT JOIN fact_gas_storage AS year_ago
+    ON year_ago.storage_region = now.storage_region AND year_ago.date = now.date - 364

@@ -1,4 +1,12 @@
-SELECT price_region, week_end, days, ${six_place_mean}::DECIMAL(18, 6) AS mean_price, low_price, high_price, first_price, last_price
+SELECT
+    price_region,
+    week_end,
+    days,
+    ${six_place_mean}::DECIMAL(18, 6) AS mean_price,
+    low_price,
+    high_price,
+    first_price,
+    last_price
 FROM (
     SELECT
         price_region,

@@ -60,7 +60,7 @@ def market_storage_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
         normal.alias("normal_total"),
         (F.try_divide(total, normal) - 1).alias("surplus"),
     )
-    return markets.join(star.price_weeks(), ["benchmark_key", "week_end"], "left").select(*markets.columns, "mean_price")
+    return markets.join(star.benchmark_weeks("mean_price"), ["benchmark_key", "week_end"], "left")
 
 
 def storage_outliers(spark: SparkSession, data_dir: str, *, days: int = 14, factor: int = 3) -> DataFrame:

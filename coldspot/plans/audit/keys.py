@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.operators.constraints import calendar_fault, star_violations, with_series_region
-from coldspot.operators.dimensions import date_dimension
 from coldspot.settings import RUN_DATE
 from coldspot.sources.observations import PLACE_IN_FILE
+from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import DIM_DATE, DIM_REGION, OBSERVATIONS, SERIES_CATALOG, Table
+from coldspot.tables import DIM_REGION, OBSERVATIONS, SERIES_CATALOG
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +48,4 @@ def warehouse_key_audit(spark: SparkSession, data_dir: str, *, run_date: date =
 
     A warehouse without a stored calendar is checked against the calendar of the run date.
     """
-    warehouse = Warehouse(spark, data_dir)
-
-    def read(table: Table) -> DataFrame:
-        if table is DIM_DATE and not warehouse.has(table):
-            return date_dimension(spark, run_date)
-        return warehouse.read(table)
-
-    return star_violations(read)
+    return star_violations(Star.load(spark, data_dir).tables(run_date))

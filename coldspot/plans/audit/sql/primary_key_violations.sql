@@ -1,6 +1,6 @@
 SELECT
     series_id, published_at, period,
-    CASE WHEN period IS NULL THEN 'null_key' WHEN count(DISTINCT [value]) > 1 THEN 'conflicting' ELSE 'repeated' END AS violation,
+    if(period IS NULL, 'null_key', if(count(DISTINCT [value]) > 1, 'conflicting', 'repeated')) AS violation,
     count(*) AS row_count,
     count(DISTINCT [value]) AS distinct_values
 FROM observations

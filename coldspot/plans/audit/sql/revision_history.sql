@@ -1,6 +1,7 @@
 WITH marked AS (
-    SELECT *, [value] IS DISTINCT FROM lag([value]) OVER (PARTITION BY series_id, period ORDER BY published_at, obs_id) AS starts
+    SELECT *, [value] IS DISTINCT FROM lag([value]) OVER history AS starts
     FROM (SELECT DISTINCT * FROM observations WHERE period IS NOT NULL)
+    WINDOW history AS (PARTITION BY series_id, period ORDER BY published_at, obs_id)
 ),
 numbered AS (
     SELECT *, count_if(starts) OVER (PARTITION BY series_id, period ORDER BY published_at, obs_id)::INT AS version_no

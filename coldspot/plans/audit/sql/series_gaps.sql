@@ -1,4 +1,9 @@
-SELECT source, region_key, earlier + 7 AS first_missing, date - 7 AS last_missing, ((date - earlier) // 7 - 1)::INT AS weeks
+SELECT
+    source,
+    region_key,
+    earlier + 7 AS first_missing,
+    date - 7 AS last_missing,
+    ((date - earlier) // 7 - 1)::INT AS weeks
 FROM (
     SELECT *, lag(date) OVER (PARTITION BY source, region_key ORDER BY date) AS earlier
     FROM ${all_facts}

@@ -6,7 +6,7 @@ counts AS (
         'fact_' || source AS table_name,
         count(copies) FILTER (copies > 1 OR region_key IS NULL OR date IS NULL) AS primary_key,
         count(copies) FILTER (NOT ${date_in_calendar}) AS fk_date,
-        count(copies) FILTER (region_key NOT IN (SELECT region_key FROM dim_region WHERE region_key IS NOT NULL)) AS fk_region
+        count(region_key) FILTER ((region_key IN (SELECT region_key FROM dim_region)) IS NOT TRUE) AS fk_region
     FROM (VALUES ('gas_price'), ('gas_storage'), ('degree_days')) AS sources (source)
     LEFT JOIN facts USING (source)
     GROUP BY source

@@ -11,12 +11,14 @@ from coldspot.tables import DEGREE_DAYS, FEED_FILES, REPORT_FILES
 
 
 def pack_raw_files(spark: SparkSession, data_dir: str, *, landing_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace ``feed_files`` and ``report_files`` by the landing folder's files, and count them per source.
+    """Add the landing folder's new files to ``feed_files`` and ``report_files``, and count all files per source.
 
-    The jobs that parse, profile and audit raw files read these two tables. The folder is left as it is.
+    The jobs that parse, profile and audit raw files read these two tables. A path is packed once, and nothing
+    is taken out of the folder or the tables.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     inbox = Inbox(warehouse, landing_dir)
     for table, sources in ((FEED_FILES, FEED_SOURCES), (REPORT_FILES, [DEGREE_DAYS.source])):
-        warehouse.replace(table, inbox.open(stack(inbox.files(source) for source in sources)))
+        listed = stack(inbox.files(source) for source in sources)
+        warehouse.append(table, inbox.open(listed.join(warehouse.read_or_empty(table), "path", "left_anti")))
     return landed_files(warehouse).groupBy("source").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))

@@ -87,7 +87,7 @@ def _rebuild(warehouse: Warehouse, landing_dir: str | None, run_date: date, orde
         return batch
 
     def check_keys() -> None:
-        violations = star_violations(warehouse.read).where("violations > 0").collect()
+        violations = star_violations(Star(warehouse).tables(run_date)).where("violations > 0").collect()
         if violations:
             raise ConstraintError(f"the rebuilt warehouse breaks its keys: {violations}")
 

@@ -6,7 +6,7 @@ WITH files AS (
     SELECT 'degree_days', path, path IN (SELECT path FROM ${quarantine_reports}) FROM report_files
 ),
 events AS (
-    SELECT source, CASE WHEN path IN ${ledger_paths} THEN 'skipped' WHEN rejected THEN 'rejected' ELSE 'accepted' END AS event
+    SELECT source, if(path IN ${ledger_paths}, 'skipped', if(rejected, 'rejected', 'accepted')) AS event
     FROM files
     UNION ALL SELECT source, outcome FROM ${loaded_feeds} WHERE source <> 'degree_days'
     UNION ALL SELECT 'degree_days', outcome FROM ${load_degree_days}

@@ -1,7 +1,7 @@
 """Models fitted separately for every region."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -85,15 +85,16 @@ def storage_draw_forecast(
     is the baseline to beat. The median errors of both are logged and go to ``storage_draw_forecast_errors``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    samples = Star(warehouse).samples()
+    training = Star(warehouse).samples().where(F.col("week_end") < holdout_start)
+    # The first held-out draw needs the stock of the week before.
+    held_out = Star(warehouse, since=holdout_start - timedelta(weeks=1)).samples()
 
     def fit(_: int, x: np.ndarray, y: np.ndarray) -> tuple:
         intercept, slope, _ = least_absolute_line(x, y)
         return intercept, slope or 0.0, np.median(y)
 
-    held_out = F.col("week_end") >= holdout_start
-    models = _fit_draws(samples.where(~held_out), fit, "intercept", "slope", "baseline_draw")
-    scored = samples.where(held_out).join(models.where(F.col("weeks") >= min_weeks), "region_key")
+    models = _fit_draws(training, fit, "intercept", "slope", "baseline_draw")
+    scored = held_out.join(models.where(F.col("weeks") >= min_weeks).hint("shuffle_hash"), "region_key")
     forecast = warehouse.publish(
         "storage_draw_forecast",
         scored.select(

@@ -15,6 +15,12 @@ WITH moments AS (
     WHERE price_change IS NOT NULL
     GROUP BY region_key
 )
-SELECT region_key, weeks, intercept, demand_slope, draw_slope, demand_weight * demand_link + draw_weight * draw_link AS r_squared
+SELECT
+    region_key,
+    weeks,
+    intercept,
+    demand_slope,
+    draw_slope,
+    demand_weight * demand_link + draw_weight * draw_link AS r_squared
 FROM moments
 WHERE weeks >= 10

@@ -17,5 +17,13 @@ means AS (
         (SELECT ${half_even_mean} FROM (SELECT plain AS millionths, state_lines AS weight)) AS simple_mean
     FROM totals
 )
-SELECT path, region_key, date, state_lines, population, weighted_mean, round(weighted_mean)::BIGINT AS degree_days, simple_mean
+SELECT
+    path,
+    region_key,
+    date,
+    state_lines,
+    population,
+    weighted_mean,
+    round(weighted_mean)::BIGINT AS degree_days,
+    simple_mean
 FROM means

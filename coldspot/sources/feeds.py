@@ -3,6 +3,9 @@
 A file is typed and judged within its own row, so accepting or rejecting it whole needs no shuffle.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,8 @@ def parse_feeds(files: DataFrame) -> DataFrame:
     ``readings`` lists the non-blank elements as ``element_no``, ``date`` and ``value``. ``reason`` is null
     for a sound file; otherwise ``position`` and ``bad_elements`` locate and count the faulty elements.
     """
-    elements = parse_objects(quote_numbers(F.col("content"), "value"), ELEMENT_SCHEMA)
-    readings = F.filter(F.transform(elements, _reading), lambda reading: reading.isNotNull())
-    typed = with_column_once(files, "readings", readings).drop("content")
-    return typed.select("*", F.inline(F.array(_verdict(F.col("readings")))))
+    readings, verdict = _parser()
+    return with_column_once(files, "readings", readings).drop("content").select("*", F.inline(F.array(verdict)))
 
 
 def accepted_readings(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -51,6 +52,14 @@ def field_types(files: DataFrame) -> DataFrame:
     ).agg(F.sum("count").alias("elements"))
 
 
+@cache
+def _parser() -> tuple[Column, Column]:
+    """A file's readings and the verdict on them. Built once, since a stream needs them for every batch."""
+    elements = parse_objects(quote_numbers(F.col("content"), "value"), ELEMENT_SCHEMA)
+    readings = F.array_compact(F.transform(elements, _reading))
+    return readings, F.when(_is_sound(F.col("readings")), None).otherwise(_gravest_fault(F.col("readings")))
+
+
 def _reading(element: Column, index: Column) -> Column:
     """An element in typed form, or null if the provider left it blank."""
     period, value = element["period"], element["value"]
@@ -70,10 +79,13 @@ def _reading(element: Column, index: Column) -> Column:
     return let(F.array(period.try_cast("string"), value.try_cast("string")), typed)
 
 
-def _verdict(readings: Column) -> Column:
-    """The gravest fault anywhere in the file, or null."""
+def _is_sound(readings: Column) -> Column:
+    all_valid = F.forall(readings, lambda reading: reading["date"].isNotNull() & reading["value"].isNotNull())
+    return all_valid & (F.size(F.array_distinct(readings["date"])) == F.size(readings))
+
 
-    def fault(reason: str, is_faulty) -> Column:
+def _gravest_fault(readings: Column) -> Column:
+    def fault(reason: str, is_faulty: Callable[[Column], Column]) -> Column:
         return let(
             F.filter(readings, is_faulty),
             lambda bad: F.when(F.size(bad) > 0, _fault(reason, bad[0]["element_no"], F.size(bad))),
@@ -84,16 +96,16 @@ def _verdict(readings: Column) -> Column:
         fault("missing_field", lambda reading: ~reading["complete"]),
         fault("bad_date", lambda reading: reading["date"].isNull()),
         fault("bad_number", lambda reading: reading["value"].isNull()),
-        let(F.array_distinct(readings["date"]), lambda distinct: _repeated_date(readings, distinct)),
+        _repeated_date(readings),
     )
 
 
-def _repeated_date(readings: Column, distinct: Column) -> Column:
+def _repeated_date(readings: Column) -> Column:
     """The dates and the distinct dates run in step up to the first repeat."""
-    repeats = F.size(readings) - F.size(distinct)
+    distinct = F.array_distinct(readings["date"])
     in_step = F.zip_with(readings["date"], distinct, lambda seen, expected: seen.eqNullSafe(expected))
-    first = F.element_at(readings, F.array_position(in_step, False).cast("int"))
-    return F.when(repeats > 0, _fault("repeated_date", first["element_no"], repeats))
+    first = F.get(readings, F.array_position(in_step, False).cast("int") - 1)
+    return _fault("repeated_date", first["element_no"], F.size(readings) - F.size(distinct))
 
 
 def _fault(reason: str, position: Column, count: Column) -> Column:

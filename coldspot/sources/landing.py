@@ -1,5 +1,7 @@
 """The landing folder: raw files under ``SOURCE/SERIES/NAME`` and ``degree_days/ARCHIVE/YEAR/NAME``.
 
+A set-up with one market may also keep its files directly under ``SOURCE``; they then belong to the seeded series.
+
 Spark's writers choose their own file names, so the tasks write these files themselves, through Arrow's
 file systems. The folder has to be one that every executor reaches.
 """
@@ -20,6 +22,7 @@ from coldspot.functions.dates import as_utc
 from coldspot.runtime import checkpoint, parallel_tasks, ship_with_tasks
 from coldspot.settings import RAW_ROOT
 from coldspot.sources.location import Location
+from coldspot.sources.seeds import FLAT_FOLDER_OWNERS
 from coldspot.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
@@ -81,11 +84,13 @@ class Landing:
 
 def _describe(files: DataFrame) -> DataFrame:
     names = F.col("names")
+    seeded = F.coalesce(*(F.when(names[0] == source, owner) for source, owner in FLAT_FOLDER_OWNERS.items()))
+    owner = F.when(F.size(names) > 2, names[1]).otherwise(seeded)
     described = {
         "path": F.concat_ws("/", F.lit(RAW_ROOT), names),
         "source": names[0],
-        "series_id": F.get(names, 1),
-        "archive": F.get(names, 1),
+        "series_id": owner,
+        "archive": owner,
         "modification_time": as_utc("modificationTime"),
     }
     return files.withColumns(described).drop("names", "modificationTime")

@@ -1,6 +1,6 @@
 """A starting set-up for one market: the US East storage region against the national benchmark price."""
 
-from coldspot.tables import DIM_REGION, GAS_PRICE, GAS_STORAGE, SERIES_CATALOG, STATE_WEIGHTS
+from coldspot.tables import DEGREE_DAYS, DIM_REGION, GAS_PRICE, GAS_STORAGE, SERIES_CATALOG, STATE_WEIGHTS
 
 # The folder under degree_days/ in which the weekly state reports land.
 ARCHIVE = "weekly_states"
@@ -39,3 +39,6 @@ SERIES = [
 WEIGHTS = [dict(EAST, archive=ARCHIVE, state=state, population=n) for state, n in EAST_POPULATIONS.items()]
 
 SEED_ROWS = ((DIM_REGION, [EAST, NATIONAL]), (SERIES_CATALOG, SERIES), (STATE_WEIGHTS, WEIGHTS))
+
+# The series or archive that owns the files lying directly in a source's folder.
+FLAT_FOLDER_OWNERS = {series["source"]: series["series_id"] for series in SERIES} | {DEGREE_DAYS.source: ARCHIVE}

@@ -5,17 +5,19 @@ benchmark may serve any share of the regions, so its prices reach them through a
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import is_friday, week_end
 from coldspot.functions.decimals import weekly_mean
+from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.joins import fits_broadcast, lookup
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import days_away, timeline
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import DEGREE_DAYS, DIM_REGION, GAS_PRICE, GAS_STORAGE, Fact
+from coldspot.tables import DEGREE_DAYS, DIM_DATE, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Fact
 
 # Every count of days from 1 to 7 divides this, so a weekly mean times it is an exact decimal.
 MEAN_SCALE = 420
@@ -24,15 +26,23 @@ REGION_WEEK = ["region_key", "week_end"]
 
 @dataclass(frozen=True)
 class Star:
-    """Views of a warehouse's facts, of all of them or only of some ``years``."""
+    """Views of a warehouse's facts: of all of them, of some ``years``, or of those ``since`` a day."""
 
     warehouse: Warehouse
     years: frozenset[int] | None = None
+    since: date | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Star":
         return cls(Warehouse(spark, data_dir))
 
+    def tables(self, run_date: date) -> dict[str, DataFrame]:
+        """The five tables by name. A warehouse without a stored calendar gets that of the run date."""
+        warehouse = self.warehouse
+        calendar = warehouse.read(DIM_DATE) if warehouse.has(DIM_DATE) else date_dimension(warehouse.spark, run_date)
+        facts = {fact.name: self._read(fact) for fact in FACTS}
+        return {DIM_DATE.name: calendar, DIM_REGION.name: self.regions(), **facts}
+
     def regions(self) -> DataFrame:
         return self.warehouse.read(DIM_REGION)
 
@@ -42,11 +52,11 @@ class Star:
 
     def facts(self, *facts: Fact) -> DataFrame:
         """All rows of the given facts as ``source``, ``region_key``, ``date`` and ``value``."""
-        return stack(fact.to_common(self.warehouse.read(fact, self.years)) for fact in facts)
+        return stack(fact.to_common(self._read(fact)) for fact in facts)
 
     def readings(self, fact: Fact, key: str = "region_key") -> DataFrame:
         """The fact's rows that have a measure, with the region called ``key``."""
-        rows = self.warehouse.read(fact, self.years).where(F.col(fact.measure).isNotNull())
+        rows = self._read(fact).where(F.col(fact.measure).isNotNull())
         return rows.select(F.col(fact.region).alias(key), "date", fact.measure)
 
     def fridays(self, fact: Fact) -> DataFrame:
@@ -116,6 +126,10 @@ class Star:
         weeks = self.priced_weeks(*figures) if figures else self.region_weeks()
         return weeks.dropna(subset=["degree_days", "draw"]).withColumn("draw", F.col("draw").cast("double"))
 
+    def _read(self, fact: Fact) -> DataFrame:
+        rows = self.warehouse.read(fact, self.years)
+        return rows.where(F.col("date") >= self.since) if self.since else rows
+
     def _with_storage(self, weeks: DataFrame) -> DataFrame:
         """The full outer join of rows of a region and ``week_end`` with that Friday's ``gas_total`` and ``draw``.
 
@@ -126,9 +140,9 @@ class Star:
         return with_draw(both.groupBy(*REGION_WEEK).agg(*figures), *REGION_WEEK)
 
 
-def with_draw(levels: DataFrame, key: str, date: str) -> DataFrame:
+def with_draw(levels: DataFrame, key: str, day: str) -> DataFrame:
     """Add ``previous_total``, the stock exactly a week before, and the ``draw`` by which it has fallen."""
-    previous = levels.withColumn("previous_total", days_away("gas_total", timeline(date, key), -7))
+    previous = levels.withColumn("previous_total", days_away("gas_total", timeline(day, key), -7))
     return previous.withColumn("draw", F.col("previous_total") - F.col("gas_total"))
 
 

@@ -1,11 +1,12 @@
 """Reading tables and landing folders as streams, and running a stream into a warehouse."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from coldspot.runtime import session_settings
 from coldspot.sources.landing import FILE_SCAN_SCHEMA, Landing
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_start_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,7 @@ class Stream:
             .option("checkpointLocation", f"{self.warehouse.output_dir}/_progress/{self.name}")
             .trigger(**trigger)
         )
-        # A starting stream copies the session's settings. Those that the user has chosen stay.
-        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
-            query = writer.start()
+        query = _start(spark, writer)
         try:
             query.awaitTermination()
         finally:
@@ -80,3 +80,11 @@ class Stream:
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A starting stream copies the session's settings, so those that the user left open are lent to it."""
+    with _start_lock:
+        chosen = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+        with session_settings(spark, chosen):
+            return writer.start()

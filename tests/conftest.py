@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from coldspot.runtime import session_settings
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCAST, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +28,7 @@ def spark():
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Make every table count as large, so that joins take the routes they take on a cluster."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCAST):
         yield
 
 

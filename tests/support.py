@@ -39,6 +39,9 @@ ARROW_TYPES = {
 # Tests may write dates, times and measures as text.
 READERS = {"date": date.fromisoformat, tables.TIMESTAMP: datetime.fromisoformat, tables.MEASURE: Decimal}
 
+# Makes every table count as large, so that joins take the routes they take on a cluster.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 day = date.fromisoformat
 
 

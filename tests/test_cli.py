@@ -41,3 +41,14 @@ def test_a_job_runs_prints_and_saves(spark, tables, tmp_path, capsys):
     cli.main(["weekly_price_rollup", folder, "--save-to", str(tmp_path / "weeks.parquet")])
     assert stored(tmp_path, "weeks", "week_end, mean_price") == [(day("2026-03-06"), Decimal("3.5"))]
     assert "3.500000" in capsys.readouterr().out
+
+
+def test_the_star_schema_answers_sql(spark, tables, tmp_path):
+    folder = tables(fact_gas_price=[("2026-03-02", 3, 1)], dim_region=[(1, "National")])
+    query = """
+        SELECT region_name, day_name, gas_price
+        FROM fact_gas_price JOIN dim_date USING (date) JOIN dim_region ON region_key = price_region
+    """
+    cli.main(["query_warehouse", folder, "--sql", query, "--save-to", str(tmp_path / "answer.parquet")])
+    assert stored(tmp_path, "answer") == [("National", "Monday", 3)]
+    assert spark.catalog.listTables() == []

@@ -1,26 +1,45 @@
 """Every job that SQL can state, against that SQL in DuckDB."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from coldspot import crosscheck
 from coldspot.cli import find_jobs
-from tests.support import database, sorted_rows
+from coldspot.runtime import session_settings
+from tests.support import NO_BROADCAST, database, sorted_rows
 
 JOBS = find_jobs()
 STATEMENTS = crosscheck.statements()
 
 
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the jobs whose tests were selected side by side, as each is too small to keep the cores busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with session_settings(spark, NO_BROADCAST):
+        return run_selected(request, spark, odd_dir)
+
+
 def is_close(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
 
 
-def assert_matches_sql(spark, name: str, folder: str) -> None:
-    actual = JOBS[name](spark, folder).toArrow()
-    expected = database(folder).sql(STATEMENTS[name]).to_arrow_table()
+def assert_matches_sql(running: Future, name: str, folder: str) -> None:
+    actual, expected = running.result(), database(folder).sql(STATEMENTS[name]).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected) > 0
     sides = (sorted_rows([tuple(row.values()) for row in side.to_pylist()]) for side in (actual, expected))
@@ -29,10 +48,10 @@ def assert_matches_sql(spark, name: str, folder: str) -> None:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+def test_sample_tables(sample_results, sample_dir, name):
+    assert_matches_sql(sample_results[name], name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_tables_without_broadcasts(spark, odd_dir, no_broadcast, name):
-    assert_matches_sql(spark, name, odd_dir)
+def test_odd_tables_without_broadcasts(odd_results, odd_dir, name):
+    assert_matches_sql(odd_results[name], name, odd_dir)

@@ -71,8 +71,9 @@ def test_hostile_names_stay_inside_the_landing_folder_and_read_back(spark, tmp_p
     assert rows_of(landing.open(listed), "series_id", "content") == sorted((name, f"{name}\r\n") for name in names)
 
 
-def test_packing_keeps_content_and_modification_time(spark, output_dir, landing_dir):
+def test_packing_adds_each_file_once_with_its_content_and_time(spark, output_dir, landing_dir):
     land(landing_dir, "gas_price/P/a.txt", "[]", "2026-03-01 12:00")
+    pack_raw_files(spark, output_dir, landing_dir=landing_dir, output_dir=output_dir)
     land(landing_dir, "degree_days/a/1997/week.DAT", "é\r\x0c", "2026-03-02")
     packed = pack_raw_files(spark, output_dir, landing_dir=landing_dir, output_dir=output_dir)
     assert rows_of(packed) == [("degree_days", 1, 4), ("gas_price", 1, 2)]

@@ -108,10 +108,10 @@ def test_an_overwritten_file_is_loaded_again_on_request(spark, tables, output_di
     assert rows_of(load_gas_price(spark, folder, reload_changed=True, **options)) == [(FRIDAY, 2, 2, "untouched")]
 
 
-def test_a_new_warehouse_is_kept_current_in_place_from_a_landing_folder(spark, output_dir, landing_dir):
-    land(landing_dir, "gas_price/RNGWHHD/prices.txt", feed_text({"2026-03-06": "3.10"}))
+def test_a_new_warehouse_is_kept_current_in_place_from_flat_folders(spark, output_dir, landing_dir):
+    land(landing_dir, "gas_price/prices.txt", feed_text({"2026-03-06": "3.10"}))
     report = report_text("MAR  7, 2026", ("NEW YORK", 200), ("DELAWARE", 100), ("TEXAS", 5), line_end="\r\n")
-    land(landing_dir, f"degree_days/{seeds.ARCHIVE}/2026/week.dat", report)
+    land(landing_dir, "degree_days/week.dat", report)
     for _ in range(2):
         assert rows_of(create_warehouse(spark, output_dir), "region_name") == [("East",), ("National",)]
     options = dict(output_dir=output_dir, landing_dir=landing_dir, strict=True)
@@ -136,7 +136,7 @@ def test_a_failing_source_is_reported_and_stops_no_other(spark, market, tmp_path
 
 
 def test_a_price_refresh_goes_through_the_landing_folder(spark, tables, output_dir, landing_dir):
-    records = [(1, "P", FRIDAY, 5, "2026-03-07"), (2, "P", FRIDAY, 0, "2026-03-08"), (3, "new", FRIDAY, 1, "2026-03-07")]
+    records = [(1, "P", FRIDAY, 5, FRIDAY), (2, "P", FRIDAY, 0, NEXT_FRIDAY), (3, "new", FRIDAY, 1, FRIDAY)]
     folder = tables(**MARKET, observations=records, fact_gas_price=[(FRIDAY, 5, 2), ("2020-01-03", 7, 2)])
     options = dict(output_dir=output_dir, landing_dir=landing_dir)
     assert rows_of(incremental_price_refresh(spark, folder, **options)) == [(FRIDAY, 2, 0, 5, "updated")]
