@@ -74,10 +74,11 @@ def interpolate_weeks(readings: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def carry_forward(readings: dict[str, DataFrame], key: str, days: int) -> DataFrame:
-    """Per key and ``date``, the latest reading of each measure that is at most ``days`` old.
+    """Cut each key's time into spans, ``first_day`` to ``last_day``, with the latest reading of each measure.
 
     ``readings`` maps a measure's column to its rows; in the result that column is a struct of ``date`` and
-    ``value``. Days without any such reading have no row. An as-of join thus becomes a plain equi-join.
+    ``value``. A span starts with a reading and lasts until the next, but no more than ``days`` after it. Spans
+    never overlap, so an as-of join becomes a join to the one span that holds the day.
     """
     events = stack(
         rows.select(key, "date", F.struct("date", F.col(name).alias("value")).alias(name))
@@ -85,15 +86,9 @@ def carry_forward(readings: dict[str, DataFrame], key: str, days: int) -> DataFr
     )
     ordered = timeline("date", key)
     last_day = F.least(F.date_sub(F.lead("date").over(ordered), 1), F.date_add("date", days))
-    spans = events.select(
-        key,
-        "date",
-        last_day.alias("last_day"),
-        *(F.last(name, ignorenulls=True).over(ordered).alias(name) for name in readings),
-    ).where("last_day >= date")
-    daily = spans.withColumn("date", F.explode(F.sequence("date", "last_day")))
-    fresh = (F.when(F.datediff("date", f"{name}.date") <= days, F.col(name)).alias(name) for name in readings)
-    return daily.select(key, "date", *fresh)
+    latest = (F.last(name, ignorenulls=True).over(ordered).alias(name) for name in readings)
+    spans = events.select(key, F.col("date").alias("first_day"), last_day.alias("last_day"), *latest)
+    return spans.where("last_day >= first_day")
 
 
 def with_exponential_mean(rows: DataFrame, key: str, date: str, value: str, alpha: float) -> DataFrame:

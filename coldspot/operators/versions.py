@@ -5,35 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldspot.operators.joins import broadcast_if_small
+from coldspot.operators.crowding import CROWDED_ABOVE, route_by_size
 from coldspot.operators.numbering import number_rows
-from coldspot.runtime import checkpoint_with
-
-WINDOW_ROWS = 50_000
-# A sample in which a key of that size shows up this often is enough to tell the crowded keys from the rest.
-_SAMPLED_ROWS = 100
 
 
 def value_versions(
-    records: DataFrame, keys: Sequence[str], time: str, record_id: str, window_rows: int = WINDOW_ROWS
+    records: DataFrame, keys: Sequence[str], time: str, record_id: str, crowded_above: int = CROWDED_ABOVE
 ) -> DataFrame:
     """One row per run of equal ``value`` among a key's records, ordered by ``time`` and ``record_id``.
 
     Returns the keys, ``version_no``, ``value``, ``valid_from``, ``valid_to`` and ``records``. Copies of a
-    record count once. Keys with more than about ``window_rows`` rows never enter a window: they take a route
-    with the same result that spreads each of them over the cluster. A sample only decides the route.
+    record count once. Crowded keys never enter a window.
     """
-    share = min(_SAMPLED_ROWS / window_rows, 1.0)
-    sampled = records.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    crowded, found = checkpoint_with(sampled.where(F.col("count") > window_rows * share).drop("count"), F.count("*"))
-    if not found:
-        starts = _starts_by_window(records, keys, time, record_id)
-    else:
-        crowded = broadcast_if_small(crowded)
-        few, many = (records.join(crowded, list(keys), how) for how in ("left_anti", "left_semi"))
-        starts = _starts_by_window(few, keys, time, record_id).unionByName(
-            _starts_by_join(many, keys, time, record_id)
-        )
+    starts = route_by_size(
+        records,
+        keys,
+        ordinary=lambda rows: _starts_by_window(rows, keys, time, record_id),
+        crowded=lambda rows: _starts_by_join(rows, keys, time, record_id),
+        crowded_above=crowded_above,
+    )
     end = F.coalesce(F.col("next.place"), F.col("places") + 1)
     return starts.select(
         *keys,

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number
 from coldspot.operators.constraints import calendar_fault
 from coldspot.operators.dimensions import date_dimension
-from coldspot.operators.timeseries import carry_forward
+from coldspot.operators.timeseries import carry_forward, every_week
 from coldspot.settings import RUN_DATE
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
@@ -39,18 +39,32 @@ def weekly_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def daily_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each daily benchmark price next to the storage level and degree days a region last reported."""
+    """Put each daily benchmark price next to the storage level and degree days a region last reported.
+
+    Readings and prices meet in buckets from Friday to Thursday, the usual life of a reading. So the regions are
+    shuffled with about one row per week, and become days only in the join.
+    """
     star = Star.load(spark, data_dir)
+
+    def bucket(day: str) -> Column:
+        return F.next_day(day, "Friday")
+
+    def if_fresh(reading: str) -> Column:
+        return F.when(F.datediff("date", f"{reading}.date") <= READING_LIFE_DAYS, F.col(reading))
+
     readings = {fact.measure: star.readings(fact) for fact in (GAS_STORAGE, DEGREE_DAYS)}
-    days = carry_forward(readings, "region_key", READING_LIFE_DAYS)
-    return star.join_by_benchmark(days, star.readings(GAS_PRICE, "benchmark_key"), "date").select(
+    spans = carry_forward(readings, "region_key", READING_LIFE_DAYS)
+    pieces = spans.withColumn("bucket", every_week(bucket("first_day"), bucket("last_day")))
+    prices = star.readings(GAS_PRICE, "benchmark_key").withColumn("bucket", bucket("date"))
+    days = star.join_by_benchmark(pieces, prices, "bucket").where("date between first_day and last_day")
+    return days.select(
         "region_key",
         "date",
         "gas_price",
-        F.col("gas_total.date").alias("storage_date"),
-        F.col("gas_total.value").alias("gas_total"),
-        F.col("degree_days.date").alias("degree_day_date"),
-        F.col("degree_days.value").alias("degree_days"),
+        if_fresh("gas_total")["date"].alias("storage_date"),
+        if_fresh("gas_total")["value"].alias("gas_total"),
+        if_fresh("degree_days")["date"].alias("degree_day_date"),
+        if_fresh("degree_days")["value"].alias("degree_days"),
     )
 
 

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_end
+from coldspot.operators.crowding import route_by_size
 from coldspot.operators.timeseries import every_week, timeline
 from coldspot.operators.versions import value_versions
 from coldspot.settings import CALENDAR_START, FEED_SOURCES, RUN_DATE
@@ -25,14 +26,23 @@ from coldspot.tables import OBSERVATIONS, SERIES_CATALOG
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all publications to the last one per series and period.
 
-    That one may be blank, so ``last_known_value`` also gives the last number that was published.
+    That one may be blank, so ``last_known_value`` also gives the last number that was published. A point's
+    few ids are counted as a set, which saves a shuffle; only crowded points need a full distinct count.
     """
-    records = Warehouse(spark, data_dir).read(OBSERVATIONS).where(F.col("period").isNotNull()).distinct()
     last, last_filled = F.max(publication()), F.max(F.when(F.col("value").isNotNull(), publication()))
-    return records.groupBy(*POINT).agg(
-        *(last[name].alias(name) for name in ("obs_id", "published_at", "value")),
-        last_filled["value"].alias("last_known_value"),
-        F.count("*").alias("records"),
+
+    def summarise(records: DataFrame, distinct_ids: Column) -> DataFrame:
+        return records.groupBy(*POINT).agg(
+            *(last[name].alias(name) for name in ("obs_id", "published_at", "value")),
+            last_filled["value"].alias("last_known_value"),
+            distinct_ids.cast("bigint").alias("records"),
+        )
+
+    return route_by_size(
+        Warehouse(spark, data_dir).read(OBSERVATIONS).where(F.col("period").isNotNull()),
+        POINT,
+        ordinary=lambda records: summarise(records, F.size(F.collect_set("obs_id"))),
+        crowded=lambda records: summarise(records, F.count_distinct("obs_id")),
     )
 
 

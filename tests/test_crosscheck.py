@@ -3,11 +3,14 @@
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from coldspot import crosscheck
 from coldspot.cli import find_jobs
+from coldspot.operators.crowding import CROWDED_ABOVE
 from coldspot.runtime import session_settings
+from tests.odd_tables import odd_tables
 from tests.support import NO_BROADCAST, database, sorted_rows
 
 JOBS = find_jobs()
@@ -38,8 +41,8 @@ def is_close(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_matches_sql(running: Future, name: str, folder: str) -> None:
-    actual, expected = running.result(), database(folder).sql(STATEMENTS[name]).to_arrow_table()
+def assert_matches_sql(actual: pa.Table, name: str, folder: str) -> None:
+    expected = database(folder).sql(STATEMENTS[name]).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected) > 0
     sides = (sorted_rows([tuple(row.values()) for row in side.to_pylist()]) for side in (actual, expected))
@@ -49,9 +52,17 @@ def assert_matches_sql(running: Future, name: str, folder: str) -> None:
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_sample_tables(sample_results, sample_dir, name):
-    assert_matches_sql(sample_results[name], name, sample_dir)
+    assert_matches_sql(sample_results[name].result(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_odd_tables_without_broadcasts(odd_results, odd_dir, name):
-    assert_matches_sql(odd_results[name], name, odd_dir)
+    assert_matches_sql(odd_results[name].result(), name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["latest_values", "revision_history"])
+def test_one_point_with_most_of_the_records(spark, tables, name):
+    records = odd_tables()["observations"]
+    revisions = [(10_000 + n, "P1", "2026-03-06", n // 9000 % 2, "2026-03-07") for n in range(CROWDED_ABOVE)]
+    folder = tables(observations=records + revisions * 2)
+    assert_matches_sql(JOBS[name](spark, folder).toArrow(), name, folder)

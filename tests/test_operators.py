@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldspot.operators.correlation import with_trailing_correlation
+from coldspot.operators.crowding import route_by_size
 from coldspot.operators.dedupe import last_wins
 from coldspot.operators.joins import broadcast_if_small, hot_keys, lookup
 from coldspot.operators.numbering import number_rows
@@ -70,8 +71,17 @@ def test_rows_are_numbered_across_tasks(spark, many_tasks):
     assert largest_share(numbered) < 0.25
 
 
-@pytest.mark.parametrize("window_rows", [10_000, 20])
-def test_versions_are_the_same_on_the_route_for_crowded_keys(spark, many_tasks, window_rows):
+def test_only_crowded_keys_take_the_other_route(spark):
+    def label(route: str):
+        return lambda rows: rows.select("key", F.lit(route).alias("route"))
+
+    routed = route_by_size(skewed_rows(spark), ["key"], label("ordinary"), label("crowded"), crowded_above=500)
+    assert rows_of(routed.where("route = 'crowded'"), "key") == [(0,)] * 2000
+    assert routed.count() == 6000
+
+
+@pytest.mark.parametrize("crowded_above", [10_000, 20])
+def test_versions_are_the_same_on_the_route_for_crowded_keys(spark, many_tasks, crowded_above):
     random = Random(2)
     keys = [0] * 20 + list(range(1, 20))
     records = [(random.choice(keys), random.randrange(40), id_, random.choice([1, 1, 2, None])) for id_ in range(400)]
@@ -81,7 +91,7 @@ def test_versions_are_the_same_on_the_route_for_crowded_keys(spark, many_tasks,
         for number, (value, times) in enumerate(runs, 1):
             expected.append((key, number, value, times[0], runs[number][1][0] if runs[number:] else None, len(times)))
     with_copies = spark.createDataFrame(records + records[::3], "key int, time int, id int, value int")
-    assert rows_of(value_versions(with_copies, ["key"], "time", "id", window_rows)) == expected
+    assert rows_of(value_versions(with_copies, ["key"], "time", "id", crowded_above)) == expected
 
 
 def test_traversal_finds_the_shortest_way_down_a_deep_chain(spark):

@@ -20,7 +20,7 @@ SHUFFLES = {
     "price_volatility": 1,
     "rolling_correlation": 1,
     "source_freshness": 1,
-    "latest_values": 2,
+    "latest_values": 1,
     "point_in_time_values": 2,
     "unprocessed_files": 2,
     "daily_price_context": 4,
