@@ -18,7 +18,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _NONZERO_NUMBER_TOKEN = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _PUNCTUATION = re.compile(r"\s*[{:,]?\s*")
 

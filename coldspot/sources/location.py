@@ -13,14 +13,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def touch(self) -> None:
+        self._files.createNewFile(self._path)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def holds_data_files(self) -> bool:
-        """Whether this is a data file, or has one directly inside it."""
-        entries = self._files.listStatus(self._path)
-        return any(entry.isFile() and entry.getPath().getName()[0] not in "._" for entry in entries)
-
     def qualified(self) -> str:
         """The absolute path with its scheme, as file scans report it."""
         return self._files.makeQualified(self._path).toString()

@@ -38,7 +38,8 @@ class Warehouse:
 
     Once a table is in ``output_dir``, that copy is the one that counts. So the same folder for both keeps
     a warehouse up to date in place, while two folders leave the input untouched. Without an ``output_dir``
-    the job writes to a fresh place in the cluster's shared folder. One job writes to a folder at a time.
+    the job writes to a fresh place in the cluster's shared folder. One job writes to a folder at a time, and
+    no job changes a table that something other than this class has put there.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -99,8 +100,7 @@ class Warehouse:
                 if self._is_written(table) and not added:
                     return
             if self._is_written(table):
-                self._require_layout(table)
-                _writer(table, _gathered(table, rows)).mode("append").parquet(self._target(table))
+                _writer(table, _gathered(table, rows)).mode("append").parquet(self._claim(table))
             else:
                 self._create(table, _gathered(table, self.read_or_empty(table).union(rows)))
 
@@ -152,26 +152,29 @@ class Warehouse:
     def _is_written(self, table: Table) -> bool:
         return Location(self.spark, self._target(table)).exists()
 
-    def _require_layout(self, table: Table) -> None:
-        if table.partitions and Location(self.spark, self._target(table)).holds_data_files():
-            layout = ", ".join(table.partitions)
-            raise ValueError(f"{self._target(table)} is not partitioned by {layout}; write to another folder")
+    def _claim(self, table: Table) -> str:
+        """The place to write the table to. A free one is marked as ours, and one taken by others is refused."""
+        mark = Location(self.spark, f"{self.output_dir}/_managed/{table.name}")
+        if not mark.exists():
+            if self._is_written(table):
+                raise FileExistsError(f"{self._target(table)} was not written by coldspot; use another output folder")
+            mark.touch()
+        return self._target(table)
 
     def _create(self, table: Table, rows: DataFrame) -> None:
         """A first write appears whole or not at all, since a half-written table would hide the input's."""
-        staging = f"{self.output_dir}/_new-{table.name}-{uuid.uuid4().hex}"
+        target, staging = self._claim(table), f"{self.output_dir}/_new-{table.name}-{uuid.uuid4().hex}"
         _writer(table, rows).parquet(staging)
-        Location(self.spark, staging).rename_to(Location(self.spark, self._target(table)))
+        Location(self.spark, staging).rename_to(Location(self.spark, target))
 
     def _swap_in(self, table: Table, rows: DataFrame) -> None:
         if self._is_written(table):
-            self._require_layout(table)
             self._overwrite(table, rows, "dynamic")
         else:
             self._create(table, rows)
 
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._target(table))
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._claim(table))
 
 
 def checkpoint_years(table: Table, rows: DataFrame) -> tuple[DataFrame, frozenset[int]]:

@@ -1,5 +1,7 @@
 """Streams under shuffled arrival, restarts and replayed batches."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -9,7 +11,7 @@ from coldspot import crosscheck
 from coldspot.streaming.deliveries import stream_delivery_counts
 from coldspot.streaming.file_loads import stream_feed_file_loads, stream_report_loads
 from coldspot.streaming.monitors import stream_price_storage_weeks, stream_revision_alerts, stream_weekly_prices
-from coldspot.tables import FEED_FILES, OBSERVATIONS, REPORT_FILES
+from coldspot.tables import FEED_FILES, OBSERVATIONS, REPORT_FILES, SERIES_CATALOG
 from tests.odd_tables import odd_tables
 from tests.support import INPUT_TABLES, database, files_in, land, report_text, rows_of, sorted_rows, stored, write_rows
 
@@ -79,6 +81,26 @@ def test_a_landing_folder_is_streamed_and_a_late_old_report_stays_out(spark, tab
     assert stored(output_dir, "quarantined_files", "reason") == [("no_date_line",)]
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, output_dir):
+    arrivals = tmp_path / "observations.parquet"
+    write_rows(tmp_path / "series_catalog.parquet", SERIES_CATALOG, [("P", "gas_price")])
+    write_rows(arrivals / "first.parquet", OBSERVATIONS, [(1, "P", "2026-03-02", 3, "2026-03-03")])
+    write_rows(arrivals / "_unfinished", OBSERVATIONS, [(2, "P", "2026-03-03", 5, "2026-03-04")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_weekly_prices, spark, tmp_path, output_dir=output_dir, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert stored(output_dir, "live_weekly_prices", "days, mean_price") == [(1, 3)]
+            (arrivals / "_unfinished").rename(arrivals / "second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "days", "mean_price") == [(2, 4)]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, odd_dir):
     before = spark.conf.getAll
     stream_weekly_prices(spark, odd_dir)

@@ -72,8 +72,15 @@ def test_a_separate_output_gets_the_whole_table_and_spares_the_input(spark, tabl
     before = files_in(folder)
     Warehouse(spark, folder, output_dir).upsert(DEGREE_DAYS, fact_rows(spark, (NEW, 3, 1)))
     assert stored(output_dir, DEGREE_DAYS.name, COLUMNS) == [(OLD, 1, 1), (NEW, 3, 1)]
-    with pytest.raises(ValueError, match="not partitioned by year"):
-        Warehouse(spark, folder, folder).upsert(DEGREE_DAYS, fact_rows(spark, (NEW, 3, 1)))
+    assert files_in(folder) == before
+
+
+@pytest.mark.parametrize("write", [Warehouse.upsert, Warehouse.append, Warehouse.replace, Warehouse.replace_partitions])
+def test_a_table_that_others_wrote_is_never_changed(spark, tables, write):
+    folder = tables(fact_degree_days=[(OLD, 1, 1)])
+    before = files_in(folder)
+    with pytest.raises(FileExistsError, match="not written by coldspot"):
+        write(Warehouse(spark, folder, folder), DEGREE_DAYS, fact_rows(spark, (NEW, 3, 1)))
     assert files_in(folder) == before
 
 
