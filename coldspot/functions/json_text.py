@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,8 +19,11 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No input can know this, so none can close its own envelope early.
+_SEAL = uuid.uuid4().hex
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _NONZERO_NUMBER_TOKEN = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
 _PUNCTUATION = re.compile(r"\s*[{:,]?\s*")
 
 
@@ -29,11 +33,11 @@ def parse_strict(text: Column, schema: str) -> Column:
     By itself ``from_json`` ignores trailing text, keeps half-read values and takes a lone object for an
     array. Inside an envelope each of those is an error that shows.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, corrupt string", _STRICT)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(f'],"seal":"{_SEAL}"}}'))
+    parsed = F.from_json(envelope, f"values array<{schema}>, seal string, corrupt string", _STRICT)
 
     def only_value(found: Column) -> Column:
-        intact = found["closed"] & found["corrupt"].isNull() & (F.size(found["values"]) == 1)
+        intact = (found["seal"] == _SEAL) & found["corrupt"].isNull() & (F.size(found["values"]) == 1)
         return F.when(intact, found["values"][0])
 
     return let(parsed, only_value)
@@ -47,7 +51,7 @@ def parse_objects(text: Column, element_schema: str) -> Column:
 
 def quote_numbers(text: Column, field: str) -> Column:
     """Put the bare non-zero numbers of ``field`` in quotes, so that none passes through a double."""
-    return F.regexp_replace(text, rf'"{field}"\s*+:\s*+({_NONZERO_NUMBER_TOKEN})', f'"{field}":"$1"')
+    return F.regexp_replace(text, f'"{field}"{_COLON}({_NONZERO_NUMBER_TOKEN})', f'"{field}":"$1"')
 
 
 def mark_strings(text: Column) -> Column:

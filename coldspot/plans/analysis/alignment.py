@@ -21,7 +21,11 @@ READING_LIFE_DAYS = 13
 
 
 def weekly_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the base table of the analysis: each region's Fridays with degree days, storage and a price."""
+    """Write the base table of the analysis: each region's Fridays with degree days, storage and a price.
+
+    A week needs all three; the price is the mean of the region's benchmark from Saturday to Friday. ``draw`` is
+    the fall in stock since the Friday before, and null if that week is missing. The table is ``weekly_panel``.
+    """
     star = Star(Warehouse(spark, data_dir, output_dir))
     weeks = star.priced_weeks("mean_price", "days").where(F.col("gas_total").isNotNull())
     panel = weeks.join(star.regions(), "region_key").select(
@@ -69,7 +73,11 @@ def daily_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_calendar_rollup(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Summarise all three facts by region and by month, quarter and year."""
+    """Summarise all three facts by region and by month, quarter and year.
+
+    ``grain`` and ``period_start`` name the period. Blank measures and rows that either dimension lacks are left
+    out, and a weekly reading belongs wholly to the period of its date.
+    """
     return roll_up_calendar(Star.load(spark, data_dir), run_date)
 
 

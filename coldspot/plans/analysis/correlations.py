@@ -10,7 +10,12 @@ from coldspot.sources.star import Star
 
 
 def demand_storage_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each region's degree days, storage draws and benchmark price over one common set of weeks."""
+    """Correlate each region's degree days, storage draws and benchmark price over one common set of weeks.
+
+    A week counts if it has degree days, a draw and a price change. The price level drifts for reasons other than
+    weather, so its weekly change is correlated as well. A correlation is null with fewer than three weeks or a
+    constant side.
+    """
     by_region = Star.load(spark, data_dir).samples("price", "price_change").groupBy("region_key")
     return by_region.agg(
         F.count("*").alias("weeks"),
@@ -22,7 +27,10 @@ def demand_storage_price_correlation(spark: SparkSession, data_dir: str) -> Data
 
 
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate degree days, draws and prices by rank, so that spikes and slipped digits do not dominate."""
+    """Correlate degree days, draws and prices by rank, so that spikes and slipped digits do not dominate.
+
+    This is Spearman's correlation per region, over the Fridays that have all three figures.
+    """
     weeks = Star.load(spark, data_dir).priced_weeks("scaled_price").where(F.col("draw").isNotNull())
     ranked = weeks.select(
         "region_key",
@@ -39,7 +47,11 @@ def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_correlation(spark: SparkSession, data_dir: str, *, min_weeks: int = 8) -> DataFrame:
-    """Correlate within each calendar month, so that the seasonal cycle alone cannot explain the link."""
+    """Correlate within each calendar month, so that the seasonal cycle alone cannot explain the link.
+
+    One row per region and month of the year that has ``min_weeks`` Fridays over all years. Summer months often
+    have no heating at all, and then no correlation.
+    """
     weeks = Star.load(spark, data_dir).samples("price_change")
     months = weeks.groupBy("region_key", F.month("week_end").alias("month_number")).agg(
         F.count("*").alias("weeks"),
@@ -74,7 +86,11 @@ def lagged_correlation(spark: SparkSession, data_dir: str, *, max_lag: int = 8)
 
 
 def rolling_correlation(spark: SparkSession, data_dir: str, *, weeks: int = 52, min_pairs: int = 26) -> DataFrame:
-    """Correlate degree days with draws in trailing windows of calendar weeks, to see the link change."""
+    """Correlate degree days with draws in trailing windows of calendar weeks, to see the link change.
+
+    One row per region and Friday whose last ``weeks`` hold ``min_pairs`` pairs. A missing week makes the window
+    smaller, not longer, and no row depends on later data.
+    """
     samples = Star.load(spark, data_dir).samples().withColumnRenamed("week_end", "date")
     windows = with_trailing_correlation(samples, "region_key", "date", "degree_days", "draw", 7 * weeks)
     return windows.where(F.col("pairs") >= min_pairs).select("region_key", "date", "pairs", "correlation")

@@ -26,7 +26,11 @@ Build = Callable[[Star], DataFrame]
 def region_snapshot(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Replace the snapshot table: one line per region with its latest stock, draw, degree days and price."""
+    """Replace the snapshot table: one line per region with its latest stock, draw, degree days and price.
+
+    Each figure comes with its own date, the latest up to the run date however old. A region without a benchmark
+    shows its own price, and one without any facts still has its line.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return warehouse.publish("region_snapshot", _snapshot(Star(warehouse), run_date))
 

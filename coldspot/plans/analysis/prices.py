@@ -20,14 +20,22 @@ EXACT_AS_DOUBLE = 10**9
 
 
 def weekly_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily prices up to the Friday-ending week that storage and degree days use."""
+    """Roll daily prices up to the Friday-ending week that storage and degree days use.
+
+    One row per price region and week with a price. Weekend prices count towards the Friday after them, and zero
+    and negative prices are real.
+    """
     weeks = Star.load(spark, data_dir).price_weeks("price_region")
     figures = ("days", "mean_price", "low_price", "high_price", "first_price", "last_price")
     return weeks.select("price_region", "week_end", *figures)
 
 
 def smoothed_weekly_price(spark: SparkSession, data_dir: str, *, alpha: float = 0.2) -> DataFrame:
-    """Smooth each weekly price series exponentially. A week's distance from ``forecast`` is its surprise."""
+    """Smooth each weekly price series exponentially. A week's distance from ``forecast`` is its surprise.
+
+    A week gets the weight ``alpha``, and its ``forecast`` is the smoothed price of the row before. Weeks without
+    a price have no row and cause no decay.
+    """
     weeks = Star.load(spark, data_dir).price_weeks("price_region")
     means = weeks.select("price_region", "week_end", F.col("price").alias("mean_price"))
     smoothed = with_exponential_mean(means, "price_region", "week_end", "mean_price", alpha)
@@ -36,7 +44,11 @@ def smoothed_weekly_price(spark: SparkSession, data_dir: str, *, alpha: float =
 
 
 def price_volatility(spark: SparkSession, data_dir: str, *, returns: int = 21) -> DataFrame:
-    """Give each daily log return and the standard deviation of the trailing returns, a trading month's."""
+    """Give each daily log return and the standard deviation of the trailing returns, a trading month's.
+
+    Only positive prices count, and a return reaches back to the one before however long ago. A day has a row once
+    it ends a full set of ``returns``. The figure is not annualised.
+    """
     prices = Star.load(spark, data_dir).readings(GAS_PRICE, "price_region").where("gas_price > 0")
     history = timeline("date", "price_region")
     # Whole millionths are exact as doubles, so equal ratios give equal returns and no volatility at all.
@@ -51,7 +63,11 @@ def price_volatility(spark: SparkSession, data_dir: str, *, returns: int = 21) -
 
 
 def largest_price_moves(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """List each price series' largest day-to-day moves, with the coldest region of its market that week."""
+    """List each price series' largest day-to-day moves, with the coldest region of its market that week.
+
+    The ``top`` moves are ranked by size in either direction, the earlier first on ties. A market is the price
+    region and the regions that have it as their benchmark; of equally cold ones the lowest key is named.
+    """
     star = Star.load(spark, data_dir)
     history = timeline("date", "price_region")
     moves = star.readings(GAS_PRICE, "price_region").withColumns(

@@ -15,7 +15,11 @@ BAND_YEARS = 5
 
 
 def storage_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn storage levels into weekly withdrawals and injections, and compare each with a year earlier."""
+    """Turn storage levels into weekly withdrawals and injections, and compare each with a year earlier.
+
+    ``draw`` is positive when stock falls. Both comparisons need a reading exactly 7 or 364 days before, and are
+    null rather than bridge a gap.
+    """
     year_ago = days_away("gas_total", timeline("date", "storage_region"), -YEAR_DAYS)
     levels = Warehouse(spark, data_dir).read(GAS_STORAGE).select("storage_region", "date", "gas_total")
     draw, year_change = F.col("draw"), F.col("gas_total") - year_ago
@@ -26,7 +30,11 @@ def storage_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_five_year_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each storage level against the same week of the five years before, the market's yardstick."""
+    """Place each storage level against the same week of the five years before, the market's yardstick.
+
+    ``years`` says how many of the five readings exist, and a level without any has no row. ``standing`` is
+    ``below``, ``within`` or ``above`` their range.
+    """
     history = timeline("date", "storage_region")
     past = {f"year_{n}": days_away("gas_total", history, -YEAR_DAYS * n) for n in range(1, BAND_YEARS + 1)}
     levels = Star.load(spark, data_dir).readings(GAS_STORAGE, "storage_region")
@@ -80,6 +88,10 @@ def storage_outliers(spark: SparkSession, data_dir: str, *, days: int = 14, fact
 
 
 def fill_weekly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each region an unbroken weekly storage series for charts and lags, with filled weeks marked."""
+    """Give each region an unbroken weekly storage series for charts and lags, with filled weeks marked.
+
+    Missing Fridays lie on the straight line between the readings around them, and ``gap_weeks`` says how long
+    their gap is. Nothing is added before a region's first reading or after its last.
+    """
     readings = Star.load(spark, data_dir).fridays(GAS_STORAGE).toDF("storage_region", "date", "gas_total")
     return interpolate_weeks(readings, "storage_region", "gas_total")

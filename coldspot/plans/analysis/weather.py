@@ -16,7 +16,11 @@ LAST_TRACED_WEEK = 4
 
 
 def market_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the regions' degree days by population into one demand figure per benchmark market and date."""
+    """Weight the regions' degree days by population into one demand figure per benchmark market and date.
+
+    A region weighs as much as its states together. Only the regions with a figure that day count, so a missing
+    one does not make the market look warmer.
+    """
     star = Star.load(spark, data_dir)
     states = star.warehouse.read(STATE_WEIGHTS)
     weights = states.groupBy("region_key").agg(F.sum("population").alias("weight"))
@@ -29,7 +33,11 @@ def market_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degree_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each reading with the region's normal for that week of the year, to tell cold from season."""
+    """Compare each reading with the region's normal for that week of the year, to tell cold from season.
+
+    The normal is the mean of all years, this one included, and a positive ``anomaly`` is colder than usual. Weeks
+    are counted from 1 January, and the last one takes the year's leftover days.
+    """
     readings = Star.load(spark, data_dir).readings(DEGREE_DAYS, "degree_day_region")
     season_week = F.least(F.ceil(F.dayofyear("date") / 7), F.lit(52)).cast("int")
     same_week = Window.partitionBy("degree_day_region", "season_week")
@@ -40,7 +48,11 @@ def degree_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heating_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each region's winters: heating demand and its rank, the stock used, and benchmark prices."""
+    """Compare each region's winters: heating demand and its rank, the stock used, and benchmark prices.
+
+    A winter runs from November to March and is named after its first year. ``cold_rank`` 1 is the region's
+    coldest; ``weeks`` shows which winters are incomplete and rank low for that reason.
+    """
     star = Star.load(spark, data_dir)
 
     def by_winter(fact: Fact, key: str) -> GroupedData:
@@ -112,7 +124,10 @@ def cold_week_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_band_response(spark: SparkSession, data_dir: str, *, band_width: int = 50) -> DataFrame:
-    """Show each region's typical draw and price per band of degree days, without assuming a straight line."""
+    """Show each region's typical draw and price per band of degree days, without assuming a straight line.
+
+    ``band`` is the lower end of the band. The draw is a median, which slipped digits do not move.
+    """
     band = (F.col("degree_days") - F.pmod("degree_days", F.lit(band_width))).alias("band")
     bands = Star.load(spark, data_dir).samples("price").groupBy("region_key", band)
     return bands.agg(

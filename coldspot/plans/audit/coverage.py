@@ -20,7 +20,11 @@ SKETCH_BITS = 14
 
 
 def source_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Audit each source and region after a run: how current it is, and what is empty, misdated or absent."""
+    """Audit each source and region after a run: how current it is, and what is empty, misdated or absent.
+
+    A region is ``expected`` if the catalog or the state weights name it. Such a region has a row even without any
+    facts, which is how a feed that never delivered shows.
+    """
     warehouse = Warehouse(spark, data_dir)
     key = ["source", "region_key"]
     filled_date = F.when(F.col("value").isNotNull(), F.col("date"))
@@ -40,7 +44,10 @@ def source_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of missing Fridays inside each region's storage and degree-day history."""
+    """Find the runs of missing Fridays inside each region's storage and degree-day history.
+
+    One row per run, with its first and last Friday. A blank or misdated reading leaves its Friday missing.
+    """
     facts = Star.load(spark, data_dir).facts(GAS_STORAGE, DEGREE_DAYS)
     present = facts.where(is_friday("date") & F.col("value").isNotNull())
     steps = present.withColumn("next_date", F.lead("date").over(timeline("date", "source", "region_key")))

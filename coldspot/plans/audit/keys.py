@@ -31,7 +31,11 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Find the records whose region or day the dimensions lack, one row per record and broken key."""
+    """Find the records whose region or day the dimensions lack, one row per record and broken key.
+
+    ``reason`` says what to mend: ``unlisted_series``, ``no_region`` or ``unknown_region`` for the region,
+    ``before_calendar`` or ``after_calendar`` for the day.
+    """
     warehouse = Warehouse(spark, data_dir)
     catalog, regions = warehouse.read(SERIES_CATALOG), warehouse.read(DIM_REGION)
     records = with_series_region(warehouse.read(OBSERVATIONS), catalog, regions, salt_by=PLACE_IN_FILE)

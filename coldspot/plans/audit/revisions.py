@@ -47,7 +47,11 @@ def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep what an upsert overwrites: every value that a period has had, and from when to when it held."""
+    """Keep what an upsert overwrites: every value that a period has had, and from when to when it held.
+
+    Publishing the same value again extends a version, and a value that returns starts a new one. The current
+    version has a null ``valid_to``.
+    """
     records = Warehouse(spark, data_dir).read(OBSERVATIONS).where(F.col("period").isNotNull())
     return value_versions(records, POINT, *PUBLICATION_ORDER)
 

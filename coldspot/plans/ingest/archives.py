@@ -58,7 +58,11 @@ def fetch_degree_days(
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """List the links of every usable folder listing, each sorted into navigation, year, folder or file."""
+    """List the links of every usable folder listing, each sorted into navigation, year, folder or file.
+
+    A listing is the last response for a url that ends in a slash. ``link_no`` is the link's place in the page,
+    and ``target`` is where the crawl would go from there.
+    """
     folders = Warehouse(spark, data_dir).read(ARCHIVE_FETCHES).where(_is_folder("url"))
     links = listings.page_links(listings.responses(folders)).withColumn("kind", listings.link_kind(run_date.year))
     file_name = F.when(F.col("kind") == "file", listings.linked_name()).alias("file_name")
@@ -66,7 +70,11 @@ def extract_listing_links(spark: SparkSession, data_dir: str, *, run_date: date
 
 
 def failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the urls with a failed fetch, and whether each has since recovered, been lost, or never come."""
+    """List the urls with a failed fetch, and whether each has since recovered, been lost, or never come.
+
+    ``outcome`` is ``recovered`` if the last fetch worked, ``lost`` if only an earlier one did, and otherwise
+    ``never_fetched``.
+    """
     fetches = Warehouse(spark, data_dir).read(ARCHIVE_FETCHES).withColumn("ok", listings.succeeded())
     urls = fetches.groupBy("url").agg(
         F.count("*").alias("attempts"),

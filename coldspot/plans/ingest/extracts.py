@@ -30,7 +30,11 @@ EXPORT_PAGES = Table(
 
 
 def series_range_extract(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Extract what a backfill would receive: each series' current history, newest first, with its pages."""
+    """Extract what a backfill would receive: each series' current history, newest first, with its pages.
+
+    The history runs from the feed's first day to the run date, and each period has its last published value, even
+    a blank one.
+    """
     earliest = min(feed.history_start for feed in FEEDS)
     warehouse = Warehouse(spark, data_dir)
     current = current_values(warehouse.read(OBSERVATIONS).where(F.col("period").between(earliest, run_date)))

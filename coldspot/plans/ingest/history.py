@@ -63,7 +63,11 @@ def backfill_gas_storage(
 
 
 def failed_api_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the history pulls to request again: where each broke off, why, and after how many records."""
+    """List the history pulls to request again: where each broke off, why, and after how many records.
+
+    ``reason`` is ``missing_page``, ``no_response``, ``http_error`` or ``bad_body``. A pull stays listed even if a
+    later one for its series has succeeded.
+    """
     pages = api.parse_pages(Warehouse(spark, data_dir).read(API_PAGES))
     return _failures(api.summarise_pulls(api.walk_pages(pages)))
 

@@ -21,7 +21,11 @@ def fetch_gas_prices(
     landing_dir: str | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Land each price series' 21 newest prices of the last 21 days as a JSON file, and return them."""
+    """Land each price series' 21 newest prices of the last 21 days as a JSON file, and return them.
+
+    Each period has its last published value, even a blank one. A series with nothing to report lands an empty
+    array, and a second run for the same date overwrites the files.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     records, _ = land_lookback(warehouse, Landing(warehouse, landing_dir), PRICE_FEED, run_date)
     return records
@@ -35,7 +39,10 @@ def fetch_gas_storage(
     landing_dir: str | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Land each storage series' 4 newest readings of the last 28 days as a JSON file, and return them."""
+    """Land each storage series' 4 newest readings of the last 28 days as a JSON file, and return them.
+
+    The files are like those of ``fetch_gas_prices``. Where the 28 days hold five Fridays, the oldest is left out.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     records, _ = land_lookback(warehouse, Landing(warehouse, landing_dir), STORAGE_FEED, run_date)
     return records

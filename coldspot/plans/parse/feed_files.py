@@ -25,7 +25,11 @@ def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the feed files that cannot be loaded, each with its gravest fault and where that shows."""
+    """Quarantine the feed files that cannot be loaded, each with its gravest fault and where that shows.
+
+    From the gravest down, the faults are ``bad_json``, ``missing_field``, ``bad_date``, ``bad_number`` and
+    ``repeated_date``. They are added to ``quarantined_files``; the raw files stay where they are.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     rejected = checkpoint(parse_feeds(feed_files(warehouse)).where("reason is not null").drop("readings"))
     warehouse.append(QUARANTINE, rejected)
@@ -34,7 +38,10 @@ def quarantine_feed_files(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields and JSON types that each feed delivered per year, to spot renames and type changes."""
+    """Count the fields and JSON types that each feed delivered per year, to spot renames and type changes.
+
+    Top-level fields of every well-formed file count, also of files that a load would reject for their values.
+    """
     files = feed_files(Warehouse(spark, data_dir)).select(
         "path", "source", "series_id", F.year("modification_time").alias("landed_year"), "content"
     )

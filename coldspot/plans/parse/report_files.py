@@ -14,14 +14,21 @@ from coldspot.tables import QUARANTINE, STATE_WEIGHTS
 
 
 def clean_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every report into numbered lines as the parser sees them, blank lines included."""
+    """Split every report into numbered lines as the parser sees them, blank lines included.
+
+    Form feeds are deleted, which moves the columns behind them back into place, and line ends are trimmed.
+    """
     files = report_files(Warehouse(spark, data_dir))
     lines = files.select("path", F.posexplode(clean_lines(F.col("content"))).alias("index", "line"))
     return lines.select("path", (F.col("index") + 1).alias("line_no"), "line")
 
 
 def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every report, malformed or not, where its markers stand and which week it covers."""
+    """Show for every report, malformed or not, where its markers stand and which week it covers.
+
+    Markers are given as line numbers, and are null if absent. ``shifted_date`` is the day before the printed
+    date, under which the facts know the week.
+    """
     return with_sections(report_files(Warehouse(spark, data_dir))).select(
         "path",
         F.size("lines").alias("line_count"),
@@ -35,14 +42,22 @@ def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_report_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the degree days of every weighted state out of the sound reports, with its line and region."""
+    """Read the degree days of every weighted state out of the sound reports, with its line and region.
+
+    One row per line, so a repeated state and a reissued week show more than once. States without a weight in the
+    report's archive are ignored, whatever their numbers.
+    """
     reports = accepted_reports(_parsed(Warehouse(spark, data_dir)))
     states = reports.select("path", "archive", "date", F.inline("states"))
     return states.select("path", "line_no", "archive", "date", "state", "region_key", "value")
 
 
 def quarantine_reports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the reports with no valid date or a bad number for a weighted state, showing the line."""
+    """Quarantine the reports with no valid date or a bad number for a weighted state, showing the line.
+
+    ``reason`` is ``no_date_line``, ``bad_date`` or ``bad_number``. The reports are added to
+    ``quarantined_files``; the raw files stay where they are.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     rejected = checkpoint(_parsed(warehouse).where("reason is not null").drop("states"))
     warehouse.append(QUARANTINE, rejected)
@@ -89,7 +104,11 @@ def report_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the states that a sound report omits or repeats, with their weight next to their region's."""
+    """List the states that a sound report omits or repeats, with their weight next to their region's.
+
+    ``state_lines`` is 0 for a missing state. The larger its share of ``region_population``, the less the report's
+    regional mean can be trusted.
+    """
     warehouse = Warehouse(spark, data_dir)
     weights = warehouse.read(STATE_WEIGHTS)
     totals = weights.groupBy("archive", "region_key").agg(F.sum("population").alias("region_population"))
@@ -105,7 +124,10 @@ def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the reports by year, file extension and line ends, counting form feeds and missing markers."""
+    """Profile the reports by year, file extension and line ends, counting form feeds and missing markers.
+
+    Every file counts once. Those without a valid date come under the year 0.
+    """
     content = F.col("content")
     patterns = {"crlf": r"\r\n", "cr": r"\r(?!\n)", "lf": r"\n(?<!\r\n)"}
     found = F.concat_ws("+", *(F.when(content.rlike(pattern), kind) for kind, pattern in patterns.items()))

@@ -4,6 +4,7 @@ import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,14 @@ _append_locks: dict[str, threading.Lock] = {}
 
 @dataclass(frozen=True)
 class Upsert:
-    """The merge of incoming rows into those ``years`` of a table that they fall in.
+    """The merge of incoming rows into the part of a table that they can affect, the rows ``in_scope``.
 
     ``rows`` is the result of ``merge``. It rests on a checkpoint, so it stays valid when the table changes.
     """
 
     table: Table
     rows: DataFrame
-    years: frozenset[int]
+    in_scope: Column
     changed_years: frozenset[int]
     outcomes: dict[str, int]
 
@@ -60,14 +61,17 @@ class Warehouse:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table, or only some years of a dated table. Other years' folders are not opened."""
-        rows = self._scan(table)
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
         if years is not None:
-            rows = rows.where(_year(table, rows).isin(*years))
+            year = F.col("year") if "year" in rows.columns else F.year(table.dated_by)
+            rows = rows.where(year.isin(*years))
         return rows.select(*table.columns)
 
     def read_or_empty(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, for a table that does not exist before the first load."""
-        return self.read(table, years) if self.has(table) else self._no_rows(table)
+        if self.has(table):
+            return self.read(table, years)
+        return table.conform(self.spark.range(1).withColumns(dict.fromkeys(table.columns, F.lit(None)))).limit(0)
 
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Write a table that is derived from other tables in full, and return it as stored.
@@ -112,39 +116,38 @@ class Warehouse:
             self._create(table, _gathered(table, rows))
 
     def prepare(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> Upsert:
-        """First half of an upsert: merge the rows with the stored years that they fall in, but store nothing."""
-        rows, years = checkpoint_years(table, rows)
+        """First half of an upsert: merge the rows with the stored months that they fall in, but store nothing."""
+        rows, months = checkpoint_with(rows, F.collect_set(F.trunc(table.dated_by, "month")))
+        in_scope = _in_months(table, months)
+        stored = self.read_or_empty(table, {month.year for month in months}).where(in_scope)
+
         changed_years = F.collect_set(F.when(is_change(), F.year(table.dated_by)))
         outcomes = F.struct(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES))
         summary = F.struct(changed_years.alias("changed_years"), outcomes.alias("outcomes"))
-        merged, found = checkpoint_with(merge(table, self.read_or_empty(table, years), rows, replaces), summary)
-        return Upsert(table, merged, years, frozenset(found.changed_years), found.outcomes.asDict())
+        merged, found = checkpoint_with(merge(table, stored, rows, replaces), summary)
+        return Upsert(table, merged, in_scope, frozenset(found.changed_years), found.outcomes.asDict())
 
     def apply(self, upsert: Upsert) -> None:
-        """Second half of an upsert: rewrite the years in which a row changes, if there are any."""
-        table = upsert.table
-        if not upsert.changed_years:
+        """Second half of an upsert: rewrite the years in which a row changes, if there are any.
+
+        The other months of those years are copied without a shuffle.
+        """
+        table, years = upsert.table, upsert.changed_years
+        if not years:
             return
         if self._is_written(table):
-            self._swap_in(table, upsert.rows.where(F.year(table.dated_by).isin(*upsert.changed_years)))
+            parts = [upsert.rows.where(F.year(table.dated_by).isin(*years)), self._out_of_scope(upsert, years)]
         else:
-            self._create(table, stack([upsert.rows, _gathered(table, self._other_years(upsert))]))
+            parts = [upsert.rows, _gathered(table, self._out_of_scope(upsert))]
+        self._swap_in(table, stack(parts))
 
     def with_outcomes(self, upsert: Upsert) -> DataFrame:
         """The whole table as the upsert leaves it, with what happened to each row."""
-        untouched = self._other_years(upsert).withColumn("outcome", F.lit(UNTOUCHED))
+        untouched = self._out_of_scope(upsert).withColumn("outcome", F.lit(UNTOUCHED))
         return stack([upsert.rows.drop("stored"), untouched])
 
-    def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
-
-    def _no_rows(self, table: Table) -> DataFrame:
-        return table.conform(self.spark.range(1).withColumns(dict.fromkeys(table.columns, F.lit(None)))).limit(0)
-
-    def _other_years(self, upsert: Upsert) -> DataFrame:
-        table = upsert.table
-        rows = self._scan(table) if self.has(table) else self._no_rows(table)
-        return rows.where(~_year(table, rows).isin(*upsert.years)).select(*table.columns)
+    def _out_of_scope(self, upsert: Upsert, years: Collection[int] | None = None) -> DataFrame:
+        return self.read_or_empty(upsert.table, years).where(~upsert.in_scope)
 
     def _target(self, table: Table) -> str:
         return f"{self.output_dir}/{table.name}.parquet"
@@ -183,9 +186,10 @@ def checkpoint_years(table: Table, rows: DataFrame) -> tuple[DataFrame, frozense
     return rows, frozenset(years)
 
 
-def _year(table: Table, scan: DataFrame) -> Column:
-    """A row's year, from its folder where the table has year folders, so that filters on it skip them."""
-    return F.col("year") if "year" in scan.columns else F.year(table.dated_by)
+def _in_months(table: Table, months: Collection[date]) -> Column:
+    """Whether a row's date lies in one of the months that start on these days; never null."""
+    starts = ", ".join(f"date '{month}'" for month in months) or "null"
+    return F.expr(f"(trunc(`{table.dated_by}`, 'month') in ({starts})) is true")
 
 
 def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:

@@ -34,7 +34,10 @@ def stream_feed_file_loads(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Stream the price and storage files into the output folder's facts, and return each row with its file."""
+    """Stream the price and storage files into the output folder's facts, and return each row with its file.
+
+    Files are judged as in ``load_gas_price``, but the stream's own progress takes the place of the ledger.
+    """
     stream = Stream(Warehouse(spark, data_dir, output_dir), "feed_file_loads", files_per_batch, interval)
     stored = _load_files(stream, FEED_FILES, FEED_FACTS, landing_dir, run_date)
     facts = stack(fact.to_common(stored.read_or_empty(fact)) for fact in FEED_FACTS)

@@ -82,7 +82,8 @@ def test_calendar_ends_two_years_after_the_run_date():
 
 def test_json_has_to_be_one_whole_array_of_objects(spark):
     broken = ["", "null", "{}", "[1]", "[null]", "[[]]", "[{},]", "[{}] x", "[{}],[{}]", "[{'a': 1}]", '[{"b": NaN}]']
-    cases = {"[]": 0, ' [{"a": 1}, {}]\n': 2} | dict.fromkeys([*broken, '[{"b": 01}]', '[{"b": "\t"}]', '[{"a": "x'])
+    broken += ['[{"b": 01}]', '[{"b": "\t"}]', '[{"a": "x', '[]], "seal": ""}']
+    cases = {"[]": 0, ' [{"a": 1}, {}]\n': 2} | dict.fromkeys(broken)
     assert_maps(spark, lambda json: F.array_size(json_text.parse_objects(json, "struct<a: string>")), cases)
 
 

@@ -45,6 +45,7 @@ def test_a_feed_file_is_rejected_for_its_gravest_fault(spark, tables, output_dir
         cut='[{"period": "2026-03-02", "val',
         date=feed_text({"2026-03-02": "NA", "2026-02-30": "1", "2026-03-03": "1", "soon": "1", "skipped": None}),
         field='[{"period": "soon", "value": "1"}, {"period": null}, {"period": "2026-03-02"}]',
+        form_feed=with_values("\x0c1"),
         number=with_values('"1"', '" "', "true", "[]"),
         repeat=feed_text({"2026-03-02": "1", "2026-3-02": None, "2026-03-03": "1", "2026-3-2": "1"}),
         sound="[]",
@@ -55,6 +56,7 @@ def test_a_feed_file_is_rejected_for_its_gravest_fault(spark, tables, output_dir
         ("cut", "bad_json", None, None),
         ("date", "bad_date", 2, 2),
         ("field", "missing_field", 3, 1),
+        ("form_feed", "bad_json", None, None),
         ("number", "bad_number", 2, 3),
         ("repeat", "repeated_date", 4, 1),
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldspot.runtime import checkpoint, literal_rows, run_together
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DEGREE_DAYS, DIM_REGION
-from tests.support import day, files_in, rows_of, stored
+from tests.support import day, files_in, fridays, rows_of, stored
 
 OLD, NEW = day("2025-01-03"), day("2026-01-02")
 COLUMNS = ", ".join(DEGREE_DAYS.columns)
@@ -50,7 +50,7 @@ def test_only_years_with_a_change_are_rewritten(spark, warehouse, output_dir):
 
 def test_a_series_of_upserts_behaves_like_a_dictionary(spark, output_dir):
     random, warehouse, expected = Random(5), Warehouse(spark, output_dir, output_dir), {}
-    keys = [(day(f"{year}-06-01"), region) for year in range(2020, 2025) for region in range(3)]
+    keys = [(week, region) for week in fridays("2020-01-03", 200)[::25] for region in range(2)]
     for _ in range(4):
         batch = {key: random.choice([None, 1, 2]) for key in random.sample(keys, 6)}
         warehouse.upsert(DEGREE_DAYS, fact_rows(spark, *((when, v, region) for (when, region), v in batch.items())))
