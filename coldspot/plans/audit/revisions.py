@@ -9,16 +9,8 @@ from coldspot.functions.dates import week_end
 from coldspot.operators.crowding import route_by_size
 from coldspot.operators.timeseries import every_week, timeline
 from coldspot.operators.versions import value_versions
-from coldspot.settings import CALENDAR_START, FEED_SOURCES, RUN_DATE
-from coldspot.sources.observations import (
-    POINT,
-    PUBLICATION_ORDER,
-    feed_setting,
-    is_filled,
-    of_sources,
-    publication,
-    published_on,
-)
+from coldspot.settings import CALENDAR_START, FEED_SOURCES, FEEDS, RUN_DATE
+from coldspot.sources.observations import POINT, PUBLICATION_ORDER, feed_setting, is_filled, publication, published_on
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import OBSERVATIONS, SERIES_CATALOG
 
@@ -76,16 +68,28 @@ def point_in_time_values(spark: SparkSession, data_dir: str, *, run_date: date =
 
 
 def lookback_missed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find values that came or changed after the fetch lookback had moved on; only a backfill gets them."""
+    """Find values that came or changed after the fetch lookback had moved on; only a backfill gets them.
+
+    ``seen_value`` is the last one that a daily fetch could have seen, and null if even the first came too late.
+    Points are judged under every feed's lookback at once, so that only the few late ones meet the catalog.
+    """
     warehouse = Warehouse(spark, data_dir)
-    records = of_sources(warehouse, warehouse.read(OBSERVATIONS).where(is_filled()), *FEED_SOURCES)
-    days_late = F.datediff(published_on(), "period") - feed_setting(lambda feed: feed.lookback_days)
-    points = records.groupBy(*POINT, "source").agg(
-        F.max(F.when(days_late <= 0, publication()))["value"].alias("seen_value"),
+    age = F.datediff(published_on(), "period")
+    by_point = warehouse.read(OBSERVATIONS).where(is_filled()).groupBy(*POINT)
+    points = by_point.agg(
+        *(F.max(F.when(age <= feed.lookback_days, publication()))["value"].alias(feed.source) for feed in FEEDS),
         F.max(publication())["value"].alias("final_value"),
-        F.max(days_late).alias("days_late"),
+        F.max(age).alias("age"),
+    )
+    late = points.where(F.col("age") > min(feed.lookback_days for feed in FEEDS))
+    judged = late.join(warehouse.read(SERIES_CATALOG), "series_id").select(
+        *POINT,
+        "source",
+        feed_setting(lambda feed: F.col(feed.source)).alias("seen_value"),
+        "final_value",
+        (F.col("age") - feed_setting(lambda feed: feed.lookback_days)).alias("days_late"),
     )
-    return points.where(~F.col("seen_value").eqNullSafe(F.col("final_value")))
+    return judged.where((F.col("days_late") > 0) & ~F.col("seen_value").eqNullSafe(F.col("final_value")))
 
 
 def revision_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ from coldspot.operators.upsert import INSERTED, UNCHANGED, UPDATED, is_change
 from coldspot.plans.ingest.lookback import land_lookback
 from coldspot.plans.load.incremental import Load
 from coldspot.plans.load.staging import FACT_KEY
-from coldspot.runtime import literal_rows, run_together
-from coldspot.settings import FEEDS, PRICE_FEED, RUN_DATE
+from coldspot.runtime import checkpoint, literal_rows, run_together
+from coldspot.settings import FEED_SOURCES, FEEDS, PRICE_FEED, RUN_DATE
 from coldspot.sources.landing import Landing
 from coldspot.sources.observations import PUBLICATION_ORDER, is_filled, of_sources
 from coldspot.sources.raw_files import Inbox
-from coldspot.sources.warehouse import Upsert, Warehouse
+from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DIM_REGION, FACTS, GAS_PRICE, MEASURE, OBSERVATIONS, TIMESTAMP, Fact, Table
 
 log = logging.getLogger(__name__)
@@ -126,15 +126,13 @@ def upsert_change_log(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     usable = warehouse.read(OBSERVATIONS).where(is_filled() & calendar_fault("period", run_date).isNull())
+    records = of_sources(warehouse, usable, *FEED_SOURCES).withColumnRenamed("period", "date").drop("series_id")
+    latest = last_wins(records, FACT_KEY, PUBLICATION_ORDER).drop("published_at")
+    known = checkpoint(latest.join(warehouse.read(DIM_REGION), "region_key", "left_semi"))
 
-    def prepare(fact: Fact) -> Upsert:
-        records = of_sources(warehouse, usable, fact.source).withColumnRenamed("period", "date").drop("series_id")
-        latest = last_wins(records, FACT_KEY, PUBLICATION_ORDER).drop("published_at")
-        known = latest.join(warehouse.read(DIM_REGION), "region_key", "left_semi")
-        return warehouse.prepare(fact, fact.from_common(known))
-
-    upserts = run_together(spark, *(partial(prepare, feed.fact) for feed in FEEDS))
-    changes = stack(_log_entries(upsert.table, upsert.rows) for upsert in upserts)
+    facts = [feed.fact for feed in FEEDS]
+    upserts = run_together(spark, *(partial(warehouse.prepare, fact, fact.from_common(known)) for fact in facts))
+    changes = stack(_log_entries(fact, upsert.rows) for fact, upsert in zip(facts, upserts, strict=True))
     warehouse.append(CHANGE_LOG, changes)
     run_together(spark, *(partial(warehouse.apply, upsert) for upsert in upserts))
     return changes

@@ -7,6 +7,7 @@ file systems. The folder has to be one that every executor reaches.
 """
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -26,6 +27,7 @@ from coldspot.sources.seeds import FLAT_FOLDER_OWNERS
 from coldspot.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 FILE_SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -71,9 +73,13 @@ class Landing:
         return self.describe_scan(reader.schema(FILE_SCAN_SCHEMA).load(folders).drop("content"))
 
     def open(self, files: DataFrame) -> DataFrame:
-        """Add ``content`` to listed files. Filter the listing first, and the other files are never read."""
-        schema = files.withColumn("content", F.lit("")).schema
-        return files.repartition(self._tasks, "path").mapInArrow(partial(_read_files, self._uri), schema)
+        """Add ``content`` to listed files. Filter the listing first, and the other files are never read.
+
+        A file that has gone or may not be read is logged and left out, so it stays pending for the next run.
+        """
+        schema = files.withColumn("content", F.lit(None).cast("string")).schema
+        opened = files.repartition(self._tasks, "path").mapInArrow(partial(_read_files, self._uri), schema)
+        return opened.where(F.col("content").isNotNull())
 
     def describe_scan(self, scan: DataFrame) -> DataFrame:
         """Describe the rows of a ``binaryFile`` scan or stream over this folder."""
@@ -138,10 +144,18 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for batch in batches:
         contents, size = [], 0
         for done, stored_as in enumerate(batch["stored_as"].to_pylist(), start=1):
-            with files.open_input_stream(f"{root}/{stored_as}", compression=None) as stream:
-                contents.append(stream.read().decode(errors="replace"))
-            size += len(contents[-1])
+            contents.append(_read_text(files, f"{root}/{stored_as}"))
+            size += len(contents[-1] or "")
             if size >= _BATCH_BYTES or done == len(batch):
                 opened = batch.slice(done - len(contents), len(contents))
                 yield opened.append_column("content", pa.array(contents, pa.string()))
                 contents, size = [], 0
+
+
+def _read_text(files: FileSystem, path: str) -> str | None:
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read().decode(errors="replace")
+    except (FileNotFoundError, PermissionError) as error:
+        log.warning("skipping %s: %s", path, error)
+        return None

@@ -2,5 +2,6 @@
 
 Each takes what has arrived since its last run and returns its table; with ``interval`` it keeps running.
 Give it the same ``output_dir`` again and it resumes. Providers revise figures years later, so there are
-no watermarks: every result is a function of the set of records, whatever their order or batching.
+no watermarks: every result is a function of the set of records, whatever their order or batching. A record
+is matched with the catalog once, when it arrives, so restart a running stream after changing the catalog.
 """

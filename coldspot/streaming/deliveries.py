@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coldspot.settings import PRICE_FEED
 from coldspot.sources.observations import feed_setting, is_filled, published_on, with_source
 from coldspot.sources.warehouse import Warehouse, checkpoint_years
-from coldspot.streaming.runner import Stream
+from coldspot.streaming.runner import Stream, stored_on_same_dates
 from coldspot.tables import OBSERVATIONS, Table
 
 DAY = ("source", "published_on")
@@ -45,10 +45,7 @@ def stream_delivery_counts(
     def store(batch: DataFrame) -> None:
         marks, years = checkpoint_years(DELIVERY_MARKS, _combine(batch))
         stored.append(DELIVERY_MARKS, marks)
-        # The calendar bounds the number of days.
-        touched_days = F.broadcast(marks.select("published_on").distinct())
-        affected = stored.read(DELIVERY_MARKS, years).join(touched_days, "published_on", "left_semi")
-        stored.upsert(DELIVERY_COUNTS, _count(affected))
+        stored.upsert(DELIVERY_COUNTS, _count(stored_on_same_dates(stored, DELIVERY_MARKS, marks, years)))
 
     stream.run(_mark(with_source(stream.warehouse, stream.read_table(OBSERVATIONS))), store)
     return stored.read_or_empty(DELIVERY_COUNTS)

@@ -15,7 +15,7 @@ from coldspot.settings import FEED_SOURCES
 from coldspot.sources.observations import POINT, PUBLICATION_ORDER, is_filled, of_sources, publication
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse, checkpoint_years
-from coldspot.streaming.runner import Stream
+from coldspot.streaming.runner import Stream, stored_on_same_dates
 from coldspot.tables import DIFFERENCE, GAS_PRICE, GAS_STORAGE, MEASURE, OBSERVATIONS, TIMESTAMP, Table
 
 WEEKLY_PRICES = Table(
@@ -136,7 +136,7 @@ def stream_price_storage_weeks(
     """Keep each region's Friday stock next to its benchmark's last price of that week, as both are revised.
 
     A join of two streams cannot take back a row that a revision overtakes. So each side's current weekly
-    reading is stored, and the years that a batch touches are joined again from there.
+    reading is stored, and the weeks that a batch touches are joined again from there.
     """
     stream = Stream(Warehouse(spark, data_dir, output_dir), "price_storage_weeks", files_per_batch, interval)
     stored = stream.warehouse.outputs()
@@ -148,7 +148,8 @@ def stream_price_storage_weeks(
     def store(touched: DataFrame) -> None:
         touched, years = checkpoint_years(WEEK_READINGS, touched)
         stored.upsert(WEEK_READINGS, touched)
-        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), stored.read(WEEK_READINGS, years)))
+        weeks = stored_on_same_dates(stored, WEEK_READINGS, touched, years)
+        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), weeks))
 
     stream.run(readings, store)
     return stored.read_or_empty(ALIGNED_WEEKS)

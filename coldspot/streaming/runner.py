@@ -1,7 +1,7 @@
 """Reading tables and landing folders as streams, and running a stream into a warehouse."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,13 @@ class Stream:
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
+def stored_on_same_dates(stored: Warehouse, table: Table, touched: DataFrame, years: Collection[int]) -> DataFrame:
+    """The rows of a dated table that share a date with the ``touched`` ones, which lie in ``years``."""
+    # The calendar bounds the number of dates.
+    dates = F.broadcast(touched.select(table.dated_by).distinct())
+    return stored.read(table, years).join(dates, table.dated_by, "left_semi")
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A starting stream copies the session's settings, so those that the user left open are lent to it."""
     with _start_lock:

@@ -67,11 +67,12 @@ def _fact(source: str, measure: str, kind: str, region: str) -> Fact:
     return Fact(f"fact_{source}", columns, ("date", region), "date", source=source, measure=measure, region=region)
 
 
-# Raw inputs: a row holds one published record, response or file.
+# Every record as the provider published or republished it. Rows with the same obs_id are copies.
 OBSERVATIONS = Table(
     "observations",
     dict(obs_id="bigint", series_id="string", period="date", value=MEASURE, published_at=TIMESTAMP),
 )
+# One response per page of a history pull. The status is null where no answer came.
 API_PAGES = Table(
     "api_pages",
     dict(
@@ -84,6 +85,7 @@ API_PAGES = Table(
         body="string",
     ),
 )
+# Landed JSON files and fixed-width reports, one whole file per row.
 FEED_FILES = Table(
     "feed_files",
     dict(path="string", source="string", series_id="string", modification_time=TIMESTAMP, content="string"),
@@ -94,6 +96,7 @@ REPORT_FILES = Table(
     dict(path="string", archive="string", modification_time=TIMESTAMP, content="string"),
     key=("path",),
 )
+# The log of requests to the report archives. A higher fetch_id is later; is_root marks a top listing.
 ARCHIVE_FETCHES = Table(
     "archive_fetches",
     dict(

@@ -71,6 +71,15 @@ def test_hostile_names_stay_inside_the_landing_folder_and_read_back(spark, tmp_p
     assert rows_of(landing.open(listed), "series_id", "content") == sorted((name, f"{name}\r\n") for name in names)
 
 
+def test_a_file_that_vanishes_after_the_listing_is_left_out(spark, tmp_path, landing_dir):
+    land(landing_dir, "gas_price/P/stays.txt", "[]")
+    land(landing_dir, "gas_price/P/goes.txt", "[]")
+    landing = Landing(Warehouse(spark, tmp_path), landing_dir)
+    listed = landing.list("gas_price")
+    (landing_dir / "gas_price/P/goes.txt").unlink()
+    assert rows_of(landing.open(listed), "path") == [("/data/raw/gas_price/P/stays.txt",)]
+
+
 def test_packing_adds_each_file_once_with_its_content_and_time(spark, output_dir, landing_dir):
     land(landing_dir, "gas_price/P/a.txt", "[]", "2026-03-01 12:00")
     pack_raw_files(spark, output_dir, landing_dir=landing_dir, output_dir=output_dir)
