@@ -30,6 +30,7 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 FILE_SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 
 # What would leave the folder, upset a Hadoop path, or hide the file from Spark's listing.
 _UNSAFE = re.compile(r"[%/:\\\x00-\x1f]|\A[._]")
@@ -69,7 +70,7 @@ class Landing:
         if not self._location.exists():
             raise FileNotFoundError(f"the landing folder {self.folder} does not exist")
         folders = [folder for folder in [f"{self.folder}/{source}"] if Location(self.spark, folder).exists()]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        reader = self.spark.read.format("binaryFile").options(**FILE_SCAN_OPTIONS)
         return self.describe_scan(reader.schema(FILE_SCAN_SCHEMA).load(folders).drop("content"))
 
     def open(self, files: DataFrame) -> DataFrame:

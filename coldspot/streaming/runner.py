@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from coldspot.runtime import session_settings
-from coldspot.sources.landing import FILE_SCAN_SCHEMA, Landing
+from coldspot.sources.landing import FILE_SCAN_OPTIONS, FILE_SCAN_SCHEMA, Landing
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import Table
 
@@ -47,7 +47,7 @@ class Stream:
     def read_landing(self, folder: str, *sources: str) -> DataFrame:
         """The sources' raw files with their ``content``, as they land."""
         landing = Landing(self.warehouse, folder)
-        reader = self._reader().format("binaryFile").option("recursiveFileLookup", True)
+        reader = self._reader().format("binaryFile").options(**FILE_SCAN_OPTIONS)
         scan = reader.schema(FILE_SCAN_SCHEMA).load(f"{landing.folder}/{{{','.join(sources)}}}")
         text = F.make_valid_utf8(F.col("content").cast("string"))
         return landing.describe_scan(scan).withColumn("content", text)
