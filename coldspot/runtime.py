@@ -96,7 +96,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def literal_rows(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
     """A handful of rows, such as a run's figures, as a DataFrame of ``table``. Absent fields are null."""
     columns = {name: [row.get(name) for row in rows] for name in table.columns}
-    return spark.createDataFrame(pa.table(columns), table.schema).coalesce(1)
+    return spark.createDataFrame(pa.table(columns), table.schema)
 
 
 def ship_with_tasks(module_name: str) -> None:
