@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number
@@ -15,7 +15,7 @@ from coldspot.runtime import literal_rows, run_together
 from coldspot.settings import RUN_DATE, calendar_end
 from coldspot.sources.star import Star, with_draw
 from coldspot.sources.warehouse import Warehouse, checkpoint_years
-from coldspot.tables import DEGREE_DAYS, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Table
+from coldspot.tables import DEGREE_DAYS, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Fact, Table
 
 # What the facts looked like, year by year, at the last refresh. The null year stands for the regions.
 DASHBOARD_STATE = Table("dashboard_state", dict(year="int", fingerprint="string"))
@@ -43,7 +43,7 @@ def dashboard_extract(
     ``dashboard_weeks`` has each region's weeks with whatever is known of them, ``dashboard_prices`` the
     weekly prices, ``dashboard_periods`` the monthly, quarterly and yearly totals, and ``region_snapshot``
     the current line. The result counts the rows per table and year and says which were ``refreshed``.
-    The state is saved last, so an interrupted refresh is redone.
+    The state is cleared first and saved last, so an interrupted refresh is redone in full.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     published = warehouse.outputs()
@@ -51,7 +51,7 @@ def dashboard_extract(
     now = _fingerprints(Star(warehouse), run_date)
     changed = {year for year in before | now if before.get(year) != now.get(year)}
     # A year's first weeks reach back into the year before, so a change also affects the year after it.
-    stale = None if None in changed else changed | {year + 1 for year in changed}
+    stale = None if None in changed or not before else changed | {year + 1 for year in changed}
 
     def refresh_snapshot() -> DataFrame:
         snapshot = region_snapshot(spark, data_dir, output_dir=warehouse.output_dir, run_date=run_date)
@@ -62,6 +62,8 @@ def dashboard_extract(
             F.lit(True).alias("refreshed"),
         )
 
+    if before:
+        _save_state(published, {})
     refresh = partial(_refresh, warehouse, stale)
     contents = run_together(
         spark,
@@ -70,12 +72,15 @@ def dashboard_extract(
         partial(refresh, "dashboard_periods", "period_start", partial(roll_up_calendar, run_date=run_date)),
         refresh_snapshot,
     )
-    if changed:
-        state = [{"year": year, "fingerprint": fingerprint} for year, fingerprint in now.items()]
-        published.replace(DASHBOARD_STATE, literal_rows(spark, DASHBOARD_STATE, state))
+    _save_state(published, now)
     return stack(contents)
 
 
+def _save_state(published: Warehouse, fingerprints: dict[int | None, str]) -> None:
+    state = [{"year": year, "fingerprint": fingerprint} for year, fingerprint in fingerprints.items()]
+    published.replace(DASHBOARD_STATE, literal_rows(published.spark, DASHBOARD_STATE, state))
+
+
 def _fingerprints(star: Star, run_date: date) -> dict[int | None, str]:
     """Per year, the row count and an order-free hash of the facts and of whether the calendar covers them."""
     row_hash = F.xxhash64("source", "region_key", "date", "value", F.col("date") > calendar_end(run_date))
@@ -129,14 +134,19 @@ def _prices(star: Star) -> DataFrame:
 
 
 def _snapshot(star: Star, run_date: date) -> DataFrame:
-    def latest(readings: DataFrame, date_name: str, *values: str) -> DataFrame:
-        by_region = readings.where(F.col("date") <= run_date).groupBy(readings.columns[0])
-        return by_region.agg(F.max("date").alias(date_name), *(F.max_by(v, "date").alias(v) for v in values))
-
-    draws = with_draw(star.readings(GAS_STORAGE), "region_key", "date")
-    stock = latest(draws, "storage_date", "gas_total", "draw")
-    demand = latest(star.readings(DEGREE_DAYS), "degree_day_date", "degree_days")
-    prices = latest(star.readings(GAS_PRICE, "price_region"), "price_date", "gas_price")
+    def known(fact: Fact, key: str = "region_key") -> DataFrame:
+        return star.readings(fact, key).where(F.col("date") <= run_date)
+
+    def latest(readings: DataFrame, key: str, date_name: str, *values: str) -> DataFrame:
+        newest = (F.max_by(value, "date").alias(value) for value in values)
+        return readings.groupBy(key).agg(F.max("date").alias(date_name), *newest)
+
+    # The last week's readings are among the last eight, and Spark drops the others before it shuffles.
+    recency = F.row_number().over(Window.partitionBy("region_key").orderBy(F.desc("date")))
+    last_week = known(GAS_STORAGE).withColumn("recency", recency).where("recency <= 8")
+    stock = latest(with_draw(last_week, "region_key", "date"), "region_key", "storage_date", "gas_total", "draw")
+    demand = latest(known(DEGREE_DAYS), "region_key", "degree_day_date", "degree_days")
+    prices = latest(known(GAS_PRICE, "price_region"), "price_region", "price_date", "gas_price")
     regions = star.regions().withColumn("price_region", F.coalesce("benchmark_key", "region_key"))
     priced = lookup(regions, prices, ["price_region"], "left", salt_by="region_key")
     lines = priced.join(stock, "region_key", "left").join(demand, "region_key", "left")

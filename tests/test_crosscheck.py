@@ -60,6 +60,13 @@ def test_odd_tables_without_broadcasts(odd_results, odd_dir, name):
     assert_matches_sql(odd_results[name].result(), name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["region_snapshot", "storage_weekly_change"])
+def test_storage_with_a_reading_on_every_day(spark, tables, name):
+    readings = [(f"2026-03-{number:02}", number**2, 1) for number in range(1, 31)]
+    folder = tables(dim_region=[(1, "East")], fact_gas_storage=readings)
+    assert_matches_sql(JOBS[name](spark, folder).toArrow(), name, folder)
+
+
 @pytest.mark.parametrize("name", ["latest_values", "revision_history"])
 def test_one_point_with_most_of_the_records(spark, tables, name):
     records = odd_tables()["observations"]

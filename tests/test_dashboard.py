@@ -1,7 +1,10 @@
 """An incremental refresh of the dashboard has to equal a full one."""
 
+import pytest
+
 from coldspot.plans.analysis.alignment import weekly_panel
 from coldspot.plans.analysis.dashboard import dashboard_extract, region_snapshot
+from coldspot.sources.warehouse import Warehouse
 from tests.support import day, files_in, fridays, rows_of, stored
 
 TABLES = ("dashboard_weeks", "dashboard_prices", "dashboard_periods", "region_snapshot")
@@ -47,6 +50,20 @@ def test_a_year_that_loses_its_facts_leaves_the_dashboard(spark, tables, output_
     assert [stored(output_dir, table, "min(year)") for table in TABLES[:3]] == [[(2022,)]] * 3
 
 
+def test_an_interrupted_refresh_is_redone_in_full(spark, tables, output_dir, monkeypatch):
+    def die_after_clearing(warehouse, table, rows):
+        warehouse.replace(table, rows.limit(0))
+        raise OSError("made up for the test")
+
+    dashboard_extract(spark, tables(**market()), output_dir=output_dir)
+    folder = tables(**market(revised=WEEKS[-1]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Warehouse, "replace_partitions", die_after_clearing)
+        dashboard_extract(spark, folder, output_dir=output_dir)
+    dashboard_extract(spark, folder, output_dir=output_dir)
+    assert stored(output_dir, "dashboard_weeks", "week_end") == [(week,) for week in WEEKS]
+
+
 def test_a_snapshot_replaces_the_one_before(spark, tables, output_dir):
     folder = tables(**market())
     for run_date in (WEEKS[5], WEEKS[9]):
