@@ -1,20 +1,22 @@
 """Groups of regions with a similar course of heating demand over the year."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.runtime import checkpoint_with
+from coldspot.runtime import checkpoint_with, run_together
 from coldspot.sources.star import Star
 from coldspot.tables import DEGREE_DAYS
 
 MONTHS = range(12)
 REGIONS_PER_TASK = 100_000
 MAX_ITERATIONS = 100
-ATTEMPTS = 10
+# K-means finds a local optimum, so the best of several starts is kept. The later sets of seeds are a fallback.
+SEEDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8))
 
 
 def climate_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
@@ -53,11 +55,12 @@ def _find_centres(profiles: DataFrame, count: int, clusters: int) -> list[list[f
     tasks = math.ceil(count / REGIONS_PER_TASK)
     arranged = profiles.repartition(tasks, "region_key").sortWithinPartitions("region_key")
     points = arranged.select(array_to_vector("profile").alias("features"))
-    for seed in range(ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS).fit(points)
-        if min(model.summary.clusterSizes) > 0:
-            return sorted((centre.tolist() for centre in model.clusterCenters()), key=_mildness)
-    raise ValueError(f"k-means left a cluster empty in all {ATTEMPTS} attempts")
+    for seeds in SEEDS:
+        starts = (partial(KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS).fit, points) for seed in seeds)
+        best = min(run_together(points.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+        if min(best.summary.clusterSizes) > 0:
+            return sorted((centre.tolist() for centre in best.clusterCenters()), key=_mildness)
+    raise ValueError("k-means left a cluster empty from every start")
 
 
 def _mildness(profile: list[float]) -> tuple:
