@@ -103,6 +103,4 @@ def _land_pulls(warehouse: Warehouse, feed: Feed, landing_dir: str | None) -> Da
 
 def _failures(pulls: DataFrame) -> DataFrame:
     failed = pulls.where(F.col("reason").isNotNull())
-    return FAILED_PULLS.conform(
-        failed.withColumnsRenamed({"stop_offset": "failed_offset", "records": "records_lost"})
-    )
+    return FAILED_PULLS.conform(failed.withColumnsRenamed({"stop_offset": "failed_offset", "records": "records_lost"}))

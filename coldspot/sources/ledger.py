@@ -1,7 +1,5 @@
 """The ledger of processed files, which makes loads incremental."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +40,9 @@ def new_or_changed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     spreads a path with very many entries over the cluster.
     """
     stamp = ("modification_time", "length")
-    accounting = (
-        F.struct(*(F.when(F.lit(given), F.col(name)).alias(name) for name, given in zip(stamp, choice, strict=True)))
-        for choice in product((True, False), repeat=len(stamp))
-    )
-    sought = files.select("path", F.struct("*").alias("file"), F.inline(F.array(*accounting)))
+    sought = files.select("path", F.struct("*").alias("file"))
+    for name in stamp:
+        sought = sought.withColumn(name, F.explode(F.array(F.col("file")[name], F.lit(None))))
     logged = entries(warehouse).select("path", *stamp, F.lit(True).alias("logged"))
     merged = [F.first(name, ignorenulls=True).alias(name) for name in ("file", "logged")]
     stamps = stack([sought, logged]).groupBy("path", *stamp).agg(*merged)

@@ -55,15 +55,14 @@ def parse_reports(files: DataFrame, weights: DataFrame, *extra: str) -> DataFram
     printed = _body_lines(with_sections(files), details)
     lines = lookup(printed, weights, ["archive", "state"], "left", salt_by="path", counted_in=files)
     counted = F.col("region_key").isNotNull()
-    number = parse_number(F.substring("line", STATE_WIDTH + 1, NUMBER_WIDTH))
-    typed = lines.where(counted | F.col("file").isNotNull()).withColumn("value", F.when(counted, number))
     state = F.struct("line_no", "state", "region_key", "population", "value")
-    reports = typed.groupBy("path").agg(
+    by_report = lines.where(counted | F.col("file").isNotNull()).groupBy("path")
+    reports = by_report.agg(
         F.first("file", ignorenulls=True).alias("file"),
         F.collect_list(F.when(counted, state)).alias("states"),
-        F.min(F.when(counted & F.col("value").isNull(), _fault("bad_number", "line_no", "line"))).alias("bad"),
+        F.min(F.when(counted, F.col("number_fault"))).alias("number_fault"),
     )
-    judged = reports.withColumn("verdict", F.coalesce("file.date_fault", "bad"))
+    judged = reports.withColumn("verdict", F.coalesce("file.date_fault", "number_fault"))
     return judged.select("path", "file.*", "states", "verdict.*").drop("date_fault")
 
 
@@ -89,7 +88,10 @@ def _unless_zero(place: Column) -> Column:
 
 
 def _body_lines(sections: DataFrame, details: tuple[str, ...]) -> DataFrame:
-    """One row per body line, and one for a file without any. A file's first row carries its details."""
+    """One row per body line, and one for a file without any.
+
+    These rows may be shuffled, so only a file's first carries its details, and only a faulty one its text.
+    """
     dated = sections.withColumn("date_text", F.get("lines", F.col("date_line") - 1))
     date_fault = F.when(F.col("date_line").isNull(), _fault("no_date_line", "date_line", "date_text")).when(
         F.col("date").isNull(), _fault("bad_date", "date_line", "date_text")
@@ -99,13 +101,15 @@ def _body_lines(sections: DataFrame, details: tuple[str, ...]) -> DataFrame:
     lines = with_column_once(dated, "file", file).select(
         "path", "archive", "file", "start_line", F.posexplode_outer(body).alias("index", "line")
     )
-    return lines.select(
+    number = parse_number(F.substring("line", STATE_WIDTH + 1, NUMBER_WIDTH))
+    return lines.withColumns({"line_no": F.col("start_line") + F.col("index"), "value": number}).select(
         "path",
         "archive",
         F.when(F.coalesce("index", F.lit(0)) == 0, F.col("file")).alias("file"),
-        (F.col("start_line") + F.col("index")).alias("line_no"),
+        "line_no",
         strip(F.substring("line", 1, STATE_WIDTH)).alias("state"),
-        "line",
+        "value",
+        F.when(F.col("value").isNull(), _fault("bad_number", "line_no", "line")).alias("number_fault"),
     )
 
 
