@@ -24,7 +24,7 @@ def responses(fetches: DataFrame) -> DataFrame:
     """
     markup = F.when(succeeded() & F.col("body").rlike("<[aA]"), F.col("body"))
     judged = fetches.withColumns({"usable": succeeded(), "body": markup}).drop("fetched_at")
-    latest = spread(last_wins(judged, ["url"], ["fetch_id"]), "url")
+    latest = spread(last_wins(judged, ["url"], ["fetch_id"]), "fetch_id")
     return latest.withColumn("links", html_links("body")).drop("body")
 
 

@@ -36,6 +36,14 @@ def test_jobs_stay_in_the_jvm_and_within_their_shuffles(spark, odd_dir, no_broad
     assert len(re.findall(r"\bExchange \w+partitioning", plan)) <= SHUFFLES[name]
 
 
+@pytest.mark.parametrize(
+    ("name", "parser"),
+    [("parse_feed_files", "from_json"), ("parse_report_states", "split"), ("extract_listing_links", "extract_links")],
+)
+def test_raw_text_is_parsed_once(spark, odd_dir, name, parser):
+    assert plan_of(JOBS[name](spark, odd_dir)).count(f"{parser}(") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "GreaterThanOrEqual(period,1997-01-07)" in plan_of(JOBS["series_range_extract"](spark, odd_dir))
     assert "obs_id" not in plan_of(JOBS["primary_key_violations"](spark, odd_dir))
