@@ -4,7 +4,6 @@ import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +62,7 @@ class Warehouse:
         """The table, or only some years of a dated table. Other years' folders are not opened."""
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
         if years is not None:
-            year = F.col("year") if "year" in rows.columns else F.year(table.dated_by)
-            rows = rows.where(year.isin(*years))
+            rows = rows.where(_is_among("year" if "year" in rows.columns else f"year({table.dated_by})", years))
         return rows.select(*table.columns)
 
     def read_or_empty(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
@@ -118,7 +116,7 @@ class Warehouse:
     def prepare(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> Upsert:
         """First half of an upsert: merge the rows with the stored months that they fall in, but store nothing."""
         rows, months = checkpoint_with(rows, F.collect_set(F.trunc(table.dated_by, "month")))
-        in_scope = _in_months(table, months)
+        in_scope = _is_among(f"trunc({table.dated_by}, 'month')", [f"date '{month}'" for month in months])
         stored = self.read_or_empty(table, {month.year for month in months}).where(in_scope)
 
         changed_years = F.collect_set(F.when(is_change(), F.year(table.dated_by)))
@@ -136,7 +134,7 @@ class Warehouse:
         if not years:
             return
         if self._is_written(table):
-            parts = [upsert.rows.where(F.year(table.dated_by).isin(*years)), self._out_of_scope(upsert, years)]
+            parts = [upsert.rows.where(_is_among(f"year({table.dated_by})", years)), self._out_of_scope(upsert, years)]
         else:
             parts = [upsert.rows, _gathered(table, self._out_of_scope(upsert))]
         self._swap_in(table, stack(parts))
@@ -186,10 +184,10 @@ def checkpoint_years(table: Table, rows: DataFrame) -> tuple[DataFrame, frozense
     return rows, frozenset(years)
 
 
-def _in_months(table: Table, months: Collection[date]) -> Column:
-    """Whether a row's date lies in one of the months that start on these days; never null."""
-    starts = ", ".join(f"date '{month}'" for month in months) or "null"
-    return F.expr(f"(trunc(`{table.dated_by}`, 'month') in ({starts})) is true")
+def _is_among(expression: str, literals: Collection[int | str]) -> Column:
+    """Like ``isin`` on SQL text, but never null, and quick to build for hundreds of values."""
+    listed = ", ".join(map(str, literals))
+    return F.expr(f"{expression} is not null and {expression} in ({listed})") if literals else F.lit(False)
 
 
 def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:
