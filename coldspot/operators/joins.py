@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldspot.runtime import broadcast_limit, checkpoint_with, estimated_bytes, parallel_tasks
+from coldspot.runtime import broadcast_limit, checkpoint_with, estimated_bytes, shuffle_partitions
 
 # A hot key is cut into pieces of this fraction of a task's even share, so that hashing can level them out.
 SLICES_PER_TASK = 8
@@ -60,7 +60,7 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
     There cannot be more such keys than slices, so the result is safe to broadcast whatever the data.
     """
-    slices = SLICES_PER_TASK * parallel_tasks(rows.sparkSession)
+    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     counted, total = checkpoint_with(rows.groupBy(key).count(), F.sum("count"))
     slice_rows = max((total or 0) / slices, 1)
     return counted.select(key, F.ceil(F.col("count") / slice_rows).cast("int").alias("salts")).where("salts > 1")

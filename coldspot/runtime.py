@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Below this many stored bytes per core, a scan may have fewer row groups than there are cores.
 SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
+MAX_TASKS_PER_CORE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,9 +66,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if small else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallel_tasks(spark: SparkSession) -> int:
-    """A fixed task count for stages whose cost is not in their bytes, which adaptive execution would merge."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """A few tasks per core, for stages whose cost is not in their bytes, which adaptive execution would merge."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(shuffle_partitions(spark), cores * MAX_TASKS_PER_CORE))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
