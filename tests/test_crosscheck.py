@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from coldspot import crosscheck
 from coldspot.cli import find_jobs
@@ -60,6 +61,19 @@ def test_odd_tables_without_broadcasts(odd_results, odd_dir, name):
     assert_matches_sql(odd_results[name].result(), name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["scheduled_refresh", "incremental_price_refresh", "paged_export"])
+def test_tasks_that_fail_after_doing_their_work_change_nothing(spark, odd_dir, monkeypatch, name):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(rows.mapInArrow(fail_first_attempt, rows.schema)))
+    assert_matches_sql(JOBS[name](spark, odd_dir).toArrow(), name, odd_dir)
+
+
 @pytest.mark.parametrize("name", ["region_snapshot", "storage_weekly_change"])
 def test_storage_with_a_reading_on_every_day(spark, tables, name):
     readings = [(f"2026-03-{number:02}", number**2, 1) for number in range(1, 31)]
