@@ -45,8 +45,15 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    key = on[0]
-    hot = F.broadcast(hot_keys(rows if counted_in is None else counted_in, key))
+    hot = hot_keys(rows if counted_in is None else counted_in, on[0])
+    return salted_join(rows, table, on, how, hot=hot, salt_by=salt_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, hot: DataFrame, salt_by: str
+) -> DataFrame:
+    """Inner or left join in which each key of the small frame ``hot`` is spread over its number of ``salts``."""
+    key, hot = on[0], F.broadcast(hot)
     salts = F.coalesce("salts", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     salt = F.when(F.col(key).isNull(), F.col("_salt")).otherwise(F.pmod("_salt", salts))
@@ -60,9 +67,14 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
     There cannot be more such keys than slices, so the result is safe to broadcast whatever the data.
     """
-    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     counted, total = checkpoint_with(rows.groupBy(key).count(), F.sum("count"))
-    slice_rows = max((total or 0) / slices, 1)
+    return hot_among(counted, key, total or 0)
+
+
+def hot_among(counted: DataFrame, key: str, total: int) -> DataFrame:
+    """``hot_keys`` for keys that come with their ``count``, which adds up to ``total``."""
+    slices = SLICES_PER_TASK * shuffle_partitions(counted.sparkSession)
+    slice_rows = max(total / slices, 1)
     return counted.select(key, F.ceil(F.col("count") / slice_rows).cast("int").alias("salts")).where("salts > 1")
 
 

@@ -51,7 +51,7 @@ class Landing:
         self.folder = str(folder or f"{warehouse.output_dir}/raw").rstrip("/")
         self._tasks = parallel_tasks(self.spark)
         self._location = Location(self.spark, self.folder)
-        self._uri = re.sub(r"\As3[an]:", "s3:", self._location.uri())
+        self._uri = self._location.uri()
 
     def write(self, rows: DataFrame, names: Sequence[Column | str], text: Column, *order: str) -> DataFrame:
         """Land ``text`` under the folder and file ``names``, and describe the files written.

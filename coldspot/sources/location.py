@@ -1,5 +1,7 @@
 """Paths on any file system that the session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
@@ -26,7 +28,12 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The address under which tasks reach this place through Arrow's file systems."""
+        return re.sub(r"\As3[an]:", "s3:", self._files.makeQualified(self._path).toUri().toASCIIString())
+
+    def remove(self) -> None:
+        """Delete a scratch folder that the caller has just made."""
+        self._files.delete(self._path, True)
 
     def rename_to(self, target: "Location") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
