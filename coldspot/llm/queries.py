@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.llm.bpe import encode_documents
-from coldspot.llm.corpus import read_documents, whole_text
+from coldspot.llm.corpus import read_documents, read_embeddings, whole_text
 from coldspot.llm.exact_copies import find_exact_copies
 from coldspot.llm.lines import drop_repeated_lines
 from coldspot.llm.mixing import mix_sources
+from coldspot.llm.near_copies import find_near_copies
+from coldspot.llm.passages import drop_repeated_passages
 from coldspot.llm.shards import write_training_shards
+from coldspot.llm.similar_vectors import find_similar_vectors
 from coldspot.llm.vocabulary import load_vocabulary
 from coldspot.runtime import shared_folder
 
@@ -54,6 +57,46 @@ GROUP BY doc_id
 """
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard index of 0.75. The smallest id of a group stays."""
+    return find_near_copies(read_documents(spark, data_dir))
+
+
+MINHASH_DEDUP_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
+        AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)),
+reach AS (SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reach JOIN sizes USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each text the passages of 50 words or more that a document with a smaller id has, or nearly has."""
+    cleaned = drop_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    n_removed = F.size("removed").cast("long").alias("n_passages_removed")
+    return cleaned.select("doc_id", n_removed, "n_chars_removed", "removed", "text")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that a cosine of 0.95 links. The smallest id of a group stays."""
+    return find_similar_vectors(read_embeddings(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str, *, smoothing: float = 0.5, seed: int = 0) -> DataFrame:
     """Resample the corpus at its own size, with shares that follow a power of each source's size, and shuffle it."""
     return mix_sources(read_documents(spark, data_dir), smoothing=smoothing, seed=seed)

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.operators.joins import hot_among, salted_join
-from coldspot.runtime import broadcast_limit, checkpoint_with, session_settings
+from coldspot.runtime import broadcast_limit, checkpoint_with, estimated_bytes, session_settings
+
+# Spark cuts no scan finer than this, so a smaller share per core leaves cores idle.
+_SMALLEST_SPLIT = 4 << 20
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
@@ -25,6 +28,12 @@ def store(rows: DataFrame) -> DataFrame:
     return store_with(rows, F.count("*"))[0]
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out by ``key`` an input that is too small for its scan to occupy the cores. Others are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+
+
 def attach(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner", *, salt_by: str) -> DataFrame:
     """Join rows to ``totals``, which has one row per ``key`` and the ``count`` of that key's rows.
 
