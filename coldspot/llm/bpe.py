@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from coldspot.llm.batches import as_bytes, cut_bytes, flat_bytes, small_batches
 from coldspot.llm.corpus import whole_text
+from coldspot.llm.stages import on_all_cores
 from coldspot.llm.vocabulary import Vocabulary, from_letters, to_letters
 from coldspot.runtime import ship_with_tasks
 
@@ -35,7 +36,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool =
     pass through unless they have the name of a result. No rows give no rows.
     """
     added = ["token_ids", "decoded"] if decode else ["token_ids"]
-    texts = docs.drop(*added).withColumn("text", whole_text())
+    texts = on_all_cores(docs.drop(*added).withColumn("text", whole_text()), "doc_id")
     schema = texts.drop("text").withColumns(dict.fromkeys(added, F.lit(None).cast("binary"))).schema
     encoded = texts.mapInArrow(partial(_encode_batches, vocabulary, decode), schema)
     return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))

@@ -5,22 +5,29 @@ Where SQL can state a job's result, an independent DuckDB statement stands besid
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.llm.bpe import encode_documents
-from coldspot.llm.corpus import read_documents, read_embeddings, whole_text
+from coldspot.llm.corpus import read_documents, read_embeddings, read_labels, whole_text
 from coldspot.llm.exact_copies import find_exact_copies
 from coldspot.llm.lines import drop_repeated_lines
 from coldspot.llm.mixing import mix_sources
 from coldspot.llm.near_copies import find_near_copies
 from coldspot.llm.passages import drop_repeated_passages
+from coldspot.llm.quality import fit_quality, score_quality
 from coldspot.llm.shards import write_training_shards
 from coldspot.llm.similar_vectors import find_similar_vectors
+from coldspot.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from coldspot.llm.vocabulary import load_vocabulary
 from coldspot.runtime import shared_folder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
+# A document is held out from learning if the CRC-32 of its id, divided by the first number, leaves the second.
+QUALITY_FOLD = 3, 1
+TOXICITY_FOLD = 4, 2
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +104,26 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_similar_vectors(read_embeddings(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for quality, having learned only from the labels outside the held-out third."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~_held_out(*QUALITY_FOLD)))
+    return score_quality(docs, model).select(*_prediction(QUALITY_FOLD, QUALITY_THRESHOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity. ``predicted`` uses one threshold for all, ``rejected`` that of the language."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.select(*_prediction(TOXICITY_FOLD, TOXICITY_THRESHOLD), "threshold", "rejected")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit on a folder's labels outside the held-out quarter."""
+    labels = read_labels(spark, data_dir, "toxic").where(~_held_out(*TOXICITY_FOLD))
+    return fit_toxicity(read_documents(spark, data_dir), labels, threshold=TOXICITY_THRESHOLD)
+
+
 def source_mix(spark: SparkSession, data_dir: str, *, smoothing: float = 0.5, seed: int = 0) -> DataFrame:
     """Resample the corpus at its own size, with shares that follow a power of each source's size, and shuffle it."""
     return mix_sources(read_documents(spark, data_dir), smoothing=smoothing, seed=seed)
@@ -122,3 +149,12 @@ def training_shards(
     folder = output_dir or f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
     vocabulary = load_vocabulary(VOCABULARY, tokenizer_dir)
     return write_training_shards(read_documents(spark, data_dir), vocabulary, folder, key=key)
+
+
+def _held_out(folds: int, remainder: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+def _prediction(fold: tuple[int, int], threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", _held_out(*fold).alias("held_out"), "score", predicted.alias("predicted")]
