@@ -40,8 +40,8 @@ def find_exact_copies(
 
     salted = texts.join(F.broadcast(hot_keys(texts, "hash")), "hash", "left")
     salted = salted.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
-    ranged = salted.repartitionByRange("leading", "hash", "salt")
-    stretches = _runs_of_equals(ranged, ["leading", "hash", "salt"], preferred)
+    place = ["leading", "hash", "salt"]
+    stretches = _runs_of_equals(salted.repartitionByRange(*place), place, preferred)
     is_split = F.col("salt").isNotNull() & F.col("kept")
     stretches = store(
         stretches.withColumns({"text_sha256": F.sha2("content", 256), "content": F.when(is_split, F.col("content"))})
@@ -50,9 +50,9 @@ def find_exact_copies(
     # There are at most two of these for each slice of a task, which makes them safe to broadcast.
     firsts = stretches.where(is_split).withColumnRenamed("run", "stretch")
     whole = _runs_of_equals(firsts, ["leading", "hash"], preferred).select(
-        "hash", "salt", F.col("stretch").alias("run"), F.struct("keep_id", "size", "kept").alias("whole")
+        *place, F.col("stretch").alias("run"), F.struct("keep_id", "size", "kept").alias("whole")
     )
-    return stretches.join(F.broadcast(whole), ["hash", "salt", "run"], "left").select(
+    return stretches.join(F.broadcast(whole), [*place, "run"], "left").select(
         "doc_id",
         F.coalesce("whole.keep_id", "keep_id").alias("keep_id"),
         F.coalesce("whole.size", "size").alias("group_size"),
