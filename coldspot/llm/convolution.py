@@ -18,14 +18,16 @@ ship_with_tasks(__name__)
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 EMBEDDING_SIZE = 8
+# Max pooling keeps this many responses of a filter, which tells a stray match from a repeated one.
+MAXIMA = 2
 # A word's embedding is the sum over these many of its leading bytes, so unseen forms of a known stem still count.
 STEMS = (None, 7, 5, 4)
 MAX_EMBEDDINGS = (1 << 16) - 1
 
 _REACH = max(WIDTHS)
 _COMMON_SHARE = 0.02
-# A stem's association is shrunk as if this many more texts had said nothing about it.
-_DOUBT = 3
+# A text speaks for a stem once for each of its different words with that stem, up to this often.
+_VOTES_PER_TEXT = 3
 _WORDS_AT_ONCE = 1 << 13
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode() + b"\0", b" " * (len(string.punctuation) + 1))
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
@@ -62,10 +64,10 @@ class WordSequence:
 
 
 class ConvolutionalClassifier:
-    """Each filter slides over the whole text and keeps its strongest response; a logistic unit weighs those.
+    """Each filter slides over the whole text and keeps its strongest responses; a logistic unit weighs those.
 
-    Max pooling lets one word or phrase decide, however long the text is. It also means that only one position per
-    filter learns from a text, and rare words would hardly ever be that position. So the first coordinate of each
+    Max pooling lets one word or phrase decide, however long the text is. It also means that only the strongest
+    positions learn from a text, and rare words would hardly ever be among them. So the first coordinate of each
     embedding starts at the stem's association with label 1, and one filter of each width starts out reading it.
     """
 
@@ -78,7 +80,8 @@ class ConvolutionalClassifier:
         self._spans = (np.arange(_REACH) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
         self.filters = random.normal(0, 0.2, (filters, _REACH, EMBEDDING_SIZE)) * self._spans
         self.filters[::FILTERS_PER_WIDTH, 0, 0] = 1
-        self.weights = np.where(np.arange(filters) % FILTERS_PER_WIDTH == 0, 2.5, 0.2)
+        self.weights = np.full((filters, MAXIMA), 0.1)
+        self.weights[::FILTERS_PER_WIDTH] = 1.25
         self.bias = np.array([-4.0])
 
     @classmethod
@@ -100,7 +103,7 @@ class ConvolutionalClassifier:
             words = WordSequence.of(texts[part])
             vectors = self.embeddings[self._rows(words.hashes)].sum(axis=1)
             pooled = np.array([self._pooled(vectors, codes) for codes in words.texts()])
-            logits.append(pooled @ self.weights + self.bias)
+            logits.append(self._logits(pooled))
         return logistic(np.concatenate(logits))
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
@@ -113,49 +116,71 @@ class ConvolutionalClassifier:
         return sum(self.filters[:, shift] @ vectors[shift : shift + count].T for shift in range(_REACH))
 
     def _pooled(self, vectors: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        stretches = (codes[start : start + _WORDS_AT_ONCE + _REACH - 1] for start in range(0, len(codes), _WORDS_AT_ONCE))
-        strongest = (self._responses(vectors[part]).max(axis=1) for part in stretches if len(part) >= _REACH)
-        return np.maximum.reduce([np.zeros(len(self.weights)), *strongest])
+        """Each filter's strongest responses in rising order, or zero where they are not positive."""
+        pooled = np.zeros(self.weights.shape)
+        for start in range(0, len(codes) - _REACH + 1, _WORDS_AT_ONCE):
+            responses = self._responses(vectors[codes[start : start + _WORDS_AT_ONCE + _REACH - 1]])
+            pooled = np.sort(np.hstack([pooled, _strongest(responses)[1]]))[:, -MAXIMA:]
+        return pooled
+
+    def _logits(self, pooled: np.ndarray) -> np.ndarray:
+        return (pooled * self.weights).sum(axis=(1, 2)) + self.bias
 
     def _learn(self, texts: list[np.ndarray], labels: np.ndarray, *steps: Adagrad) -> None:
         """One step on the log loss. The gradient of a maximum reaches only the words at which it is taken."""
         unknown = len(self.stems)
-        winners = np.full((len(texts), len(self.weights), _REACH, len(STEMS)), unknown)
+        winners = np.full((len(texts), *self.weights.shape, _REACH, len(STEMS)), unknown)
+        pooled = np.zeros(winners.shape[:3])
         for number, rows in enumerate(texts):
             if len(rows) >= _REACH:
-                vectors = sum(self.embeddings.take(stem, axis=0) for stem in rows.T)
-                winners[number] = rows[self._responses(vectors).argmax(axis=1)[:, None] + np.arange(_REACH)]
-        windows = self.embeddings[winners].sum(axis=3)
-        pooled = np.maximum(np.einsum("tfwe,fwe->tf", windows, self.filters), 0)
-        errors = logistic(pooled @ self.weights + self.bias) - labels
-        at_filters = np.outer(errors, self.weights) * (pooled > 0)
-
+                places, values = _strongest(self._responses(sum(self.embeddings.take(stem, axis=0) for stem in rows.T)))
+                winners[number], pooled[number] = rows[places[..., None] + np.arange(_REACH)], np.maximum(values, 0)
+        errors = logistic(self._logits(pooled)) - labels
+        at_maxima = errors[:, None, None] * self.weights * (pooled > 0)
+        at_filters = np.einsum("tfm,tfmwe->fwe", at_maxima, self.embeddings[winners].sum(axis=-2))
+        at_words = np.einsum("tfm,fwe->tfmwe", at_maxima, self.filters)
         touched, places = np.unique(winners, return_inverse=True)
         at_stems = np.zeros((len(touched), EMBEDDING_SIZE))
-        np.add.at(at_stems, places.reshape(winners.shape), (at_filters[:, :, None, None] * self.filters)[:, :, :, None])
+        np.add.at(at_stems, places.reshape(winners.shape), at_words[..., None, :])
+
         embedding_step, filter_step, weight_step, bias_step = steps
         embedding_step.step(at_stems * (touched != unknown)[:, None], touched)
-        filter_step.step(np.einsum("tf,tfwe->fwe", at_filters, windows) * self._spans)
-        weight_step.step(errors @ pooled)
+        filter_step.step(at_filters * self._spans)
+        weight_step.step(np.tensordot(errors, pooled, 1))
         bias_step.step(errors.sum(keepdims=True))
 
 
+def _strongest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's maxima, in rising order. This uses up ``responses``."""
+    rows = np.arange(len(responses))
+    places, values = np.empty((len(rows), MAXIMA), int), np.empty((len(rows), MAXIMA))
+    for rank in reversed(range(MAXIMA)):
+        places[:, rank] = best = responses.argmax(axis=1)
+        values[:, rank], responses[rows, best] = responses[rows, best], -np.inf
+    return places, values
+
+
 def _choose_stems(sequences: list[WordSequence], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes that get an embedding, and from 0 to 1 how strongly each points to label 1.
 
     A stem qualifies if it is common, or leans to label 1 more than chance explains among equally frequent stems.
     The rare others could only help to memorise the sample, and leaving them out keeps them from sharing a row.
     """
-    in_texts = [np.unique(words.hashes[codes[: 1 - _REACH]]) for words in sequences for codes in words.texts()]
+    votes = [_votes(words.hashes[np.unique(codes[: 1 - _REACH])]) for words in sequences for codes in words.texts()]
     nothing = np.zeros(0, np.uint64)
-    stems, texts = np.unique(np.concatenate([nothing, *in_texts]), return_counts=True)
-    marked = np.concatenate([nothing, *(found for found, label in zip(in_texts, labels) if label)])
+    stems, counts = np.unique(np.concatenate([nothing, *votes]), return_counts=True)
+    marked = np.concatenate([nothing, *(found for found, label in zip(votes, labels) if label)])
     base = (labels.sum() + 0.5) / (len(labels) + 1)
-    share = np.clip(np.bincount(np.searchsorted(stems, marked), minlength=len(stems)) / texts, base, 1 - 1e-9)
-    surprise = texts * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
-    rivals = len(texts) - np.searchsorted(np.sort(texts), texts)
+    share = np.clip(np.bincount(np.searchsorted(stems, marked), minlength=len(stems)) / counts, base, 1 - 1e-9)
+    surprise = counts * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
+    rivals = len(counts) - np.searchsorted(np.sort(counts), counts)
     lean = (share - base) / (1 - base)
-    association = np.where(surprise > np.log(rivals), lean**2 * texts / (texts + _DOUBT), 0)
-    chosen = np.flatnonzero((association > 0) | (texts >= max(_COMMON_SHARE * len(labels), 10)))
-    chosen = np.sort(chosen[np.lexsort((-texts[chosen], -association[chosen]))[:MAX_EMBEDDINGS]])
+    association = np.where(surprise > np.log(rivals), lean**2 * counts / (counts + _VOTES_PER_TEXT), 0)
+    chosen = np.flatnonzero((association > 0) | (counts >= max(_COMMON_SHARE * len(labels), 10)))
+    chosen = np.sort(chosen[np.lexsort((-counts[chosen], -association[chosen]))[:MAX_EMBEDDINGS]])
     return stems[chosen], association[chosen]
+
+
+def _votes(stems: np.ndarray) -> np.ndarray:
+    distinct, counts = np.unique(stems, return_counts=True)
+    return np.repeat(distinct, np.minimum(counts, _VOTES_PER_TEXT))
