@@ -1,5 +1,6 @@
 """The links of an HTML page. Untidy markup and entities need a real tokenizer, so this runs in Python."""
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -10,6 +11,9 @@ from coldspot.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Python refuses to read very long numbers. Eight digits are already beyond Unicode, so more make no difference.
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class _LinkCollector(HTMLParser):
     """Gathers anchors with an ``href``. An unclosed one ends where the next begins."""
@@ -28,6 +32,15 @@ class _LinkCollector(HTMLParser):
             if hrefs:
                 self.links.append((hrefs[0], self.open_text))
 
+    def handle_startendtag(self, tag, attrs):
+        """As in a browser, a closing slash does not end an anchor."""
+        if tag == "a":
+            self.handle_starttag(tag, attrs)
+
+    def parse_marked_section(self, i, report=True):
+        """HTML has no ``<![...]>`` sections, so whatever starts like one is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_endtag(self, tag):
         self.in_script = False
         if tag == "a":
@@ -40,7 +53,7 @@ class _LinkCollector(HTMLParser):
 
 def _page_links(page: str) -> list[tuple[str, str]]:
     collector = _LinkCollector()
-    collector.feed(page)
+    collector.feed(_DECIMAL_ENTITY.sub(r"&#\1", page))
     collector.close()
     return [(href, "".join(text)) for href, text in collector.links]
 

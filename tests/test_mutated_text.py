@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+from coldspot.plans.ingest.archives import extract_listing_links
 from coldspot.plans.ingest.history import backfill_gas_price
 from coldspot.plans.parse.feed_files import feed_schema_drift, parse_feed_files, quarantine_feed_files
 from coldspot.plans.parse.report_files import parse_report_states
@@ -22,6 +23,8 @@ JSON_PIECES += ["null", "true", '""', '"value":', '"value": 2,', "\\u0030", "\\n
 JSON_TYPES = {str: "string", Decimal: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 REPORT = report_text("MAR  7, 2026", ("OHIO", 120), ("ÎLE", "-1.5"), ("TEXAS", "M")) + "OHIO                  7"
 REPORT_PIECES = [*" \t\r\n\x0b\x0c\x00\x1c\x85\xa0\U0001f525.,-e09", "\r\n", "REGION\n", "ALABAMA", "LAST DATE"]
+PAGE = '<!DOCTYPE html><!-- <a href="no"> --><script>"<a>"</script><A HREF=1998/>1998&#47;</A><a href=\'w\'>w&amp;x</a>'
+PAGE_PIECES = [*"<>/!?[]-=&#;'\" \n\x00é", "<![", "<![x]>", "]]>", "<!--", "<?", "</", "&#x", "&#" + "1" * 4400, "<a"]
 SPACE = " \t\r\n\x0b\x0c"
 
 
@@ -138,3 +141,10 @@ def test_reports(spark, tables):
     )
     expected = sorted((path, *state) for path, text in texts.items() for state in read_report(text))
     assert rows_of(parse_report_states(spark, folder), "path", "line_no", "state", "value", "date") == expected
+
+
+def test_listings(spark, tables):
+    pages = [f'<a href="first">first</a>{text}' for text in mutations(PAGE, PAGE_PIECES).values()]
+    folder = tables(archive_fetches=[(n, "a", f"{n}/", False, 200, "2026-03-27", page) for n, page in enumerate(pages)])
+    links = Counter(rows_of(extract_listing_links(spark, folder), "href", "link_text"))
+    assert links["first", "first"] == CASES and links["w", "w&x"] > CASES / 2
