@@ -84,6 +84,39 @@ def member_verbatim(document: Column, *path: str) -> Column:
     return cut_out(document)
 
 
+def exact_fields(text: Column, *names: str) -> Column:
+    """The named fields of an array of objects, as an array of structs of variants; null if it is anything else.
+
+    This is for the rare text that Spark's parser refuses or misreads although it is valid. Numbers other than zero
+    come back as strings of their exact digits, and arrays and objects as ``true``.
+    """
+
+    @F.arrow_udf("array<array<string>>")
+    def read_exactly(texts: pa.Array) -> pa.Array:
+        return pa.array([_scalar_fields(text, names) for text in texts.to_pylist()], pa.list_(pa.list_(pa.string())))
+
+    def as_variants(fields: Column) -> Column:
+        return F.struct(*(F.try_parse_json(fields[place]).alias(name) for place, name in enumerate(names)))
+
+    return F.transform(read_exactly(text), as_variants)
+
+
+def _scalar_fields(text: str | None, names: tuple[str, ...]) -> list[list[str | None]] | None:
+    def number(digits: str) -> str | int:
+        return digits if re.fullmatch(_NONZERO_NUMBER_TOKEN, digits) else 0
+
+    def scalar(value: object) -> str:
+        return "true" if isinstance(value, list | dict) else json.dumps(value)
+
+    try:
+        elements = text and json.loads(text, parse_int=number, parse_float=number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(elements, list) or not all(isinstance(element, dict) for element in elements):
+        return None
+    return [[scalar(element[name]) if name in element else None for name in names] for element in elements]
+
+
 def _find_member(document: str, position: int, path: tuple[str, ...]) -> tuple[str | None, int]:
     """The text at ``path`` within the object that starts at ``position``, and where that object ends."""
     read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode

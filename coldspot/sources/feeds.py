@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.functions.binding import let, with_column_once
-from coldspot.functions.json_text import mark_strings, marked_type, parse_objects, quote_numbers
+from coldspot.functions.json_text import exact_fields, mark_strings, marked_type, parse_objects, quote_numbers
 from coldspot.functions.text import parse_feed_date, parse_number
 
 # Variants keep apart what strings would merge: an absent field and null, 0 and "0".
 ELEMENT_SCHEMA = "struct<period: variant, value: variant>"
+# An escaped lower-case letter, which may hide a field's name from the quoting of numbers.
+_ESCAPED_LETTER = r"\\u00[67]"
 
 
 def parse_feeds(files: DataFrame) -> DataFrame:
@@ -23,8 +25,11 @@ def parse_feeds(files: DataFrame) -> DataFrame:
     ``readings`` lists the non-blank elements as ``element_no``, ``date`` and ``value``. ``reason`` is null
     for a sound file; otherwise ``position`` and ``bad_elements`` locate and count the faulty elements.
     """
-    readings, verdict = _parser()
-    return with_column_once(files, "readings", readings).drop("content").select("*", F.inline(F.array(verdict)))
+    elements, readings, verdict = _parser()
+    read = with_column_once(files, "elements", elements)
+    in_doubt = read.withColumn("content", F.when(F.col("elements").isNull(), F.col("content")))
+    typed = with_column_once(in_doubt, "readings", readings).drop("content", "elements")
+    return typed.select("*", F.inline(F.array(verdict)))
 
 
 def accepted_readings(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -53,11 +58,15 @@ def field_types(files: DataFrame) -> DataFrame:
 
 
 @cache
-def _parser() -> tuple[Column, Column]:
-    """A file's readings and the verdict on them. Built once, since a stream needs them for every batch."""
-    elements = parse_objects(quote_numbers(F.col("content"), "value"), ELEMENT_SCHEMA)
-    readings = F.array_compact(F.transform(elements, _reading))
-    return readings, F.when(_is_sound(F.col("readings")), None).otherwise(_gravest_fault(F.col("readings")))
+def _parser() -> tuple[Column, Column, Column]:
+    """A file's elements, its readings and the verdict on them. Built once, since a stream needs them for every batch.
+
+    Only a file that the quick reading refuses, or might misread, gets an exact one in Python.
+    """
+    content = F.col("content")
+    quick = F.when(~content.rlike(_ESCAPED_LETTER), parse_objects(quote_numbers(content, "value"), ELEMENT_SCHEMA))
+    readings = F.array_compact(F.transform(F.coalesce("elements", exact_fields(content, "period", "value")), _reading))
+    return quick, readings, F.when(_is_sound(F.col("readings")), None).otherwise(_gravest_fault(F.col("readings")))
 
 
 def _reading(element: Column, index: Column) -> Column:

@@ -131,3 +131,22 @@ def test_a_report_is_rejected_with_its_offending_line(spark, tables, output_dir)
     ]
     assert rows_of(rejected, "path", "reason", "line_no", "line") == expected
     assert stored(output_dir, "quarantined_files", "path, reason, position") == [row[:3] for row in expected]
+
+
+def test_valid_json_that_the_quick_parser_cannot_take_is_read_exactly(spark, tables):
+    sound = '{"period": "2026-03-02", "value": 1.5'
+    files = feeds(
+        blank=f'[{{"period": null, "value": {{"a": 1, "a": 2}}}}, {sound}}}]',
+        deep=f'[{sound}, "other": {"[" * 1001}{"]" * 1001}}}]',
+        escaped='[{"period": "2026-03-02", "v\\u0061lue": 123456789012.123456e0}, {"period": "x", "v\\u0061lue": 0e5}]',
+        long=f'[{sound}, "other": {"7" * 5000}}}]',
+        object=with_values('{"a": 1, "a": 2}'),
+    )
+    folder = tables(feed_files=files)
+    assert rows_of(quarantine_feed_files(spark, folder), "path", "reason") == [("object", "bad_number")]
+    assert rows_of(parse_feed_files(spark, folder), "path", "element_no", "value") == [
+        ("blank", 2, 1.5),
+        ("deep", 1, 1.5),
+        ("escaped", 1, Decimal("123456789012.123456")),
+        ("long", 1, 1.5),
+    ]
