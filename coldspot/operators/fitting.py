@@ -68,6 +68,8 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float | No
         if gradient == 0 or error - floor <= _TOLERANCE * abs(error):
             break
         falling, rising = (touching, rising) if gradient < 0 else (falling, touching)
+    else:
+        raise ArithmeticError(f"the line of least absolute deviations was not found in {_MAX_STEPS} steps")
     residuals = y - slope * x
     intercept = np.median(residuals)
     return intercept, slope, np.abs(residuals - intercept).sum()

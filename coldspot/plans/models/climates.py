@@ -14,7 +14,7 @@ from coldspot.tables import DEGREE_DAYS
 
 MONTHS = range(12)
 REGIONS_PER_TASK = 100_000
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 # K-means finds a local optimum, so the best of several starts is kept. The later sets of seeds are a fallback.
 SEEDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8))
 
@@ -58,9 +58,9 @@ def _find_centres(profiles: DataFrame, count: int, clusters: int) -> list[list[f
     for seeds in SEEDS:
         starts = (partial(KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS).fit, points) for seed in seeds)
         best = min(run_together(points.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
-        if min(best.summary.clusterSizes) > 0:
+        if best.summary.numIter < MAX_ITERATIONS and min(best.summary.clusterSizes) > 0:
             return sorted((centre.tolist() for centre in best.clusterCenters()), key=_mildness)
-    raise ValueError("k-means left a cluster empty from every start")
+    raise ArithmeticError("from every start, k-means left a cluster empty or did not converge")
 
 
 def _mildness(profile: list[float]) -> tuple:

@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 from coldspot.functions.dates import in_winter
 from coldspot.functions.stats import clamp, pair_sums, pooled_pearson
 from coldspot.operators.timeseries import days_away, timeline
-from coldspot.runtime import parallel_tasks
+from coldspot.runtime import checkpoint_with, parallel_tasks
 from coldspot.settings import HOLDOUT_START
 from coldspot.sources.star import Star
 
 VARIABLES = ("degree_days", "draw", "price")
 LINKS = (("degree_days", "draw"), ("degree_days", "price"), ("draw", "price"))
-TRANSFORMATIONS = ("level", "weekly_change", "seasonal_anomaly")
+TRANSFORMATIONS = ("level", "clipped_level", "weekly_change", "seasonal_anomaly")
 SEASONS = ("all_year", "winter", "summer")
 
 # Every predictor, response and transformation. Until the last step a trial is known by its place in this list.
 TRIALS = [(*link, transformation) for link in LINKS for transformation in TRANSFORMATIONS]
 
-# Draws are cut off this many interquartile ranges beyond the quartiles, to tame slipped digits.
+# A clipped level is cut off this many interquartile ranges beyond the quartiles, to tame slipped digits.
 FENCE = 3
+# The seasonal normal is a straight line within each of these many stretches of the year, given enough weeks there.
+STRETCHES = 24
+MIN_STRETCH_WEEKS = 4
+DAYS_PER_YEAR = 365.2425
 
 
 def relationship_discovery(
@@ -38,19 +42,15 @@ def relationship_discovery(
     """Search each region's links, transformations, lags and seasons for correlations that hold up later.
 
     A candidate is listed if it is significant before ``holdout_start``, after a Bonferroni correction for
-    all candidates of its region. It ``holds`` if the later weeks show the same sign and are significant by
+    all candidates of all regions. It ``holds`` if the later weeks show the same sign and are significant by
     themselves. Both tests count fewer independent weeks where the two series are autocorrelated.
     ``region_rank`` puts the relationships that hold first, ordered by the weaker of their two correlations.
     """
-    weeks = _transformed_weeks(Star.load(spark, data_dir), holdout_start)
-    scored = _score(_sums_per_cell(weeks, max_lag))
-    candidates = len(TRIALS) * len(SEASONS) * (max_lag + 1)
+    scored = _score(_sums_per_cell(_transformed_weeks(Star.load(spark, data_dir), holdout_start), max_lag))
+    has_weeks = (F.col("train_weeks") >= min_train_weeks) & (F.col("test_weeks") >= min_test_weeks)
+    tested, candidates = checkpoint_with(scored.where(has_weeks), F.count("*"))
     critical = NormalDist().inv_cdf
-    found = scored.where(
-        (F.col("train_weeks") >= min_train_weeks)
-        & (F.col("test_weeks") >= min_test_weeks)
-        & (F.abs("train_z") >= critical(1 - significance / candidates / 2))
-    )
+    found = tested.where(F.abs("train_z") >= -critical(significance / max(candidates, 1) / 2))
     holds = F.coalesce(F.signum("train_z") * F.col("test_z") >= critical(1 - significance), F.lit(False))
     strength = F.round(F.least(F.abs("train_correlation"), F.abs("test_correlation")), 9)
     best_first = Window.partitionBy("region_key").orderBy(holds.desc(), strength.desc(), "trial", "lag_weeks", "season")
@@ -67,7 +67,8 @@ def relationship_discovery(
 def _transformed_weeks(star: Star, holdout_start: date) -> DataFrame:
     """Each region's weeks, with every variable in every transformation as a field of the struct ``now``.
 
-    Fences and means use training weeks only. Levels are centred too, which changes no correlation.
+    Fences, means and normals use training weeks only. Levels are centred too, which changes no correlation. A
+    normal that was flat within a stretch would leave the season's slope in every variable, and so link them all.
     """
     priced = star.with_prices(star.region_weeks(), "price", how="left").select(
         "region_key",
@@ -76,18 +77,32 @@ def _transformed_weeks(star: Star, holdout_start: date) -> DataFrame:
         *(F.col(name).cast("double") for name in VARIABLES),
     )
     weeks = priced.repartition(parallel_tasks(star.warehouse.spark), "region_key")
-    region, month = Window.partitionBy("region_key"), Window.partitionBy("region_key", F.month("week_end"))
-    quartiles = F.percentile(_in_training("draw"), [0.25, 0.75]).over(region)
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    fenced = clamp(F.col("draw"), low - FENCE * (high - low), high + FENCE * (high - low))
-    tamed = weeks.withColumn("quartiles", quartiles).withColumn("draw", fenced)
+    phase = F.pmod(F.unix_date("week_end") / DAYS_PER_YEAR, F.lit(1.0)) * STRETCHES
+    region, stretch = Window.partitionBy("region_key"), Window.partitionBy("region_key", "stretch")
+
+    def summary(name: str) -> Column:
+        known = _in_training(name)
+        line = F.regr_intercept(known, "phase").over(stretch) + F.regr_slope(known, "phase").over(stretch) * F.col("phase")
+        return F.struct(
+            F.avg(known).over(region).alias("mean"),
+            F.percentile(known, [0.25, 0.75]).over(region).alias("quartiles"),
+            F.when(F.count(known).over(stretch) >= MIN_STRETCH_WEEKS, line).alias("normal"),
+        )
 
     def transformed(name: str) -> list[Column]:
-        mean, week_before = F.avg(_in_training(name)), days_away(name, timeline("week_end", "region_key"), -7)
-        baselines = zip(TRANSFORMATIONS, (mean.over(region), week_before, mean.over(month)), strict=True)
-        return [(F.col(name) - baseline).alias(f"{name}_{form}") for form, baseline in baselines]
+        value, usual = F.col(name), F.col(f"usual_{name}")
+        low, high = usual["quartiles"][0], usual["quartiles"][1]
+        forms = (
+            value - usual["mean"],
+            clamp(value, low - FENCE * (high - low), high + FENCE * (high - low)) - usual["mean"],
+            value - days_away(name, timeline("week_end", "region_key"), -7),
+            value - usual["normal"],
+        )
+        return [column.alias(f"{name}_{form}") for form, column in zip(TRANSFORMATIONS, forms, strict=True)]
 
-    return tamed.withColumn("now", F.struct(*(form for name in VARIABLES for form in transformed(name))))
+    phased = weeks.withColumns({"phase": phase, "stretch": F.floor(phase)})
+    summarised = phased.withColumns({f"usual_{name}": summary(name) for name in VARIABLES})
+    return summarised.withColumn("now", F.struct(*(form for name in VARIABLES for form in transformed(name))))
 
 
 def _sums_per_cell(weeks: DataFrame, max_lag: int) -> DataFrame:
@@ -117,7 +132,8 @@ def _sums_per_cell(weeks: DataFrame, max_lag: int) -> DataFrame:
 def _score(cells: DataFrame) -> DataFrame:
     """Each candidate's weeks, correlation and Fisher z in training and in testing.
 
-    Bartlett's formula turns the two autocorrelations into the share of weeks that count as independent.
+    Bartlett's formula turns the two autocorrelations into the share of weeks that count as independent. The
+    two numbers that a seasonal normal takes from each stretch of the training weeks do not count.
     """
     all_year, winter, summer = SEASONS
     seasons = F.array(F.lit(all_year), F.when(F.col("winter"), winter).otherwise(summer))
@@ -130,9 +146,11 @@ def _score(cells: DataFrame) -> DataFrame:
         (pooled_pearson(_in_training("x_memory")) * pooled_pearson(_in_training("y_memory"))).alias("memory"),
     )
     memory = F.greatest("memory", F.lit(0.0))
+    is_anomaly = F.col("trial").isin([place for place, trial in enumerate(TRIALS) if "seasonal_anomaly" in trial])
+    fitted = {"train": F.when(is_anomaly, 2 * STRETCHES).otherwise(0), "test": 0}
 
     def fisher_z(side: str) -> Column:
-        independent_weeks = F.col(f"{side}_weeks") * (1 - memory) / (1 + memory)
+        independent_weeks = (F.col(f"{side}_weeks") - fitted[side]) * (1 - memory) / (1 + memory)
         correlation = clamp(F.col(f"{side}_correlation"), -0.999999, 0.999999)
         return F.atanh(correlation) * F.sqrt(F.greatest(independent_weeks - 3, F.lit(0.0)))
 
