@@ -1,14 +1,13 @@
 """Primary and foreign keys, which Parquet does not enforce."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
-from coldspot.settings import CALENDAR_START, calendar_end
+from coldspot.settings import Calendar
 from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, Table
 
 
@@ -56,9 +55,9 @@ def star_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def calendar_fault(day: str, run_date: date) -> Column:
+def calendar_fault(day: str, calendar: Calendar) -> Column:
     """Why a day has no row in the date dimension, else null. The calendar has no gaps, so no join is needed."""
-    before, after = F.col(day) < CALENDAR_START, F.col(day) > calendar_end(run_date)
+    before, after = F.col(day) < calendar.start, F.col(day) > calendar.end
     return F.when(before, "before_calendar").when(after, "after_calendar")
 
 

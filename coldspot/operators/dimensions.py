@@ -1,21 +1,19 @@
 """The rows of the two dimensions: the calendar, and surrogate keys for new regions."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import week_number, week_start
 from coldspot.functions.text import strip
 from coldspot.operators.numbering import number_rows
-from coldspot.settings import CALENDAR_START, calendar_end
+from coldspot.settings import Calendar
 from coldspot.tables import DIM_REGION
 
 
-def date_dimension(spark: SparkSession, run_date: date) -> DataFrame:
+def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per calendar day, with its week, month, quarter and year."""
-    length = (calendar_end(run_date) - CALENDAR_START).days + 1
-    day = F.date_add(F.lit(CALENDAR_START), F.col("id").cast("int"))
+    length = (calendar.end - calendar.start).days + 1
+    day = F.date_add(F.lit(calendar.start), F.col("id").cast("int"))
     return spark.range(0, length, numPartitions=1).select(
         day.alias("date"),
         week_number(day).alias("week_number"),

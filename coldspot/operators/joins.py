@@ -2,30 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.runtime import broadcast_limit, checkpoint_with, estimated_bytes, shuffle_partitions
 
 # A hot key is cut into pieces of this fraction of a task's even share, so that hashing can level them out.
 SLICES_PER_TASK = 8
+# Parquet shrinks no table with a key by more than this, so files that much below the threshold need no measuring.
+MOST_COMPRESSION = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a table are within the session's broadcast threshold."""
+def looks_small(table: DataFrame) -> bool:
+    """Whether the files behind a table are within the broadcast threshold. Good for choosing an order of joins."""
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's broadcast threshold once it is decoded."""
+    if _is_tiny(table):
+        return True
+    return looks_small(table) and (table.agg(decoded_bytes(table)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+
+
+def decoded_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures rows by the length of their text."""
+    return F.sum(F.octet_length(F.struct(*rows.columns).cast("string")))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare a join side that is usually far smaller than the tables it is computed from.
 
-    Adaptive execution finds that out only after it has shuffled the large side. Measuring first saves
-    that shuffle; a side that turns out large is joined in the ordinary way.
+    Adaptive execution finds that out only after it has shuffled the large side. Measuring first saves that
+    shuffle. A side that turns out large is merged, so that the other is never broadcast for compressing well.
     """
-    if fits_broadcast(rows):
+    if _is_tiny(rows):
         return F.broadcast(rows)
-    rows, size = checkpoint_with(rows, F.sum(F.octet_length(F.struct(*rows.columns).cast("string"))))
-    return F.broadcast(rows) if (size or 0) <= broadcast_limit(rows.sparkSession) else rows
+    rows, size = checkpoint_with(rows, decoded_bytes(rows))
+    return rows.hint("broadcast" if (size or 0) <= broadcast_limit(rows.sparkSession) else "merge")
 
 
 def lookup(
@@ -82,3 +96,7 @@ def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     """The rows whose key is not in ``other``, where null equals null."""
     taken = other.select(F.struct(*key).alias("_taken"))
     return rows.join(taken, F.struct(*key) == F.col("_taken"), "left_anti")
+
+
+def _is_tiny(table: DataFrame) -> bool:
+    return estimated_bytes(table) * MOST_COMPRESSION <= broadcast_limit(table.sparkSession)

@@ -26,11 +26,11 @@ def is_change() -> Column:
 def merge(table: Table, stored: DataFrame, incoming: DataFrame, replaces: Replaces = differs) -> DataFrame:
     """A dated table after an upsert, one row per key of either side.
 
-    After the key and the values come any further columns of ``incoming``, the row's ``outcome``, and the
+    After the key and the values come any further columns of either side, the row's ``outcome``, and the
     values that it had before in the struct ``stored``. Computing the result fails if a key is null or repeated
     on either side, as a database would refuse it.
     """
-    extra = [name for name in incoming.columns if name not in table.columns]
+    extra = [name for name in (*incoming.columns, *stored.columns) if name not in table.columns]
     before, after = F.col("stored"), F.col("incoming")
     complaint = F.concat(F.lit(f"null or repeated key in {table.name}: "), F.struct(*table.key).cast("string"))
     outcome = (
@@ -49,7 +49,7 @@ def _pair_up(table: Table, stored: DataFrame, incoming: DataFrame, extra: list[s
     """The full outer join of both sides, as a grouping of their union.
 
     Unlike a join, a grouping can follow a range shuffle. That leaves the rows in even slices that each hold
-    few years, so the same shuffle also serves the write into the table's year folders.
+    few months and neighbouring keys, so the same shuffle also lays out the table's files.
     """
     is_new = F.col("_is_new")
 
@@ -58,8 +58,8 @@ def _pair_up(table: Table, stored: DataFrame, incoming: DataFrame, extra: list[s
         return F.when(F.count_if(chosen) > 0, F.struct(*values))
 
     both = stack([stored.withColumn("_is_new", F.lit(False)), incoming.withColumn("_is_new", F.lit(True))])
-    layout = ["_year", *(name for name in table.key if name != table.dated_by), table.dated_by]
-    sliced = both.withColumn("_year", F.year(table.dated_by)).repartitionByRange(*layout)
+    layout = ["_month", *(name for name in table.key if name != table.dated_by), table.dated_by]
+    sliced = both.withColumn("_month", F.trunc(table.dated_by, "month")).repartitionByRange(*layout)
     return sliced.groupBy(*layout).agg(
         side(~is_new).alias("stored"),
         side(is_new).alias("incoming"),

@@ -10,6 +10,7 @@ from coldspot.operators.constraints import calendar_fault
 from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.timeseries import carry_forward, every_week
 from coldspot.settings import RUN_DATE
+from coldspot.sources.calendar import calendar_of
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DEGREE_DAYS, FACTS, GAS_PRICE, GAS_STORAGE
@@ -83,7 +84,8 @@ def star_calendar_rollup(spark: SparkSession, data_dir: str, *, run_date: date =
 
 def roll_up_calendar(star: Star, run_date: date) -> DataFrame:
     """The facts are aggregated once, to months. A region's quarters and years are put together from those."""
-    dated = star.facts(*FACTS).where(F.col("value").isNotNull() & calendar_fault("date", run_date).isNull())
+    days = calendar_of(star.warehouse, run_date)
+    dated = star.facts(*FACTS).where(F.col("value").isNotNull() & calendar_fault("date", days).isNull())
     months = dated.groupBy("source", "region_key", F.trunc("date", "month")).agg(
         F.min("date").alias("date"),
         F.count("*").alias("readings"),
@@ -93,7 +95,7 @@ def roll_up_calendar(star: Star, run_date: date) -> DataFrame:
     )
     starts = (F.struct(F.lit(name).alias("grain"), F.col(f"start_of_{name}").alias("period_start")) for name in GRAINS)
     # The calendar has a row per day whatever the size of the facts, so it is safe to broadcast.
-    calendar = F.broadcast(date_dimension(star.warehouse.spark, run_date))
+    calendar = F.broadcast(date_dimension(star.warehouse.spark, days))
     by_region = months.repartition("region_key").join(star.regions(), "region_key").join(calendar, "date")
     named = by_region.select("*", F.inline(F.array(*starts)))
     return named.groupBy("source", "region_key", "grain", "period_start", "region_name").agg(

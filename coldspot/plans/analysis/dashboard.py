@@ -12,13 +12,15 @@ from coldspot.operators.joins import lookup
 from coldspot.operators.sets import stack
 from coldspot.plans.analysis.alignment import roll_up_calendar
 from coldspot.runtime import literal_rows, run_together
-from coldspot.settings import RUN_DATE, calendar_end
+from coldspot.settings import RUN_DATE
+from coldspot.sources.calendar import calendar_of
+from coldspot.sources.fingerprints import FINGERPRINT_COLUMNS, changed_years, fingerprints
 from coldspot.sources.star import Star, with_draw
-from coldspot.sources.warehouse import Warehouse, checkpoint_years
-from coldspot.tables import DEGREE_DAYS, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Fact, Table
+from coldspot.sources.warehouse import Warehouse
+from coldspot.tables import DEGREE_DAYS, GAS_PRICE, GAS_STORAGE, Fact, Table
 
-# What the facts looked like, year by year, at the last refresh. The null year stands for the regions.
-DASHBOARD_STATE = Table("dashboard_state", dict(year="int", fingerprint="string"))
+# What the facts looked like, year by year, at the last refresh.
+DASHBOARD_STATE = Table("dashboard_facts", FINGERPRINT_COLUMNS)
 
 Build = Callable[[Star], DataFrame]
 
@@ -47,11 +49,11 @@ def dashboard_extract(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     published = warehouse.outputs()
-    before = dict(published.read_or_empty(DASHBOARD_STATE).collect())
-    now = _fingerprints(Star(warehouse), run_date)
-    changed = {year for year in before | now if before.get(year) != now.get(year)}
+    before = [row.asDict() for row in published.read_or_empty(DASHBOARD_STATE).collect()]
+    now = fingerprints(warehouse, calendar_of(warehouse, run_date), before)
+    changed = changed_years(before, now)
     # A year's first weeks reach back into the year before, so a change also affects the year after it.
-    stale = None if None in changed or not before else changed | {year + 1 for year in changed}
+    stale = changed | {year + 1 for year in changed} if before else None
 
     def refresh_snapshot() -> DataFrame:
         snapshot = region_snapshot(spark, data_dir, output_dir=warehouse.output_dir, run_date=run_date)
@@ -63,7 +65,7 @@ def dashboard_extract(
         )
 
     if before:
-        _save_state(published, {})
+        _save_state(published, [])
     refresh = partial(_refresh, warehouse, stale)
     contents = run_together(
         spark,
@@ -76,46 +78,26 @@ def dashboard_extract(
     return stack(contents)
 
 
-def _save_state(published: Warehouse, fingerprints: dict[int | None, str]) -> None:
-    state = [{"year": year, "fingerprint": fingerprint} for year, fingerprint in fingerprints.items()]
-    published.replace(DASHBOARD_STATE, literal_rows(published.spark, DASHBOARD_STATE, state))
-
-
-def _fingerprints(star: Star, run_date: date) -> dict[int | None, str]:
-    """Per year, the row count and an order-free hash of the facts and of whether the calendar covers them."""
-    row_hash = F.xxhash64("source", "region_key", "date", "value", F.col("date") > calendar_end(run_date))
-    facts = star.facts(*FACTS).select(F.year("date").alias("year"), row_hash.alias("hash"))
-    regions = star.regions().select(F.xxhash64(F.to_json(F.struct(*DIM_REGION.columns))).alias("hash"))
-    years = stack([facts, regions]).groupBy("year").agg(F.concat_ws(":", F.count("*"), F.bit_xor("hash")))
-    return dict(years.collect())
+def _save_state(published: Warehouse, state: list[dict]) -> None:
+    published.replace(DASHBOARD_STATE, literal_rows(published.spark, DASHBOARD_STATE, state).coalesce(1))
 
 
 def _refresh(warehouse: Warehouse, stale: set[int] | None, name: str, dated_by: str, build: Build) -> DataFrame:
     """Bring one table up to date, in its ``stale`` years or else in full, and count its rows per year."""
     everything = build(Star(warehouse))
     table = Table(name, dict(everything.dtypes), dated_by=dated_by)
-    published = stale is not None and warehouse.outputs().has(table)
-    in_part = published and _refresh_years(warehouse, table, build, stale)
+    in_part = stale is not None and warehouse.outputs().has(table)
     if not in_part:
         warehouse.replace(table, everything)
+    elif stale:
+        needed = frozenset(stale | {year - 1 for year in stale})
+        warehouse.replace_years(table, build(Star(warehouse, needed)).where(F.year(dated_by).isin(*stale)), stale)
     by_year = warehouse.read(table).groupBy(F.year(dated_by).alias("year"))
     refreshed = F.col("year").isin(*stale) if in_part else F.lit(True)
     counts = by_year.agg(F.count("*").alias("row_count"))
     return counts.select(F.lit(name).alias("table_name"), "*", refreshed.alias("refreshed"))
 
 
-def _refresh_years(warehouse: Warehouse, table: Table, build: Build, years: set[int]) -> bool:
-    """Rewrite some years of a table. Declines if one has become empty, as there is nothing to swap in."""
-    if not years:
-        return True
-    needed = frozenset(years | {year - 1 for year in years})
-    rows, filled = checkpoint_years(table, build(Star(warehouse, needed)).where(F.year(table.dated_by).isin(*years)))
-    if not warehouse.read(table, years - filled).isEmpty():
-        return False
-    warehouse.replace_partitions(table, rows)
-    return True
-
-
 def _weeks(star: Star) -> DataFrame:
     return star.with_prices(star.region_weeks(), "mean_price", how="left").select(
         "region_key",

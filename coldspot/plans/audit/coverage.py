@@ -10,6 +10,7 @@ from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import timeline
 from coldspot.settings import FEED_SOURCES, RUN_DATE
+from coldspot.sources.calendar import calendar_of
 from coldspot.sources.observations import POINT, is_filled, published_on, with_source
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
@@ -65,10 +66,12 @@ def calendar_coverage(spark: SparkSession, data_dir: str, *, run_date: date = RU
 
     A dip shows a day on which a provider or a load failed across regions.
     """
-    facts = Star.load(spark, data_dir).facts(*FACTS).where(F.col("value").isNotNull())
+    star = Star.load(spark, data_dir)
+    facts = star.facts(*FACTS).where(F.col("value").isNotNull())
     counts = {f"{fact.source}_regions": F.count_if(F.col("source") == fact.source) for fact in FACTS}
     days = facts.groupBy("date").agg(*(count.alias(name) for name, count in counts.items()))
-    return date_dimension(spark, run_date).join(days, "date", "left").fillna(0, list(counts))
+    calendar = date_dimension(spark, calendar_of(star.warehouse, run_date))
+    return calendar.join(days, "date", "left").fillna(0, list(counts))
 
 
 def observed_week_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

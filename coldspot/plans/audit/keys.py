@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldspot.operators.constraints import calendar_fault, star_violations, with_series_region
 from coldspot.settings import RUN_DATE
+from coldspot.sources.calendar import calendar_of
 from coldspot.sources.observations import PLACE_IN_FILE
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: str, *, run_date: date
     catalog, regions = warehouse.read(SERIES_CATALOG), warehouse.read(DIM_REGION)
     records = with_series_region(warehouse.read(OBSERVATIONS), catalog, regions, salt_by=PLACE_IN_FILE)
     described = ["series_id", "period", "region_key"]
-    faults = {"fk_region": F.col("region_fault"), "fk_date": calendar_fault("period", run_date)}
+    faults = {"fk_region": F.col("region_fault"), "fk_date": calendar_fault("period", calendar_of(warehouse, run_date))}
     checked = records.withColumns(faults).select("obs_id", *described, *faults)
     broken = checked.dropna(how="all", subset=list(faults)).distinct()
     by_constraint = broken.unpivot(["obs_id", *described], list(faults), "constraint_name", "reason")

@@ -75,9 +75,11 @@ def failed_api_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_pulls(warehouse: Warehouse, feed: Feed, landing_dir: str | None) -> DataFrame:
     """Land the newest complete pull per series and day, and return its parsed pages.
 
-    The pulls are judged without their bodies, and only the winners' bodies are then fetched from the log.
+    The pulls are judged without their bodies, and only the winners' bodies are then fetched from the log. They are
+    asked for by their place in it, so of a page that was logged many times only one copy moves.
     """
-    all_pages = warehouse.read(API_PAGES)
+    row_in_log = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+    all_pages = warehouse.read(API_PAGES).withColumn("log_row", row_in_log)
     candidates = all_pages.where(F.col("source") == feed.source).select("pull_id").distinct()
     logged = all_pages.join(broadcast_if_small(candidates), "pull_id", "left_semi")
     pages = checkpoint(api.parse_pages(logged))
@@ -88,14 +90,16 @@ def _land_pulls(warehouse: Warehouse, feed: Feed, landing_dir: str | None) -> Da
     name = F.format_string(f"{feed.source}_backfill_{feed.history_start}_to_%s.txt", pulled_on).alias("file_name")
     complete = pulls.where(F.col("reason").isNull()).select("pull_id", "series_id", name, "stop_offset")
     winners = last_wins(complete, ["series_id", "file_name"], ["pull_id"])
-    wanted = checkpoint(walk.where("reached").select(*api.PAGE_KEY, "records_before").join(winners, "pull_id"))
+    first_copies = pages.groupBy(api.PAGE_KEY).agg(F.min("log_row").alias("log_row"))
+    reached = walk.where("reached").select(*api.PAGE_KEY, "records_before")
+    wanted = broadcast_if_small(reached.join(winners, "pull_id").join(first_copies, api.PAGE_KEY))
 
     def of_winners(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(*api.PAGE_KEY, column).dropDuplicates(api.PAGE_KEY).join(wanted, api.PAGE_KEY)
+        return rows.select("log_row", column).join(wanted, "log_row")
 
     def land() -> None:
         names = [F.lit(feed.source), "series_id", "file_name"]
-        Landing(warehouse, landing_dir).write(of_winners(logged, "body"), names, api.array_part(), "page_offset")
+        Landing(warehouse, landing_dir).write(of_winners(all_pages, "body"), names, api.array_part(), "page_offset")
 
     run_together(warehouse.spark, land, lambda: warehouse.append(FAILED_PULLS, _failures(pulls)))
     return of_winners(pages, "elements")

@@ -5,7 +5,7 @@ does those files again, which is harmless because every write before the ledger
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -16,6 +16,7 @@ from coldspot.plans.load.staging import FIGURES_FIRST, FILE_ORDER, Batch, stage
 from coldspot.runtime import run_together
 from coldspot.settings import RUN_DATE
 from coldspot.sources import ledger
+from coldspot.sources.calendar import extend_calendar
 from coldspot.sources.raw_files import Inbox
 from coldspot.sources.warehouse import Upsert, Warehouse
 from coldspot.tables import DEGREE_DAYS, GAS_PRICE, GAS_STORAGE, TIMESTAMP, Fact
@@ -35,14 +36,15 @@ class Load:
     run_date: date
     order: Sequence[str] = FILE_ORDER
 
-    def stage(self, files: DataFrame) -> Batch:
-        return stage(self.warehouse, self.fact.source, files, self.run_date, self.order)
+    def stage(self, listed: DataFrame, open_files: Callable[[DataFrame], DataFrame]) -> Batch:
+        calendar = extend_calendar(self.warehouse, self.run_date)
+        return stage(self.warehouse, self.fact.source, listed, open_files, calendar, self.order)
 
     def stage_pending(self, inbox: Inbox, landed_before: date | None = None) -> Batch:
         files = inbox.pending(self.fact.source)
         if landed_before:
             files = files.where(F.col("modification_time") < F.lit(landed_before).cast(TIMESTAMP))
-        return self.stage(inbox.open(files))
+        return self.stage(files, inbox.open)
 
     def store(self, batch: Batch) -> Upsert:
         """Upsert the batch into the fact, and keep what it rejects."""
@@ -53,7 +55,7 @@ class Load:
             return upsert
 
         upsert, _ = run_together(self.warehouse.spark, store_fact, lambda: batch.keep_rejects(self.warehouse))
-        log.info("%s: %s, in %d changed years", self.fact.name, dict(upsert.outcomes), len(upsert.changed_years))
+        log.info("%s: %s, in %d changed months", self.fact.name, dict(upsert.outcomes), len(upsert.changed_months))
         return upsert
 
     def commit(self, batch: Batch) -> Upsert:

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -18,6 +20,8 @@ from coldspot.plans.load.incremental import Load
 from coldspot.plans.load.staging import FACT_KEY
 from coldspot.runtime import checkpoint, literal_rows, run_together
 from coldspot.settings import FEED_SOURCES, FEEDS, PRICE_FEED, RUN_DATE
+from coldspot.sources import ledger
+from coldspot.sources.calendar import extend_calendar
 from coldspot.sources.landing import Landing
 from coldspot.sources.observations import PUBLICATION_ORDER, is_filled, of_sources
 from coldspot.sources.raw_files import Inbox
@@ -71,8 +75,9 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Run the three incremental loads side by side, and report each one's files and rows.
 
-    A source that fails does not hold up the others: its counts are zero, and its error is logged and kept
-    in the ``run_reports`` table. With ``strict`` the job then raises, so that a scheduler notices.
+    A source that fails does not hold up the others: its line shows what it did get done and the fact's true size,
+    and its error is logged and kept in the ``run_reports`` table. With ``strict`` the job then raises, so that a
+    scheduler notices.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     inbox = Inbox(warehouse, landing_dir, reload_changed)
@@ -80,11 +85,12 @@ def scheduled_refresh(
 
     def attempt(fact: Fact) -> dict:
         line = dict.fromkeys(COUNTS, 0) | {"run_id": run_id, "run_date": run_date, "source": fact.source}
-        try:
-            return line | _load_and_count(Load(warehouse, fact, run_date), inbox)
-        except Exception as error:
-            log.exception("the %s load failed", fact.source)
-            return line | {"error": f"{type(error).__name__}: {error}"}
+        with _noting_errors(line):
+            line["files_skipped"] = inbox.skipped_paths(fact.source).count()
+            _load_and_count(Load(warehouse, fact, run_date), inbox, line)
+        with _noting_errors(line):
+            line["rows_after"] = warehouse.read_or_empty(fact).count()
+        return line
 
     lines = run_together(spark, *(partial(attempt, fact) for fact in FACTS))
     report = literal_rows(spark, RUN_REPORTS, lines).withColumn("finished_at", utc_now())
@@ -112,7 +118,7 @@ def incremental_price_refresh(
     landing = Landing(warehouse, landing_dir)
     _, files = land_lookback(warehouse, landing, PRICE_FEED, run_date)
     load = Load(warehouse, GAS_PRICE, run_date, order=["series_id"])
-    merged = load.commit(load.stage(landing.open(files))).rows
+    merged = load.commit(load.stage(files, landing.open)).rows
     loaded = merged.where(F.col("outcome").isin(INSERTED, UPDATED, UNCHANGED))
     return loaded.select("date", "price_region", "gas_price", F.col("stored.gas_price").alias("old_price"), "outcome")
 
@@ -125,7 +131,8 @@ def upsert_change_log(
     The ``change_log`` table is written ahead of the facts, so that a crash cannot lose an overwritten value.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    usable = warehouse.read(OBSERVATIONS).where(is_filled() & calendar_fault("period", run_date).isNull())
+    in_calendar = calendar_fault("period", extend_calendar(warehouse, run_date)).isNull()
+    usable = warehouse.read(OBSERVATIONS).where(is_filled() & in_calendar)
     records = of_sources(warehouse, usable, *FEED_SOURCES).withColumnRenamed("period", "date").drop("series_id")
     latest = last_wins(records, FACT_KEY, PUBLICATION_ORDER).drop("published_at")
     known = checkpoint(latest.join(warehouse.read(DIM_REGION), "region_key", "left_semi"))
@@ -138,22 +145,23 @@ def upsert_change_log(
     return changes
 
 
-def _load_and_count(load: Load, inbox: Inbox) -> dict[str, int]:
+@contextmanager
+def _noting_errors(line: dict) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        log.exception("the %s load failed", line["source"])
+        line.setdefault("error", f"{type(error).__name__}: {error}")
+
+
+def _load_and_count(load: Load, inbox: Inbox, line: dict) -> None:
+    """The rows are counted as soon as they are stored, so the line stays true if the ledger then fails."""
     batch = load.stage_pending(inbox)
-    outcomes = load.commit(batch).outcomes
-    files, (handled, rejected), rows_after = run_together(
-        load.warehouse.spark,
-        inbox.files(load.fact.source).count,
-        batch.files.agg(F.count("*"), F.count("reason")).first,
-        load.warehouse.read_or_empty(load.fact).count,
-    )
-    return {
-        "files_skipped": files - handled,
-        "files_rejected": rejected,
-        "files_accepted": handled - rejected,
-        **{f"rows_{outcome}": outcomes[outcome] for outcome in (INSERTED, UPDATED, UNCHANGED)},
-        "rows_after": rows_after,
-    }
+    count_files = batch.files.agg(F.count("*"), F.count("reason")).first
+    upsert, (handled, rejected) = run_together(load.warehouse.spark, partial(load.store, batch), count_files)
+    line.update({f"rows_{outcome}": upsert.outcomes[outcome] for outcome in (INSERTED, UPDATED, UNCHANGED)})
+    line.update(files_rejected=rejected, files_accepted=handled - rejected)
+    ledger.record(load.warehouse, batch.files)
 
 
 def _log_entries(fact: Fact, merged: DataFrame) -> DataFrame:

@@ -46,5 +46,5 @@ def register_series(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         }
     )
     catalog = checkpoint(linked.select(*SERIES_CATALOG.columns, "is_linked"))
-    warehouse.replace_partitions(SERIES_CATALOG, catalog)
+    warehouse.replace(SERIES_CATALOG, catalog)
     return catalog

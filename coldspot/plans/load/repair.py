@@ -11,6 +11,7 @@ from coldspot.operators.upsert import is_change
 from coldspot.plans.load.staging import stage
 from coldspot.runtime import run_together
 from coldspot.settings import RUN_DATE
+from coldspot.sources.calendar import extend_calendar
 from coldspot.sources.raw_files import Inbox
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import FACTS, Fact
@@ -30,10 +31,10 @@ def repair_lost_loads(
     are filled, because a stored value may come from a newer file that has since been deleted.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    inbox = Inbox(warehouse, landing_dir)
+    inbox, calendar = Inbox(warehouse, landing_dir), extend_calendar(warehouse, run_date)
 
     def repair(fact: Fact) -> DataFrame:
-        batch = stage(warehouse, fact.source, inbox.open(inbox.processed(fact.source)), run_date)
+        batch = stage(warehouse, fact.source, inbox.processed(fact.source), inbox.open, calendar)
         upsert = warehouse.prepare(fact, fact.from_common(batch.loadable), replaces=lambda *_: F.lit(False))
         warehouse.apply(upsert)
         return fact.to_common(upsert.rows.where(is_change())).select("source", "region_key", "date", "value")

@@ -14,23 +14,27 @@ from coldspot.plans.ingest.archives import backfill_degree_days
 from coldspot.plans.ingest.history import backfill_gas_price, backfill_gas_storage
 from coldspot.plans.load.staging import FILE_ORDER, Batch, stage
 from coldspot.runtime import literal_rows, run_together
-from coldspot.settings import RUN_DATE
+from coldspot.settings import CALENDAR_START, RUN_DATE, Calendar
 from coldspot.sources import ledger
+from coldspot.sources.calendar import calendar_of
 from coldspot.sources.landing import Landing
 from coldspot.sources.raw_files import Inbox
 from coldspot.sources.seeds import SEED_ROWS
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, QUARANTINE, REJECTED_ROWS, Fact
+from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, FILE_LEDGER, QUARANTINE, REJECTED_ROWS, Fact
 
 
-def create_warehouse(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def create_warehouse(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, calendar_start: date = CALENDAR_START
+) -> DataFrame:
     """Set up the data folder for the US East region and its national benchmark, and return the regions.
 
-    Tables that are already there are kept, apart from the calendar, which is extended to suit the run date.
+    Tables that are already there are kept, apart from the calendar, which is extended back to ``calendar_start``
+    and on to suit the run date. From then on, loads take the days that this stored calendar has.
     """
     warehouse = Warehouse(spark, data_dir, data_dir)
-    warehouse.append(DIM_DATE, date_dimension(spark, run_date))
+    warehouse.append(DIM_DATE, date_dimension(spark, Calendar.of_run(run_date, calendar_start)))
     for table, rows in (*SEED_ROWS, *((fact, []) for fact in FACTS)):
         if not warehouse.has(table):
             warehouse.append(table, literal_rows(spark, table, rows))
@@ -47,8 +51,8 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Rebuild both dimensions and the three facts from all raw files, and return the facts' rows.
 
-    Earlier facts and the earlier ledger play no part. The new ledger is written last, and only if every
-    primary and foreign key of the stored tables holds.
+    Earlier facts and the earlier ledger play no part. So rows that no raw file has do not come back. The
+    tables and their ledger are built aside, and replace the old ones together only if every key holds.
     """
     return _rebuild(Warehouse(spark, data_dir, output_dir), landing_dir, run_date, FILE_ORDER)
 
@@ -79,31 +83,33 @@ def backfill_warehouse(
 
 
 def _rebuild(warehouse: Warehouse, landing_dir: str | None, run_date: date, order: Sequence[str]) -> DataFrame:
-    inbox = Inbox(warehouse, landing_dir)
+    inbox, calendar, draft = Inbox(warehouse, landing_dir), calendar_of(warehouse, run_date), warehouse.draft()
 
     def rebuild_fact(fact: Fact) -> Batch:
-        batch = stage(warehouse, fact.source, inbox.open(inbox.files(fact.source)), run_date, order)
-        warehouse.replace(fact, fact.from_common(batch.loadable))
+        batch = stage(warehouse, fact.source, inbox.files(fact.source), inbox.open, calendar, order)
+        draft.replace(fact, fact.from_common(batch.loadable))
         return batch
 
     def check_keys() -> None:
-        violations = star_violations(Star(warehouse).tables(run_date)).where("violations > 0").collect()
+        tables = {table.name: draft.read(table) for table in (DIM_DATE, *FACTS)} | {DIM_REGION.name: regions}
+        violations = star_violations(tables).where("violations > 0").collect()
         if violations:
             raise ConstraintError(f"the rebuilt warehouse breaks its keys: {violations}")
 
     *batches, _, regions = run_together(
         warehouse.spark,
         *(partial(rebuild_fact, fact) for fact in FACTS),
-        lambda: warehouse.replace(DIM_DATE, date_dimension(warehouse.spark, run_date)),
+        lambda: draft.replace(DIM_DATE, date_dimension(warehouse.spark, calendar)),
         lambda: warehouse.adopt(DIM_REGION),
     )
     run_together(
         warehouse.spark,
         check_keys,
-        lambda: warehouse.replace(QUARANTINE, stack(batch.rejected_files for batch in batches)),
-        lambda: warehouse.replace(REJECTED_ROWS, stack(batch.set_aside for batch in batches)),
+        lambda: draft.replace(QUARANTINE, stack(batch.rejected_files for batch in batches)),
+        lambda: draft.replace(REJECTED_ROWS, stack(batch.set_aside for batch in batches)),
+        lambda: ledger.restart(draft, stack(batch.files for batch in batches)),
     )
-    ledger.restart(warehouse, stack(batch.files for batch in batches))
+    warehouse.take_over(draft, (DIM_DATE, *FACTS, QUARANTINE, REJECTED_ROWS, FILE_LEDGER))
 
     named = Star(warehouse).facts(*FACTS).join(regions, "region_key").withColumn("week_number", week_number("date"))
     return named.select("source", "date", "region_key", "value", "region_name", "week_number")

@@ -1,8 +1,7 @@
 """Staging: turn opened raw files into rows that are ready for a fact, and account for the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from coldspot.operators.constraints import calendar_fault, with_region_fault, wi
 from coldspot.operators.dedupe import last_wins
 from coldspot.operators.weighting import regional_means
 from coldspot.runtime import checkpoint, run_together
+from coldspot.settings import Calendar
 from coldspot.sources.feeds import accepted_readings, parse_feeds
 from coldspot.sources.reports import accepted_reports, parse_reports
 from coldspot.sources.warehouse import Warehouse
@@ -58,38 +58,47 @@ class Batch:
 
 
 def stage(
-    warehouse: Warehouse, source: str, files: DataFrame, run_date: date, order: Sequence[str] = FILE_ORDER
+    warehouse: Warehouse,
+    source: str,
+    listed: DataFrame,
+    open_files: Callable[[DataFrame], DataFrame],
+    calendar: Calendar,
+    order: Sequence[str] = FILE_ORDER,
 ) -> Batch:
-    """Stage files in the format of their source."""
+    """Stage files in the format of their source. Hot keys are counted in the listing, so each file is opened once."""
     stage_format = _stage_reports if source == DEGREE_DAYS.source else _stage_feeds
-    return stage_format(warehouse, files, run_date, order)
+    return stage_format(warehouse, open_files(listed), listed, calendar, order)
 
 
-def placed_feeds(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def placed_feeds(warehouse: Warehouse, files: DataFrame, listed: DataFrame) -> DataFrame:
     """Parsed feed files with the ``region_key`` or the ``region_fault`` of their series."""
     catalog, regions = warehouse.read(SERIES_CATALOG), warehouse.read(DIM_REGION)
-    return with_series_region(parse_feeds(files), catalog, regions, salt_by="path", counted_in=files)
+    return with_series_region(parse_feeds(files), catalog, regions, salt_by="path", counted_in=listed)
 
 
-def _stage_feeds(warehouse: Warehouse, files: DataFrame, run_date: date, order: Sequence[str]) -> Batch:
-    parsed = checkpoint(placed_feeds(warehouse, files))
+def _stage_feeds(
+    warehouse: Warehouse, files: DataFrame, listed: DataFrame, calendar: Calendar, order: Sequence[str]
+) -> Batch:
+    parsed = checkpoint(placed_feeds(warehouse, files, listed))
     readings = accepted_readings(parsed, "source", "series_id", "region_key", "region_fault", *FILE_ORDER)
-    judged = readings.withColumn("reason", F.coalesce("region_fault", calendar_fault("date", run_date)))
+    judged = readings.withColumn("reason", F.coalesce("region_fault", calendar_fault("date", calendar)))
     sound = judged.where(F.col("reason").isNull()).drop("reason", "region_fault", "element_no")
     return Batch(parsed.drop("readings"), last_wins(sound, FACT_KEY, order).drop("series_id"), _faulty(judged))
 
 
-def _stage_reports(warehouse: Warehouse, files: DataFrame, run_date: date, order: Sequence[str]) -> Batch:
+def _stage_reports(
+    warehouse: Warehouse, files: DataFrame, listed: DataFrame, calendar: Calendar, order: Sequence[str]
+) -> Batch:
     """The winner of a week is chosen first and judged afterwards, so an empty reissue hides what it replaces."""
     weights = warehouse.read(STATE_WEIGHTS)
-    parsed = checkpoint(parse_reports(files, weights))
+    parsed = checkpoint(parse_reports(files, weights, listed=listed))
     exact_mean = F.col("weighted_mean").try_cast(EXACT_MEAN)
     means = regional_means(accepted_reports(parsed), weights).select(
         "date", "region_key", "weighted_mean", exact_mean.isNotNull().alias("has_figure"), *FILE_ORDER
     )
     latest = last_wins(means, ["date", "region_key"], order)
     chosen = checkpoint(with_region_fault(latest, warehouse.read(DIM_REGION), salt_by="date", counted_in=weights))
-    key_fault = F.coalesce("region_fault", calendar_fault("date", run_date))
+    key_fault = F.coalesce("region_fault", calendar_fault("date", calendar))
     reason = F.when(F.col("weighted_mean").isNull(), "no_population").when(exact_mean.isNull(), "out_of_range")
     judged = chosen.withColumns({"source": F.lit(DEGREE_DAYS.source), "reason": reason.otherwise(key_fault)})
     winners = judged.where(key_fault.isNull()).select(

@@ -18,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Below this many stored bytes per core, a scan may have fewer row groups than there are cores.
 SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
 MAX_TASKS_PER_CORE = 4
+# Spark decodes 4096 rows at a time into one buffer per column, which rows of a megabyte overflow.
+LARGE_ROWS_PER_BATCH = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,6 +101,17 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def scan_large_rows(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A Parquet scan or stream that decodes few rows at a time, whenever it comes to run.
+
+    A scan keeps the settings of the session that made it. So a copy of the session makes it, and no other is slowed.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.parquet.columnarReaderBatchSize", LARGE_ROWS_PER_BATCH)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan(copy)._jdf.logicalPlan()), spark)
+
+
 def literal_rows(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
     """A handful of rows, such as a run's figures, as a DataFrame of ``table``. Absent fields are null."""
     columns = {name: [row.get(name) for row in rows] for name in table.columns}

@@ -8,7 +8,7 @@ from coldspot.tables import GAS_PRICE, GAS_STORAGE, Fact
 # The business date of a job that is not given one. No result depends on the wall clock.
 RUN_DATE = date(2026, 3, 27)
 
-# The calendar starts on the Friday that ends week 1 and reaches this many years past the run date.
+# By default the calendar starts on the Friday that ends week 1. It reaches this many years past the run date.
 CALENDAR_START = date(1997, 1, 10)
 CALENDAR_YEARS_AHEAD = 2
 
@@ -45,7 +45,15 @@ FEEDS = (PRICE_FEED, STORAGE_FEED)
 FEED_SOURCES = tuple(feed.source for feed in FEEDS)
 
 
-def calendar_end(run_date: date) -> date:
-    """The calendar's last day for a run; 29 February maps to the 28th."""
-    day = 28 if (run_date.month, run_date.day) == (2, 29) else run_date.day
-    return date(run_date.year + CALENDAR_YEARS_AHEAD, run_date.month, day)
+@dataclass(frozen=True)
+class Calendar:
+    """The first and the last day of the date dimension."""
+
+    start: date
+    end: date
+
+    @classmethod
+    def of_run(cls, run_date: date, start: date = CALENDAR_START) -> "Calendar":
+        """The days that a run needs. Years are added to 29 February as to the 28th."""
+        day = 28 if (run_date.month, run_date.day) == (2, 29) else run_date.day
+        return cls(start, date(run_date.year + CALENDAR_YEARS_AHEAD, run_date.month, day))

@@ -2,20 +2,20 @@
 
 A set-up with one market may also keep its files directly under ``SOURCE``; they then belong to the seeded series.
 
-Spark's writers choose their own file names, so the tasks write these files themselves, through Arrow's
-file systems. The folder has to be one that every executor reaches.
+Spark's writers choose their own file names, and its listing runs on one machine and skips empty and hidden files. So
+the tasks write, list and read these files themselves, through Arrow's file systems. The folder has to be one that
+every executor reaches.
 """
 
-import hashlib
 import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +35,13 @@ FILE_SCAN_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 # What would leave the folder, upset a Hadoop path, or hide the file from Spark's listing.
 _UNSAFE = re.compile(r"[%/:\\\x00-\x1f]|\A[._]")
 _NAME_BYTES = 255
+# No escaped name contains either of these. The first joins the folders into which a long name is broken.
+_CONTINUED = "%+/+"
+_EMPTY_NAME = "%empty"
+_UNFINISHED = ".coldspot-unfinished-"
+_FILE_SCHEMA = "stored_as string, modificationTime timestamp, length bigint"
+# The folders of a source, of its series or archives, and of their years are each dealt out anew to be listed.
+_LISTING_LEVELS = 3
 _BATCH_FILES = 1000
 _BATCH_BYTES = 32 << 20
 
@@ -62,16 +69,22 @@ class Landing:
         self._location.make_folder()
         by_file = rows.withColumn("names", F.array(*names)).repartition(self._tasks, "names")
         parts = by_file.sortWithinPartitions("names", *order).select("names", text.alias("text"))
-        schema = "names array<string>, stored_as string, modificationTime timestamp, length bigint"
-        return _describe(checkpoint(parts.mapInArrow(partial(_write_files, self._uri), schema)))
+        return _describe(checkpoint(parts.mapInArrow(partial(_write_files, self._uri), _FILE_SCHEMA)))
 
     def list(self, source: str) -> DataFrame:
-        """The files of a source, whatever their extension, without opening any."""
+        """The files that a source has now, whatever their name or size, without opening any."""
         if not self._location.exists():
             raise FileNotFoundError(f"the landing folder {self.folder} does not exist")
-        folders = [folder for folder in [f"{self.folder}/{source}"] if Location(self.spark, folder).exists()]
-        reader = self.spark.read.format("binaryFile").options(**FILE_SCAN_OPTIONS)
-        return self.describe_scan(reader.schema(FILE_SCAN_SCHEMA).load(folders).drop("content"))
+        folder = dict(stored_as=F.lit(source), modificationTime=F.expr("timestamp(null)"), length=F.expr("bigint(null)"))
+        entries = self.spark.range(0, 1, numPartitions=1).withColumns(folder).drop("id")
+        for level in range(1, _LISTING_LEVELS + 1):
+            dealt = entries.repartition(self._tasks, "stored_as") if level > 1 else entries
+            entries = dealt.mapInArrow(partial(_list_folders, self._uri, level == _LISTING_LEVELS), _FILE_SCHEMA)
+        return _describe(checkpoint(entries))
+
+    def skipped_by_scans(self, source: str) -> DataFrame:
+        """The files that Spark's file sources pass over: empty ones, and those with a hidden name in their path."""
+        return self.list(source).where((F.col("length") == 0) | F.col("stored_as").rlike(r"/[._]|\._COPYING_(/|\z)"))
 
     def open(self, files: DataFrame) -> DataFrame:
         """Add ``content`` to listed files. Filter the listing first, and the other files are never read.
@@ -85,12 +98,12 @@ class Landing:
     def describe_scan(self, scan: DataFrame) -> DataFrame:
         """Describe the rows of a ``binaryFile`` scan or stream over this folder."""
         inside = F.substr("path", F.lit(len(self._location.qualified()) + 2))
-        names = F.transform(F.split(inside, "/"), _unescape)
-        return _describe(scan.withColumns({"stored_as": inside, "names": names}))
+        return _describe(scan.withColumn("stored_as", inside))
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    names = F.col("names")
+    whole_names = F.split(F.replace("stored_as", F.lit(_CONTINUED)), "/")
+    files, names = files.withColumn("names", F.transform(whole_names, _unescape)), F.col("names")
     seeded = F.coalesce(*(F.when(names[0] == source, owner) for source, owner in FLAT_FOLDER_OWNERS.items()))
     owner = F.when(F.size(names) > 2, names[1]).otherwise(seeded)
     described = {
@@ -104,40 +117,61 @@ def _describe(files: DataFrame) -> DataFrame:
 
 
 def _unescape(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name == _EMPTY_NAME, "").otherwise(F.coalesce(decoded, name))
 
 
 def _escape(name: str) -> str:
-    """Names come from remote listings, so whatever is unsafe in them is percent-encoded."""
-    safe = _UNSAFE.sub(lambda found: f"%{ord(found.group()):02X}", name) or "%"
+    """Names come from remote listings, so whatever is unsafe in them is percent-encoded. Nothing of them is lost."""
+    safe = _UNSAFE.sub(lambda found: f"%{ord(found.group()):02X}", name) or _EMPTY_NAME
     if len(safe.encode()) <= _NAME_BYTES:
         return safe
-    return f"{safe[:40]}~{hashlib.sha256(name.encode()).hexdigest()}"
+    characters = (_NAME_BYTES - len(_CONTINUED)) // max(len(character.encode()) for character in safe)
+    return _CONTINUED.join(safe[start : start + characters] for start in range(0, len(safe), characters))
+
+
+def _entries(root: str, found: Iterator[FileInfo]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_FILE_SCHEMA``, where a folder has no length. Times are whole milliseconds, as in Spark's scans."""
+    while infos := list(islice(found, _BATCH_FILES)):
+        microseconds = [(info.mtime_ns or 0) // 10**6 * 1000 for info in infos]
+        yield pa.record_batch(
+            {
+                "stored_as": [info.path.removeprefix(f"{root}/") for info in infos],
+                "modificationTime": pa.array(microseconds, pa.timestamp("us", "UTC")),
+                "length": pa.array([info.size if info.is_file else None for info in infos], pa.int64()),
+            }
+        )
+
+
+def _list_folders(uri: str, to_any_depth: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what it holds."""
+    files, root = FileSystem.from_uri(uri)
+    wanted = {FileType.File} if to_any_depth else {FileType.File, FileType.Directory}
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid())
+        folders = batch.filter(batch["length"].is_null())["stored_as"].to_pylist()
+        selectors = (FileSelector(f"{root}/{name}", allow_not_found=True, recursive=to_any_depth) for name in folders)
+        found = (info for selector in selectors for info in files.get_file_info(selector) if info.type in wanted)
+        finished = (info for info in found if not info.base_name.startswith(_UNFINISHED))
+        yield from (entries.cast(batch.schema) for entries in _entries(root, finished))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in batch.to_pylist())
-    written = []
-    for names, parts in groupby(rows, key=lambda row: row["names"]):
-        stored_as = "/".join(map(_escape, names))
-        target = f"{root}/{stored_as}"
+
+    def write(names: list[str], parts: Iterator[dict]) -> FileInfo:
+        target = "/".join([root, *map(_escape, names)])
         folder = target.rpartition("/")[0]
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
         files.create_dir(folder)
         with files.open_output_stream(unfinished, compression=None) as stream:
             for part in parts:
                 stream.write(part["text"].encode())
         files.move(unfinished, target)
-        info = files.get_file_info(target)
-        # Listings have whole milliseconds, and the ledger compares with those.
-        modified = info.mtime.replace(microsecond=info.mtime.microsecond // 1000 * 1000)
-        written.append(dict(names=names, stored_as=stored_as, modificationTime=modified, length=info.size))
-        if len(written) == _BATCH_FILES:
-            yield pa.RecordBatch.from_pylist(written)
-            written = []
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+        return files.get_file_info(target)
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return _entries(root, (write(*file) for file in groupby(rows, key=lambda row: row["names"])))
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

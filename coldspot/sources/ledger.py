@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldspot.functions.dates import utc_now
 from coldspot.functions.text import strip
-from coldspot.operators.joins import broadcast_if_small, fits_broadcast
+from coldspot.operators.joins import broadcast_if_small, looks_small
 from coldspot.operators.sets import stack
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import FILE_LEDGER
@@ -21,15 +21,13 @@ def recorded_paths(warehouse: Warehouse) -> DataFrame:
 
 
 def unrecorded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The files whose path the ledger lacks.
+    """The files whose path the ledger lacks."""
+    return _matched(warehouse, files, with_ledger="left_anti", with_new_paths="left_semi")
 
-    A long ledger is matched on paths alone first. New files are usually few, and then no content is shuffled.
-    """
-    recorded = recorded_paths(warehouse)
-    if fits_broadcast(recorded):
-        return files.join(recorded, "path", "left_anti")
-    pending = files.select("path").join(recorded, "path", "left_anti")
-    return files.join(broadcast_if_small(pending), "path", "left_semi")
+
+def recorded(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The files whose path the ledger has."""
+    return _matched(warehouse, files, with_ledger="left_semi", with_new_paths="left_anti")
 
 
 def new_or_changed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -60,3 +58,12 @@ def record(warehouse: Warehouse, files: DataFrame) -> None:
 def restart(warehouse: Warehouse, files: DataFrame) -> None:
     """Replace the ledger with one that holds just these files."""
     warehouse.replace(FILE_LEDGER, files.withColumn("processed_at", utc_now()))
+
+
+def _matched(warehouse: Warehouse, files: DataFrame, with_ledger: str, with_new_paths: str) -> DataFrame:
+    """A long ledger is matched on paths alone first. New files are usually few, and then no content is shuffled."""
+    paths = recorded_paths(warehouse)
+    if looks_small(paths):
+        return files.join(paths, "path", with_ledger)
+    new_paths = files.select("path").join(paths, "path", "left_anti")
+    return files.join(broadcast_if_small(new_paths), "path", with_new_paths)

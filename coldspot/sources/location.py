@@ -1,6 +1,7 @@
 """Paths on any file system that the session can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,19 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def touch(self) -> None:
-        self._files.createNewFile(self._path)
+    def children(self) -> list[str]:
+        """The names in a folder, apart from those that Spark's readers treat as hidden."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if name[0] not in "._")
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. One that exists is an error."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -36,5 +48,6 @@ class Location:
         self._files.delete(self._path, True)
 
     def rename_to(self, target: "Location") -> None:
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.qualified()} to {target.qualified()}")

@@ -15,6 +15,7 @@ PUBLICATION_ORDER = ("published_at", "obs_id")
 
 # Copies of a record are alike in every column. Only their place in the file can deal them out over salts.
 PLACE_IN_FILE = "_metadata.row_index"
+COUNTED_FILES = 64
 
 
 def is_filled() -> Column:
@@ -61,5 +62,13 @@ def with_source(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def _with_series(warehouse: Warehouse, records: DataFrame, series: DataFrame, how: str) -> DataFrame:
     """A stream cannot be counted, so the series that have been hot so far stand in for its own."""
-    history = warehouse.read(OBSERVATIONS) if records.isStreaming else None
+    history = _some_history(warehouse) if records.isStreaming else None
     return lookup(records, series, ["series_id"], how, salt_by=PLACE_IN_FILE, counted_in=history)
+
+
+def _some_history(warehouse: Warehouse) -> DataFrame:
+    """A few evenly spaced files. They only choose which series are salted, so a restart need not read them all."""
+    history = warehouse.read(OBSERVATIONS)
+    files = sorted(history.inputFiles())
+    names = {file.rpartition("/")[2] for file in files[:: len(files) // COUNTED_FILES + 1]}
+    return history.where(F.col("_metadata.file_name").isin(*names))

@@ -41,32 +41,48 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
 
 
 class Inbox:
-    """The files that a load draws on: those in ``landing_dir``, or without one those in the file tables."""
+    """The files that a load draws on: those in ``landing_dir``, or without one those in the file tables.
+
+    A source is listed once, so a file that lands later waits for the next run and counts nowhere in this one.
+    """
 
     def __init__(self, warehouse: Warehouse, landing_dir: str | None = None, reload_changed: bool = False):
         self._warehouse = warehouse
         self._landing = Landing(warehouse, landing_dir) if landing_dir else None
         self._reload_changed = reload_changed
+        self._listed: dict[str, DataFrame] = {}
 
     def files(self, source: str) -> DataFrame:
         """All files of a source."""
-        if self._landing:
-            return self._landing.list(source)
-        table = REPORT_FILES if source == DEGREE_DAYS.source else FEED_FILES
-        return describe_packed(self._warehouse.read(table)).where(F.col("source") == source)
+        if source not in self._listed:
+            self._listed[source] = self._landing.list(source) if self._landing else self._packed(source)
+        return self._listed[source]
 
     def pending(self, source: str) -> DataFrame:
         """The files still to load: the unrecorded ones and, if asked for, those overwritten since."""
         files = self.files(source)
         if not self._reload_changed:
             return ledger.unrecorded(self._warehouse, files)
-        due = ledger.new_or_changed(self._warehouse, files.select("path", "modification_time", "length"))
-        return files.join(broadcast_if_small(due.select("path")), "path", "left_semi")
+        return files.join(broadcast_if_small(self._new_or_changed(files)), "path", "left_semi")
+
+    def skipped_paths(self, source: str) -> DataFrame:
+        """The paths of the files that are not pending, by the ledger as it is now."""
+        files = self.files(source)
+        if not self._reload_changed:
+            return files.select("path").join(ledger.recorded_paths(self._warehouse), "path", "left_semi")
+        return files.select("path").join(self._new_or_changed(files), "path", "left_anti")
 
     def processed(self, source: str) -> DataFrame:
         """The files that the ledger has."""
-        return self.files(source).join(ledger.recorded_paths(self._warehouse), "path", "left_semi")
+        return ledger.recorded(self._warehouse, self.files(source))
 
     def open(self, files: DataFrame) -> DataFrame:
         """The chosen files with their ``content``."""
         return self._landing.open(files) if self._landing else spread(files, "path")
+
+    def _packed(self, source: str) -> DataFrame:
+        table = REPORT_FILES if source == DEGREE_DAYS.source else FEED_FILES
+        return describe_packed(self._warehouse.read(table)).where(F.col("source") == source)
+
+    def _new_or_changed(self, files: DataFrame) -> DataFrame:
+        return ledger.new_or_changed(self._warehouse, files.select("path", "modification_time", "length")).select("path")

@@ -44,16 +44,18 @@ def with_sections(files: DataFrame) -> DataFrame:
     ).withColumn("date", F.date_sub("report_date", 1))
 
 
-def parse_reports(files: DataFrame, weights: DataFrame, *extra: str) -> DataFrame:
+def parse_reports(files: DataFrame, weights: DataFrame, *extra: str, listed: DataFrame | None = None) -> DataFrame:
     """One row per report with its ``date``, its weighted ``states`` and whether it can be loaded.
 
     ``states`` lists the body lines whose state has a weight in the file's archive, so it is never longer
     than the file. ``reason`` is null for a sound report; otherwise ``position`` and ``line`` show the fault.
-    The file's description is passed through, and so are its ``extra`` columns.
+    The file's description is passed through, and so are its ``extra`` columns. Hot archives are counted in the
+    ``listed`` files where those are given, which spares opening them twice.
     """
     details = ("source", "archive", "modification_time", "length", "date", *extra)
     printed = _body_lines(with_sections(files), details)
-    lines = lookup(printed, weights, ["archive", "state"], "left", salt_by="path", counted_in=files)
+    counted_in = files if listed is None else listed
+    lines = lookup(printed, weights, ["archive", "state"], "left", salt_by="path", counted_in=counted_in)
     counted = F.col("region_key").isNotNull()
     state = F.struct("line_no", "state", "region_key", "population", "value")
     by_report = lines.where(counted | F.col("file").isNotNull()).groupBy("path")

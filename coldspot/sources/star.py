@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from coldspot.functions.dates import is_friday, week_end
 from coldspot.functions.decimals import weekly_mean
 from coldspot.operators.dimensions import date_dimension
-from coldspot.operators.joins import fits_broadcast, lookup
+from coldspot.operators.joins import looks_small, lookup
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import days_away, timeline
+from coldspot.settings import Calendar
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DEGREE_DAYS, DIM_DATE, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Fact
 
@@ -38,8 +39,8 @@ class Star:
 
     def tables(self, run_date: date) -> dict[str, DataFrame]:
         """The five tables by name. A warehouse without a stored calendar gets that of the run date."""
-        warehouse = self.warehouse
-        calendar = warehouse.read(DIM_DATE) if warehouse.has(DIM_DATE) else date_dimension(warehouse.spark, run_date)
+        warehouse, days = self.warehouse, Calendar.of_run(run_date)
+        calendar = warehouse.read(DIM_DATE) if warehouse.has(DIM_DATE) else date_dimension(warehouse.spark, days)
         facts = {fact.name: self._read(fact) for fact in FACTS}
         return {DIM_DATE.name: calendar, DIM_REGION.name: self.regions(), **facts}
 
@@ -92,7 +93,7 @@ class Star:
         """
         benchmarks, keys = self.benchmarks(), ["benchmark_key", period]
         placed = rows.join(benchmarks, "region_key", how)
-        if fits_broadcast(benchmarks):
+        if looks_small(benchmarks):
             return placed.join(figures, keys, how)
         return lookup(placed, figures, keys, how, salt_by="region_key", counted_in=benchmarks)
 
@@ -113,7 +114,7 @@ class Star:
         demand = self.fridays(DEGREE_DAYS)
         if prices is None:
             return self._with_storage(demand)
-        if fits_broadcast(prices):
+        if looks_small(prices):
             return self.join_by_benchmark(self._with_storage(demand), prices, "week_end", "left")
         return self._with_storage(self.join_by_benchmark(demand, prices, "week_end", "left"))
 

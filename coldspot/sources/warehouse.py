@@ -1,20 +1,25 @@
-"""Parquet tables in a folder, read with declared schemas and changed one partition at a time."""
+"""Parquet tables in a folder, read with declared schemas and changed one file at a time."""
 
 import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from coldspot.operators.joins import without_keys
 from coldspot.operators.sets import stack
-from coldspot.operators.upsert import OUTCOMES, UNTOUCHED, Replaces, differs, is_change, merge
-from coldspot.runtime import checkpoint_with, shared_folder
+from coldspot.operators.upsert import OUTCOMES, UNTOUCHED, UPDATED, Replaces, differs, is_change, merge
+from coldspot.runtime import checkpoint_with, scan_large_rows, shared_folder
 from coldspot.sources.location import Location
+from coldspot.sources.swaps import finish_swap, new_version, refuse_half_swapped, swap
 from coldspot.tables import Table
 
+# Smaller files of a month that changes are rewritten along with it, so that small files do not pile up.
+SMALL_FILE_BYTES = 8 << 20
+
 # Loads that run side by side share their bookkeeping tables, and two appends to a folder must not overlap.
 _append_locks: dict[str, threading.Lock] = {}
 
@@ -29,7 +34,8 @@ class Upsert:
     table: Table
     rows: DataFrame
     in_scope: Column
-    changed_years: frozenset[int]
+    changed_months: frozenset[date]
+    outdated_files: frozenset[str]
     outcomes: dict[str, int]
 
 
@@ -39,18 +45,34 @@ class Warehouse:
     Once a table is in ``output_dir``, that copy is the one that counts. So the same folder for both keeps
     a warehouse up to date in place, while two folders leave the input untouched. Without an ``output_dir``
     the job writes to a fresh place in the cluster's shared folder. One job writes to a folder at a time, and
-    no job changes a table that something other than this class has put there.
+    no job changes a table that something other than this class has put there. New files are finished in a side
+    folder before they are swapped in, and a swap that an earlier job left half done is finished first.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.output_dir = str(output_dir or f"{shared_folder(spark)}/coldspot-{uuid.uuid4().hex}").rstrip("/")
+        if output_dir:
+            finish_swap(spark, self.output_dir)
+        if self.data_dir != self.output_dir:
+            refuse_half_swapped(spark, self.data_dir)
 
     def outputs(self) -> "Warehouse":
         """The same warehouse without the input folder, for tables that have to start empty."""
         return Warehouse(self.spark, self.output_dir, self.output_dir)
 
+    def draft(self) -> "Warehouse":
+        """An empty warehouse in a side folder, in which tables are built and checked before ``take_over``."""
+        folder = f"{self.output_dir}/{new_version()}"
+        return Warehouse(self.spark, folder, folder)
+
+    def take_over(self, draft: "Warehouse", tables: Collection[Table]) -> None:
+        """Replace the tables by those of a draft, all together."""
+        side, names = draft.output_dir.removeprefix(f"{self.output_dir}/"), [self._claim(table) for table in tables]
+        old = [name for name, table in zip(names, tables, strict=True) if self._is_written(table)]
+        swap(self.spark, self.output_dir, old, {f"{side}/{name}": name for name in names})
+
     def path(self, table: Table) -> str:
         """Where the table is read from."""
         return self._target(table) if self._is_written(table) else f"{self.data_dir}/{table.name}.parquet"
@@ -60,10 +82,7 @@ class Warehouse:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table, or only some years of a dated table. Other years' folders are not opened."""
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if years is not None:
-            rows = rows.where(_is_among("year" if "year" in rows.columns else f"year({table.dated_by})", years))
-        return rows.select(*table.columns)
+        return self._scan(table, years).select(*table.columns)
 
     def read_or_empty(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, for a table that does not exist before the first load."""
@@ -71,12 +90,18 @@ class Warehouse:
             return self.read(table, years)
         return table.conform(self.spark.range(1).withColumns(dict.fromkeys(table.columns, F.lit(None)))).limit(0)
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of a dated table on some days. Files of other years and months are skipped."""
+        rows = self.read_or_empty(table, {day.year for day in days})
+        spanned = rows.where(F.col(table.dated_by).between(min(days, default=None), max(days, default=None)))
+        return spanned.where(_is_among(f"unix_date({table.dated_by})", [(day - date(1970, 1, 1)).days for day in days]))
+
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Write a table that is derived from other tables in full, and return it as stored.
 
         Rows that are ``clustered`` by the table's partitions already are written without a shuffle.
         """
-        self._overwrite(table, rows if clustered or not table.partitions else _gathered(table, rows), "static")
+        self._write_whole(table, rows if clustered or not table.partitions else _gathered(table, rows))
         return self.read(table)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -86,102 +111,156 @@ class Warehouse:
     def adopt(self, table: Table) -> DataFrame:
         """Copy an input table to the output folder, unless it is there already, and return it."""
         if not self._is_written(table):
-            self._create(table, self.read(table))
+            self._write_whole(table, self.read(table))
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Swap in the partitions that ``rows`` has. The old ones stay until every task has succeeded."""
-        self._swap_in(table, _gathered(table, rows))
+    def replace_years(self, table: Table, rows: DataFrame, years: Collection[int]) -> None:
+        """Replace some years of a written table by ``rows``, which may leave any of them empty."""
+        name, staged = self._stage(table, _writer(table, _gathered(table, rows)))
+        old = [f"{name}/{folder}" for folder in self._children(name) if folder in {f"year={year}" for year in years}]
+        new = {f"{staged}/{folder}": f"{name}/{folder}" for folder in self._children(staged)}
+        swap(self.spark, self.output_dir, old, new)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. If the table has a key, those it already holds are left out, so a redo adds nothing."""
         rows = table.conform(rows)
         with _append_locks.setdefault(self._target(table), threading.Lock()):
             if table.key and self.has(table):
-                rows, added = checkpoint_with(without_keys(rows, self.read(table), table.key), F.count("*"))
+                rows, added = self._with_new_keys(table, rows)
                 if self._is_written(table) and not added:
                     return
             if self._is_written(table):
-                _writer(table, _gathered(table, rows)).mode("append").parquet(self._claim(table))
+                _writer(table, _gathered(table, rows)).mode("append").parquet(f"{self.output_dir}/{self._claim(table)}")
             else:
-                self._create(table, _gathered(table, self.read_or_empty(table).union(rows)))
+                self._write_whole(table, _gathered(table, self.read_or_empty(table).union(rows)))
 
     def upsert(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> None:
         """Merge rows, one per key, into a dated table. They are computed once, as a stream's batch has to be."""
-        if self.has(table):
-            self.apply(self.prepare(table, rows, replaces))
-        else:
-            self._create(table, _gathered(table, rows))
+        self.apply(self.prepare(table, rows, replaces))
 
     def prepare(self, table: Table, rows: DataFrame, replaces: Replaces = differs) -> Upsert:
         """First half of an upsert: merge the rows with the stored months that they fall in, but store nothing."""
-        rows, months = checkpoint_with(rows, F.collect_set(F.trunc(table.dated_by, "month")))
-        in_scope = _is_among(f"trunc({table.dated_by}, 'month')", [f"date '{month}'" for month in months])
-        stored = self.read_or_empty(table, {month.year for month in months}).where(in_scope)
-
-        changed_years = F.collect_set(F.when(is_change(), F.year(table.dated_by)))
-        outcomes = F.struct(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES))
-        summary = F.struct(changed_years.alias("changed_years"), outcomes.alias("outcomes"))
-        merged, found = checkpoint_with(merge(table, stored, rows, replaces), summary)
-        return Upsert(table, merged, in_scope, frozenset(found.changed_years), found.outcomes.asDict())
+        self._check_writer(table)
+        month = F.trunc(table.dated_by, "month")
+        rows, months = checkpoint_with(rows, F.collect_set(month))
+        in_scope = _is_among(f"trunc({table.dated_by}, 'month')", [f"date '{first_day}'" for first_day in months])
+        merged = merge(table, self._with_files(table, months).where(in_scope), rows, replaces)
+
+        is_outdated = (F.col("outcome") == UPDATED) | F.col("_is_small")
+        summary = F.struct(
+            F.collect_set(F.when(is_change(), month)),
+            F.collect_set(F.when(is_outdated, F.struct(month, "_file"))),
+            F.struct(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES)),
+        )
+        merged, (changed, files, outcomes) = checkpoint_with(merged, summary)
+        outdated = frozenset(file for first_day, file in files if first_day in changed)
+        return Upsert(table, merged.drop("_is_small"), in_scope, frozenset(changed), outdated, outcomes.asDict())
 
     def apply(self, upsert: Upsert) -> None:
-        """Second half of an upsert: rewrite the years in which a row changes, if there are any.
+        """Second half of an upsert: write the new rows, and rewrite only the files in which a row changes.
 
-        The other months of those years are copied without a shuffle.
+        What is written is cut by month, and the other months in those files are copied without a shuffle.
         """
-        table, years = upsert.table, upsert.changed_years
-        if not years:
+        table = upsert.table
+        if not upsert.changed_months:
             return
-        if self._is_written(table):
-            parts = [upsert.rows.where(_is_among(f"year({table.dated_by})", years)), self._out_of_scope(upsert, years)]
-        else:
-            parts = [upsert.rows, _gathered(table, self._out_of_scope(upsert))]
-        self._swap_in(table, stack(parts))
+        if not self._is_written(table):
+            self._write_whole(table, stack([upsert.rows, _gathered(table, self._out_of_scope(upsert))]))
+            return
+        files = sorted(upsert.outdated_files)
+        rows = upsert.rows.where(is_change() | _is_among("_file", [f"'{file}'" for file in files]))
+        if files:
+            outdated = self.spark.read.schema(table.schema).parquet(*(f"{self._target(table)}/{file}" for file in files))
+            rows = stack([rows, outdated.where(~upsert.in_scope)])
+        by_month = table.conform(rows).withColumn("month", F.date_format(table.dated_by, "y_MM"))
+        name, staged = self._stage(table, by_month.write.partitionBy("month"))
+        new = {}
+        for folder in self._children(staged):
+            year, month = folder.removeprefix("month=").split("_")
+            for file in self._children(f"{staged}/{folder}"):
+                new[f"{staged}/{folder}/{file}"] = f"{name}/year={year}/month-{month}-{file}"
+        swap(self.spark, self.output_dir, [f"{name}/{file}" for file in files], new)
 
     def with_outcomes(self, upsert: Upsert) -> DataFrame:
         """The whole table as the upsert leaves it, with what happened to each row."""
         untouched = self._out_of_scope(upsert).withColumn("outcome", F.lit(UNTOUCHED))
-        return stack([upsert.rows.drop("stored"), untouched])
-
-    def _out_of_scope(self, upsert: Upsert, years: Collection[int] | None = None) -> DataFrame:
-        return self.read_or_empty(upsert.table, years).where(~upsert.in_scope)
+        return stack([upsert.rows.drop("stored", "_file"), untouched])
+
+    def _scan(self, table: Table, years: Collection[int] | None) -> DataFrame:
+        def scan(spark: SparkSession) -> DataFrame:
+            return spark.read.schema(table.schema).parquet(self.path(table))
+
+        rows = scan_large_rows(self.spark, scan) if table.large_rows else scan(self.spark)
+        if years is None:
+            return rows
+        return rows.where(_is_among("year" if "year" in rows.columns else f"year({table.dated_by})", years))
+
+    def _with_files(self, table: Table, months: Collection[date]) -> DataFrame:
+        """The stored rows around some months, with the ``_file`` that holds each and whether that ``_is_small``."""
+        if not (months and self.has(table)):
+            return self.read_or_empty(table).limit(0).selectExpr("*", "'' as _file", "false as _is_small")
+        # Unlike the list of months, a range lets Parquet's statistics skip the files of other months.
+        spanned = F.col(table.dated_by).between(min(months), F.last_day(F.lit(max(months))))
+        file = f"concat('year=', year({table.dated_by}), '/', _metadata.file_name) as _file"
+        rows = self._scan(table, {month.year for month in months}).where(spanned)
+        return rows.selectExpr(*table.columns, file, f"_metadata.file_size < {SMALL_FILE_BYTES} as _is_small")
+
+    def _with_new_keys(self, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows whose key the table lacks, and their number. Files outside their range of keys are skipped."""
+        ranges = (F.struct(F.min(name), F.max(name)) for name in table.key)
+        rows, (count, *ranges) = checkpoint_with(rows, F.struct(F.count("*"), *ranges))
+        if not count:
+            return rows, 0
+        stored = self.read(table)
+        for name, ends in zip(table.key, ranges, strict=True):
+            low, high = (F.lit(end if end is None else str(end)).cast(table.columns[name]) for end in ends)
+            stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
+        return checkpoint_with(without_keys(rows, stored, table.key), F.count("*"))
+
+    def _out_of_scope(self, upsert: Upsert) -> DataFrame:
+        return self.read_or_empty(upsert.table).where(~upsert.in_scope)
 
     def _target(self, table: Table) -> str:
         return f"{self.output_dir}/{table.name}.parquet"
 
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.output_dir}/{path}")
+
+    def _children(self, path: str) -> list[str]:
+        return self._at(path).children()
+
     def _is_written(self, table: Table) -> bool:
         return Location(self.spark, self._target(table)).exists()
 
-    def _claim(self, table: Table) -> str:
-        """The place to write the table to. A free one is marked as ours, and one taken by others is refused."""
-        mark = Location(self.spark, f"{self.output_dir}/_managed/{table.name}")
+    def _check_writer(self, table: Table) -> bool:
+        """Whether the table is marked as ours. One that is marked for the other kind of load is refused."""
+        mark = self._at(f"_managed/{table.name}")
         if not mark.exists():
+            return False
+        if (mark.read_text() == "stream") != table.streamed:
+            raise FileExistsError(f"{self._target(table)} may be loaded either in batches or as a stream, not both")
+        return True
+
+    def _claim(self, table: Table) -> str:
+        """The table's name in the output folder. A free one is marked as ours, and one taken by others is refused."""
+        if not self._check_writer(table):
             if self._is_written(table):
                 raise FileExistsError(f"{self._target(table)} was not written by coldspot; use another output folder")
-            mark.touch()
-        return self._target(table)
+            self._at(f"_managed/{table.name}").write_text("stream" if table.streamed else "batch")
+        return f"{table.name}.parquet"
 
-    def _create(self, table: Table, rows: DataFrame) -> None:
-        """A first write appears whole or not at all, since a half-written table would hide the input's."""
-        target, staging = self._claim(table), f"{self.output_dir}/_new-{table.name}-{uuid.uuid4().hex}"
-        _writer(table, rows).parquet(staging)
-        Location(self.spark, staging).rename_to(Location(self.spark, target))
+    def _stage(self, table: Table, writer: DataFrameWriter) -> tuple[str, str]:
+        """Write into a side folder. Returns the table's place and that folder, both within the output folder."""
+        name, staged = self._claim(table), new_version()
+        writer.parquet(f"{self.output_dir}/{staged}")
+        return name, staged
 
-    def _swap_in(self, table: Table, rows: DataFrame) -> None:
+    def _write_whole(self, table: Table, rows: DataFrame) -> None:
+        name, staged = self._stage(table, _writer(table, rows))
         if self._is_written(table):
-            self._overwrite(table, rows, "dynamic")
+            swap(self.spark, self.output_dir, [name], {staged: name})
         else:
-            self._create(table, rows)
-
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._claim(table))
-
-
-def checkpoint_years(table: Table, rows: DataFrame) -> tuple[DataFrame, frozenset[int]]:
-    """Checkpoint rows that are meant for a dated table, and tell which of its years they fall in."""
-    rows, years = checkpoint_with(rows, F.collect_set(F.year(table.dated_by)))
-    return rows, frozenset(years)
+            self._at(staged).rename_to(self._at(name))
 
 
 def _is_among(expression: str, literals: Collection[int | str]) -> Column:
@@ -196,8 +275,9 @@ def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
-    return _with_partitions(table, rows).hint("rebalance", *table.partitions)
+    """Rebalancing gives a small partition few files, and splits a large one over many tasks, each of one month."""
+    month = {"_month": F.month(table.dated_by)} if table.dated_by else {}
+    return _with_partitions(table, rows).withColumns(month).hint("rebalance", *table.partitions, *month)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:

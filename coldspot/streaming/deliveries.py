@@ -5,13 +5,16 @@ a single task. Instead a record sets one bit in a word that it shares with its 6
 twice changes nothing, so copies collapse before any shuffle, and a replayed batch is harmless too.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldspot.runtime import checkpoint, run_together
 from coldspot.settings import PRICE_FEED
 from coldspot.sources.observations import feed_setting, is_filled, published_on, with_source
-from coldspot.sources.warehouse import Warehouse, checkpoint_years
-from coldspot.streaming.runner import Stream, stored_on_same_dates
+from coldspot.sources.warehouse import Warehouse
+from coldspot.streaming.runner import Stream, checkpoint_dates
 from coldspot.tables import OBSERVATIONS, Table
 
 DAY = ("source", "published_on")
@@ -23,8 +26,10 @@ DELIVERY_COUNTS = Table(
     key=DAY,
     dated_by="published_on",
 )
-# The same columns per block of ids, but each count is a word with one bit per record. Rows are only added.
-DELIVERY_MARKS = Table("live_delivery_marks", dict(DELIVERY_COUNTS.columns, id_block="bigint"), dated_by="published_on")
+# The same columns per block of ids, but each count is a word with one bit per record.
+DELIVERY_MARKS = Table(
+    "live_delivery_marks", dict(DELIVERY_COUNTS.columns, id_block="bigint"), key=(*DAY, "id_block"), dated_by="published_on"
+)
 
 
 def stream_delivery_counts(
@@ -43,9 +48,10 @@ def stream_delivery_counts(
     stored = stream.warehouse.outputs()
 
     def store(batch: DataFrame) -> None:
-        marks, years = checkpoint_years(DELIVERY_MARKS, _combine(batch))
-        stored.append(DELIVERY_MARKS, marks)
-        stored.upsert(DELIVERY_COUNTS, _count(stored_on_same_dates(stored, DELIVERY_MARKS, marks, years)))
+        new_marks, days = checkpoint_dates(DELIVERY_MARKS, _combine(batch))
+        marks = checkpoint(_combine(new_marks.unionByName(stored.read_days(DELIVERY_MARKS, days))))
+        upserts = partial(stored.upsert, DELIVERY_MARKS, marks), partial(stored.upsert, DELIVERY_COUNTS, _count(marks))
+        run_together(spark, *upserts)
 
     stream.run(_mark(with_source(stream.warehouse, stream.read_table(OBSERVATIONS))), store)
     return stored.read_or_empty(DELIVERY_COUNTS)

@@ -4,6 +4,8 @@ Each stored row remembers the file that it came from, and only a later file repl
 file that lands late nor a replayed batch changes anything.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,16 +14,18 @@ from pyspark.sql import functions as F
 
 from coldspot.operators.sets import stack
 from coldspot.plans.load.staging import EXACT_MEAN, FILE_ORDER, stage
-from coldspot.runtime import run_together, spread
+from coldspot.runtime import checkpoint, run_together, spread
 from coldspot.settings import FEEDS, RUN_DATE
+from coldspot.sources.calendar import extend_calendar
+from coldspot.sources.landing import Landing
 from coldspot.sources.raw_files import describe_packed
 from coldspot.sources.warehouse import Warehouse
 from coldspot.streaming.runner import Stream
 from coldspot.tables import DEGREE_DAYS, FEED_FILES, REPORT_FILES, TIMESTAMP, Fact, Table
 
 ORIGIN = dict(path="string", modification_time=TIMESTAMP)
-FEED_FACTS = tuple(feed.fact.with_columns(**ORIGIN) for feed in FEEDS)
-REPORT_WINNERS = DEGREE_DAYS.with_columns(exact_mean=EXACT_MEAN, **ORIGIN)
+FEED_FACTS = tuple(replace(feed.fact, streamed=True).with_columns(**ORIGIN) for feed in FEEDS)
+REPORT_WINNERS = replace(DEGREE_DAYS, streamed=True).with_columns(exact_mean=EXACT_MEAN, **ORIGIN)
 
 
 def stream_feed_file_loads(
@@ -68,23 +72,37 @@ def stream_report_loads(
 def _load_files(
     stream: Stream, packed: Table, facts: tuple[Fact, ...], landing_dir: str | None, run_date: date
 ) -> Warehouse:
-    """Run the stream for facts whose files share a format, and return the warehouse that holds them."""
-    stored = stream.warehouse.outputs()
-    sources = [fact.source for fact in facts]
-    if landing_dir:
-        files = stream.read_landing(landing_dir, *sources)
-    else:
-        files = describe_packed(stream.read_table(packed)).where(F.col("source").isin(*sources))
+    """Run the stream for facts whose files share a format, and return the warehouse that holds them.
+
+    Spark's file source passes over empty and hidden files, so a landing folder is swept for those at the start
+    and, in a stream that keeps running, with every batch.
+    """
+    stored, landing = stream.warehouse.outputs(), Landing(stream.warehouse, landing_dir)
+    sources, calendar = [fact.source for fact in facts], extend_calendar(stream.warehouse, run_date)
 
-    def store(new_files: DataFrame) -> None:
-        batch = stage(stream.warehouse, sources[0], spread(new_files, "path"), run_date)
+    def store(listed: DataFrame, open_files: Callable[[DataFrame], DataFrame]) -> None:
+        batch = stage(stream.warehouse, sources[0], listed, open_files, calendar)
         run_together(
             stored.spark,
             *(partial(stored.upsert, fact, fact.from_common(batch.winners), _from_later_file) for fact in facts),
             partial(batch.keep_rejects, stored),
         )
 
-    stream.run(files, store)
+    def sweep() -> None:
+        skipped = stack(landing.skipped_by_scans(source) for source in sources)
+        if not skipped.isEmpty():
+            store(skipped, landing.open)
+
+    def store_batch(new_files: DataFrame) -> None:
+        store(checkpoint(spread(new_files, "path")), lambda files: files)
+        if landing_dir and stream.interval:
+            sweep()
+
+    if landing_dir:
+        sweep()
+        stream.run(stream.read_landing(landing_dir, *sources), store_batch)
+    else:
+        stream.run(describe_packed(stream.read_table(packed)).where(F.col("source").isin(*sources)), store_batch)
     return stored
 
 

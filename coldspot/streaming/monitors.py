@@ -14,8 +14,8 @@ from coldspot.functions.decimals import weekly_mean
 from coldspot.settings import FEED_SOURCES
 from coldspot.sources.observations import POINT, PUBLICATION_ORDER, is_filled, of_sources, publication
 from coldspot.sources.star import Star
-from coldspot.sources.warehouse import Warehouse, checkpoint_years
-from coldspot.streaming.runner import Stream, stored_on_same_dates
+from coldspot.sources.warehouse import Warehouse
+from coldspot.streaming.runner import Stream, checkpoint_dates
 from coldspot.tables import DIFFERENCE, GAS_PRICE, GAS_STORAGE, MEASURE, OBSERVATIONS, TIMESTAMP, Table
 
 WEEKLY_PRICES = Table(
@@ -117,7 +117,8 @@ def stream_revision_alerts(
     exceeds = F.abs("revision") > F.abs("first_value") * F.lit(tolerance)
 
     def store(touched: DataFrame) -> None:
-        alerted = stored.read_or_empty(REVISION_ALERTS).select(*POINT, F.lit(True).alias("alerted"))
+        touched, days = checkpoint_dates(REVISION_ALERTS, touched)
+        alerted = stored.read_days(REVISION_ALERTS, days).select(*POINT, F.lit(True).alias("alerted"))
         relevant = touched.join(alerted, list(POINT), "left").where("active or alerted")
         stored.upsert(REVISION_ALERTS, relevant.drop("alerted"))
 
@@ -136,7 +137,7 @@ def stream_price_storage_weeks(
     """Keep each region's Friday stock next to its benchmark's last price of that week, as both are revised.
 
     A join of two streams cannot take back a row that a revision overtakes. So each side's current weekly
-    reading is stored, and the weeks that a batch touches are joined again from there.
+    reading is stored, and the regions and weeks that a batch touches are joined again from there.
     """
     stream = Stream(Warehouse(spark, data_dir, output_dir), "price_storage_weeks", files_per_batch, interval)
     stored = stream.warehouse.outputs()
@@ -146,10 +147,9 @@ def stream_price_storage_weeks(
     readings = records.groupBy(*WEEK_READINGS.key).agg(*(current[name].alias(name) for name in WEEK_READINGS.values))
 
     def store(touched: DataFrame) -> None:
-        touched, years = checkpoint_years(WEEK_READINGS, touched)
+        touched, weeks = checkpoint_dates(WEEK_READINGS, touched)
         stored.upsert(WEEK_READINGS, touched)
-        weeks = stored_on_same_dates(stored, WEEK_READINGS, touched, years)
-        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), weeks))
+        stored.upsert(ALIGNED_WEEKS, _align(Star(stream.warehouse), stored.read_days(WEEK_READINGS, weeks), touched))
 
     stream.run(readings, store)
     return stored.read_or_empty(ALIGNED_WEEKS)
@@ -161,8 +161,12 @@ def _records_of(stream: Stream, *sources: str) -> DataFrame:
     return records.withColumn("week_end", week_end("period"))
 
 
-def _align(star: Star, readings: DataFrame) -> DataFrame:
-    stock = readings.where(F.col("source") == GAS_STORAGE.source).withColumnRenamed("value", "gas_total")
+def _align(star: Star, readings: DataFrame, touched: DataFrame) -> DataFrame:
+    """Only the regions that were touched themselves, or whose benchmark was, are joined again."""
+    own = touched.select("region_key").distinct()
+    served = star.benchmarks().join(own.toDF("benchmark_key"), "benchmark_key", "left_semi").select("region_key")
+    affected = readings.join(own.union(served), "region_key", "left_semi")
+    stock = affected.where(F.col("source") == GAS_STORAGE.source).withColumnRenamed("value", "gas_total")
     prices = readings.where(F.col("source") == GAS_PRICE.source).withColumnsRenamed(
         {"region_key": "benchmark_key", "period": "price_date", "value": "gas_price"}
     )

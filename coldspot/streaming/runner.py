@@ -1,14 +1,15 @@
 """Reading tables and landing folders as streams, and running a stream into a warehouse."""
 
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from coldspot.runtime import session_settings
+from coldspot.runtime import checkpoint_with, scan_large_rows, session_settings
 from coldspot.sources.landing import FILE_SCAN_OPTIONS, FILE_SCAN_SCHEMA, Landing
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import Table
@@ -42,12 +43,16 @@ class Stream:
             raise FileNotFoundError(f"{self.warehouse.path(table)} does not exist")
         # A file stream wants a folder or a pattern; as a pattern, a table may also be a single file.
         folder, _, name = self.warehouse.path(table).rpartition("/")
-        return self._reader().schema(table.schema).parquet(f"{folder}/{{{name}}}")
+
+        def scan(spark: SparkSession) -> DataFrame:
+            return self._reader(spark).schema(table.schema).parquet(f"{folder}/{{{name}}}")
+
+        return scan_large_rows(self.warehouse.spark, scan) if table.large_rows else scan(self.warehouse.spark)
 
     def read_landing(self, folder: str, *sources: str) -> DataFrame:
         """The sources' raw files with their ``content``, as they land."""
         landing = Landing(self.warehouse, folder)
-        reader = self._reader().format("binaryFile").options(**FILE_SCAN_OPTIONS)
+        reader = self._reader(self.warehouse.spark).format("binaryFile").options(**FILE_SCAN_OPTIONS)
         scan = reader.schema(FILE_SCAN_SCHEMA).load(f"{landing.folder}/{{{','.join(sources)}}}")
         text = F.make_valid_utf8(F.col("content").cast("string"))
         return landing.describe_scan(scan).withColumn("content", text)
@@ -74,19 +79,17 @@ class Stream:
         finally:
             query.stop()
 
-    def _reader(self) -> DataStreamReader:
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         """By default a file stream skips files that look a week old, as copied history does."""
-        reader = self.warehouse.spark.readStream.option("maxFileAge", "36500d")
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
-def stored_on_same_dates(stored: Warehouse, table: Table, touched: DataFrame, years: Collection[int]) -> DataFrame:
-    """The rows of a dated table that share a date with the ``touched`` ones, which lie in ``years``."""
-    # The calendar bounds the number of dates.
-    dates = F.broadcast(touched.select(table.dated_by).distinct())
-    return stored.read(table, years).join(dates, table.dated_by, "left_semi")
+def checkpoint_dates(table: Table, touched: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Checkpoint a batch's rows for a dated table, and list their dates, of which the calendar bounds the number."""
+    return checkpoint_with(touched, F.collect_set(table.dated_by))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

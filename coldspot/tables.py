@@ -12,13 +12,19 @@ TIMESTAMP = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table, stored in one folder per ``split_by`` value and per year of ``dated_by``."""
+    """A Parquet table, stored in one folder per ``split_by`` value and per year of ``dated_by``.
+
+    In a table with ``large_rows`` one value may be megabytes long. A table that is ``streamed`` has columns that
+    only its stream fills, so batch jobs may not write to it.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     split_by: tuple[str, ...] = ()
+    large_rows: bool = False
+    streamed: bool = False
 
     @property
     def partitions(self) -> tuple[str, ...]:
@@ -84,17 +90,20 @@ API_PAGES = Table(
         fetched_at=TIMESTAMP,
         body="string",
     ),
+    large_rows=True,
 )
 # Landed JSON files and fixed-width reports, one whole file per row.
 FEED_FILES = Table(
     "feed_files",
     dict(path="string", source="string", series_id="string", modification_time=TIMESTAMP, content="string"),
     key=("path",),
+    large_rows=True,
 )
 REPORT_FILES = Table(
     "report_files",
     dict(path="string", archive="string", modification_time=TIMESTAMP, content="string"),
     key=("path",),
+    large_rows=True,
 )
 # The log of requests to the report archives. A higher fetch_id is later; is_root marks a top listing.
 ARCHIVE_FETCHES = Table(
@@ -109,6 +118,7 @@ ARCHIVE_FETCHES = Table(
         body="string",
     ),
     key=("fetch_id",),
+    large_rows=True,
 )
 
 # What to collect, and how states add up to regions.

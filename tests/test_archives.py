@@ -7,8 +7,9 @@ from collections import deque
 import pytest
 
 from coldspot.plans.ingest import archives
+from coldspot.plans.load.incremental import load_degree_days
 from tests.odd_tables import odd_tables
-from tests.support import files_in, rows_of, sorted_rows, stored
+from tests.support import files_in, listing_text, rows_of, sorted_rows, stored
 
 NAVIGATION = {"name", "last modified", "size", "parent directory"}
 
@@ -114,3 +115,31 @@ def test_the_crawl_equals_a_breadth_first_search(spark, odd_dir, crawler, no_bro
         for url, depth in crawler.depths(root).items()
     ]
     assert rows_of(archives.crawl_archive_tree(spark, odd_dir)) == sorted(expected)
+
+
+def site(*pages: tuple[str, str]) -> list[tuple]:
+    return [(number, "a", url, number == 0, 200, "2026-03-27", body) for number, (url, body) in enumerate(pages)]
+
+
+def test_untidy_pages_and_garbage_downloads_lose_no_link(spark, tables):
+    # The broken markup is made up for the test.
+    folder = tables(
+        archive_fetches=site(
+            ("r/", '<![x]><a href="1998/"/>1998/</a>'),
+            ("r/1998/", f'&#{"9" * 5000}; <![ if ]><a href="w">&#{"0" * 5000}119;</a><![CDATA[ > <a href="v">v</a>'),
+            ("r/1998/w", "<a <![\x00garbage"),
+            ("r/1998/v", "<a><![?]>"),
+        )
+    )
+    assert rows_of(archives.extract_listing_links(spark, folder), "link_text") == [("1998/",), ("v",), ("w",)]
+    assert len(rows_of(archives.crawl_archive_tree(spark, folder))) == 4
+    for job in (archives.backfill_degree_days, archives.fetch_degree_days):
+        assert rows_of(job(spark, folder), "url") == [("r/1998/v",), ("r/1998/w",)]
+
+
+def test_a_report_with_a_very_long_name_is_fetched_only_once(spark, tables, output_dir, landing_dir):
+    pages = ("r/", listing_text("1998/")), ("r/1998/", listing_text(("w", "n" * 260))), ("r/1998/w", "a report")
+    folder, options = tables(archive_fetches=site(*pages)), dict(output_dir=output_dir, landing_dir=landing_dir)
+    assert len(rows_of(archives.fetch_degree_days(spark, folder, **options))) == 1
+    load_degree_days(spark, folder, **options)
+    assert rows_of(archives.fetch_degree_days(spark, folder, **options)) == []

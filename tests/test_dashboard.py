@@ -1,11 +1,18 @@
 """An incremental refresh of the dashboard has to equal a full one."""
 
+from decimal import Decimal
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 
 from coldspot.plans.analysis.alignment import weekly_panel
 from coldspot.plans.analysis.dashboard import dashboard_extract, region_snapshot
+from coldspot.runtime import literal_rows
+from coldspot.sources import fingerprints
 from coldspot.sources.warehouse import Warehouse
-from tests.support import day, files_in, fridays, rows_of, stored
+from coldspot.tables import DIM_REGION, FACTS, GAS_STORAGE
+from tests.support import day, files_in, fridays, rows_of, stored, write_rows
 
 TABLES = ("dashboard_weeks", "dashboard_prices", "dashboard_periods", "region_snapshot")
 WEEKS = fridays("2021-12-17", 200)
@@ -51,14 +58,14 @@ def test_a_year_that_loses_its_facts_leaves_the_dashboard(spark, tables, output_
 
 
 def test_an_interrupted_refresh_is_redone_in_full(spark, tables, output_dir, monkeypatch):
-    def die_after_clearing(warehouse, table, rows):
+    def die_after_clearing(warehouse, table, rows, years):
         warehouse.replace(table, rows.limit(0))
         raise OSError("made up for the test")
 
     dashboard_extract(spark, tables(**market()), output_dir=output_dir)
     folder = tables(**market(revised=WEEKS[-1]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
-        patch.setattr(Warehouse, "replace_partitions", die_after_clearing)
+        patch.setattr(Warehouse, "replace_years", die_after_clearing)
         dashboard_extract(spark, folder, output_dir=output_dir)
     dashboard_extract(spark, folder, output_dir=output_dir)
     assert stored(output_dir, "dashboard_weeks", "week_end") == [(week,) for week in WEEKS]
@@ -70,3 +77,21 @@ def test_a_snapshot_replaces_the_one_before(spark, tables, output_dir):
         region_snapshot(spark, folder, output_dir=output_dir, run_date=run_date)
         lines = stored(output_dir, "region_snapshot", "region_key, storage_date, price_date")
         assert lines == [(1, run_date, run_date), (2, None, run_date)]
+
+
+def test_only_folders_with_other_files_are_searched_for_changes(spark, tables, output_dir, monkeypatch):
+    def refresh() -> tuple[list[int], list[tuple]]:
+        return refreshed_years(dashboard_extract(spark, folder, output_dir=output_dir)), hashing.call_args.args[1]
+
+    folder, hashing = tables(**market()), Mock(wraps=fingerprints._hash_rows)
+    monkeypatch.setattr(fingerprints, "_hash_rows", hashing)
+    warehouse = Warehouse(spark, folder, output_dir)
+    for fact in FACTS:
+        warehouse.adopt(fact)
+    refresh()
+    assert refresh() == ([], [])
+    revision = dict(date=WEEKS[-1], gas_total=Decimal(1), storage_region=1)
+    warehouse.upsert(GAS_STORAGE, literal_rows(spark, GAS_STORAGE, [revision]))
+    assert refresh() == ([2025], [(GAS_STORAGE.name, 2025)])
+    write_rows(Path(folder, "dim_region.parquet"), DIM_REGION, [*market()["dim_region"], (3, "West")])
+    assert refresh()[0] == [] and len(stored(output_dir, "region_snapshot")) == 3

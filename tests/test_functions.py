@@ -8,7 +8,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from coldspot.functions import dates, decimals, html_links, json_text, text
-from coldspot.settings import calendar_end
+from coldspot.settings import Calendar
 from tests.support import day
 
 
@@ -76,8 +76,8 @@ def test_weeks_run_from_saturday_to_friday_and_never_reset(spark):
 
 
 def test_calendar_ends_two_years_after_the_run_date():
-    assert calendar_end(date(2026, 3, 27)) == date(2028, 3, 27)
-    assert calendar_end(date(2024, 2, 29)) == date(2026, 2, 28)
+    assert Calendar.of_run(date(2026, 3, 27)).end == date(2028, 3, 27)
+    assert Calendar.of_run(date(2024, 2, 29)).end == date(2026, 2, 28)
 
 
 def test_json_has_to_be_one_whole_array_of_objects(spark):

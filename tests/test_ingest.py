@@ -1,8 +1,11 @@
 """What the backfills, fetches and exports leave on disk. The failed responses are made up for the tests."""
 
 import json
+import re
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from coldspot.plans.ingest.extracts import paged_export, read_page
@@ -11,6 +14,7 @@ from coldspot.plans.ingest.lookback import fetch_gas_storage
 from coldspot.plans.ingest.packing import pack_raw_files
 from coldspot.sources.landing import Landing
 from coldspot.sources.warehouse import Warehouse
+from coldspot.tables import API_PAGES
 from tests.support import day, files_in, fridays, land, page_text, rows_of, stored
 
 
@@ -62,6 +66,7 @@ def test_a_fetch_lands_the_newest_current_records_of_its_run_date(spark, tables,
 
 def test_hostile_names_stay_inside_the_landing_folder_and_read_back(spark, tmp_path, landing_dir):
     names = ["..", "../../up", "/root", "_hidden", ".dot", "a:b", "100%", "%41", "a+b c", "é*[x]?", "x.gz", "a\nb"]
+    names += ["", "%empty", "%+", "n" * 255, "n" * 256, "." * 600, "🔥/" * 70]
     landing = Landing(Warehouse(spark, tmp_path), landing_dir)
     rows = spark.createDataFrame([(name,) for name in names], "name string")
     written = landing.write(rows, [F.lit("gas_price"), "name", "name"], F.concat("name", F.lit("\r\n")))
@@ -99,3 +104,24 @@ def test_exported_pages_hold_every_record_once_and_in_order(spark, tables, outpu
     assert rows_of(pages, "page_offset", "records") == [(0, 5000), (5000, 5000), (10_000, 200)]
     served = (read_page(spark, output_dir, "gas_price", offset).collect() for offset in range(0, 20_000, 5000))
     assert [(row.period, row.series_id) for page in served for row in page] == points
+
+
+def test_a_row_group_with_gigabytes_of_bodies_can_be_scanned(spark, tmp_path):
+    bodies = pa.table({"body": pa.chunked_array([pa.array(["x" * 1_000_000] * 10)] * 300)})
+    pq.write_table(bodies, tmp_path / "api_pages.parquet", use_dictionary=False, compression="zstd")
+    pages = Warehouse(spark, tmp_path).read(API_PAGES)
+    assert rows_of(pages.agg(F.sum(F.octet_length("body")))) == [(3 * 10**9,)]
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
+
+
+def test_a_backfill_shuffles_only_the_winning_bodies_once_and_broadcasts_none(spark, tables, monkeypatch):
+    def note_plan(landing, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        assert rows.count() == 2
+
+    plans = []
+    monkeypatch.setattr(Landing, "write", note_plan)
+    pages = [*pull(1, "gas_price", "P", page_text()), *pull(2, "gas_price", "P", page_text("{}"), page_text()) * 50]
+    backfill_gas_price(spark, tables(api_pages=pages))
+    bodies, keys = plans[0].split("BroadcastExchange", 1)
+    assert "BuildRight" in bodies and "Exchange" not in bodies and not re.search(r"\bbody#", keys)

@@ -8,13 +8,16 @@ import pytest
 
 from coldspot.operators.constraints import ConstraintError
 from coldspot.plans.audit.files import compact_ledger, lost_load_audit
+from coldspot.plans.audit.keys import warehouse_key_audit
+from coldspot.plans.load import schema
 from coldspot.plans.load.incremental import load_degree_days, load_gas_price, resume_interrupted_load
 from coldspot.plans.load.refresh import RefreshError, incremental_price_refresh, scheduled_refresh, upsert_change_log
 from coldspot.plans.load.regions import build_dim_region, register_series
 from coldspot.plans.load.repair import repair_lost_loads
 from coldspot.plans.load.schema import backfill_warehouse, create_warehouse, rebuild_warehouse
-from coldspot.sources import seeds
+from coldspot.sources import landing, seeds
 from coldspot.sources.warehouse import Warehouse
+from coldspot.streaming.file_loads import stream_feed_file_loads
 from tests.support import day, feed_text, files_in, land, listing_text, page_text, report_text, rows_of, stored
 
 FRIDAY, NEXT_FRIDAY = day("2026-03-06"), day("2026-03-13")
@@ -216,3 +219,76 @@ def test_a_compacted_ledger_still_guides_the_loads(spark, tables, output_dir):
     load_gas_price(spark, folder, output_dir=output_dir)
     compact_ledger(spark, folder, output_dir=output_dir)
     assert (prices(output_dir), ledger_paths(output_dir)) == ([(FRIDAY, 2, 2)], ["done", "early", "gone"])
+
+
+def land_awkward_files(landing_dir) -> None:
+    land(landing_dir, "gas_price/P/empty.txt", "")
+    land(landing_dir, "gas_price/P/_x.txt", feed_text({"2026-03-06": "2"}))
+    land(landing_dir, "gas_price/P/.deep/down/here/.y", feed_text({"2026-03-13": "3"}))
+    land(landing_dir, "gas_price/P/.coldspot-unfinished-0", "[")
+    land(landing_dir, "degree_days/a/2026/empty.txt", "")
+
+
+def test_every_landed_file_is_accounted_for_and_opened_once(
+    spark, tables, tmp_path, output_dir, landing_dir, no_broadcast, monkeypatch
+):
+    def read_and_note(files, path):
+        with open(opened, "a") as notes:
+            print(path, file=notes)
+        return read_text(files, path)
+
+    opened, read_text = tmp_path / "opened", landing._read_text
+    monkeypatch.setattr(landing, "_read_text", read_and_note)
+    land_awkward_files(landing_dir)
+    scheduled_refresh(spark, tables(**MARKET), output_dir=output_dir, landing_dir=landing_dir, strict=True)
+    assert prices(output_dir) == [(FRIDAY, 2, 2), (NEXT_FRIDAY, 2, 3)]
+    assert stored(output_dir, "quarantined_files", "reason") == [("bad_json",), ("no_date_line",)]
+    assert len(ledger_paths(output_dir)) == len(opened.read_text().splitlines()) == 4
+
+
+def test_a_stream_sweeps_up_the_files_that_its_source_skips(spark, tables, output_dir, landing_dir):
+    land_awkward_files(landing_dir)
+    stream_feed_file_loads(spark, tables(**MARKET), output_dir=output_dir, landing_dir=landing_dir)
+    assert prices(output_dir) == [(FRIDAY, 2, 2), (NEXT_FRIDAY, 2, 3)]
+    assert stored(output_dir, "quarantined_files", "reason") == [("bad_json",)]
+
+
+@pytest.mark.parametrize("jobs", [(load_gas_price, stream_feed_file_loads), (stream_feed_file_loads, load_gas_price)])
+def test_batches_and_streams_refuse_each_others_facts(spark, market, output_dir, jobs):
+    jobs[0](spark, market, output_dir=output_dir)
+    before = prices(output_dir)
+    with pytest.raises(Exception, match="either in batches or as a stream"):
+        jobs[1](spark, market, output_dir=output_dir)
+    assert prices(output_dir) == before
+
+
+def test_a_rebuild_that_fails_its_key_check_changes_nothing(spark, market, output_dir, monkeypatch):
+    load_gas_price(spark, market, output_dir=output_dir)
+    before = files_in(output_dir)
+    monkeypatch.setattr(schema, "star_violations", lambda _: spark.sql("SELECT 1 AS violations"))
+    with pytest.raises(ConstraintError):
+        rebuild_warehouse(spark, market, output_dir=output_dir)
+    assert {name: data for name, data in files_in(output_dir).items() if not name.startswith("dim_region")} == before
+
+
+def test_a_failed_source_reports_its_true_size_and_a_late_file_counts_nowhere(
+    spark, tables, output_dir, landing_dir, monkeypatch
+):
+    def land_a_file_and_fail(*_):
+        land(landing_dir, "gas_price/P/late.txt", "[]")
+        raise OSError("disk full")
+
+    for name in ("done", "new"):
+        land(landing_dir, f"gas_price/P/{name}", feed_text({"2026-03-06": "2"}))
+    earlier = dict(file_ledger=[("gas_price", "/data/raw/gas_price/P/done")], fact_gas_price=[(FRIDAY, 1, 2), (FRIDAY, 1, 1)])
+    monkeypatch.setattr(Warehouse, "apply", land_a_file_and_fail)
+    report = scheduled_refresh(spark, tables(**MARKET, **earlier), output_dir=output_dir, landing_dir=landing_dir)
+    assert rows_of(report)[1] == ("gas_price", 1, 0, 0, 0, 0, 0, 2)
+
+
+def test_loads_follow_and_extend_the_stored_calendar(spark, output_dir, landing_dir):
+    create_warehouse(spark, output_dir, run_date=day("2023-01-01"), calendar_start=day("1997-01-07"))
+    land(landing_dir, "gas_price/prices.txt", feed_text({"1997-01-06": "1", "1997-01-07": "2", "2026-03-06": "3"}))
+    load_gas_price(spark, output_dir, output_dir=output_dir, landing_dir=landing_dir)
+    assert prices(output_dir) == [(day("1997-01-07"), 2, 2), (FRIDAY, 2, 3)]
+    assert set(rows_of(warehouse_key_audit(spark, output_dir), "violations")) == {(0,)}

@@ -1,5 +1,6 @@
 """Upserts, appends and the handling of folders."""
 
+from itertools import count
 from random import Random
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coldspot.runtime import checkpoint, literal_rows, run_together
+from coldspot.sources import warehouse as warehouse_module
+from coldspot.sources.location import Location
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DEGREE_DAYS, DIM_REGION
 from tests.support import day, files_in, fridays, rows_of, stored
@@ -19,6 +22,10 @@ def fact_rows(spark, *rows):
     return literal_rows(spark, DEGREE_DAYS, [dict(zip(DEGREE_DAYS.columns, row, strict=True)) for row in rows])
 
 
+def failing_rows(spark):
+    return spark.range(1).selectExpr("current_date() as date", "id as degree_day_region", "1 div id as degree_days")
+
+
 @pytest.fixture
 def warehouse(spark, output_dir):
     """A warehouse that is kept in place, with two years of one fact."""
@@ -75,7 +82,7 @@ def test_a_separate_output_gets_the_whole_table_and_spares_the_input(spark, tabl
     assert files_in(folder) == before
 
 
-@pytest.mark.parametrize("write", [Warehouse.upsert, Warehouse.append, Warehouse.replace, Warehouse.replace_partitions])
+@pytest.mark.parametrize("write", [Warehouse.upsert, Warehouse.append, Warehouse.replace])
 def test_a_table_that_others_wrote_is_never_changed(spark, tables, write):
     folder = tables(fact_degree_days=[(OLD, 1, 1)])
     before = files_in(folder)
@@ -86,9 +93,8 @@ def test_a_table_that_others_wrote_is_never_changed(spark, tables, write):
 
 def test_a_failed_first_write_does_not_hide_the_input(spark, tables, output_dir):
     warehouse = Warehouse(spark, tables(fact_degree_days=[(OLD, 1, 1)]), output_dir)
-    failing = spark.range(1).selectExpr("current_date() as date", "id as degree_day_region", "1 div id as degree_days")
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
-        warehouse.replace_partitions(DEGREE_DAYS, failing)
+        warehouse.replace(DEGREE_DAYS, failing_rows(spark))
     assert rows_of(warehouse.read(DEGREE_DAYS)) == [(OLD, 1, 1)]
 
 
@@ -115,3 +121,52 @@ def test_steps_that_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_an_upsert_leaves_the_files_of_other_months_alone(spark, warehouse, output_dir):
+    warehouse.upsert(DEGREE_DAYS, fact_rows(spark, *((week, 1, 7) for week in fridays("2026-01-02", 52))))
+    before = files_in(output_dir)
+    warehouse.upsert(DEGREE_DAYS, fact_rows(spark, (day("2026-03-06"), 2, 7), (day("2026-04-03"), 1, 7)))
+    touched = files_in(output_dir).keys() ^ before.keys()
+    assert len(touched) == 2 and all("year=2026/month-03-" in name for name in touched)
+    assert stored(output_dir, DEGREE_DAYS.name, "count(*), sum(degree_days)") == [(57, 65)]
+
+
+def test_of_large_files_only_those_with_a_revised_row_are_rewritten(spark, warehouse, output_dir, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "SMALL_FILE_BYTES", 0)
+    first = files_in(output_dir)
+    warehouse.upsert(DEGREE_DAYS, fact_rows(spark, (NEW, 1, 8), (NEW, 1, 9)))
+    warehouse.upsert(DEGREE_DAYS, fact_rows(spark, (NEW, 2, 9), (NEW, 2, 1)))
+    assert first.items() < files_in(output_dir).items() and len(files_in(output_dir)) == len(first) + 1
+    assert stored(output_dir, DEGREE_DAYS.name, "count(*), sum(degree_days)") == [(7, 15)]
+
+
+def test_a_first_upsert_checks_the_key_too(spark, output_dir):
+    with pytest.raises(PySparkException, match="null or repeated key"):
+        Warehouse(spark, output_dir, output_dir).upsert(DEGREE_DAYS, fact_rows(spark, (NEW, 7, 9), (NEW, 8, 9)))
+
+
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, warehouse, output_dir):
+    before = files_in(output_dir)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        warehouse.replace(DEGREE_DAYS, failing_rows(spark))
+    assert files_in(output_dir) == before
+
+
+@pytest.mark.parametrize(
+    ("write", "moves_done"), [(Warehouse.upsert, 1), (Warehouse.upsert, 3), (Warehouse.replace, 1), (Warehouse.replace, 2)]
+)
+def test_the_next_writer_finishes_a_swap_that_was_cut_short(spark, warehouse, output_dir, monkeypatch, write, moves_done):
+    def rename_until_the_crash(source, target):
+        if next(renames) > moves_done:
+            raise OSError("a crash made up for the test")
+        rename(source, target)
+
+    renames, rename = count(), Location.rename_to
+    rows = [(OLD, 9, 1), (NEW, None, 2), (NEW, 4, 3), (NEW, 5, 4), (NEW, 9, 1)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Location, "rename_to", rename_until_the_crash)
+        write(warehouse, DEGREE_DAYS, fact_rows(spark, *(rows if write is Warehouse.replace else rows[::4])))
+    with pytest.raises(OSError, match="being swapped"):
+        Warehouse(spark, output_dir)
+    assert rows_of(Warehouse(spark, output_dir, output_dir).read(DEGREE_DAYS)) == rows
