@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +34,20 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {name: function for name, function in functions if _is_job(function)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    return {name: function for name, function in inspect.getmembers(module, inspect.isfunction) if _is_job(function)}
+
+
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     # Unlike a call from Python, an unattended run follows the clock and must fail loudly.
     unattended = {"run_date": datetime.now(UTC).date(), "strict": True}
     parser = argparse.ArgumentParser(prog="coldspot", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -61,8 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coldspot").setLevel(logging.INFO)
@@ -78,8 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _is_job(function: Callable) -> bool:
-    takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, default: object) -> None:
