@@ -20,9 +20,9 @@ def looks_small(table: DataFrame) -> bool:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast threshold once it is decoded."""
-    if _is_tiny(table):
-        return True
-    return looks_small(table) and (table.agg(decoded_bytes(table)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+    if _is_tiny(table) or not looks_small(table):
+        return _is_tiny(table)
+    return (table.agg(decoded_bytes(table)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def decoded_bytes(rows: DataFrame) -> Column:

@@ -82,7 +82,8 @@ def _transformed_weeks(star: Star, holdout_start: date) -> DataFrame:
 
     def summary(name: str) -> Column:
         known = _in_training(name)
-        line = F.regr_intercept(known, "phase").over(stretch) + F.regr_slope(known, "phase").over(stretch) * F.col("phase")
+        slope = F.regr_slope(known, "phase").over(stretch)
+        line = F.regr_intercept(known, "phase").over(stretch) + slope * F.col("phase")
         return F.struct(
             F.avg(known).over(region).alias("mean"),
             F.percentile(known, [0.25, 0.75]).over(region).alias("quartiles"),

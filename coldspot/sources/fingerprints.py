@@ -9,12 +9,15 @@ from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DIM_REGION, FACTS, Table
 
 # One row per fact and year. ``files`` describes its folder, which for an unpartitioned fact holds all years.
-FINGERPRINT_COLUMNS = dict(table_name="string", year="int", files="string", rows="string", last_day="date", covered="string")
+FINGERPRINT_COLUMNS = dict(
+    table_name="string", year="int", files="string", rows="string", last_day="date", covered="string"
+)
 
 
 def fingerprints(warehouse: Warehouse, calendar: Calendar, before: list[dict]) -> list[dict]:
     """The facts as they are now. A year whose files and regions are those of ``before`` is not read again."""
-    folders = {(name, year): files for name, year, files in stack(_files(warehouse, t) for t in (*FACTS, DIM_REGION)).collect()}
+    listed = stack(_files(warehouse, table) for table in (*FACTS, DIM_REGION))
+    folders = {(name, year): files for name, year, files in listed.collect()}
     regions = folders.pop((DIM_REGION.name, None), None)
 
     def files_of(name: str, year: int | None) -> str:

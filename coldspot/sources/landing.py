@@ -75,8 +75,8 @@ class Landing:
         """The files that a source has now, whatever their name or size, without opening any."""
         if not self._location.exists():
             raise FileNotFoundError(f"the landing folder {self.folder} does not exist")
-        folder = dict(stored_as=F.lit(source), modificationTime=F.expr("timestamp(null)"), length=F.expr("bigint(null)"))
-        entries = self.spark.range(0, 1, numPartitions=1).withColumns(folder).drop("id")
+        blanks = F.expr("timestamp(null) as modificationTime"), F.expr("bigint(null) as length")
+        entries = self.spark.range(0, 1, numPartitions=1).select(F.lit(source).alias("stored_as"), *blanks)
         for level in range(1, _LISTING_LEVELS + 1):
             dealt = entries.repartition(self._tasks, "stored_as") if level > 1 else entries
             entries = dealt.mapInArrow(partial(_list_folders, self._uri, level == _LISTING_LEVELS), _FILE_SCHEMA)

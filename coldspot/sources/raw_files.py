@@ -85,4 +85,5 @@ class Inbox:
         return describe_packed(self._warehouse.read(table)).where(F.col("source") == source)
 
     def _new_or_changed(self, files: DataFrame) -> DataFrame:
-        return ledger.new_or_changed(self._warehouse, files.select("path", "modification_time", "length")).select("path")
+        listing = files.select("path", "modification_time", "length")
+        return ledger.new_or_changed(self._warehouse, listing).select("path")

@@ -170,7 +170,8 @@ class Warehouse:
         files = sorted(upsert.outdated_files)
         rows = upsert.rows.where(is_change() | _is_among("_file", [f"'{file}'" for file in files]))
         if files:
-            outdated = self.spark.read.schema(table.schema).parquet(*(f"{self._target(table)}/{file}" for file in files))
+            paths = (f"{self._target(table)}/{file}" for file in files)
+            outdated = self.spark.read.schema(table.schema).parquet(*paths)
             rows = stack([rows, outdated.where(~upsert.in_scope)])
         by_month = table.conform(rows).withColumn("month", F.date_format(table.dated_by, "y_MM"))
         name, staged = self._stage(table, by_month.write.partitionBy("month"))

@@ -28,7 +28,10 @@ DELIVERY_COUNTS = Table(
 )
 # The same columns per block of ids, but each count is a word with one bit per record.
 DELIVERY_MARKS = Table(
-    "live_delivery_marks", dict(DELIVERY_COUNTS.columns, id_block="bigint"), key=(*DAY, "id_block"), dated_by="published_on"
+    "live_delivery_marks",
+    dict(DELIVERY_COUNTS.columns, id_block="bigint"),
+    key=(*DAY, "id_block"),
+    dated_by="published_on",
 )
 
 

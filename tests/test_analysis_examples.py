@@ -20,7 +20,9 @@ def test_a_reading_serves_a_price_for_thirteen_days(spark, tables):
 
 
 def test_the_rollup_keeps_to_both_dimensions(spark, tables):
-    dated = [("1997-01-09", 9, 1), ("1997-01-10", 1, 1), ("1997-03-31", 2, 1), ("1997-04-01", None, 1), ("1997-04-01", 9, 7)]
+    dated = [
+        ("1997-01-09", 9, 1), ("1997-01-10", 1, 1), ("1997-03-31", 2, 1), ("1997-04-01", None, 1), ("1997-04-01", 9, 7)
+    ]
     folder = tables(dim_region=REGIONS, fact_degree_days=[*dated, ("2028-03-28", 9, 1)])
     assert [row[2:] for row in figures(alignment.star_calendar_rollup(spark, folder))] == [
         ("month", day("1997-01-01"), "East", 1, 1, 1, 1, 1),
@@ -31,7 +33,9 @@ def test_the_rollup_keeps_to_both_dimensions(spark, tables):
 
 
 def test_a_week_runs_from_saturday_and_its_mean_rounds_away_from_zero(spark, tables):
-    folder = tables(fact_gas_price=[(week(0), 4, 9), (week(0, 1), 0, 9), (week(0, 3), "-0.000001", 9), (week(1), None, 9)])
+    folder = tables(
+        fact_gas_price=[(week(0), 4, 9), (week(0, 1), 0, 9), (week(0, 3), "-0.000001", 9), (week(1), None, 9)]
+    )
     assert figures(prices.weekly_price_rollup(spark, folder)) == [
         (9, week(0), 1, 4, 4, 4, 4, 4),
         (9, week(1), 2, -0.000001, -0.000001, 0, 0, -0.000001),
@@ -129,7 +133,9 @@ def test_season_weeks_count_from_new_year_and_the_52nd_takes_the_rest(spark, tab
     readings = {"2023-01-07": 10, "2023-01-08": 5, "2023-12-23": 7, "2023-12-24": 1, "2024-01-01": 20, "2024-12-31": 2}
     folder = tables(fact_degree_days=[(*reading, 1) for reading in readings.items()])
     anomalies = [row[3:] for row in figures(weather.degree_day_anomalies(spark, folder))]
-    assert anomalies == [(1, 2, 15, -5), (2, 1, 5, 0), (51, 1, 7, 0), (52, 2, 1.5, -0.5), (1, 2, 15, 5), (52, 2, 1.5, 0.5)]
+    assert anomalies == [
+        (1, 2, 15, -5), (2, 1, 5, 0), (51, 1, 7, 0), (52, 2, 1.5, -0.5), (1, 2, 15, 5), (52, 2, 1.5, 0.5)
+    ]
 
 
 def test_a_winter_runs_from_november_through_march(spark, tables):

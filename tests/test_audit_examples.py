@@ -33,7 +33,9 @@ def test_a_key_is_broken_only_within_one_publication(spark, tables):
 def test_foreign_keys_at_the_ends_of_the_calendar(spark, tables):
     records = numbered(("P", "1997-01-09"), ("P", "1997-01-10"), ("N", "2028-03-27"), ("?", "2028-03-28"), ("U", None))
     catalog = [*CATALOG, ("N", "gas_price"), ("U", "gas_price", 7)]
-    found = keys.foreign_key_violations(spark, tables(observations=records * 2, series_catalog=catalog, dim_region=REGIONS))
+    found = keys.foreign_key_violations(
+        spark, tables(observations=records * 2, series_catalog=catalog, dim_region=REGIONS)
+    )
     assert figures(found, "obs_id", "reason") == [
         (0, "before_calendar"),
         (2, "no_region"),
@@ -77,7 +79,9 @@ def test_the_lookback_is_21_days_for_prices_and_28_for_storage(spark, tables):
     missed = figures(revisions.lookback_missed_revisions(spark, folder))
     assert missed == [("P", week(0), "gas_price", 1, 2, 1), ("S", week(1), "gas_storage", None, 5, 1)]
     profile = figures(revisions.revision_lag_profile(spark, folder))
-    assert profile == [("gas_price", 22, 1, 1, False), ("gas_storage", 28, 1, 0.5, True), ("gas_storage", 29, 1, 1, False)]
+    assert profile == [
+        ("gas_price", 22, 1, 1, False), ("gas_storage", 28, 1, 0.5, True), ("gas_storage", 29, 1, 1, False)
+    ]
 
 
 def test_weeks_without_records_use_up_no_rank(spark, tables):
@@ -106,12 +110,16 @@ def test_gaps_freshness_and_coverage_of_one_ragged_series(spark, tables):
 def test_a_file_is_changed_only_if_no_entry_matches_it(spark, tables):
     landed = [(path, "gas_price", "P", NOON, "é") for path in ("bare", "case", "later", "longer", "twice")]
     entries = [(" bare\t",), ("CASE",), ("later", NIGHT), ("longer", NOON, 1), ("twice", NIGHT, 2), ("twice", None, 2)]
-    found = files.unprocessed_files(spark, tables(feed_files=landed, file_ledger=[("other", *entry) for entry in entries]))
+    found = files.unprocessed_files(
+        spark, tables(feed_files=landed, file_ledger=[("other", *entry) for entry in entries])
+    )
     assert figures(found, "path", "reason") == [("case", "new"), ("later", "changed"), ("longer", "changed")]
 
 
 def test_a_pull_fails_at_its_first_bad_page(spark, tables):
-    full, endings = page_text("{}", "{}"), {1: (200, page_text()), 2: (None, None), 3: (503, page_text()), 4: (200, "{}")}
+    full, endings = page_text("{}", "{}"), {
+        1: (200, page_text()), 2: (None, None), 3: (503, page_text()), 4: (200, "{}")
+    }
     pages = [(pull, "gas_price", "P", 0, 200, NOON, full) for pull in range(1, 6)]
     pages += [(pull, "gas_price", "P", 5000, status, NOON, body) for pull, (status, body) in endings.items()]
     failed = history.failed_api_pulls(spark, tables(api_pages=[*pages, (5, "gas_price", "P", 10_000, 500, NOON)] * 2))
@@ -126,15 +134,23 @@ def test_a_pull_fails_at_its_first_bad_page(spark, tables):
 def test_a_download_is_judged_by_its_last_fetch(spark, tables):
     attempts = [("a", 500, ""), ("a", 200, ""), ("b", 200, ""), ("b", 200, None), ("c", None, None), ("d", 200, "")]
     fetches = numbered(*(("x", url, False, status, NOON, body) for url, status, body in attempts))
-    failed = figures(archives.failed_downloads(spark, tables(archive_fetches=fetches)), "url", "attempts", "failures", "outcome")
+    failed = figures(
+        archives.failed_downloads(spark, tables(archive_fetches=fetches)), "url", "attempts", "failures", "outcome"
+    )
     assert failed == [("a", 2, 1, "recovered"), ("b", 2, 1, "lost"), ("c", 1, 1, "never_fetched")]
 
 
 def test_a_fetch_reaches_back_21_days_and_drops_the_22nd_price(spark, tables):
     daily = [("P", RUN_DATE - timedelta(days), days, NOON) for days in range(-1, 22)]
-    records = numbered(*daily, ("Q", "2026-03-06", 1, NOON), ("Q", "2026-03-06", None, NIGHT), ("Q", "2026-03-05", 1, NOON))
-    fetched = lookback.fetch_gas_prices(spark, tables(observations=records, series_catalog=[*CATALOG, ("Q", "gas_price")]))
-    assert figures(fetched, "series_id", "record_no", "value") == [*(("P", n + 1, n) for n in range(21)), ("Q", 1, None)]
+    records = numbered(
+        *daily, ("Q", "2026-03-06", 1, NOON), ("Q", "2026-03-06", None, NIGHT), ("Q", "2026-03-05", 1, NOON)
+    )
+    fetched = lookback.fetch_gas_prices(
+        spark, tables(observations=records, series_catalog=[*CATALOG, ("Q", "gas_price")])
+    )
+    assert figures(fetched, "series_id", "record_no", "value") == [
+        *(("P", n + 1, n) for n in range(21)), ("Q", 1, None)
+    ]
 
 
 def test_an_extract_spans_each_feeds_history_in_pages_of_5000(spark, tables):
@@ -158,7 +174,9 @@ def test_the_storage_load_shifts_no_date_and_breaks_ties_by_path(spark, tables):
         ("b", "gas_storage", "S", NOON, feed_text({str(week(0)): "5", str(week(1)): "6", str(week(2, -1)): "7"})),
         ("a", "gas_storage", "S", NOON, feed_text({str(week(0)): "9"})),
     ]
-    folder = tables(dim_region=REGIONS, series_catalog=CATALOG, feed_files=landed, fact_gas_storage=weekly([5, None, 8]))
+    folder = tables(
+        dim_region=REGIONS, series_catalog=CATALOG, feed_files=landed, fact_gas_storage=weekly([5, None, 8])
+    )
     assert figures(load_gas_storage(spark, folder), "date", "gas_total", "outcome") == [
         (week(0), 5, "unchanged"),
         (week(1), 6, "updated"),
@@ -190,7 +208,9 @@ def test_reissues_missing_states_and_formats_of_one_weeks_reports(spark, tables)
 def test_deliveries_count_once_and_are_late_beyond_their_feeds_lookback(spark, tables):
     aged = [("P", 21), ("P", 22), ("S", 28), ("S", 29), ("?", 22)]
     records = numbered(*((series, week(0, -days), 1, week(0)) for series, days in aged), ("?", None, 1, week(0)))
-    assert figures(deliveries.stream_delivery_counts(spark, tables(observations=records * 2, series_catalog=CATALOG))) == [
+    assert figures(
+        deliveries.stream_delivery_counts(spark, tables(observations=records * 2, series_catalog=CATALOG))
+    ) == [
         ("gas_price", week(0), 2, 0, 1, week(-3)),
         ("gas_storage", week(0), 2, 0, 1, week(-4)),
         ("unlisted", week(0), 2, 1, 1, week(0, -22)),
@@ -199,7 +219,9 @@ def test_deliveries_count_once_and_are_late_beyond_their_feeds_lookback(spark, t
 
 def test_a_fridays_stock_meets_the_last_price_since_saturday(spark, tables):
     stock = [("S", week(number), 100 + number, NOON) for number in range(3)] + [("S", week(1, -1), 9, NIGHT)]
-    quoted = [("P", week(0, 1), 2, NOON), ("P", week(0, 1), 3, NIGHT), ("P", week(0, -1), 4, NIGHT), ("P", week(0), 5, NOON)]
+    quoted = [
+        ("P", week(0, 1), 2, NOON), ("P", week(0, 1), 3, NIGHT), ("P", week(0, -1), 4, NIGHT), ("P", week(0), 5, NOON)
+    ]
     folder = tables(observations=numbered(*stock, *quoted), series_catalog=CATALOG, dim_region=REGIONS)
     weeks = figures(monitors.stream_price_storage_weeks(spark, folder))
     assert weeks == [(1, week(0), 100, week(0), 5), (1, week(1), 101, week(0, 1), 3)]

@@ -38,7 +38,9 @@ def test_a_month_needs_eight_fridays_over_all_years(spark, tables):
         + weekly([6, 7, 8], first=52)
         + weekly([1, 2, 3, 4, 5], 2)
         + weekly([6, 7], 2, first=52),
-        fact_gas_storage=[row for key in (1, 2) for row in stocks([2, 4, 6, 8, 10], key) + stocks([12, 14, 16], key, 52)],
+        fact_gas_storage=[
+            row for key in (1, 2) for row in stocks([2, 4, 6, 8, 10], key) + stocks([12, 14, 16], key, 52)
+        ],
         fact_gas_price=weekly([3] * 60, 9, first=-1),
     )
     assert figures(correlations.monthly_correlation(spark, folder)) == [(1, 1, 8, 1, None)]

@@ -280,7 +280,9 @@ def test_a_failed_source_reports_its_true_size_and_a_late_file_counts_nowhere(
 
     for name in ("done", "new"):
         land(landing_dir, f"gas_price/P/{name}", feed_text({"2026-03-06": "2"}))
-    earlier = dict(file_ledger=[("gas_price", "/data/raw/gas_price/P/done")], fact_gas_price=[(FRIDAY, 1, 2), (FRIDAY, 1, 1)])
+    earlier = dict(
+        file_ledger=[("gas_price", "/data/raw/gas_price/P/done")], fact_gas_price=[(FRIDAY, 1, 2), (FRIDAY, 1, 1)]
+    )
     monkeypatch.setattr(Warehouse, "apply", land_a_file_and_fail)
     report = scheduled_refresh(spark, tables(**MARKET, **earlier), output_dir=output_dir, landing_dir=landing_dir)
     assert rows_of(report)[1] == ("gas_price", 1, 0, 0, 0, 0, 0, 2)

@@ -154,9 +154,10 @@ def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, warehouse, o
 
 
 @pytest.mark.parametrize(
-    ("write", "moves_done"), [(Warehouse.upsert, 1), (Warehouse.upsert, 3), (Warehouse.replace, 1), (Warehouse.replace, 2)]
+    ("write", "moves_done"),
+    [(Warehouse.upsert, 1), (Warehouse.upsert, 3), (Warehouse.replace, 1), (Warehouse.replace, 2)],
 )
-def test_the_next_writer_finishes_a_swap_that_was_cut_short(spark, warehouse, output_dir, monkeypatch, write, moves_done):
+def test_the_next_writer_finishes_a_broken_swap(spark, warehouse, output_dir, monkeypatch, write, moves_done):
     def rename_until_the_crash(source, target):
         if next(renames) > moves_done:
             raise OSError("a crash made up for the test")
