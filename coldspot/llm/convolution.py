@@ -108,7 +108,8 @@ class ConvolutionalClassifier:
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self.stems, hashes)
-        return np.where(np.append(self.stems, np.uint64(0))[places] == hashes, places, len(self.stems)).astype(np.uint16)
+        is_known = np.append(self.stems, np.uint64(0))[places] == hashes
+        return np.where(is_known, places, len(self.stems)).astype(np.uint16)
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """Every filter at every position, over a text's word vectors with their padding."""

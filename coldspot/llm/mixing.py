@@ -53,8 +53,10 @@ def source_rates(
     else:
         named = (F.when(F.col("source") == source, float(value)) for source, value in weights.items())
         weight = F.coalesce(*named, F.lit(0.0))
-    sizes = docs.groupBy("source").agg(F.count("*").alias("count"), F.sum(F.octet_length(whole_text()) + 1).alias("size"))
-    sizes, (size, all_weights) = store_with(sizes.withColumn("weight", weight), F.struct(F.sum("size"), F.sum("weight")))
+    by_source = docs.groupBy("source")
+    sizes = by_source.agg(F.count("*").alias("count"), F.sum(F.octet_length(whole_text()) + 1).alias("size"))
+    weighted = sizes.withColumn("weight", weight)
+    sizes, (size, all_weights) = store_with(weighted, F.struct(F.sum("size"), F.sum("weight")))
     share = F.col("weight") / (all_weights or 1.0)
     return sizes.withColumns({"share": share, "rate": share * epochs * (size or 0) / F.col("size")}).drop("weight")
 

@@ -53,7 +53,7 @@ def drop_repeated_passages(
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
-    """Bands and rows per band that reach ``recall`` at the threshold. The most rows give the fewest false collisions."""
+    """Bands and rows per band that reach ``recall`` at the threshold. More rows give fewer false collisions."""
     if not 0 < recall < 1:
         raise ValueError("recall must lie between 0 and 1")
     best = None
@@ -129,7 +129,8 @@ def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
 def _later_copies(excerpts: DataFrame) -> DataFrame:
     """Known repeats are dealt out by document, so a passage that all documents have meets only once per batch."""
     equals = Window.partitionBy("first_half", "second_half", F.when(F.col("is_repeat"), F.col("key.doc_id")))
-    return excerpts.withColumn("first_doc", F.min("key.doc_id").over(equals)).where("is_repeat or key.doc_id > first_doc")
+    judged = excerpts.withColumn("first_doc", F.min("key.doc_id").over(equals))
+    return judged.where("is_repeat or key.doc_id > first_doc")
 
 
 def _merged_by_row(spans: DataFrame) -> DataFrame:

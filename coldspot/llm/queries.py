@@ -75,8 +75,8 @@ WITH RECURSIVE split AS (
                                       '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
@@ -85,7 +85,8 @@ shared AS (
 links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)),
-reach AS (SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
 SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles

@@ -190,7 +190,8 @@ def _pieces_with_slots(stream: DataFrame, layout: Layout) -> DataFrame:
     touched = stream.withColumn("sequence", F.expr(f"explode(sequence(start div {length}, (end - 1) div {length}))"))
     start = F.greatest("start", F.col("sequence") * length)
     end = F.least("end", (F.col("sequence") + 1) * length)
-    tokens = F.substring("tokens", ((start - F.col("start")) * width + 1).cast("int"), ((end - start) * width).cast("int"))
+    skipped, taken = (start - F.col("start")).cast("int"), (end - start).cast("int")
+    tokens = F.substring("tokens", skipped * width + 1, taken * width)
     pieces = touched.select("doc_id", "sequence", start.alias("start"), tokens.alias("tokens"))
     # Marked so that a filter on the slot does not compute it a second time.
     placed = pieces.withColumn("slot", slot_of.asNondeterministic()("sequence"))

@@ -46,7 +46,9 @@ def find_similar_vectors(
     fingerprint = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
     rows = vectors.select("vec_id", "embedding", F.when(F.expr(is_usable), fingerprint).alias("fingerprint"))
     equal = rows.where("fingerprint is not null").groupBy("fingerprint")
-    distinct = equal.agg(F.count("*").alias("count"), F.min("vec_id").alias("vec_id"), F.first("embedding").alias("vector"))
+    distinct = equal.agg(
+        F.count("*").alias("count"), F.min("vec_id").alias("vec_id"), F.first("embedding").alias("vector")
+    )
     distinct, total = store_with(distinct.withColumn("id", F.monotonically_increasing_id()), F.count("*"))
 
     join = _PigeonholeJoin(threshold, block_size, halvings=(max(math.ceil(total / cell_vectors), 1) - 1).bit_length())

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldspot.operators.joins import hot_among, salted_join
+from coldspot.operators.joins import decoded_bytes, hot_among, salted_join
 from coldspot.runtime import broadcast_limit, checkpoint_with, estimated_bytes, session_settings
 
 # Spark cuts no scan finer than this, so a smaller share per core leaves cores idle.
@@ -40,8 +40,7 @@ def attach(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner", *,
     This takes the place of a window over the key. The totals are measured, and broadcast if they are within the
     session's threshold. Beyond it, the counts tell which keys to salt and how widely.
     """
-    row_bytes = F.octet_length(F.struct(*totals.columns).cast("string"))
-    totals, (rows_counted, size) = store_with(totals, F.struct(F.sum("count"), F.sum(row_bytes)))
+    totals, (rows_counted, size) = store_with(totals, F.struct(F.sum("count"), decoded_bytes(totals)))
     if (size or 0) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(totals.drop("count")), key, how)
     hot = hot_among(totals, key, rows_counted or 0)

@@ -56,7 +56,7 @@ class Subspaces:
         return rows[wanted], cells[wanted], (cells == homes[rows])[wanted]
 
     def factors(self, points: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """A left and a right factor. The left of some points times the right of others is what their budget has left."""
+        """A left and a right factor. One point's left times another's right is what their budget has to spare."""
         part = points[:, self.blocks[block]]
         squares, ones = (part**2).sum(axis=1), np.ones(len(part))
         left = np.column_stack([2 * part, math.ceil(self._budgets[block]) - squares, -ones])

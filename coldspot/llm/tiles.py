@@ -21,7 +21,9 @@ Compare = Callable[[pa.RecordBatch, pa.RecordBatch], dict[str, np.ndarray]]
 _TILE = ("group", "left_block", "right_block")
 
 
-def compare_in_tiles(members: DataFrame, contents: DataFrame, compare: Compare, schema: str, capacity: int) -> DataFrame:
+def compare_in_tiles(
+    members: DataFrame, contents: DataFrame, compare: Compare, schema: str, capacity: int
+) -> DataFrame:
     """Let every ``active`` member of a ``group`` meet every other member of it exactly once.
 
     Members have an ``id``, by which they get their ``contents``, and a ``weight``. The active and the other members
@@ -41,8 +43,8 @@ def compare_in_tiles(members: DataFrame, contents: DataFrame, compare: Compare,
     block = "if(active, pmod(xxhash64(id), active_blocks), active_blocks + pmod(xxhash64(id), other_blocks))"
     partner = "explode(sequence(0, active_blocks + if(active, other_blocks, 0) - 1))"
     paired = sized.withColumn("block", F.expr(block)).withColumn("partner", F.expr(partner))
-    placed = paired.withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
-    filled = placed.drop("active", "weight", "active_blocks", "other_blocks", "partner").join(contents.hint("merge"), "id")
+    sides = F.least("block", "partner").alias("left_block"), F.greatest("block", "partner").alias("right_block")
+    filled = paired.select("group", "id", "block", *sides).join(contents.hint("merge"), "id")
     # The cost of a tile is not in its bytes, so adaptive execution must not merge these partitions.
     tiles = filled.repartition(shuffle_partitions(members.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
     return tiles.mapInArrow(partial(_compare_tiles, compare), schema)

@@ -35,8 +35,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, **co
     chosen = present.withColumn("rank", F.xxhash64("doc_id")).orderBy("rank").limit(bound.rows)
     named = (value.alias(name) for name, value in columns.items())
     rows = docs.select("doc_id", whole_text().alias("text"), *named).join(F.broadcast(chosen), "doc_id")
-    rows = store(last_wins(rows, ["doc_id"], [F.xxhash64("text", *columns)]).withColumn("bytes", F.octet_length("text")))
-    rows = rows.where(F.col("bytes") <= bound.text_bytes)
+    rows = store(last_wins(rows, ["doc_id"], [F.xxhash64("text", *columns)]))
+    rows = rows.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= bound.text_bytes)
     sizes = rows.select("rank", "bytes").toArrow().sort_by("rank")
     beyond = sizes["rank"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > bound.text_bytes]
     within = rows.where(F.col("rank") < int(beyond[0])) if len(beyond) else rows

@@ -12,7 +12,9 @@ from coldspot.llm.vocabulary import build_vocabulary
 from tests.llm.corpora import CLASHING, documents, prose
 from tests.support import rows_of, sorted_rows
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "\0", "'", "s", "'ll", "a", "é", "7", "٣", "!", "▁", "😀"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "\0"]
+FRAGMENTS += ["'", "s", "'ll", "a", "é", "7", "٣", "!", "▁", "😀"]
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +28,14 @@ def packed_ids(encoding, text: str | None) -> bytes:
 
 def assert_agrees(codec, encoding, texts: list[str | None]) -> None:
     encoded = codec.encode(pa.array(texts, pa.string()))
-    assert [text for text, ids in zip(texts, encoded.to_pylist(), strict=True) if ids != packed_ids(encoding, text)] == []
+    assert [
+        text for text, ids in zip(texts, encoded.to_pylist(), strict=True) if ids != packed_ids(encoding, text)
+    ] == []
     assert codec.decode(encoded).to_pylist() == [(text or "").encode() for text in texts]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+@given(st.lists(st.none() | ANY_TEXT | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_any_texts_encode_as_in_tiktoken(codec, encoding, texts):
     assert_agrees(codec, encoding, texts)
 
@@ -60,7 +64,8 @@ def test_lower_ranks_merge_first_and_ties_go_left():
 
 
 def test_documents_make_the_round_trip(spark, vocabulary, encoding):
-    rows = [(None, None), (1, ""), (2, "<|endoftext|> <unk>"), (3, "Grüße"), (3, "Grüße"), (4, prose(4, 200_000)), (5, "x" * 20_000)]
+    rows = [(None, None), (1, ""), (2, "<|endoftext|> <unk>"), (3, "Grüße"), (3, "Grüße")]
+    rows += [(4, prose(4, 200_000)), (5, "x" * 20_000)]
     encoded = encode_documents(documents(spark, rows, "token_ids", "n_tokens"), vocabulary)
     assert encoded.columns == ["doc_id", "lang", "source", "n_chars", *CLASHING, "token_ids", "n_tokens"]
     expected = [(doc_id, packed_ids(encoding, text)) for doc_id, text in rows]

@@ -27,7 +27,9 @@ def test_texts_whose_hashes_collide_stay_apart(spark, monkeypatch):
 
 
 def test_texts_are_compared_and_digested_as_normalised(spark):
-    found = find_exact_copies(documents(spark, enumerate(["B ", "b", "c"])), normalise=lambda text: F.lower(F.trim(text)))
+    found = find_exact_copies(
+        documents(spark, enumerate(["B ", "b", "c"])), normalise=lambda text: F.lower(F.trim(text))
+    )
     assert rows_of(found) == plainly(["b", "b", "c"], min)
 
 

@@ -8,8 +8,9 @@ from coldspot.llm.sorted_runs import SortedRuns
 from tests.llm.corpora import CLASHING, documents, folded
 from tests.support import plan_of, rows_of, sorted_rows
 
-LINES = ["", "nine long", "ten long..", " \tTEN long..\r", "ten long..\xa0", "ÉCOLE du soir", "école du soir", "École DU soir"]
-LINES += ["😀" * 9, "😀" * 10, "\x0b\x0c a menu bar \x0c", "a menu bar", *(f"line number {number}" for number in range(40))]
+LINES = ["", "nine long", "ten long..", " \tTEN long..\r", "ten long..\xa0"]
+LINES += ["ÉCOLE du soir", "école du soir", "École DU soir", "😀" * 9, "😀" * 10]
+LINES += ["\x0b\x0c a menu bar \x0c", "a menu bar", *(f"line number {number}" for number in range(40))]
 
 
 def plainly(rows: list[tuple]) -> list[tuple]:
@@ -17,7 +18,9 @@ def plainly(rows: list[tuple]) -> list[tuple]:
     holders, results = {}, []
     for doc_id, text in rows:
         keyed = [(line, folded(line.strip(" \t\n\x0b\x0c\r"))) for line in (text or "").split("\n")]
-        kept = [line for line, key in keyed if doc_id is None or len(key) < 10 or holders.setdefault(key, doc_id) == doc_id]
+        kept = [
+            line for line, key in keyed if doc_id is None or len(key) < 10 or holders.setdefault(key, doc_id) == doc_id
+        ]
         results.append((doc_id, text and "\n".join(kept), len(keyed), len(keyed) - len(kept)))
     return sorted_rows(results)
 
@@ -56,7 +59,9 @@ def test_a_batch_cannot_skip_its_predecessor(spark, tmp_path):
 
 
 def test_a_run_is_merged_without_being_shuffled(spark, tmp_path, no_broadcast):
-    hashes = spark.range(50).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("hash"), F.col("id").alias("doc_id"))
+    hashes = spark.range(50).select(
+        F.unhex(F.md5(F.col("id").cast("string"))).alias("hash"), F.col("id").alias("doc_id")
+    )
     run = SortedRuns(spark, str(tmp_path), buckets=8).add(0, hashes)
     plan = plan_of(hashes.join(run, "hash", "left_anti"))
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1

@@ -18,7 +18,9 @@ def test_quantiles_are_those_of_the_poisson_distribution(spark):
         terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(terms)) if total >= probability) if mean else 0
 
-    cases = [(mean, probability) for mean in (0.0, 0.01, 1.0, 3.5, 2000.0) for probability in (1e-9, 0.37, 0.9, 1 - 1e-9)]
+    cases = [
+        (mean, probability) for mean in (0.0, 0.01, 1.0, 3.5, 2000.0) for probability in (1e-9, 0.37, 0.9, 1 - 1e-9)
+    ]
     frame = spark.createDataFrame(cases, "mean double, probability double")
     found = frame.withColumn("k", poisson_quantile(F.col("mean"), F.col("probability")))
     assert sorted(rows_of(found)) == [(*case, plainly(*case)) for case in cases]

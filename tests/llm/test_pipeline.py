@@ -10,15 +10,22 @@ from tests.llm.corpora import documents, edited, prose
 
 FOOTER = "All rights are reserved."
 TOXIC, NEAR_COPIES = set(range(0, 200, 5)), {301, 302}
-ROWS = [(n, f"{prose(n, 60)}{' snarglewort' * (n in TOXIC)}\n{FOOTER}", "en", "web" if n > 30 else "books", -1) for n in range(200)]
+ROWS = [
+    (n, f"{prose(n, 60)}{' snarglewort' * (n in TOXIC)}\n{FOOTER}", "en", "web" if n > 30 else "books", -1)
+    for n in range(200)
+]
 ROWS += [(n, edited(prose("copied", 200), n, 1), None, "web") for n in (300, 301, 302)]
-ROWS += [(400, None), (401, ""), (402, "twice"), (402, "twice"), (None, "no id"), (403, prose("long", 50_000), "en", "web")]
+ROWS += [
+    (400, None), (401, ""), (402, "twice"), (402, "twice"), (None, "no id"), (403, prose("long", 50_000), "en", "web")
+]
 
 
 def write_corpus(spark, folder, rows) -> str:
     documents(spark, rows, "n_lines", "copy", "score", "token_ids").write.parquet(str(folder / "documents.parquet"))
     labelled = [n for n, *_ in rows[:150]]
-    labels = {"doc_id": pa.array(labelled, pa.int64()), "toxic": pa.array([int(n in TOXIC) for n in labelled], pa.int32())}
+    labels = {
+        "doc_id": pa.array(labelled, pa.int64()), "toxic": pa.array([int(n in TOXIC) for n in labelled], pa.int32())
+    }
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)
 

@@ -13,7 +13,9 @@ from coldspot.llm import queries
 from tests.llm.corpora import sha256
 from tests.support import rows_of, sorted_rows
 
-CLASSIFIERS = [(queries.quality_scores, "quality", 3, 1, 0.5, 0.97), (queries.toxicity_scores, "toxic", 4, 2, 0.3, 0.92)]
+CLASSIFIERS = [
+    (queries.quality_scores, "quality", 3, 1, 0.5, 0.97), (queries.toxicity_scores, "toxic", 4, 2, 0.3, 0.92)
+]
 
 
 @pytest.mark.parametrize(

@@ -54,19 +54,27 @@ def test_undoing_the_permutation_gives_the_documents_in_order(written, encoding)
 
 @pytest.mark.parametrize("slot", [1, 49, 50, 123, 10**6])
 def test_reading_resumes_at_any_slot(written, slot):
-    everything, rest = ([sequence.tolist() for sequence in read_sequences(str(written[0]), start)] for start in (0, slot))
+    everything, rest = (
+        [sequence.tolist() for sequence in read_sequences(str(written[0]), start)] for start in (0, slot)
+    )
     assert rest == everything[slot:]
 
 
 def test_the_bytes_depend_on_neither_partitions_nor_passes(spark, vocabulary, written, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_training_shards(documents(spark, ROWS).repartition(3), vocabulary, str(tmp_path / "new"), passes=1, **SMALL)
-    first, second = ({file.name: file.read_bytes() for file in folder.glob("*.bin")} for folder in (written[0], tmp_path / "new"))
+        write_training_shards(
+            documents(spark, ROWS).repartition(3), vocabulary, str(tmp_path / "new"), passes=1, **SMALL
+        )
+    first, second = (
+        {file.name: file.read_bytes() for file in folder.glob("*.bin")} for folder in (written[0], tmp_path / "new")
+    )
     assert first == second
 
 
 def test_no_rows_give_no_shards_and_a_used_folder_is_refused(spark, vocabulary, tmp_path):
     folder = str(tmp_path / "new")
-    assert rows_of(write_training_shards(documents(spark, []), vocabulary, folder)) == list(read_sequences(folder)) == []
+    assert rows_of(
+        write_training_shards(documents(spark, []), vocabulary, folder)
+    ) == list(read_sequences(folder)) == []
     with pytest.raises(FileExistsError):
         write_training_shards(documents(spark, ROWS), vocabulary, folder)

@@ -54,7 +54,14 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark, no_broad
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
-    rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1.0]), (None, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0]), (23, [1.0])]
+    rows = [
+        (20, [1.0, 0.0]),
+        (20, [1.0, 0.0]),
+        (21, [1e300, 1.0]),
+        (None, [1e-300, 0.0]),
+        (22, [1.0, 0.0, 0.0]),
+        (23, [1.0]),
+    ]
     assert rows_of(find_similar_vectors(embeddings(spark, [*enumerate(unusable), *rows]))) == [
         (None, 3, 20, False),
         *((number, 0, number, True) for number in range(12)),
