@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding through sentencepiece. Ids are packed as little-endian 32-bit integers."""
 
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from itertools import chain
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from coldspot.llm.batches import as_bytes, cut_bytes, flat_bytes, small_batches
+from coldspot.llm.batches import as_bytes, cut_bytes, flat_bytes, portions, small_batches
 from coldspot.llm.corpus import whole_text
 from coldspot.llm.stages import on_all_cores
 from coldspot.llm.vocabulary import Vocabulary, from_letters, to_letters
@@ -23,9 +24,10 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-ENCODED_AT_ONCE = 2 << 20
-_REMEMBERED_BYTES = 64 << 20
-_ENTRY_OVERHEAD = 150
+# The more text is encoded together, the smaller its share of distinct words. This much needs about 250 MB.
+ENCODED_AT_ONCE = 16 << 20
+_WORDS_SPLIT_AT_ONCE = 4096
+_BYTES_MERGED_AT_ONCE = 1 << 15
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:
@@ -50,22 +52,17 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Codec:
-    """One task's encoder and decoder. It remembers a bounded number of words, as most of a corpus repeats them."""
+    """One task's encoder and decoder for columns of texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._size = vocabulary.size
         self._model = SentencePieceProcessor(model_proto=vocabulary.model)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = pa.array(self._encode_words(as_bytes(words.dictionary)), pa.large_binary())
-        ids, word_offsets = flat_bytes(distinct.take(words.indices))
-        return cut_bytes(ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
+        """Each distinct word is split only once, and each distinct pre-token is merged only once."""
+        encode_words = partial(_part_by_part, find_cuts=self._pre_token_cuts, convert=self._merge)
+        return _part_by_part(texts, _word_cuts, encode_words).cast(pa.binary())
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, offsets = flat_bytes(token_ids)
@@ -77,38 +74,53 @@ class Codec:
         pieces = self._model.id_to_piece(list(range(self._size)))
         return pa.array([from_letters(piece) for piece in pieces], pa.large_binary())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = {word: self._pre_tokens(word) for word in words if word not in known}
-        pre_tokens = list({part for parts in new.values() for part in parts if part not in known})
-        encoded = self._model.encode(list(map(to_letters, pre_tokens)), num_threads=1) if pre_tokens else []
-        self._remember({part: struct.pack(f"<{len(ids)}I", *ids) for part, ids in zip(pre_tokens, encoded)})
-        self._remember({word: b"".join(map(known.get, parts)) for word, parts in new.items() if len(parts) > 1})
-        return list(map(known.get, words))
-
-    def _pre_tokens(self, word: bytes) -> list[bytes]:
-        return [part.encode(errors="surrogateescape") for part in self._split(word.decode(errors="surrogateescape"))]
-
-    def _remember(self, encoded: dict[bytes, bytes]) -> None:
-        self._known.update(encoded)
-        self._known_bytes += _ENTRY_OVERHEAD * len(encoded) + sum(map(len, encoded)) + sum(map(len, encoded.values()))
+    def _pre_token_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Many words go through the pattern together, as long as it would cut between them anyway."""
+        stops = np.union1d(offsets[~_starts_word(data, offsets)[offsets]], offsets[::_WORDS_SPLIT_AT_ONCE])
+        texts = (part.decode(errors="surrogateescape") for part in as_bytes(cut_bytes(data, stops)))
+        matches = chain.from_iterable(map(self._split, texts))
+        pre_tokens = map(methodcaller("encode", "utf-8", "surrogateescape"), matches)
+        return np.r_[0, np.cumsum(np.fromiter(map(len, pre_tokens), np.int64))]
+
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+        ids, counts = [np.zeros(0, ID_TYPE)], [0]
+        for part in portions(pre_tokens, _BYTES_MERGED_AT_ONCE):
+            encoded = self._model.encode(list(map(to_letters, as_bytes(pre_tokens[part]))), num_threads=1)
+            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
+            counts += map(len, encoded)
+        return cut_bytes(np.concatenate(ids).view(np.uint8), np.cumsum(counts) * ID_TYPE.itemsize)
+
+
+def _part_by_part(values: pa.Array, find_cuts: Callable, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Cut the values into parts, convert the distinct parts, and join the results again value by value."""
+    data, offsets = flat_bytes(values)
+    cuts = find_cuts(data, offsets)
+    parts = cut_bytes(data, cuts).dictionary_encode()
+    converted, part_offsets = flat_bytes(convert(parts.dictionary).take(parts.indices))
+    return cut_bytes(converted, part_offsets[np.searchsorted(cuts, offsets)])
+
+
+def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether a space stands there that touches a visible ASCII character.
+
+    The split pattern always starts a match at such a space, and matches the same on either side if cut there.
+    The first character of a value does not count for a space that ends the value before it.
+    """
+    visible = np.append((data > 0x20) & (data < 0x7F), False)
+    after_visible = np.roll(visible, 1)[:-1]
+    visible[offsets] = False
+    return np.append((data == 0x20) & (after_visible | visible[1:]), False)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space that touches a visible ASCII character.
-
-    The split pattern always starts a match at such a space and matches the same on either side of it when the text
-    is cut there. So each distinct word between the cuts has to be split and encoded only once.
-    """
-    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), False)
+    is_cut = _starts_word(data, offsets)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _encode_batches(vocabulary: Vocabulary, decode: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_batches(
+    vocabulary: Vocabulary, decode: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     codec = Codec(vocabulary)
     for batch in small_batches(batches, "text", ENCODED_AT_ONCE):
         encoded = batch.append_column("token_ids", codec.encode(batch["text"])).drop_columns("text")
