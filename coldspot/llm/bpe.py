@@ -8,12 +8,13 @@ from operator import methodcaller
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from coldspot.llm.batches import as_bytes, cut_bytes, flat_bytes, portions, small_batches
-from coldspot.llm.corpus import whole_text
+from coldspot.llm.corpus import packed, unpacked, whole_text
 from coldspot.llm.stages import on_all_cores
 from coldspot.llm.vocabulary import Vocabulary, from_letters, to_letters
 from coldspot.runtime import ship_with_tasks
@@ -37,18 +38,17 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool =
     Every row is encoded whole and on its own, repeated ones too, and a null text has no tokens. Other columns
     pass through unless they have the name of a result. No rows give no rows.
     """
-    added = ["token_ids", "decoded"] if decode else ["token_ids"]
-    texts = on_all_cores(docs.drop(*added).withColumn("text", whole_text()), "doc_id")
-    schema = texts.drop("text").withColumns(dict.fromkeys(added, F.lit(None).cast("binary"))).schema
-    encoded = texts.mapInArrow(partial(_encode_batches, vocabulary, decode), schema)
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))
+    texts = on_all_cores(_beside_other_columns(docs, "text", whole_text()), "row")
+    added = {name: F.col(name) for name in (("token_ids", "decoded") if decode else ("token_ids",))}
+    encoded = texts.mapInArrow(partial(_encode_batches, vocabulary, decode), _schema(texts, *added))
+    return unpacked(encoded, **added, n_tokens=(F.length("token_ids") / ID_TYPE.itemsize).cast("long")).drop("text")
 
 
 def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``token_ids`` by the bytes ``decoded``. Null decodes to nothing, and an unknown id is an error."""
-    rows = rows.drop("decoded")
-    schema = rows.drop("token_ids").withColumn("decoded", F.lit(None).cast("binary")).schema
-    return rows.mapInArrow(partial(_decode_batches, vocabulary), schema)
+    ids = _beside_other_columns(rows, "token_ids", F.col("token_ids"))
+    decoded = ids.mapInArrow(partial(_decode_batches, vocabulary), _schema(ids, "decoded"))
+    return unpacked(decoded, decoded=F.col("decoded")).drop("token_ids")
 
 
 class Codec:
@@ -118,6 +118,15 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _beside_other_columns(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``packed``, but the large column ``name`` travels only once."""
+    return packed(rows, **{name: value}).withColumn("row", F.col("row").withField(name, F.lit("")))
+
+
+def _schema(rows: DataFrame, *added: str) -> StructType:
+    return StructType([rows.schema["row"], *(StructField(name, BinaryType()) for name in added)])
+
+
 def _encode_batches(
     vocabulary: Vocabulary, decode: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
