@@ -92,9 +92,8 @@ class Warehouse:
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The rows of a dated table on some days. Files of other years and months are skipped."""
-        rows = self.read_or_empty(table, {day.year for day in days})
-        spanned = rows.where(F.col(table.dated_by).between(min(days, default=None), max(days, default=None)))
-        return spanned.where(_is_among(f"unix_date({table.dated_by})", [(day - date(1970, 1, 1)).days for day in days]))
+        rows = self.read_or_empty(table, {day.year for day in days}).where(_in_span_of(table, days))
+        return rows.where(_is_among(table.dated_by, [f"date '{day}'" for day in days]))
 
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Write a table that is derived from other tables in full, and return it as stored.
@@ -200,10 +199,8 @@ class Warehouse:
         """The stored rows around some months, with the ``_file`` that holds each and whether that ``_is_small``."""
         if not (months and self.has(table)):
             return self.read_or_empty(table).limit(0).selectExpr("*", "'' as _file", "false as _is_small")
-        # Unlike the list of months, a range lets Parquet's statistics skip the files of other months.
-        spanned = F.col(table.dated_by).between(min(months), F.last_day(F.lit(max(months))))
         file = f"concat('year=', year({table.dated_by}), '/', _metadata.file_name) as _file"
-        rows = self._scan(table, {month.year for month in months}).where(spanned)
+        rows = self._scan(table, {month.year for month in months}).where(_in_span_of(table, months))
         return rows.selectExpr(*table.columns, file, f"_metadata.file_size < {SMALL_FILE_BYTES} as _is_small")
 
     def _with_new_keys(self, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -270,6 +267,11 @@ def _is_among(expression: str, literals: Collection[int | str]) -> Column:
     return F.expr(f"{expression} is not null and {expression} in ({listed})") if literals else F.lit(False)
 
 
+def _in_span_of(table: Table, days: Collection[date]) -> Column:
+    """From the first day to the end of the last one's month. Parquet's statistics skip files outside such a range."""
+    return F.expr(f"{table.dated_by} between date '{min(days)}' and last_day('{max(days)}')" if days else "false")
+
+
 def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:
     rows = table.conform(rows)
     return rows.withColumn("year", F.year(table.dated_by)) if table.dated_by else rows
