@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coldspot.llm.batches import small_batches
 from coldspot.llm.components import connected_components, smallest_linked, with_component, with_component_minimum
 from coldspot.llm.corpus import row_key, whole_text
+from coldspot.llm.crowds import narrow_crowds
 from coldspot.llm.neighbours import find_neighbours
 from coldspot.llm.shingles import Sets
 from coldspot.llm.stages import attach, store, store_with
@@ -28,7 +29,9 @@ ship_with_tasks(__name__)
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 # A span lies between two bytes of the text of the rows with its key. It falls in one region of each sorted order,
 # and has a path below that region in the first few orders.
-SPAN_SCHEMA = f"key {KEY_TYPE}, start long, end long, size long, fingerprint binary, regions array<long>, paths array<long>"
+SPAN_SCHEMA = (
+    f"key {KEY_TYPE}, start long, end long, size long, fingerprint binary, regions array<long>, paths array<long>"
+)
 # Leaves of this many orders connect nearly all that belongs together. More would mostly confirm the same links again.
 DESCENDED_ORDERS = 8
 
@@ -56,19 +59,21 @@ def classify_spans(texts: DataFrame, spans: DataFrame, similarity: Similarity) -
     """Each span's ``key``, ``start``, ``end`` and ``size`` with ``first_doc``, the smallest doc_id in its class.
 
     Spans are first compared within their leaves. Then each region that still holds several components is settled:
-    its largest component is known to hang together, so only the members outside it are compared, with everything in
-    the region. So no link within a region is lost, however crowded it is.
+    its largest component is known to hang together, so only the members outside it are compared, with whatever in
+    the region could be similar to them. So no link within a region is lost, however crowded it is.
     """
     spans = store(spans.withColumn("id", F.monotonically_increasing_id()))
     equal_sets = spans.where("size > 0").groupBy("fingerprint")
-    signed = equal_sets.agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("size", "regions", "paths")))
+    signature = (F.first(name).alias(name) for name in ("size", "regions", "paths"))
+    signed = equal_sets.agg(F.min("id").alias("id"), *signature)
     entries = signed.select(F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"), "id", "size")
     neighbours = store(find_neighbours(entries))
     sets = store(_sets_of(spans.join(neighbours.select("id").distinct(), "id", "left_semi"), texts, similarity))
 
     in_leaves = neighbours.where("leaf is not null").selectExpr("leaf as group", "id", "size", "true as active")
-    components = connected_components(_confirmed_links(in_leaves, sets, similarity))
-    further_links, found = store_with(_confirmed_links(_unsettled(neighbours, components), sets, similarity), F.count("*"))
+    components = connected_components(_confirmed_links(store(in_leaves.distinct()), sets, similarity))
+    unsettled = narrow_crowds(store(_unsettled(neighbours, components)), sets, similarity.threshold)
+    further_links, found = store_with(_confirmed_links(unsettled, sets, similarity), F.count("*"))
     if found:
         components = connected_components(components.unionByName(further_links))
 
@@ -81,8 +86,9 @@ def classify_spans(texts: DataFrame, spans: DataFrame, similarity: Similarity) -
 
 def _sets_of(spans: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = spans.groupBy("key").agg(F.collect_list(F.struct("id", "start", "end")).alias("spans"))
-    cut_out = "inline(transform(spans, s -> struct(s.id, substring(text, int(s.start) + 1, int(s.end - s.start)) as text)))"
-    excerpts = texts.join(wanted.hint("shuffle_hash"), "key").selectExpr(cut_out).dropDuplicates(["id"])
+    cut_out = "s -> struct(s.id, substring(text, int(s.start) + 1, int(s.end - s.start)) as text)"
+    holding = texts.join(wanted.hint("shuffle_hash"), "key")
+    excerpts = holding.selectExpr(f"inline(transform(spans, {cut_out}))").dropDuplicates(["id"])
     return excerpts.mapInArrow(partial(_build_sets, similarity.shingle_words), "id long, shingles array<long>")
 
 
@@ -91,13 +97,15 @@ def _unsettled(neighbours: DataFrame, components: DataFrame) -> DataFrame:
     placed = with_component(neighbours, components)
     largest = F.max_by("component", F.struct("members", -F.col("component")))
     shares = placed.groupBy("region", "component").agg(F.count("*").alias("members"))
-    regions = shares.groupBy("region").agg(largest.alias("group"), F.sum("members").alias("count"), F.count("*").alias("parts"))
+    regions = shares.groupBy("region").agg(
+        largest.alias("group"), F.sum("members").alias("count"), F.count("*").alias("parts")
+    )
     members = attach(placed, regions.where("parts > 1").drop("parts"), "region", salt_by="id")
-    return members.selectExpr("group", "id", "size", "component != group as active")
+    return members.selectExpr("group", "id", "size", "component != group as active").distinct()
 
 
 def _confirmed_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    weighed = store(members.distinct()).withColumn("weight", F.col("size") + _BLOCK_SHINGLES // _BLOCK_SPANS).drop("size")
+    weighed = members.withColumn("weight", F.col("size") + _BLOCK_SHINGLES // _BLOCK_SPANS).drop("size")
     link = partial(_link_tile, Fraction(similarity.threshold).limit_denominator())
     return compare_in_tiles(weighed, sets, link, "id long, component long", _BLOCK_SHINGLES).where("id != component")
 

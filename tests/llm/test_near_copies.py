@@ -1,10 +1,11 @@
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from coldspot.llm import similar_spans
+from coldspot.llm import crowds, similar_spans
 from coldspot.llm.near_copies import drop_near_copies, find_near_copies, trees_needed
 from coldspot.llm.neighbours import LEAF_SIZE, common_digits, leaf_starts
 from coldspot.llm.shingles import Sets
@@ -12,8 +13,8 @@ from coldspot.runtime import session_settings
 from tests.llm.corpora import are_similar, documents, edited, prose, shingles, smallest_reachable, words
 from tests.support import rows_of
 
-ODD = [None, "", " \n\t", "one", "ONE", "one two three four", "one\ttwo\x0bthree\r\nfour ", "one two three", "É", "é", "a\xa0b", "a b"]
-ODD += ["la " * 5, "la " * 500, "la " * 4]
+ODD = [None, "", " \n\t", "one", "ONE", "one two three four", "one\ttwo\x0bthree\r\nfour ", "one two three"]
+ODD += ["É", "é", "a\xa0b", "a b", "la " * 5, "la " * 500, "la " * 4]
 
 
 def plainly(texts: list[str | None]) -> list[tuple]:
@@ -47,7 +48,8 @@ def test_only_crowded_regions_are_descended():
     assert np.diff(leaf_starts(common_digits(regions, paths)), append=len(paths)).tolist() == [3, 20, LEAF_SIZE, 6, 1]
 
 
-def test_components_equal_those_of_comparing_all_pairs(spark, no_broadcast, monkeypatch):
+@pytest.mark.parametrize("crowded_above", [0, crowds.CROWDED_ABOVE])
+def test_components_equal_those_of_comparing_all_pairs(spark, no_broadcast, monkeypatch, crowded_above):
     base, long, shared = prose("base", 120), prose("long", 40_000), prose("shared", 50)
     crowd = [edited(base, number, 1 + number % 5) for number in range(300)]
     chain = [" ".join(words("chain", 400)[start : start + 100]) for start in range(0, 300, 10)]
@@ -55,13 +57,34 @@ def test_components_equal_those_of_comparing_all_pairs(spark, no_broadcast, monk
     boilerplate = [f"{shared} {prose(number, 20)}" for number in range(80)]
     texts = [*ODD, *crowd, *chain, *at_the_threshold, *boilerplate, *[crowd[7]] * 60, long, edited(long, 0, 300)]
     monkeypatch.setattr(similar_spans, "_BLOCK_SHINGLES", 4096)
+    monkeypatch.setattr(crowds, "CROWDED_ABOVE", crowded_above)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         assert rows_of(find_near_copies(documents(spark, enumerate(texts)))) == plainly(texts)
 
 
+@pytest.mark.parametrize("active", [range(0, 600, 2), [3, 16, 400]])
+def test_narrowing_a_crowd_keeps_every_similar_pair_and_drops_mere_boilerplate(spark, monkeypatch, active):
+    random = np.random.default_rng(0)
+    sets = [{*random.choice(40, random.integers(28, 41), False), *random.integers(40, 900, n % 12)} for n in range(300)]
+    sets += [{*range(30), *range(1000 * n, 1000 * n + 15)} for n in range(1, 301)]
+    members = [(0, n, len(found), n in active) for n, found in enumerate(sets)]
+    monkeypatch.setattr(crowds, "CROWDED_ABOVE", 2)
+    narrowed = crowds.narrow_crowds(
+        spark.createDataFrame(members, "group long, id long, size long, active boolean"),
+        spark.createDataFrame(pa.table({"id": range(600), "shingles": list(map(sorted, sets))})),
+        0.75,
+    ).toPandas()
+    groups = defaultdict(set, narrowed.groupby("id")["group"].agg(set).to_dict())
+    similar = [(a, b) for a in active for b in range(600) if a != b and are_similar(sets[a], sets[b])]
+    assert similar and all(groups[a] & groups[b] for a, b in similar)
+    assert narrowed["id"].max() < 300
+
+
 def test_repeated_rows_and_null_ids(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text, "en"), (5, text, "fr"), (None, edited(text, 1, 1)), (9, edited(text, 2, 1)), (9, other), (None, None)]
+    rows = [
+        (5, text, "en"), (5, text, "fr"), (None, edited(text, 1, 1)), (9, edited(text, 2, 1)), (9, other), (None, None)
+    ]
     docs = documents(spark, rows)
     assert rows_of(find_near_copies(docs), "doc_id", "component_id", "kept") == [
         (None, None, True),
