@@ -6,8 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from coldspot.operators.sets import stack
+from coldspot.runtime import session_settings
 from coldspot.sources.location import Location
 
+# Without this, Spark sorts a sorted bucket again before it merges it.
+TRUST_SORTED_RUNS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 @dataclass(frozen=True)
 class SortedRuns:
@@ -66,7 +70,8 @@ class SortedRuns:
         name = _table_name()
         unfinished = Location(self.spark, f"{self.folder}/buckets-{self.buckets}/_{name}")
         writer = hashes.select("hash", "doc_id").write.bucketBy(self.buckets, "hash").sortBy("hash")
-        writer.saveAsTable(name, format="parquet", path=unfinished.qualified())
+        with session_settings(self.spark, TRUST_SORTED_RUNS):
+            writer.saveAsTable(name, format="parquet", path=unfinished.qualified())
         self.spark.sql(f"DROP TABLE {name}")
         unfinished.rename_to(self._place(batches))
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 import tiktoken
+from pyspark import TaskContext
 
 from coldspot.llm.bpe import SPLIT_PATTERN
 from coldspot.llm.queries import VOCABULARY
@@ -21,3 +22,17 @@ def encoding():
     lines = Path(os.environ["TOKENIZER_DIR"], VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture
+def failing_first_attempts(spark, monkeypatch):
+    """Every task that checkpoints does its work and then dies once, as if its executor had been lost."""
+
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(rows.mapInArrow(fail_first_attempt, rows.schema)))

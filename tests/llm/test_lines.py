@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldspot.llm.lines import drop_known_lines, drop_repeated_lines
-from coldspot.llm.sorted_runs import SortedRuns
+from coldspot.llm.sorted_runs import TRUST_SORTED_RUNS, SortedRuns
+from coldspot.runtime import session_settings
 from tests.llm.corpora import CLASHING, documents, folded
 from tests.support import plan_of, rows_of, sorted_rows
 
@@ -58,13 +59,14 @@ def test_a_batch_cannot_skip_its_predecessor(spark, tmp_path):
         drop_known_lines(documents(spark, []), SortedRuns(spark, str(tmp_path), buckets=2), 1)
 
 
-def test_a_run_is_merged_without_being_shuffled(spark, tmp_path, no_broadcast):
+def test_a_run_is_merged_without_being_shuffled_or_sorted(spark, tmp_path, no_broadcast):
     hashes = spark.range(50).select(
         F.unhex(F.md5(F.col("id").cast("string"))).alias("hash"), F.col("id").alias("doc_id")
     )
     run = SortedRuns(spark, str(tmp_path), buckets=8).add(0, hashes)
-    plan = plan_of(hashes.join(run, "hash", "left_anti"))
-    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+    with session_settings(spark, TRUST_SORTED_RUNS):
+        plan = plan_of(hashes.join(run, "hash", "left_anti"))
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == plan.count("Sort [") == 1
 
 
 @pytest.mark.parametrize(("batch", "sizes"), [(0, []), (3, [1, 1, 1]), (4, [4]), (27, [16, 4, 4, 1, 1, 1]), (64, [64])])

@@ -60,7 +60,8 @@ def test_reading_resumes_at_any_slot(written, slot):
     assert rest == everything[slot:]
 
 
-def test_the_bytes_depend_on_neither_partitions_nor_passes(spark, vocabulary, written, tmp_path):
+@pytest.mark.usefixtures("failing_first_attempts")
+def test_the_bytes_depend_on_neither_partitions_nor_passes_nor_retries(spark, vocabulary, written, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_training_shards(
             documents(spark, ROWS).repartition(3), vocabulary, str(tmp_path / "new"), passes=1, **SMALL

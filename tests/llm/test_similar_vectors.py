@@ -52,7 +52,7 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark, no_broad
     assert rows_of(found) == [(n, linked[n].sum() - 1, first[n], first[n] == n) for n in first]
 
 
-def test_odd_vectors(spark):
+def test_odd_vectors_and_retried_tasks(spark, failing_first_attempts):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [
         (20, [1.0, 0.0]),
