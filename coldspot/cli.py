@@ -22,6 +22,7 @@ OPTION_HELP = {
     "landing_dir": "the folder of raw files",
     "run_date": "the business date, as YYYY-MM-DD",
     "calendar_start": "the first day of the date dimension, as YYYY-MM-DD",
+    "calendar_end": "the last day of the date dimension, as YYYY-MM-DD",
     "reload_changed": "also load the files that were overwritten after the ledger saw them",
     "holdout_start": "models learn from the weeks before this day and are tested on the rest",
     "files_per_batch": "the most files in one batch",

@@ -10,6 +10,8 @@ from coldspot.operators.sets import stack
 from coldspot.settings import Calendar
 from coldspot.tables import DIM_DATE, DIM_REGION, FACTS, Table
 
+CALENDAR_FAULTS = BEFORE_CALENDAR, AFTER_CALENDAR = "before_calendar", "after_calendar"
+
 
 class ConstraintError(ValueError):
     """A table breaks one of its keys."""
@@ -58,7 +60,7 @@ def star_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def calendar_fault(day: str, calendar: Calendar) -> Column:
     """Why a day has no row in the date dimension, else null. The calendar has no gaps, so no join is needed."""
     before, after = F.col(day) < calendar.start, F.col(day) > calendar.end
-    return F.when(before, "before_calendar").when(after, "after_calendar")
+    return F.when(before, BEFORE_CALENDAR).when(after, AFTER_CALENDAR)
 
 
 def with_region_fault(

@@ -35,8 +35,13 @@ def repair_lost_loads(
 
     def repair(fact: Fact) -> DataFrame:
         batch = stage(warehouse, fact.source, inbox.processed(fact.source), inbox.open, calendar)
-        upsert = warehouse.prepare(fact, fact.from_common(batch.loadable), replaces=lambda *_: F.lit(False))
-        warehouse.apply(upsert)
-        return fact.to_common(upsert.rows.where(is_change())).select("source", "region_key", "date", "value")
+        return insert_missing(warehouse, fact, batch.loadable)
 
     return stack(run_together(spark, *(partial(repair, fact) for fact in FACTS)))
+
+
+def insert_missing(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Add those of the fact's rows, given under the common names, whose key it lacks, and return them."""
+    upsert = warehouse.prepare(fact, fact.from_common(rows), replaces=lambda *_: F.lit(False))
+    warehouse.apply(upsert)
+    return fact.to_common(upsert.rows.where(is_change())).select("source", "region_key", "date", "value")

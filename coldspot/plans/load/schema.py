@@ -48,13 +48,19 @@ def rebuild_warehouse(
     output_dir: str | None = None,
     landing_dir: str | None = None,
     run_date: date = RUN_DATE,
+    calendar_start: date | None = None,
+    calendar_end: date | None = None,
 ) -> DataFrame:
     """Rebuild both dimensions and the three facts from all raw files, and return the facts' rows.
 
     Earlier facts and the earlier ledger play no part. So rows that no raw file has do not come back. The
-    tables and their ledger are built aside, and replace the old ones together only if every key holds.
+    tables and their ledger are built aside, and replace the old ones together only if every key holds. The
+    calendar keeps its stored days and suits the run date, unless one of its ends is given.
     """
-    return _rebuild(Warehouse(spark, data_dir, output_dir), landing_dir, run_date, FILE_ORDER)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    usual = calendar_of(warehouse, run_date)
+    calendar = Calendar(calendar_start or usual.start, calendar_end or usual.end)
+    return _rebuild(warehouse, landing_dir, calendar, FILE_ORDER)
 
 
 def backfill_warehouse(
@@ -79,11 +85,11 @@ def backfill_warehouse(
         partial(backfill_gas_storage, spark, data_dir, **folders),
         partial(backfill_degree_days, spark, data_dir, run_date=run_date, **folders),
     )
-    return _rebuild(warehouse, landing_dir, run_date, ["path"])
+    return _rebuild(warehouse, landing_dir, calendar_of(warehouse, run_date), ["path"])
 
 
-def _rebuild(warehouse: Warehouse, landing_dir: str | None, run_date: date, order: Sequence[str]) -> DataFrame:
-    inbox, calendar, draft = Inbox(warehouse, landing_dir), calendar_of(warehouse, run_date), warehouse.draft()
+def _rebuild(warehouse: Warehouse, landing_dir: str | None, calendar: Calendar, order: Sequence[str]) -> DataFrame:
+    inbox, draft = Inbox(warehouse, landing_dir), warehouse.draft()
 
     def rebuild_fact(fact: Fact) -> Batch:
         batch = stage(warehouse, fact.source, inbox.files(fact.source), inbox.open, calendar, order)

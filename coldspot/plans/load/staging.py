@@ -24,6 +24,7 @@ FIGURES_FIRST = ("has_figure", *FILE_ORDER)
 
 FACT_KEY = ("source", "date", "region_key")
 EXACT_MEAN = "decimal(6,2)"
+NO_MEAN = "no_population"
 
 
 @dataclass(frozen=True)
@@ -76,36 +77,68 @@ def placed_feeds(warehouse: Warehouse, files: DataFrame, listed: DataFrame) -> D
     return with_series_region(parse_feeds(files), catalog, regions, salt_by="path", counted_in=listed)
 
 
+def judge_feeds(
+    warehouse: Warehouse, files: DataFrame, listed: DataFrame, calendar: Calendar
+) -> tuple[DataFrame, DataFrame]:
+    """The files, and every record of the sound ones before a winner is chosen.
+
+    A record ``has_place`` if the dimensions know its date and region. It has a ``reason`` if no fact can take it.
+    """
+    parsed = checkpoint(placed_feeds(warehouse, files, listed))
+    readings = accepted_readings(parsed, "source", "series_id", "region_key", "region_fault", *FILE_ORDER)
+    fault = F.coalesce("region_fault", calendar_fault("date", calendar))
+    records = readings.withColumns({"reason": fault, "has_place": fault.isNull()})
+    return parsed.drop("readings"), records.drop("region_fault", "element_no")
+
+
+def judge_reports(
+    warehouse: Warehouse, files: DataFrame, listed: DataFrame, calendar: Calendar
+) -> tuple[DataFrame, DataFrame]:
+    """``judge_feeds`` for reports, whose records are the means of their archive's regions."""
+    reports, means = _report_means(warehouse, files, listed)
+    return reports, _judge_means(warehouse, means, calendar)
+
+
 def _stage_feeds(
     warehouse: Warehouse, files: DataFrame, listed: DataFrame, calendar: Calendar, order: Sequence[str]
 ) -> Batch:
-    parsed = checkpoint(placed_feeds(warehouse, files, listed))
-    readings = accepted_readings(parsed, "source", "series_id", "region_key", "region_fault", *FILE_ORDER)
-    judged = readings.withColumn("reason", F.coalesce("region_fault", calendar_fault("date", calendar)))
-    sound = judged.where(F.col("reason").isNull()).drop("reason", "region_fault", "element_no")
-    return Batch(parsed.drop("readings"), last_wins(sound, FACT_KEY, order).drop("series_id"), _faulty(judged))
+    feeds, records = judge_feeds(warehouse, files, listed, calendar)
+    sound = records.where("has_place").drop("reason", "has_place")
+    return Batch(feeds, last_wins(sound, FACT_KEY, order).drop("series_id"), _faulty(records))
 
 
 def _stage_reports(
     warehouse: Warehouse, files: DataFrame, listed: DataFrame, calendar: Calendar, order: Sequence[str]
 ) -> Batch:
     """The winner of a week is chosen first and judged afterwards, so an empty reissue hides what it replaces."""
+    reports, means = _report_means(warehouse, files, listed)
+    judged = checkpoint(_judge_means(warehouse, last_wins(means, ["date", "region_key"], order), calendar))
+    winners = judged.where("has_place").select(*FACT_KEY, "value", "exact_mean", *FILE_ORDER)
+    return Batch(reports, winners, _faulty(judged.withColumn("value", F.col("weighted_mean").try_cast(MEASURE))))
+
+
+def _report_means(warehouse: Warehouse, files: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     weights = warehouse.read(STATE_WEIGHTS)
     parsed = checkpoint(parse_reports(files, weights, listed=listed))
+    has_figure = F.col("weighted_mean").try_cast(EXACT_MEAN).isNotNull().alias("has_figure")
+    means = regional_means(accepted_reports(parsed), weights)
+    return parsed.drop("states"), means.select("date", "region_key", "weighted_mean", has_figure, *FILE_ORDER)
+
+
+def _judge_means(warehouse: Warehouse, means: DataFrame, calendar: Calendar) -> DataFrame:
+    regions, weights = warehouse.read(DIM_REGION), warehouse.read(STATE_WEIGHTS)
     exact_mean = F.col("weighted_mean").try_cast(EXACT_MEAN)
-    means = regional_means(accepted_reports(parsed), weights).select(
-        "date", "region_key", "weighted_mean", exact_mean.isNotNull().alias("has_figure"), *FILE_ORDER
-    )
-    latest = last_wins(means, ["date", "region_key"], order)
-    chosen = checkpoint(with_region_fault(latest, warehouse.read(DIM_REGION), salt_by="date", counted_in=weights))
     key_fault = F.coalesce("region_fault", calendar_fault("date", calendar))
-    reason = F.when(F.col("weighted_mean").isNull(), "no_population").when(exact_mean.isNull(), "out_of_range")
-    judged = chosen.withColumns({"source": F.lit(DEGREE_DAYS.source), "reason": reason.otherwise(key_fault)})
-    winners = judged.where(key_fault.isNull()).select(
-        *FACT_KEY, nearest_whole(exact_mean).alias("value"), exact_mean.alias("exact_mean"), *FILE_ORDER
+    value_fault = F.when(F.col("weighted_mean").isNull(), NO_MEAN).when(exact_mean.isNull(), "out_of_range")
+    return with_region_fault(means, regions, salt_by="date", counted_in=weights).withColumns(
+        {
+            "source": F.lit(DEGREE_DAYS.source),
+            "value": nearest_whole(exact_mean),
+            "exact_mean": exact_mean,
+            "reason": value_fault.otherwise(key_fault),
+            "has_place": key_fault.isNull(),
+        }
     )
-    set_aside = _faulty(judged.withColumn("value", F.col("weighted_mean").try_cast(MEASURE)))
-    return Batch(parsed.drop("states"), winners, set_aside)
 
 
 def _faulty(rows: DataFrame) -> DataFrame:

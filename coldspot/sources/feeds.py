@@ -22,14 +22,16 @@ _ESCAPED_LETTER = r"\\u00[67]"
 def parse_feeds(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by what it holds and whether it can be loaded.
 
-    ``readings`` lists the non-blank elements as ``element_no``, ``date`` and ``value``. ``reason`` is null
-    for a sound file; otherwise ``position`` and ``bad_elements`` locate and count the faulty elements.
+    ``readings`` lists the elements as ``element_no``, ``date`` and ``value``, apart from the number of ``blanks``.
+    ``reason`` is null for a sound file; otherwise ``position`` and ``bad_elements`` locate and count the faults.
+    Only a file that the quick reading refuses, or might misread, gets an exact one in Python.
     """
-    elements, readings, verdict = _parser()
-    read = with_column_once(files, "elements", elements)
+    quick, exact, readings, verdict = _parser()
+    read = with_column_once(files, "elements", quick)
     in_doubt = read.withColumn("content", F.when(F.col("elements").isNull(), F.col("content")))
-    typed = with_column_once(in_doubt, "readings", readings).drop("content", "elements")
-    return typed.select("*", F.inline(F.array(verdict)))
+    typed = with_column_once(in_doubt.withColumn("elements", F.coalesce("elements", exact)), "readings", readings)
+    blanks = (F.array_size("elements") - F.array_size("readings")).alias("blanks")
+    return typed.select("*", blanks, F.inline(F.array(verdict))).drop("content", "elements")
 
 
 def accepted_readings(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -58,15 +60,12 @@ def field_types(files: DataFrame) -> DataFrame:
 
 
 @cache
-def _parser() -> tuple[Column, Column, Column]:
-    """A file's elements, its readings and the verdict on them. Built once, since a stream needs them for every batch.
-
-    Only a file that the quick reading refuses, or might misread, gets an exact one in Python.
-    """
+def _parser() -> tuple[Column, Column, Column, Column]:
+    """Both ways to a file's elements, its readings and the verdict. Built once, as a stream needs them every batch."""
     content = F.col("content")
     quick = F.when(~content.rlike(_ESCAPED_LETTER), parse_objects(quote_numbers(content, "value"), ELEMENT_SCHEMA))
-    readings = F.array_compact(F.transform(F.coalesce("elements", exact_fields(content, "period", "value")), _reading))
-    return quick, readings, F.when(_is_sound(F.col("readings")), None).otherwise(_gravest_fault(F.col("readings")))
+    verdict = F.when(_is_sound(F.col("readings")), None).otherwise(_gravest_fault(F.col("readings")))
+    return quick, exact_fields(content, "period", "value"), F.array_compact(F.transform("elements", _reading)), verdict
 
 
 def _reading(element: Column, index: Column) -> Column:

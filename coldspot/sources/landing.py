@@ -71,13 +71,13 @@ class Landing:
         parts = by_file.sortWithinPartitions("names", *order).select("names", text.alias("text"))
         return _describe(checkpoint(parts.mapInArrow(partial(_write_files, self._uri), _FILE_SCHEMA)))
 
-    def list(self, source: str) -> DataFrame:
-        """The files that a source has now, whatever their name or size, without opening any."""
+    def list(self, source: str = "") -> DataFrame:
+        """The files that a source or the whole folder has now, whatever their name or size, without opening any."""
         if not self._location.exists():
             raise FileNotFoundError(f"the landing folder {self.folder} does not exist")
         blanks = F.expr("timestamp(null) as modificationTime"), F.expr("bigint(null) as length")
         entries = self.spark.range(0, 1, numPartitions=1).select(F.lit(source).alias("stored_as"), *blanks)
-        for level in range(1, _LISTING_LEVELS + 1):
+        for level in range(1 if source else 0, _LISTING_LEVELS + 1):
             dealt = entries.repartition(self._tasks, "stored_as") if level > 1 else entries
             entries = dealt.mapInArrow(partial(_list_folders, self._uri, level == _LISTING_LEVELS), _FILE_SCHEMA)
         return _describe(checkpoint(entries))

@@ -58,6 +58,13 @@ class Inbox:
             self._listed[source] = self._landing.list(source) if self._landing else self._packed(source)
         return self._listed[source]
 
+    def feeds_and_reports(self) -> tuple[DataFrame, DataFrame]:
+        """Every file there is. Whatever is not a report counts as a feed file, also of a source that nothing loads."""
+        if not self._landing:
+            return tuple(describe_packed(self._warehouse.read(table)) for table in (FEED_FILES, REPORT_FILES))
+        files, is_report = self._landing.list(), F.col("source") == DEGREE_DAYS.source
+        return files.where(~is_report), files.where(is_report)
+
     def pending(self, source: str) -> DataFrame:
         """The files still to load: the unrecorded ones and, if asked for, those overwritten since."""
         files = self.files(source)

@@ -182,6 +182,14 @@ QUARANTINE = Table(
 )
 REJECTED_ROWS = Table(
     "rejected_rows",
-    dict(source="string", path="string", region_key="bigint", date="date", value=MEASURE, reason="string"),
+    dict(
+        source="string",
+        path="string",
+        region_key="bigint",
+        date="date",
+        value=MEASURE,
+        reason="string",
+        modification_time=TIMESTAMP,
+    ),
     key=("source", "path", "region_key", "date"),
 )
