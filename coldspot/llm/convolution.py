@@ -3,7 +3,7 @@
 import re
 import string
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -167,21 +167,31 @@ def _choose_stems(sequences: list[WordSequence], labels: np.ndarray) -> tuple[np
     A stem qualifies if it is common, or leans to label 1 more than chance explains among equally frequent stems.
     The rare others could only help to memorise the sample, and leaving them out keeps them from sharing a row.
     """
-    votes = [_votes(words.hashes[np.unique(codes[: 1 - _REACH])]) for words in sequences for codes in words.texts()]
-    nothing = np.zeros(0, np.uint64)
-    stems, counts = np.unique(np.concatenate([nothing, *votes]), return_counts=True)
-    marked = np.concatenate([nothing, *(found for found, label in zip(votes, labels) if label)])
+    stems, counts, marked = map(np.concatenate, zip(*(_tally(sequences, labels, kind) for kind in range(len(STEMS)))))
     base = (labels.sum() + 0.5) / (len(labels) + 1)
-    share = np.clip(np.bincount(np.searchsorted(stems, marked), minlength=len(stems)) / counts, base, 1 - 1e-9)
+    share = np.clip(marked / counts, base, 1 - 1e-9)
     surprise = counts * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
     rivals = len(counts) - np.searchsorted(np.sort(counts), counts)
     lean = (share - base) / (1 - base)
     association = np.where(surprise > np.log(rivals), lean**2 * counts / (counts + _VOTES_PER_TEXT), 0)
     chosen = np.flatnonzero((association > 0) | (counts >= max(_COMMON_SHARE * len(labels), 10)))
-    chosen = np.sort(chosen[np.lexsort((-counts[chosen], -association[chosen]))[:MAX_EMBEDDINGS]])
+    chosen = chosen[np.lexsort((-counts[chosen], -association[chosen]))[:MAX_EMBEDDINGS]]
+    chosen = chosen[np.argsort(stems[chosen])]
     return stems[chosen], association[chosen]
 
 
-def _votes(stems: np.ndarray) -> np.ndarray:
-    distinct, counts = np.unique(stems, return_counts=True)
-    return np.repeat(distinct, np.minimum(counts, _VOTES_PER_TEXT))
+def _tally(sequences: list[WordSequence], labels: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stems of one length that have several votes, with the number of all their votes and of those for label 1."""
+    votes, nothing = [], np.zeros(0, np.uint64)
+    for words in sequences:
+        for codes in words.texts():
+            votes.append(_at_most(words.hashes[_at_most(codes[: 1 - _REACH], 1), kind], _VOTES_PER_TEXT))
+    stems, counts = np.unique(np.concatenate([nothing, *votes]), return_counts=True)
+    stems, counts = stems[counts > 1], counts[counts > 1]
+    marked = np.sort(np.concatenate([nothing, *compress(votes, labels)]))
+    return stems, counts, np.searchsorted(marked, stems, "right") - np.searchsorted(marked, stems)
+
+
+def _at_most(values: np.ndarray, times: int) -> np.ndarray:
+    values = np.sort(values)
+    return np.concatenate([values[:times], values[times:][values[times:] != values[:-times]]])
