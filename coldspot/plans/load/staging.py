@@ -133,7 +133,7 @@ def _judge_means(warehouse: Warehouse, means: DataFrame, calendar: Calendar) ->
     return with_region_fault(means, regions, salt_by="date", counted_in=weights).withColumns(
         {
             "source": F.lit(DEGREE_DAYS.source),
-            "value": nearest_whole(exact_mean),
+            "value": nearest_whole(exact_mean).cast(MEASURE),
             "exact_mean": exact_mean,
             "reason": value_fault.otherwise(key_fault),
             "has_place": key_fault.isNull(),
