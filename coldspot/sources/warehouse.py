@@ -19,6 +19,8 @@ from coldspot.tables import Table
 
 # Smaller files of a month that changes are rewritten along with it, so that small files do not pile up.
 SMALL_FILE_BYTES = 8 << 20
+# An upsert that changes more months is a backfill. Its files are cut only where a year or a task's range ends.
+MOST_SEPARATE_MONTHS = 12
 
 # Loads that run side by side share their bookkeeping tables, and two appends to a folder must not overlap.
 _append_locks: dict[str, threading.Lock] = {}
@@ -142,7 +144,7 @@ class Warehouse:
         self._check_writer(table)
         month = F.trunc(table.dated_by, "month")
         rows, months = checkpoint_with(rows, F.collect_set(month))
-        in_scope = _is_among(f"trunc({table.dated_by}, 'month')", [f"date '{first_day}'" for first_day in months])
+        in_scope = _in_months(table, months)
         merged = merge(table, self._with_files(table, months).where(in_scope), rows, replaces)
 
         is_outdated = (F.col("outcome") == UPDATED) | F.col("_is_small")
@@ -158,7 +160,7 @@ class Warehouse:
     def apply(self, upsert: Upsert) -> None:
         """Second half of an upsert: write the new rows, and rewrite only the files in which a row changes.
 
-        What is written is cut by month, and the other months in those files are copied without a shuffle.
+        Each changed month gets files of its own, and the other months in those files are copied without a shuffle.
         """
         table = upsert.table
         if not upsert.changed_months:
@@ -172,13 +174,15 @@ class Warehouse:
             paths = (f"{self._target(table)}/{file}" for file in files)
             outdated = self.spark.read.schema(table.schema).parquet(*paths)
             rows = stack([rows, outdated.where(~upsert.in_scope)])
-        by_month = table.conform(rows).withColumn("month", F.date_format(table.dated_by, "y_MM"))
-        name, staged = self._stage(table, by_month.write.partitionBy("month"))
+        months = upsert.changed_months if len(upsert.changed_months) <= MOST_SEPARATE_MONTHS else []
+        prefix = F.when(_in_months(table, months), F.date_format(table.dated_by, "'month'-MM")).otherwise("mixed")
+        labelled = table.conform(rows).withColumn("files", F.concat_ws("_", F.year(table.dated_by), prefix))
+        name, staged = self._stage(table, labelled.write.partitionBy("files"))
         new = {}
         for folder in self._children(staged):
-            year, month = folder.removeprefix("month=").split("_")
+            year, label = folder.removeprefix("files=").split("_")
             for file in self._children(f"{staged}/{folder}"):
-                new[f"{staged}/{folder}/{file}"] = f"{name}/year={year}/month-{month}-{file}"
+                new[f"{staged}/{folder}/{file}"] = f"{name}/year={year}/{label}-{file}"
         swap(self.spark, self.output_dir, [f"{name}/{file}" for file in files], new)
 
     def with_outcomes(self, upsert: Upsert) -> DataFrame:
@@ -267,6 +271,10 @@ def _is_among(expression: str, literals: Collection[int | str]) -> Column:
     return F.expr(f"{expression} is not null and {expression} in ({listed})") if literals else F.lit(False)
 
 
+def _in_months(table: Table, first_days: Collection[date]) -> Column:
+    return _is_among(f"trunc({table.dated_by}, 'month')", [f"date '{day}'" for day in first_days])
+
+
 def _in_span_of(table: Table, days: Collection[date]) -> Column:
     """From the first day to the end of the last one's month. Parquet's statistics skip files outside such a range."""
     return F.expr(f"{table.dated_by} between date '{min(days)}' and last_day('{max(days)}')" if days else "false")
@@ -278,9 +286,8 @@ def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rebalancing gives a small partition few files, and splits a large one over many tasks, each of one month."""
-    month = {"_month": F.month(table.dated_by)} if table.dated_by else {}
-    return _with_partitions(table, rows).withColumns(month).hint("rebalance", *table.partitions, *month)
+    """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
+    return _with_partitions(table, rows).hint("rebalance", *table.partitions)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
