@@ -62,7 +62,7 @@ def test_components_equal_those_of_comparing_all_pairs(spark, no_broadcast, monk
         assert rows_of(find_near_copies(documents(spark, enumerate(texts)))) == plainly(texts)
 
 
-@pytest.mark.parametrize("active", [range(0, 600, 2), [3, 16, 400]])
+@pytest.mark.parametrize("active", [range(0, 600, 2), range(0, 600, 13)])
 def test_narrowing_a_crowd_keeps_every_similar_pair_and_drops_mere_boilerplate(spark, monkeypatch, active):
     random = np.random.default_rng(0)
     sets = [{*random.choice(40, random.integers(28, 41), False), *random.integers(40, 900, n % 12)} for n in range(300)]
