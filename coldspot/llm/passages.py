@@ -1,26 +1,25 @@
 """Removing the passages that an earlier document has, by MinHash banding of paragraphs."""
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.functions.binding import let, with_column_once
-from coldspot.llm.batches import portions, small_batches
+from coldspot.llm.batches import small_batches
 from coldspot.llm.corpus import packed, row_key, unpacked
-from coldspot.llm.shingles import Sets, Words, as_lists, band_keys, run_hashes
-from coldspot.llm.similar_spans import DESCENDED_ORDERS, KEY_TYPE, SPAN_SCHEMA, Similarity, classify_spans, keyed_texts
+from coldspot.llm.shingles import Sets, Words, as_lists, band_keys
+from coldspot.llm.similar_spans import DESCENDED_ORDERS, SPAN_SCHEMA, Similarity, classify_spans, keyed_texts
 from coldspot.llm.stages import on_all_cores, store
+from coldspot.llm.verbatim import merge_spans, verbatim_repeats
 from coldspot.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_EXCERPT_SCHEMA = f"key {KEY_TYPE}, start long, end long, first_half long, second_half long, is_repeat boolean"
-
 
 def drop_repeated_passages(
     docs: DataFrame, similarity: Similarity = Similarity(), *, min_words: int = 50, recall: float = 0.999
@@ -31,10 +30,9 @@ def drop_repeated_passages(
     are joined into components, and each component stays only in its first document. The bands are tuned so that a
     pair right at the threshold collides with the probability ``recall``.
 
-    A passage that is pasted into other text, or broken into short lines, resembles no whole paragraph. So texts are
-    also cut into excerpts of about two thirds of ``min_words``, at places that the words themselves choose, and
-    repeated excerpts go as well. This finds every verbatim passage of ``min_words`` wherever it lies, but may leave
-    a third of that number of words at either end. Repeats shorter than an excerpt are never touched.
+    A passage that is pasted into other text, or broken into short lines, resembles no whole paragraph. So every run
+    of ``min_words`` or more that an earlier document has verbatim goes as well, from its first word to its last,
+    wherever it lies. Shorter runs stay. Words are compared with A to Z in lower case.
 
     The result has ``removed``, the ranges of bytes cut from the original UTF-8, and ``n_chars_removed``; these
     replace columns of their names, and the others pass through. White space around a cut stays, null and empty
@@ -47,9 +45,9 @@ def drop_repeated_passages(
     spread = on_all_cores(texts, "key")
     sign = partial(_sign_paragraphs, similarity.shingle_words, min_words, *tune_bands(similarity.threshold, recall))
     paragraphs = classify_spans(texts, spread.mapInArrow(sign, SPAN_SCHEMA), similarity).where("key.doc_id > first_doc")
-    excerpts = _later_copies(spread.mapInArrow(partial(_cut_excerpts, min_words), _EXCERPT_SCHEMA))
-    spans = paragraphs.select("key", "start", "end").union(excerpts.select("key", "start", "end"))
-    return _without_spans(docs, store(_merged_by_row(spans)))
+    spans = merge_spans(paragraphs.select("key", "start", "end").union(verbatim_repeats(texts, min_words)))
+    removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
+    return _without_spans(docs, store(spans.groupBy("key").agg(removed)))
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
@@ -91,57 +89,6 @@ def _sign_paragraphs(
         )
 
 
-def _cut_excerpts(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Excerpts with the hashes of their halves. One that an earlier document of its batch has is marked at once."""
-    for batch in batches:
-        excerpts = pa.concat_batches([_excerpts_of(batch[part], min_words) for part in portions(batch["text"])])
-        if len(excerpts):
-            doc_ids = excerpts["key"].field("doc_id").to_numpy()
-            first_half, second_half = excerpts["first_half"].to_numpy(), excerpts["second_half"].to_numpy()
-            order = np.argsort(first_half ^ second_half << 1)
-            is_new = np.r_[True, (np.diff(first_half[order]) != 0) | (np.diff(second_half[order]) != 0)]
-            first_docs = np.empty_like(doc_ids)
-            first_docs[order] = np.minimum.reduceat(doc_ids[order], np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
-            yield excerpts.append_column("is_repeat", pa.array(doc_ids > first_docs))
-
-
-def _excerpts_of(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """Of the excerpts within any ``min_words`` consecutive words, the one with the smallest hash (winnowing)."""
-    words, half = Words(batch["text"]), min_words // 3
-    halves = run_hashes(words.hashes, half)
-    choices = min_words - 2 * half + 1
-    hashes = halves[:-half] >> 1 | 1
-    smallest = _sliding(np.minimum, hashes, choices)
-    text_ends = np.repeat(words.text_bounds[1:], np.diff(words.text_bounds))[: len(smallest)]
-    smallest = np.where(np.arange(len(smallest)) + min_words <= text_ends, smallest, 0)
-    chosen = _sliding(np.maximum, np.pad(smallest, choices - 1), choices)
-    first = np.flatnonzero(chosen[: len(hashes)] == hashes)
-    text, start, end = words.locate(first, first + 2 * half)
-    named = {"first_half": halves[first].view(np.int64), "second_half": halves[first + half].view(np.int64)}
-    return pa.record_batch({"key": batch["key"].take(text), "start": start, "end": end, **named})
-
-
-def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    count = max(len(values) - width + 1, 0)
-    return reduce(combine, (values[shift : shift + count] for shift in range(width)))
-
-
-def _later_copies(excerpts: DataFrame) -> DataFrame:
-    """Known repeats are dealt out by document, so a passage that all documents have meets only once per batch."""
-    equals = Window.partitionBy("first_half", "second_half", F.when(F.col("is_repeat"), F.col("key.doc_id")))
-    judged = excerpts.withColumn("first_doc", F.min("key.doc_id").over(equals))
-    return judged.where("is_repeat or key.doc_id > first_doc")
-
-
-def _merged_by_row(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens_at", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
-    placed = opened.withColumn("opens_at", F.max("opens_at").over(in_order))
-    merged = placed.groupBy("key", F.col("opens_at").alias("start")).agg(F.max("end").alias("end"))
-    return merged.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-
-
 def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def between_cuts(data: Column) -> Column:
         starts = F.array_prepend(F.col("removed.end"), F.lit(0).cast("long")).alias("start")

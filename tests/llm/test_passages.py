@@ -11,7 +11,7 @@ PASSAGE, BASE, LONG = prose("passage", 50), prose("base", 60), prose("long", 30_
 
 
 def near_copy(number: int) -> str:
-    """A paragraph with a changed word near its middle, so that it has no excerpt in common with another."""
+    """A paragraph with a changed word near its middle, so that it is no verbatim repeat of another."""
     parts = edited(BASE, number, number % 3).split()
     parts[28 + number % 4] = f"é{number}"
     return " ".join(parts)
@@ -22,8 +22,8 @@ PASTED = {number: f"{prose(number, number)} {PASSAGE} {prose(-number, 333 - numb
 TEXTS = {
     1: None,
     2: "",
-    3: f"{prose(3, 80)}\n{prose('short', 31)}",
-    4: f"{prose('short', 31)}\n{prose(4, 80)}",
+    3: f"{prose(3, 80)}\n{prose('short', 49)}",
+    4: f"{prose('short', 49)}\n{prose(4, 80)}",
     5: "\n".join([prose(5, 70)] * 3),
     6: PASSAGE,
     7: PASSAGE.upper().replace(" ", "\n"),
@@ -54,11 +54,10 @@ def test_each_component_of_similar_paragraphs_stays_only_in_its_first_document(t
         assert texts[number] == (TEXTS[number] if first[number] == number else TEXTS[number].replace(paragraph, ""))
 
 
-def test_a_passage_is_found_inside_other_paragraphs_and_across_lines(texts):
-    assert len(texts[7].split()) <= 18
+def test_a_passage_is_cut_whole_inside_other_paragraphs_and_across_lines(texts):
+    assert texts[7] == ""
     for number in PASTED:
-        assert texts[number].startswith(prose(number, number)) and texts[number].endswith(prose(-number, 333 - number))
-        assert len(texts[number].split()) <= 333 + 18
+        assert texts[number] == PASTED[number].replace(PASSAGE, "")
 
 
 def test_first_holders_short_repeats_and_odd_rows_are_left_alone(cleaned, texts):
