@@ -22,6 +22,8 @@ Fit = Callable[[int, np.ndarray, np.ndarray], tuple]
 _FITS_PER_BATCH = 1000
 _MAX_STEPS = 100
 _TOLERANCE = 1e-12
+# Sums are uncertain by this share of their terms. Where the points lie on a line, that is all the error there is.
+_ROUNDING = 16 * np.finfo(float).eps
 # Resamples are drawn in chunks of about this many picks, which stay in the processor's cache.
 _CHUNK_PICKS = 15_000
 
@@ -61,11 +63,13 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float | No
         return (y[upper] - y[lower]).sum(), (x[lower] - x[upper]).sum()
 
     falling, rising = tangent(x), tangent(-x)
+    x_size, y_size = np.abs(x).sum(), np.abs(y).sum()
     for _ in range(_MAX_STEPS):
         slope = (falling[0] - rising[0]) / (rising[1] - falling[1])
         height, gradient = touching = tangent(y - slope * x)
         error, floor = height + gradient * slope, falling[0] + falling[1] * slope
-        if gradient == 0 or error - floor <= _TOLERANCE * abs(error):
+        noise = _ROUNDING * (y_size + abs(slope) * x_size)
+        if gradient == 0 or error - floor <= max(_TOLERANCE * abs(error), noise):
             break
         falling, rising = (touching, rising) if gradient < 0 else (falling, touching)
     else:
