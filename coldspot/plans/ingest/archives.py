@@ -9,7 +9,7 @@ from coldspot.functions.text import size_in_bytes
 from coldspot.operators.dedupe import last_wins
 from coldspot.operators.joins import broadcast_if_small
 from coldspot.operators.traversal import extend, reachable
-from coldspot.runtime import checkpoint, run_together
+from coldspot.runtime import checkpoint, checkpoint_large_rows, run_together
 from coldspot.settings import RAW_ROOT, RUN_DATE
 from coldspot.sources import ledger, listings
 from coldspot.sources.landing import Landing
@@ -33,7 +33,7 @@ def backfill_degree_days(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     digests = {"size_bytes": size_in_bytes("body"), "sha256": F.sha2("body", 256)}
-    pages = checkpoint(listings.responses(warehouse.read(ARCHIVE_FETCHES).withColumns(digests)))
+    pages = checkpoint_large_rows(listings.responses(warehouse.read(ARCHIVE_FETCHES).withColumns(digests)))
     reports = _land_reports(warehouse, listings.walk_archives(pages, last_year or run_date.year), landing_dir)
     return reports.where("usable").select("archive", "year", "file_name", "url", *digests)
 
@@ -51,7 +51,8 @@ def fetch_degree_days(
     The ledger is only read. A report whose download failed stays out of it, so the next run asks again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    visits = listings.walk_archives(checkpoint(listings.responses(warehouse.read(ARCHIVE_FETCHES))), run_date.year)
+    pages = checkpoint_large_rows(listings.responses(warehouse.read(ARCHIVE_FETCHES)))
+    visits = listings.walk_archives(pages, run_date.year)
     pending = visits.join(ledger.recorded_paths(warehouse), _ledger_path() == F.col("path"), "left_anti")
     reports = _land_reports(warehouse, pending, landing_dir)
     return reports.select(_ledger_path().alias("path"), "url", F.col("usable").alias("landed"), "status")
@@ -99,7 +100,7 @@ def crawl_archive_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     A link's target is longer than its page's url, so the links form no cycle. Only folders take part in
     the traversal; the far more numerous files are attached to them in one last step.
     """
-    pages = checkpoint(listings.responses(Warehouse(spark, data_dir).read(ARCHIVE_FETCHES)))
+    pages = checkpoint_large_rows(listings.responses(Warehouse(spark, data_dir).read(ARCHIVE_FETCHES)))
     onward = listings.page_links(pages).where(~listings.is_navigation() & (F.col("href") != ""))
     links = onward.select(F.col("url").alias("parent"), F.col("target").alias("child"))
     roots = pages.where("is_root").select(F.col("url").alias("root"))

@@ -10,7 +10,7 @@ from coldspot.functions.decimals import nearest_whole
 from coldspot.operators.constraints import calendar_fault, with_region_fault, with_series_region
 from coldspot.operators.dedupe import last_wins
 from coldspot.operators.weighting import regional_means
-from coldspot.runtime import checkpoint, run_together
+from coldspot.runtime import checkpoint, checkpoint_large_rows, run_together
 from coldspot.settings import Calendar
 from coldspot.sources.feeds import accepted_readings, parse_feeds
 from coldspot.sources.reports import accepted_reports, parse_reports
@@ -84,7 +84,7 @@ def judge_feeds(
 
     A record ``has_place`` if the dimensions know its date and region. It has a ``reason`` if no fact can take it.
     """
-    parsed = checkpoint(placed_feeds(warehouse, files, listed))
+    parsed = checkpoint_large_rows(placed_feeds(warehouse, files, listed))
     readings = accepted_readings(parsed, "source", "series_id", "region_key", "region_fault", *FILE_ORDER)
     fault = F.coalesce("region_fault", calendar_fault("date", calendar))
     records = readings.withColumns({"reason": fault, "has_place": fault.isNull()})

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.functions.dates import as_utc
-from coldspot.runtime import checkpoint, parallel_tasks, ship_with_tasks
+from coldspot.runtime import PYTHON_BATCH_BYTES, checkpoint, checkpoint_large_rows, parallel_tasks, ship_with_tasks
 from coldspot.settings import RAW_ROOT
 from coldspot.sources.location import Location
 from coldspot.sources.seeds import FLAT_FOLDER_OWNERS
@@ -43,7 +43,6 @@ _FILE_SCHEMA = "stored_as string, modificationTime timestamp, length bigint"
 # The folders of a source, of its series or archives, and of their years are each dealt out anew to be listed.
 _LISTING_LEVELS = 3
 _BATCH_FILES = 1000
-_BATCH_BYTES = 32 << 20
 
 
 class Landing:
@@ -69,7 +68,7 @@ class Landing:
         self._location.make_folder()
         by_file = rows.withColumn("names", F.array(*names)).repartition(self._tasks, "names")
         parts = by_file.sortWithinPartitions("names", *order).select("names", text.alias("text"))
-        return _describe(checkpoint(parts.mapInArrow(partial(_write_files, self._uri), _FILE_SCHEMA)))
+        return _describe(checkpoint_large_rows(parts.mapInArrow(partial(_write_files, self._uri), _FILE_SCHEMA)))
 
     def list(self, source: str = "") -> DataFrame:
         """The files that a source or the whole folder has now, whatever their name or size, without opening any."""
@@ -181,7 +180,7 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for done, stored_as in enumerate(batch["stored_as"].to_pylist(), start=1):
             contents.append(_read_text(files, f"{root}/{stored_as}"))
             size += len(contents[-1] or "")
-            if size >= _BATCH_BYTES or done == len(batch):
+            if size >= PYTHON_BATCH_BYTES or done == len(batch):
                 opened = batch.slice(done - len(contents), len(contents))
                 yield opened.append_column("content", pa.array(contents, pa.string()))
                 contents, size = [], 0
