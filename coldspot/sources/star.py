@@ -4,6 +4,8 @@ A fact has one row per region and date, so the calendar bounds every window or g
 benchmark may serve any share of the regions, so its prices reach them through a join that spreads hot keys.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +18,7 @@ from coldspot.operators.dimensions import date_dimension
 from coldspot.operators.joins import looks_small, lookup
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import days_away, timeline
+from coldspot.runtime import estimated_bytes
 from coldspot.settings import Calendar
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DEGREE_DAYS, DIM_DATE, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Fact
@@ -23,6 +26,10 @@ from coldspot.tables import DEGREE_DAYS, DIM_DATE, DIM_REGION, FACTS, GAS_PRICE,
 # Every count of days from 1 to 7 divides this, so a weekly mean times it is an exact decimal.
 MEAN_SCALE = 420
 REGION_WEEK = ["region_key", "week_end"]
+# A task holds its rows once for each grouping and sort of its stage, which adaptive execution does not allow for.
+FACT_ROWS_PER_TASK = 500_000
+# Facts stored in fewer bytes are too small to be worth counting.
+COUNTED_FROM_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -127,6 +134,14 @@ class Star:
         weeks = self.priced_weeks(*figures) if figures else self.region_weeks()
         return weeks.dropna(subset=["degree_days", "draw"]).withColumn("draw", F.col("draw").cast("double"))
 
+    def deal(self, rows: DataFrame, facts: Sequence[Fact], *keys: str) -> DataFrame:
+        """Partition rows that derive from ``facts`` by ``keys``. Larger facts get more tasks instead of larger ones."""
+        source = stack(self._read(fact) for fact in facts)
+        if estimated_bytes(source) < COUNTED_FROM_BYTES:
+            return rows.repartition(*keys)
+        tasks = math.ceil(source.count() / FACT_ROWS_PER_TASK)
+        return rows.repartition(max(tasks, self.warehouse.spark.sparkContext.defaultParallelism), *keys)
+
     def _read(self, fact: Fact) -> DataFrame:
         rows = self.warehouse.read(fact, self.years)
         return rows.where(F.col("date") >= self.since) if self.since else rows
@@ -136,7 +151,7 @@ class Star:
 
         One shuffle by region serves to pair the two, to find the draw, and to group or rank by region later.
         """
-        both = stack([weeks, self.fridays(GAS_STORAGE)]).repartition("region_key")
+        both = self.deal(stack([weeks, self.fridays(GAS_STORAGE)]), [DEGREE_DAYS, GAS_STORAGE], "region_key")
         figures = (F.max(name).alias(name) for name in both.columns if name not in REGION_WEEK)
         return with_draw(both.groupBy(*REGION_WEEK).agg(*figures), *REGION_WEEK)
 
