@@ -29,3 +29,8 @@ def tasks_by(result, *keys: str) -> set[int]:
 def test_the_tasks_of_trailing_windows_follow_the_facts(spark, market):
     folder, rows = market
     assert tasks_by(correlations.rolling_correlation(spark, folder), "region_key") == {2 * rows}
+
+
+def test_the_tasks_of_ranks_follow_the_facts(spark, market):
+    folder, rows = market
+    assert tasks_by(correlations.rank_correlation(spark, folder), "region_key") == {2 * rows}
