@@ -3,9 +3,12 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from coldspot.functions.json_text import member_verbatim
+from coldspot.plans.ingest.history import backfill_gas_storage
+from coldspot.sources import api
 from coldspot.sources.landing import Landing, _read_files
 from coldspot.sources.warehouse import Warehouse
-from tests.support import files_in, land
+from tests.support import files_in, land, page_text, rows_of
 
 FILLER_BYTES = 600_000
 
@@ -29,3 +32,19 @@ def test_files_are_read_in_small_batches(tmp_path):
     opened = list(_read_files(tmp_path.as_uri(), iter([pa.record_batch({"stored_as": list(contents)})])))
     assert [len(batch) for batch in opened] == [2, 2, 1]
     assert {row["stored_as"]: row["content"] for batch in opened for row in batch.to_pylist()} == contents
+
+
+def test_a_long_pull_reaches_python_a_few_pages_at_a_time(spark, tables, landing_dir, monkeypatch):
+    @F.arrow_udf("string")
+    def few(bodies: pa.Array) -> pa.Array:
+        if len(bodies) > 2:
+            raise MemoryError(f"{len(bodies)} pages at once")
+        return bodies
+
+    monkeypatch.setattr(api, "member_verbatim", lambda body, *path: member_verbatim(few(body), *path))
+    elements = [f'{{"period": "2026-3-6", "value": {n}, "note": "{"x" * FILLER_BYTES}"}}' for n in range(6)]
+    bodies = [*map(page_text, elements), page_text()]
+    pages = [(1, "gas_storage", "S", 5000 * n, 200, "2026-03-27", body) for n, body in enumerate(bodies)]
+    landed = backfill_gas_storage(spark, tables(api_pages=pages), landing_dir=landing_dir)
+    assert rows_of(landed, "records", "value_sum") == [(6, 15)]
+    assert list(files_in(landing_dir).values()) == [f"[{','.join(elements)}]".encode()]
