@@ -14,10 +14,11 @@ from coldspot.runtime import checkpoint, literal_rows
 from coldspot.settings import HOLDOUT_START
 from coldspot.sources.star import Star
 from coldspot.sources.warehouse import Warehouse
-from coldspot.tables import Table
+from coldspot.tables import DEGREE_DAYS, Table
 
 log = logging.getLogger(__name__)
 
+MARKET_WEEK = ["benchmark_key", "week_end"]
 FEATURES = ("demand", "demand_change", "draw_change", "last_return", "trend_gap")
 # Relative changes are cut off here, so that slipped digits and price spikes do not steer the fit.
 LARGEST_CHANGE = 0.3
@@ -57,7 +58,8 @@ def _samples(star: Star) -> DataFrame:
             "draw_change": F.col("draw") - days_away("draw", region, -7),
         }
     )
-    by_market = regions.join(star.benchmarks(), "region_key").groupBy("benchmark_key", "week_end")
+    placed = regions.join(star.benchmarks(), "region_key")
+    by_market = star.deal(placed, [DEGREE_DAYS], *MARKET_WEEK).groupBy(MARKET_WEEK)
     markets = by_market.agg(
         F.avg("degree_days").alias("demand"),
         F.avg("demand_change").alias("demand_change"),
@@ -78,7 +80,7 @@ def _samples(star: Star) -> DataFrame:
         _relative("previous_change", "previous").alias("last_return"),
         _relative("above_trend", "trend").alias("trend_gap"),
     )
-    samples = markets.join(prices, ["benchmark_key", "week_end"]).dropna(subset=["demand", "rose"])
+    samples = markets.join(prices, MARKET_WEEK).dropna(subset=["demand", "rose"])
     return samples.fillna(0.0, list(FEATURES))
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from coldspot.plans.analysis import correlations
+from coldspot.plans.models.price_direction import _samples
 from coldspot.sources import star
 from tests.support import fridays, plan_of
 
@@ -34,3 +35,10 @@ def test_the_tasks_of_trailing_windows_follow_the_facts(spark, market):
 def test_the_tasks_of_ranks_follow_the_facts(spark, market):
     folder, rows = market
     assert tasks_by(correlations.rank_correlation(spark, folder), "region_key") == {2 * rows}
+
+
+def test_the_tasks_of_market_features_follow_the_facts(spark, market):
+    folder, rows = market
+    samples = _samples(star.Star.load(spark, folder))
+    assert tasks_by(samples, "region_key") == {2 * rows}
+    assert tasks_by(samples, "benchmark_key", "week_end") == {rows}
