@@ -2,18 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldspot.llm.convolution import ConvolutionalClassifier
+from coldspot.llm.convolution import LEAST_VOTES, MAX_EMBEDDINGS, ConvolutionalClassifier, judge_stems, tally_stems
 from coldspot.llm.corpus import packed, row_key, unpacked
-from coldspot.llm.stages import on_all_cores
-from coldspot.llm.training import SampleBound, labelled_sample
+from coldspot.llm.stages import on_all_cores, store, store_with
+from coldspot.llm.training import averaged_epoch, labelled_shards
 
-# A sample with enough examples of both labels sets every fifth document aside, to calibrate the thresholds on.
+# With enough examples of both labels, one document in five calibrates the thresholds and the others train the network.
 _CALIBRATION_STRIDE = 5
 _LEAST_TO_SET_ASIDE = 200
 _LEAST_PER_LANGUAGE = 10
@@ -28,32 +29,32 @@ class ToxicityModel:
     default_threshold: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, threshold: float = 0.3, bound: SampleBound = SampleBound()
-) -> ToxicityModel:
-    """Fit on a sample, within ``bound``, of the documents that have a ``label`` of 0 or 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.3, epochs: int = 2) -> ToxicityModel:
+    """Fit on all documents that have a ``label`` of 0 or 1. Their texts stay in the tasks.
 
     A ``threshold`` of 0.3 says that a miss costs 0.7 and a false alarm 0.3. Each language gets the threshold with
     the least such cost on documents that the network has not learned from. Languages with few labels keep
     ``threshold``. Without any toxic example the model rejects nothing.
     """
-    sample = labelled_sample(docs, labels, bound, lang=F.col("lang").cast("string"))
-    texts, marks, languages = sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["lang"].to_numpy()
-    unseen = (np.arange(len(sample)) % _CALIBRATION_STRIDE == 0) & (_rarer_label(marks) >= _LEAST_TO_SET_ASIDE)
-    network = ConvolutionalClassifier.fit(texts.filter(~unseen), marks[~unseen])
-    thresholds = {}
-    for language in sorted(set(languages) - {None}):
-        rows = unseen & (languages == language)
-        if _rarer_label(marks[rows]) >= _LEAST_PER_LANGUAGE:
-            thresholds[language] = cheapest_threshold(network.scores(texts.filter(rows)), marks[rows], threshold)
-    return ToxicityModel(network, thresholds, threshold)
+    toxic, unseen = F.col("label") == 1, F.pmod(F.hash("doc_id"), _CALIBRATION_STRIDE) == 0
+    counts = F.struct(F.count("*"), F.count_if(toxic), F.count_if(~unseen), F.count_if(toxic & ~unseen))
+    labelled = labelled_shards(docs, labels, lang=F.col("lang").cast("string"))
+    shards, (n_texts, n_toxic, *seen_counts) = store_with(labelled, counts)
+    if min(n_toxic, n_texts - n_toxic) < _LEAST_TO_SET_ASIDE:
+        return ToxicityModel(_fit_network(shards, n_texts, n_toxic, epochs), {}, threshold)
+    network = _fit_network(shards.where(~unseen), *seen_counts, epochs)
+    return ToxicityModel(network, _calibrate(shards.where(unseen), network, threshold), threshold)
+
 
+def cheapest_threshold(scores: np.ndarray, labels: np.ndarray, default: float, counts: np.ndarray | int = 1) -> float:
+    """Of ``default`` and the hundredths, the one with the least cost. Among equals the nearest to ``default`` wins.
 
-def cheapest_threshold(scores: np.ndarray, labels: np.ndarray, default: float) -> float:
-    """Of ``default`` and the hundredths, the one with the least cost. Among equals the nearest to ``default`` wins."""
-    choices = np.append(np.arange(1, 100) / 100, default)
+    Each score stands for its number in ``counts`` of documents.
+    """
+    choices = _threshold_choices(default)
     rejected = scores >= choices[:, None]
-    costs = default * (rejected & (labels == 0)).sum(axis=1) + (1 - default) * (~rejected & (labels == 1)).sum(axis=1)
+    alarms, misses = ((wrong * counts).sum(axis=1) for wrong in (rejected & (labels == 0), ~rejected & (labels == 1)))
+    costs = default * alarms + (1 - default) * misses
     return float(choices[np.lexsort((abs(choices - default), costs))[0]])
 
 
@@ -72,22 +73,75 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpacked(_judged(docs, model).where("not rejected"))
 
 
-def _rarer_label(labels: np.ndarray) -> int:
-    return np.bincount(labels, minlength=2).min()
+def _fit_network(shards: DataFrame, n_texts: int, n_toxic: int, epochs: int) -> ConvolutionalClassifier:
+    network = ConvolutionalClassifier(*_choose_stems(shards, n_texts, n_toxic))
+    steps = network.optimisers()
+    for _ in range(epochs):
+        averaged_epoch(shards, n_texts, steps, partial(network.train, steps=steps))
+    return network
+
+
+def _choose_stems(shards: DataFrame, n_texts: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes that get an embedding and their association with toxicity, by the votes of all shards."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stems, votes, marked = tally_stems(batch["text"], batch["label"].to_numpy())
+            yield pa.record_batch({"stem": stems.view(np.int64), "votes": votes, "marked": marked})
+
+    tallies = shards.select("text", "label").mapInArrow(tally, "stem long, votes long, marked long")
+    totals = tallies.groupBy("stem").agg(F.sum("votes").alias("votes"), F.sum("marked").alias("marked"))
+    totals = store(totals.where(F.col("votes") >= LEAST_VOTES))
+    # The different numbers of votes grow only with the square root of all votes.
+    spectrum = totals.groupBy("votes").count().toArrow().sort_by("votes")
+    levels, at_least = spectrum["votes"].to_numpy(), spectrum["count"].to_numpy()[::-1].cumsum()[::-1]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stems, votes, marked = (column.to_numpy() for column in batch.columns)
+            rivals = at_least[np.searchsorted(levels, votes)]
+            qualifies, association = judge_stems(votes, marked, rivals, n_texts, n_toxic)
+            yield pa.record_batch({"stem": stems, "votes": votes, "association": association}).filter(qualifies)
+
+    judged = totals.mapInArrow(judge, "stem long, votes long, association double")
+    chosen = judged.orderBy(F.desc("association"), F.desc("votes"), "stem").limit(MAX_EMBEDDINGS).toArrow()
+    hashes = chosen["stem"].to_numpy().view(np.uint64)
+    return np.sort(hashes), chosen["association"].to_numpy()[np.argsort(hashes)]
+
+
+def _calibrate(unseen: DataFrame, network: ConvolutionalClassifier, default: float) -> dict[str, float]:
+    """Scores between two neighbouring choices fare alike under every threshold, so only their number is kept."""
+    choices = F.lit([0.0, *_threshold_choices(default).tolist()])
+    floor = F.array_max(F.filter(choices, lambda choice: choice <= F.col("score"))).alias("floor")
+    scored = unseen.dropna(subset="lang").withColumn("score", _score(network, F.col("text")))
+    bins = scored.select("lang", "label", floor).groupBy("lang", "label", "floor").count()
+    rarer = F.least(*(F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in (0, 1)))
+    languages = bins.groupBy("lang").agg(F.collect_list(F.struct("floor", "label", "count")), rarer.alias("rarer"))
+    thresholds = {}
+    for language, histogram, _ in sorted(languages.where(F.col("rarer") >= _LEAST_PER_LANGUAGE).collect()):
+        scores, marks, counts = map(np.array, zip(*histogram, strict=True))
+        thresholds[language] = cheapest_threshold(scores, marks, default, counts)
+    return thresholds
 
 
-def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    network = model.network
+def _threshold_choices(default: float) -> np.ndarray:
+    return np.append(np.arange(1, 100) / 100, default)
+
 
+def _score(network: ConvolutionalClassifier, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(network.scores(texts)) for texts in batches)
 
-    known = (F.when(F.col("row.lang") == name, value) for name, value in model.thresholds.items())
     # Marked so that a filter on the score does not compute it a second time.
+    return score.asNondeterministic()(text.cast("string"))
+
+
+def _judged(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    known = (F.when(F.col("row.lang") == name, value) for name, value in model.thresholds.items())
     scored = on_all_cores(packed(docs, key=row_key()), "key").select(
         "row",
-        score.asNondeterministic()(F.col("row.text").cast("string")).alias("score"),
+        _score(model.network, F.col("row.text")).alias("score"),
         F.coalesce(*known, F.lit(model.default_threshold)).alias("threshold"),
     )
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))

@@ -1,6 +1,6 @@
-"""What the two classifiers share: a bounded sample of labelled documents, and gradient descent on it."""
+"""What classifiers are fitted with: labelled documents, all in shards or a bounded sample, and gradient descent."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.llm.corpus import whole_text
-from coldspot.llm.stages import store
+from coldspot.llm.stages import releasing_shuffles, store
 from coldspot.operators.dedupe import last_wins
+from coldspot.operators.joins import broadcast_if_small
 from coldspot.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# About the most that one task learns from. More documents make more shards.
+SHARD_ROWS = 10_000
+SHARD_BYTES = 8 << 20
+# Changes of parameters are added up as whole multiples of this, so their sum does not depend on the order of tasks.
+_CHANGE_UNIT = 2.0**-32
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -30,8 +37,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, **co
     Labels other than 0 and 1 and rows without an id are left out. A document with several labels gets the largest,
     and of rows that share an id one is taken.
     """
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = _known(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.withColumn("rank", F.xxhash64("doc_id")).orderBy("rank").limit(bound.rows)
     named = (value.alias(name) for name, value in columns.items())
     rows = docs.select("doc_id", whole_text().alias("text"), *named).join(F.broadcast(chosen), "doc_id")
@@ -43,6 +49,49 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, **co
     return within.toArrow().sort_by("rank").select(["text", "label", *columns])
 
 
+def labelled_shards(docs: DataFrame, labels: DataFrame, **columns: Column) -> DataFrame:
+    """``doc_id``, whole ``text``, ``label`` and further ``columns`` of all labelled documents, a shard per partition.
+
+    A hash of ``doc_id`` deals them out, so the shards depend neither on the files nor on the cluster. Odd labels and
+    ids are treated as in ``labelled_sample``.
+    """
+    named = (value.alias(name) for name, value in columns.items())
+    rows = docs.select("doc_id", whole_text().alias("text"), *named).join(broadcast_if_small(_known(labels)), "doc_id")
+    with releasing_shuffles(docs.sparkSession):
+        count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = max(count // SHARD_ROWS, (size or 0) // SHARD_BYTES) + 1
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")).repartitionById(shards, "shard")
+    return last_wins(dealt, ["shard", "doc_id"], [F.xxhash64("text", *columns)]).drop("shard")
+
+
+def averaged_epoch(
+    shards: DataFrame, count: int, steps: Sequence["Adagrad"], train: Callable[[pa.Array, np.ndarray], None]
+) -> None:
+    """Let each shard ``train`` its own copy of ``steps`` on its texts and labels, and move ``steps`` to their mean.
+
+    A shard weighs by its share of the ``count`` rows. Spark adds up the changes, and one per parameter comes back.
+    """
+
+    def flat_state() -> np.ndarray:
+        return np.concatenate([values.ravel() for step in steps for values in step.state])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            shard, before = pa.concat_batches(held).sort_by("doc_id"), flat_state()
+            held.clear()
+            train(shard["text"], shard["label"].to_numpy())
+            change = np.rint((flat_state() - before) * len(shard) / count / _CHANGE_UNIT).astype(np.int64)
+            yield pa.record_batch({"place": np.flatnonzero(change), "change": change[change != 0]})
+
+    changes = shards.select("doc_id", "text", "label").mapInArrow(learn, "place long, change long")
+    with releasing_shuffles(shards.sparkSession):
+        total = changes.groupBy("place").agg(F.sum("change").alias("change")).toArrow()
+    state = flat_state()
+    state[total["place"].to_numpy()] += total["change"].to_numpy() * _CHANGE_UNIT
+    for values in (values for step in steps for values in step.state):
+        values[:], state = state[: values.size].reshape(values.shape), state[values.size :]
+
+
 def mini_batches(count: int, size: int, epochs: int, least_steps: int) -> Iterator[np.ndarray]:
     """Row numbers in a seeded random order. A small sample gets more epochs, to reach ``least_steps``."""
     random = np.random.default_rng(0)
@@ -58,6 +107,11 @@ class Adagrad:
         self._parameters, self._rate = parameters, rate
         self._squares = np.full(parameters.shape, damping)
 
+    @property
+    def state(self) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays that a step changes."""
+        return self._parameters, self._squares
+
     def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         self._squares[rows] += gradient**2
         self._parameters[rows] -= self._rate * gradient / np.sqrt(self._squares[rows])
@@ -70,3 +124,7 @@ def logistic(logits: np.ndarray) -> np.ndarray:
 def prior_logit(labels: np.ndarray) -> float:
     """The log-odds of label 1, kept finite where a class is missing."""
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))

@@ -13,7 +13,7 @@ from coldspot.llm.convolution import ConvolutionalClassifier
 from coldspot.llm.factorisation import FactorisationMachine
 from coldspot.llm.quality import fit_quality, score_quality
 from coldspot.llm.toxicity import cheapest_threshold, drop_toxic, fit_toxicity, score_toxicity
-from coldspot.llm.training import SampleBound, labelled_sample
+from coldspot.llm.training import SampleBound, labelled_sample, labelled_shards
 from tests.llm.corpora import CLASHING, documents, words
 from tests.support import rows_of
 
@@ -69,6 +69,23 @@ def test_one_word_decides_wherever_it_stands_in_a_long_text(spark, toxicity):
     assert [text for (text,) in rows_of(drop_toxic(docs, toxicity), "text")] == clean
 
 
+def test_toxicity_learns_from_every_labelled_document_however_they_are_stored(spark):
+    """Only the documents that a sample would reach last have the insult, and they alone are of their language."""
+    ids = spark.range(24_000).toDF("doc_id")
+    late = F.xxhash64("doc_id") > int(0.8 * 2**63)
+    toxic = late & (F.col("doc_id") % 2 == 0)
+    text = F.when(toxic, "what a snarglewort").otherwise("what a day")
+    docs = ids.withColumns({"text": text, "lang": F.when(late, "de").otherwise("en")})
+    labels = ids.withColumn("label", toxic.cast("int"))
+    model, again = fit_toxicity(docs, labels), fit_toxicity(docs.union(docs.limit(9)).repartition(3), labels)
+    probes = pa.array(["what a snarglewort", "what a day"])
+    insult, calm = model.network.scores(probes)
+    assert list(model.thresholds) == ["de"] and insult > 0.9 > model.thresholds["de"] > 0.1 > calm
+    assert again.network.scores(probes).tolist() == [insult, calm] and again.thresholds == model.thresholds
+    sizes = [size for _, size in rows_of(labelled_shards(docs, labels).groupBy(F.spark_partition_id()).count())]
+    assert (len(sizes), sum(sizes)) == (3, 24_000)
+
+
 def test_a_language_changes_the_threshold_and_not_the_score(spark, toxicity):
     assert list(toxicity.thresholds) == ["en"]
     docs = documents(spark, [(1, "calm", language) for language in (None, "de", "en")])
