@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldspot.llm.corpus import whole_text
-from coldspot.llm.stages import releasing_shuffles, store
+from coldspot.llm.stages import releasing_shuffles, store, store_with
 from coldspot.operators.dedupe import last_wins
-from coldspot.operators.joins import broadcast_if_small
+from coldspot.operators.joins import likely_matches
+from coldspot.operators.sets import stack
 from coldspot.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,14 +55,22 @@ def labelled_shards(docs: DataFrame, labels: DataFrame, **columns: Column) -> Da
 
     A hash of ``doc_id`` deals them out, so the shards depend neither on the files nor on the cluster. Odd labels and
     ids are treated as in ``labelled_sample``.
+
+    A join to many labels would shuffle the whole corpus. So a text meets its label in its shard: labelled texts move
+    once, and hardly any others do.
     """
-    named = (value.alias(name) for name, value in columns.items())
-    rows = docs.select("doc_id", whole_text().alias("text"), *named).join(broadcast_if_small(_known(labels)), "doc_id")
-    with releasing_shuffles(docs.sparkSession):
-        count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    sizes = docs.select("doc_id", F.octet_length(whole_text()).alias("bytes")).join(_known(labels), "doc_id")
+    marks, (count, size) = store_with(sizes, F.struct(F.count("*"), F.sum("bytes")))
     shards = max(count // SHARD_ROWS, (size or 0) // SHARD_BYTES) + 1
+    named = (value.alias(name) for name, value in columns.items())
+    texts = likely_matches(docs.select("doc_id", whole_text().alias("text"), *named), marks, "doc_id", count)
+    rows = stack([texts, marks.drop("bytes")])
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards).cast("int")).repartitionById(shards, "shard")
-    return last_wins(dealt, ["shard", "doc_id"], [F.xxhash64("text", *columns)]).drop("shard")
+    rank = F.when(F.col("text").isNotNull(), F.xxhash64("text", *columns))
+    paired = dealt.groupBy("shard", "doc_id").agg(
+        F.max_by(F.struct("text", *columns), rank).alias("winner"), F.max("label").alias("label")
+    )
+    return paired.where(F.col("label").isNotNull()).select("doc_id", "winner.*", "label")
 
 
 def averaged_epoch(

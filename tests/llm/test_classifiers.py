@@ -1,6 +1,7 @@
 """The marked words here are nonsense, made up for the tests to stand for insults."""
 
 import random
+import re
 from dataclasses import replace
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from coldspot.llm.quality import fit_quality, score_quality
 from coldspot.llm.toxicity import cheapest_threshold, drop_toxic, fit_toxicity, score_toxicity
 from coldspot.llm.training import SampleBound, labelled_sample, labelled_shards
 from tests.llm.corpora import CLASHING, documents, words
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 LEXICON = words("lexicon", 300)
 
@@ -86,6 +87,15 @@ def test_toxicity_learns_from_every_labelled_document_however_they_are_stored(sp
     assert (len(sizes), sum(sizes)) == (3, 24_000)
 
 
+def test_texts_are_shuffled_once_when_the_labels_are_too_many_to_broadcast(spark, no_broadcast):
+    docs = documents(spark, [*((n, f"text {n}") for n in range(3000)), (0, "text 0"), (-10, None), (None, "no id")])
+    labels = labelled(spark, [*((n, 0) for n in range(-20, 3000, 10)), (10, 1), (1, None), (2, 7), (None, 1)])
+    shards = labelled_shards(docs, labels)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(shards, "formatted"))
+    assert sum("text#" in columns for columns in shuffled) == 1
+    assert rows_of(shards) == [(-10, "", 0), *((n, f"text {n}", int(n == 10)) for n in range(0, 3000, 10))]
+
+
 def test_a_language_changes_the_threshold_and_not_the_score(spark, toxicity):
     assert list(toxicity.thresholds) == ["en"]
     docs = documents(spark, [(1, "calm", language) for language in (None, "de", "en")])

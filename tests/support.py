@@ -114,9 +114,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted_rows([tuple(row.values()) for row in chosen.toArrow().to_pylist()])
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        result.explain()
+        result.explain(mode=mode)
     return printed.getvalue()
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coldspot.operators import joins
 from coldspot.operators.correlation import with_trailing_correlation
 from coldspot.operators.crowding import route_by_size
 from coldspot.operators.dedupe import last_wins
@@ -135,3 +136,12 @@ def test_trailing_correlation_forgets_outliers_and_knows_constant_windows(spark)
     rows = spark.createDataFrame(samples, "key int, week date, x int, y double")
     windows = with_trailing_correlation(rows, "key", "week", "x", "y", days=70)
     assert rows_of(windows, "week", "pairs", "correlation") == sorted_rows(expected)
+
+
+@pytest.mark.parametrize(("most_words", "most_others"), [(joins.MOST_FILTER_WORDS, 400), (1, 18_000)])
+def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, no_broadcast, monkeypatch, most_words, most_others):
+    monkeypatch.setattr(joins, "MOST_FILTER_WORDS", most_words)
+    wanted = set(range(-10_000, 10_000, 10))
+    passed = joins.likely_matches(spark.range(-10_000, 10_000), spark.range(-10_000, 10_000, 10), "id", len(wanted))
+    found = [number for (number,) in rows_of(passed)]
+    assert wanted <= set(found) and len(set(found)) == len(found) <= len(wanted) + most_others
