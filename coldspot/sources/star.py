@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from coldspot.functions.dates import is_friday, week_end
 from coldspot.functions.decimals import weekly_mean
 from coldspot.operators.dimensions import date_dimension
-from coldspot.operators.joins import looks_small, lookup
+from coldspot.operators.joins import looks_small, lookup, sized_join
 from coldspot.operators.sets import stack
 from coldspot.operators.timeseries import days_away, timeline
-from coldspot.runtime import estimated_bytes
+from coldspot.runtime import estimated_bytes, shuffle_partitions
 from coldspot.settings import Calendar
 from coldspot.sources.warehouse import Warehouse
 from coldspot.tables import DEGREE_DAYS, DIM_DATE, DIM_REGION, FACTS, GAS_PRICE, GAS_STORAGE, Fact
@@ -79,7 +79,10 @@ class Star:
         the columns that a caller uses.
         """
         days, total = F.count("*").cast("int"), F.sum("gas_price")
-        by_week = self.readings(GAS_PRICE, key).groupBy(key, week_end("date").alias("week_end"))
+        daily = self.readings(GAS_PRICE, key)
+        if tasks := self._more_tasks([GAS_PRICE]):
+            daily = daily.repartition(tasks, key)
+        by_week = daily.groupBy(key, week_end("date").alias("week_end"))
         weeks = by_week.agg(
             days.alias("days"),
             weekly_mean(total, days).alias("mean_price"),
@@ -93,16 +96,18 @@ class Star:
         change = scaled - days_away(scaled, timeline("week_end", key), -7)
         return weeks.withColumns({"price": _unscaled(scaled), "price_change": _unscaled(change)})
 
-    def join_by_benchmark(self, rows: DataFrame, figures: DataFrame, period: str, how: str = "inner") -> DataFrame:
+    def join_by_benchmark(
+        self, rows: DataFrame, figures: DataFrame, period: str, how: str = "inner", tasks: int | None = None
+    ) -> DataFrame:
         """Join rows of a region and ``period`` to the figures of the region's benchmark for that period.
 
         A benchmark and period meet one row per region, so they can only be hot if there are very many regions.
         """
         benchmarks, keys = self.benchmarks(), ["benchmark_key", period]
-        placed = rows.join(benchmarks, "region_key", how)
+        placed = sized_join(rows, benchmarks, ["region_key"], how, tasks)
         if looks_small(benchmarks):
-            return placed.join(figures, keys, how)
-        return lookup(placed, figures, keys, how, salt_by="region_key", counted_in=benchmarks)
+            return sized_join(placed, figures, keys, how, tasks)
+        return lookup(placed, figures, keys, how, salt_by="region_key", counted_in=benchmarks, tasks=tasks)
 
     def benchmark_weeks(self, *figures: str) -> DataFrame:
         """The named columns of ``price_weeks`` by ``benchmark_key`` and ``week_end``."""
@@ -110,7 +115,7 @@ class Star:
 
     def with_prices(self, weeks: DataFrame, *figures: str, how: str = "inner") -> DataFrame:
         """Add the named price figures of the region's benchmark to rows of a region and ``week_end``."""
-        return self.join_by_benchmark(weeks, self.benchmark_weeks(*figures), "week_end", how)
+        return self._join_prices(weeks, self.benchmark_weeks(*figures), how)
 
     def region_weeks(self, prices: DataFrame | None = None) -> DataFrame:
         """Each region's Fridays with ``degree_days``, ``gas_total`` and ``draw``, any of which may be null.
@@ -122,8 +127,8 @@ class Star:
         if prices is None:
             return self._with_storage(demand)
         if looks_small(prices):
-            return self.join_by_benchmark(self._with_storage(demand), prices, "week_end", "left")
-        return self._with_storage(self.join_by_benchmark(demand, prices, "week_end", "left"))
+            return self._join_prices(self._with_storage(demand), prices, "left")
+        return self._with_storage(self._join_prices(demand, prices, "left"))
 
     def priced_weeks(self, *figures: str) -> DataFrame:
         """The region weeks that have degree days and the named price figures of their benchmark."""
@@ -136,12 +141,26 @@ class Star:
 
     def deal(self, rows: DataFrame, facts: Sequence[Fact], *keys: str) -> DataFrame:
         """Partition rows that derive from ``facts`` by ``keys``. Larger facts get more tasks instead of larger ones."""
-        source = stack(self._read(fact) for fact in facts)
-        if estimated_bytes(source) < COUNTED_FROM_BYTES:
+        tasks = self._tasks(facts)
+        if tasks is None:
             return rows.repartition(*keys)
-        tasks = math.ceil(source.count() / FACT_ROWS_PER_TASK)
         return rows.repartition(max(tasks, self.warehouse.spark.sparkContext.defaultParallelism), *keys)
 
+    def _tasks(self, facts: Sequence[Fact]) -> int | None:
+        """How many tasks the rows of ``facts`` fill, or None if they are not worth counting."""
+        source = stack(self._read(fact) for fact in facts)
+        if estimated_bytes(source) < COUNTED_FROM_BYTES:
+            return None
+        return math.ceil(source.count() / FACT_ROWS_PER_TASK)
+
+    def _more_tasks(self, facts: Sequence[Fact]) -> int | None:
+        """How many tasks the rows of ``facts`` fill, or None if the session's shuffles have that many anyway."""
+        tasks = self._tasks(facts)
+        return tasks if tasks and tasks > shuffle_partitions(self.warehouse.spark) else None
+
+    def _join_prices(self, weeks: DataFrame, prices: DataFrame, how: str) -> DataFrame:
+        return self.join_by_benchmark(weeks, prices, "week_end", how, self._more_tasks([DEGREE_DAYS, GAS_PRICE]))
+
     def _read(self, fact: Fact) -> DataFrame:
         rows = self.warehouse.read(fact, self.years)
         return rows.where(F.col("date") >= self.since) if self.since else rows

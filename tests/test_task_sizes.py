@@ -6,8 +6,9 @@ import pytest
 
 from coldspot.plans.analysis import correlations
 from coldspot.plans.models.price_direction import _samples
+from coldspot.runtime import session_settings
 from coldspot.sources import star
-from tests.support import fridays, plan_of
+from tests.support import fridays, plan_of, rows_of
 
 WEEKS = fridays("2024-03-01", 60)
 
@@ -37,6 +38,21 @@ def test_the_tasks_of_ranks_follow_the_facts(spark, market):
     assert tasks_by(correlations.rank_correlation(spark, folder), "region_key") == {2 * rows}
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "salt"), [("-1", ["_salt"]), ("2000", [])])
+def test_the_tasks_of_weekly_prices_and_their_join_follow_the_facts(spark, tables, monkeypatch, broadcast_bytes, salt):
+    rows = [(when, when.day * (region + when.month), region) for region in range(20) for when in WEEKS]
+    regions = [(region, "name", "code", region % 2 if region else None) for region in range(20)]
+    folder = tables(dim_region=regions, fact_degree_days=rows, fact_gas_storage=rows, fact_gas_price=rows)
+    expected = rows_of(correlations.rank_correlation(spark, folder))
+    monkeypatch.setattr(star, "COUNTED_FROM_BYTES", 0)
+    monkeypatch.setattr(star, "FACT_ROWS_PER_TASK", len(rows) // 10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = correlations.rank_correlation(spark, folder)
+        assert tasks_by(result, "benchmark_key") == {10}
+        assert tasks_by(result, "benchmark_key", "week_end", *salt) == tasks_by(result, "region_key") == {20}
+        assert len(expected) == 19 and rows_of(result) == [pytest.approx(row) for row in expected]
+
+
 def test_the_tasks_of_market_features_follow_the_facts(spark, market):
     folder, rows = market
     samples = _samples(star.Star.load(spark, folder))
