trace_fact_lineage: shuffle the facts once instead of twice

Symptom: trace_fact_lineage wrote 478 MB and read 489 MB of shuffle for 0.04 GB of input.
Evidence: All 8.1 million fact rows moved for a join on the key (110 MB) and again for a join on key and value (121 MB), and the files' records were computed for each join.
Fix: Collapse the records to one row per key and value, put them under the facts, and read the file count, rebuilt value and origin from one window. Nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1337 -> 1064 s, shuffle 5.33 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 453 -> 470 MB; at 6 GB of input CPU 4957 -> 3551 s, shuffle 27.87 -> 14.90 GB, spill 0.00 -> 0.03 GB, read 2.85 -> 2.85 GB, longest task 70 -> 57 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1307 -> 922 s, shuffle 5.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 445 -> 470 MB.

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldspot.operators.dedupe import last_wins
@@ -65,13 +65,10 @@ def trace_fact_lineage(
     ``files`` counts the files that have a loadable value for the figure, and ``origin_path`` is the latest of them
     with exactly the stored one. Run this before ``rebuild_warehouse``, which brings back only what the files hold.
     """
-    warehouse, key, file = Warehouse(spark, data_dir), list(FACT_KEY), F.struct(*FILE_ORDER)
+    warehouse = Warehouse(spark, data_dir)
     offers = _judge_all(warehouse, landing_dir, run_date)[1].where("has_place")
-    rebuilt = offers.groupBy(key).agg(F.count("value").alias("files"), F.max_by("value", file).alias("rebuilt_value"))
-    origins = offers.groupBy(*key, "value").agg(F.max(file)["path"].alias("origin_path"))
-    traced = Star(warehouse).facts(*FACTS).join(rebuilt, key, "left").join(origins, [*key, "value"], "left")
-    return traced.selectExpr(
-        *key,
+    return _with_offers(Star(warehouse).facts(*FACTS), offers).selectExpr(
+        *FACT_KEY,
         "value as stored_value",
         "coalesce(files, 0) as files",
         "origin_path",
@@ -80,6 +77,30 @@ def trace_fact_lineage(
     )
 
 
+def _with_offers(facts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add the ``files`` and the ``rebuilt_value`` of each fact row's key, and the ``origin_path`` of its value.
+
+    A join on the key and another on the value would each shuffle the facts; windows over the union shuffle them once.
+    Files that agree collapse first, so a window has one row per distinct value, however many files repeat it.
+    """
+    # The region leads, because Spark sorts fastest by a first column that has many values.
+    key = ["region_key", "date", "source"]
+    by_value = offers.groupBy(*key, "value").agg(
+        F.count("value").alias("files"), F.max(F.struct(*FILE_ORDER)).alias("latest")
+    )
+    same_key = Window.partitionBy(key).orderBy("value")
+    any_value = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_value = same_key.rangeBetween(Window.currentRow, Window.currentRow)
+    traced = stack([facts, by_value]).withColumns(
+        {
+            "files": F.sum("files").over(any_value),
+            "rebuilt_value": F.max_by("value", "latest").over(any_value),
+            "origin_path": F.when(F.col("value").isNotNull(), F.max("latest").over(same_value)["path"]),
+        }
+    )
+    return traced.where(F.col("latest").isNull()).drop("latest")
+
+
 def _judge_all(warehouse: Warehouse, landing_dir: str | None, run_date: date) -> tuple[DataFrame, DataFrame]:
     """All raw files with their ``status``, whatever the ledger says, and the records of the accepted ones."""
     inbox, calendar = Inbox(warehouse, landing_dir), calendar_of(warehouse, run_date)

@@ -120,6 +120,21 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that the shuffles of its final plan have written."""
+
+    def written(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(place)) for place in range(step.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def stored(folder: Path | str, table: str, columns: str = "*") -> list[tuple]:
     """A written table as another program would read it."""
     return sorted_rows(duckdb.execute(f"SELECT {columns} FROM '{folder}/{table}.parquet/**/*.parquet'").fetchall())
