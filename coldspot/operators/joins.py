rebuild_warehouse: join state weights per report, not per line

Symptom: rebuild_warehouse wrote and read 249 MB of shuffle for 0.03 GB of input.
Evidence: 1.4 million report lines were shuffled one by one to meet their weights (50 MB), and then again to be put back into reports (40 MB).
Fix: Shuffle each report once, as one row of shortened lines, to the states of its archive. Hot archives are still salted, and copies of a file are merged on that same shuffle. Every job that parses reports takes this route.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 899 s, shuffle 2.84 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 271 -> 369 MB; at 6 GB of input CPU 3202 -> 3084 s, shuffle 12.84 -> 7.22 GB, spill 0.00 -> 0.07 GB, read 2.97 -> 2.97 GB, longest task 69 -> 64 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 998 -> 920 s, shuffle 2.76 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 271 -> 369 MB.

@@ -17,6 +17,8 @@ FILTER_BITS_PER_KEY = 5
 # This bounds the filter's broadcast. Beyond it more keys share a word, and more of the other rows get through.
 MOST_FILTER_WORDS = 1 << 20
 
+SALT = "_salt"
+
 
 def looks_small(table: DataFrame) -> bool:
     """Whether the files behind a table are within the broadcast threshold. Good for choosing an order of joins."""
@@ -78,17 +80,20 @@ def lookup(
     salt_by: str,
     counted_in: DataFrame | None = None,
     tasks: int | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Inner or left join to a smaller table, where a value of the first ``on`` column may be hot in ``rows``.
 
     A table within the broadcast threshold is broadcast. Beyond it, ``salt_by`` deals the rows of each hot key
     out over several salts, and only that key's rows of the table are repeated. The hot keys are ``counted_in``
-    another frame if ``rows`` is a stream or is costly to compute twice.
+    another frame if ``rows`` is a stream or is costly to compute twice. With ``keep_salt`` the result has the column
+    ``SALT``, and a grouping whose keys include that and ``on`` shares the join's shuffle.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        joined = rows.join(F.broadcast(table), list(on), how)
+        return joined.withColumn(SALT, F.lit(0)) if keep_salt else joined
     hot = hot_keys(rows if counted_in is None else counted_in, on[0])
-    return salted_join(rows, table, on, how, hot=hot, salt_by=salt_by, tasks=tasks)
+    return salted_join(rows, table, on, how, hot=hot, salt_by=salt_by, tasks=tasks, keep_salt=keep_salt)
 
 
 def salted_join(
@@ -100,15 +105,17 @@ def salted_join(
     hot: DataFrame,
     salt_by: str,
     tasks: int | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Inner or left join in which each key of the small frame ``hot`` is spread over its number of ``salts``."""
     key, hot = on[0], F.broadcast(hot)
     salts = F.coalesce("salts", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
-    salt = F.when(F.col(key).isNull(), F.col("_salt")).otherwise(F.pmod("_salt", salts))
-    dealt = rows.withColumn("_salt", F.hash(salt_by)).join(hot, key, "left").withColumn("_salt", salt)
-    repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return sized_join(dealt.drop("salts"), repeated.drop("salts"), [*on, "_salt"], how, tasks).drop("_salt")
+    salt = F.when(F.col(key).isNull(), F.col(SALT)).otherwise(F.pmod(SALT, salts))
+    dealt = rows.withColumn(SALT, F.hash(salt_by)).join(hot, key, "left").withColumn(SALT, salt)
+    repeated = table.join(hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = sized_join(dealt.drop("salts"), repeated.drop("salts"), [*on, SALT], how, tasks)
+    return joined if keep_salt else joined.drop(SALT)
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from decimal import Decimal
 
+import pytest
+
 from coldspot.plans.parse.feed_files import parse_feed_files, quarantine_feed_files
 from coldspot.plans.parse.report_files import (
     clean_report_lines,
+    parse_report_states,
     quarantine_reports,
     report_sections,
     weighted_degree_days,
 )
-from tests.support import day, feed_text, files_in, report_text, rows_of, stored
+from coldspot.runtime import session_settings
+from tests.support import NO_BROADCAST, day, feed_text, files_in, report_text, rows_of, shuffled_rows, stored
 
 SATURDAY = "MAR  7, 2026"
 WEIGHTS = [("a", "OHIO", 1, 1), ("a", "MAINE", 1, 7), ("a", "IOWA", 1, 124), ("a", "UTAH", 1, 126)]
@@ -133,6 +137,29 @@ def test_a_report_is_rejected_with_its_offending_line(spark, tables, output_dir)
     assert stored(output_dir, "quarantined_files", "path, reason, position") == [row[:3] for row in expected]
 
 
+def test_reports_meet_their_weights_whole_and_not_line_by_line(spark, tables, no_broadcast):
+    text = report_text(SATURDAY, *((state, 1) for _, state, *_ in WEIGHTS))
+    files = reports(**{f"week {number}": text for number in range(500)})
+    states = parse_report_states(spark, tables(report_files=files, state_weights=WEIGHTS))
+    assert len(files) <= shuffled_rows(states) < 3 * len(files)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_repeated_reports_and_weights_count_again_and_null_keys_match_nothing(spark, tables, settings):
+    text = report_text(SATURDAY, ("OHIO", 5), ("MAINE", 6), ("IOWA", "M"))
+    faulty = report_text(SATURDAY, ("OHIO", "M"))
+    files = [*reports(twice=text, faulty=faulty) * 2, *reports(void=None), ("stray", None, None, text)]
+    weights = [("a", "OHIO", 1, 1), ("a", "OHIO", 2, 3), ("a", "MAINE", 1, None)]
+    unusable = [("a", "IOWA", None, 1), ("a", None, 1, 1), (None, "IOWA", 1, 1)]
+    folder = tables(report_files=[*files, (None, "a", None, text)], state_weights=weights + unusable)
+    with session_settings(spark, settings):
+        states = rows_of(parse_report_states(spark, folder), "path", "line_no", "state", "region_key", "value")
+        rejected = rows_of(quarantine_reports(spark, folder), "path", "reason", "line")
+    lines = [(4, "OHIO", 1, 5), (4, "OHIO", 2, 5), (5, "MAINE", 1, 6)]
+    assert states == [(None, *line) for line in lines] + sorted(("twice", *line) for line in lines * 2)
+    assert rejected == [("faulty", "bad_number", faulty.splitlines()[3]), ("void", "no_date_line", None)]
+
+
 def test_valid_json_that_the_quick_parser_cannot_take_is_read_exactly(spark, tables):
     sound = '{"period": "2026-03-02", "value": 1.5'
     files = feeds(
