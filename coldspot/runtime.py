rebuild_warehouse: parse evenly split tables where they are scanned

Symptom: rebuild_warehouse still wrote and read 177 MB of shuffle for 0.03 GB of input.
Evidence: spread() shuffled all raw text (63 MB) only to occupy the cores, although the tables already lay in more Parquet files than there are cores.
Fix: spread() leaves a scan alone if none of its files exceeds a core's share. A table with a larger file is spread as before, and large tables never were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 899 s, shuffle 2.84 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 271 -> 369 MB; at 6 GB of input CPU 3202 -> 3084 s, shuffle 12.84 -> 7.22 GB, spill 0.00 -> 0.07 GB, read 2.97 -> 2.97 GB, longest task 69 -> 64 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 998 -> 920 s, shuffle 2.76 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 271 -> 369 MB.

@@ -134,13 +134,16 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _is_dealt_out(rows: DataFrame, keys: Sequence[str], cores: int) -> bool:
-    """Whether ``rows`` come from a join that shuffles them by ``keys``."""
+    """Whether ``rows`` come from a join that shuffles them by ``keys``, or from files of a core's share at most."""
     step = rows._jdf.queryExecution().sparkPlan()
     while (kind := step.getClass().getSimpleName()) in ("ProjectExec", "FilterExec"):
         step = step.child()
     if kind == "SortMergeJoinExec":
         joined_on = [key.sql() for key in _items(step.leftKeys())]
         return joined_on == list(keys) and shuffle_partitions(rows.sparkSession) >= cores
+    if kind == "FileSourceScanExec":
+        sizes = [file.getLen() for file in _items(step.relation().location().allFiles())]
+        return max(sizes, default=0) * cores <= sum(sizes)
     return False
 
 
